@@ -1,6 +1,8 @@
-"""Comparing Spark results with DuckDB's, regardless of row order."""
+"""Comparing Spark results with DuckDB's, regardless of row order, and looking at plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(_is_close(one[name], other[name]) for name in one), f"{one} != {other}"
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def _is_close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)

@@ -30,18 +30,17 @@ def row_count(length: int = GRID_LENGTH) -> int:
 
 
 def cell_x(lon: str, length: int = GRID_LENGTH) -> Column:
-    """The grid column of a longitude. Edges go east, and 190 wraps to -170."""
+    """The grid column of a longitude held as a double. Edges go east, and 190 wraps to -170."""
     columns = column_count(length)
-    wrapped = f"pmod(floor(double({lon}) / {360 / columns!r}D) + {columns // 2}, {columns})"
-    return F.expr(f"if(double({lon}) = 180, {columns - 1}, {wrapped})")
+    wrapped = f"(floor({lon} / {360 / columns!r}D) + {columns // 2}) & {columns - 1}"
+    return F.expr(f"int(if({lon} = 180, {columns - 1}, {wrapped}))")
 
 
 def cell_y(lat: str, length: int = GRID_LENGTH) -> Column:
-    """The grid row of a latitude. Edges go north, and 95 folds back to 85."""
+    """The grid row of a latitude held as a double. Edges go north, and 95 folds back to 85."""
     rows = row_count(length)
-    degrees = f"double({lat})"
-    folded = f"if(abs({degrees}) <= 90, {degrees}, 90 - abs(pmod({degrees} + 90, 360) - 180))"
-    return F.expr(f"least(floor({folded} / {180 / rows!r}D) + {rows // 2}, {rows - 1})")
+    folded = f"if(abs({lat}) <= 90, {lat}, 90 - abs(pmod({lat} + 90, 360) - 180))"
+    return F.expr(f"int(least(floor({folded} / {180 / rows!r}D) + {rows // 2}, {rows - 1}))")
 
 
 def cell_name(x: str, y: str, length: int = GRID_LENGTH) -> Column:
@@ -51,9 +50,9 @@ def cell_name(x: str, y: str, length: int = GRID_LENGTH) -> Column:
     compute it a second time, for a null check, in front of every join on a cell.
     """
     characters = [
-        f"split('{digit.layout}', '')[int("
-        f"(shiftright({x}, {digit.x_shift}) & {digit.columns - 1}) * {digit.rows}"
-        f" + (shiftright({y}, {digit.y_shift}) & {digit.rows - 1}))]"
+        f"get(split('{digit.layout}', ''),"
+        f" ({x} >> {digit.x_shift} & {(1 << digit.x_bits) - 1}) << {digit.y_bits}"
+        f" | ({y} >> {digit.y_shift} & {(1 << digit.y_bits) - 1}))"
         for digit in _digits(length)
     ]
     return F.expr(f"concat_ws('', {', '.join(characters)})")
@@ -63,15 +62,15 @@ def cell_position(name: str, length: int = GRID_LENGTH) -> tuple[Column, Column]
     """The grid column and row of a geohash."""
     x_terms, y_terms = [], []
     for place, digit in enumerate(_digits(length), start=1):
-        index = f"bigint(instr('{digit.layout}', substr({name}, {place}, 1)) - 1)"
-        x_terms.append(f"shiftleft({index} div {digit.rows}, {digit.x_shift})")
-        y_terms.append(f"shiftleft({index} & {digit.rows - 1}, {digit.y_shift})")
-    return F.expr(" + ".join(x_terms)), F.expr(" + ".join(y_terms))
+        index = f"(instr('{digit.layout}', substr({name}, {place}, 1)) - 1)"
+        x_terms.append(f"({index} >> {digit.y_bits} << {digit.x_shift})")
+        y_terms.append(f"(({index} & {(1 << digit.y_bits) - 1}) << {digit.y_shift})")
+    return F.expr(" | ".join(x_terms)), F.expr(" | ".join(y_terms))
 
 
 def cell_number(x: Column, y: Column, length: int = GRID_LENGTH) -> Column:
     """A cell as one integer, the cheapest form to shuffle."""
-    return y * column_count(length) + x
+    return y.cast("long") * column_count(length) + x
 
 
 def cells_around(number: str, length: int = GRID_LENGTH) -> Column:
@@ -93,8 +92,8 @@ def cells_around(number: str, length: int = GRID_LENGTH) -> Column:
 class _Digit(NamedTuple):
     """How one character of a geohash divides the cell named by the characters before it."""
 
-    columns: int
-    rows: int
+    x_bits: int
+    y_bits: int
     x_shift: int
     y_shift: int
     layout: str
@@ -113,4 +112,4 @@ def _digits(length: int) -> Iterator[_Digit]:
         x_shift, y_shift = x_shift - x_bits, y_shift - y_bits
         bits = {character: f"{value:05b}" for value, character in enumerate(ALPHABET)}
         layout = sorted(ALPHABET, key=lambda c: (bits[c][x_start::2], bits[c][y_start::2]))
-        yield _Digit(1 << x_bits, 1 << y_bits, x_shift, y_shift, "".join(layout))
+        yield _Digit(x_bits, y_bits, x_shift, y_shift, "".join(layout))

@@ -7,10 +7,10 @@ WGS84 = 4326
 EARTH_RADIUS_KM = 6371.0
 
 # Text must start with a point, longitude first; whatever follows the bracket is ignored.
-# The shape admits ordinates such as "1.2.3"; the full pattern admits only numbers.
-_POINT_SHAPE = r"(?U)^\s*POINT\s*\(\s*[-0-9.]+\s+[-0-9.]+\s*\)"
-_NUMBER = r"-?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_POINT = rf"(?U)^\s*POINT\s*\(\s*({_NUMBER})\s+({_NUMBER})\s*\)"
+_POINT = r"(?U)^\s*POINT\s*\(\s*({0})\s+({0})\s*\)"
+# The first form admits ordinates such as "1.2.3"; the second admits only numbers.
+_POINT_SHAPE = _POINT.format(r"[-0-9.]+")
+_POINT_OF_NUMBERS = _POINT.format(r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)")
 
 
 def looks_like_point(text: Column) -> Column:
@@ -20,17 +20,17 @@ def looks_like_point(text: Column) -> Column:
 
 def is_point(text: Column) -> Column:
     """Whether ``text`` starts with a point whose ordinates are both numbers. False for null."""
-    return F.coalesce(text.rlike(_POINT), F.lit(False))
+    return F.coalesce(text.rlike(_POINT_OF_NUMBERS), F.lit(False))
 
 
 def longitude_text(text: Column | str) -> Column:
-    """The longitude of a point as written, or the empty string if ``text`` is no point."""
-    return F.coalesce(F.regexp_extract(text, _POINT, 1), F.lit(""))
+    """The first ordinate as written, number or not; empty if ``text`` looks like no point."""
+    return F.regexp_extract(text, _POINT_SHAPE, 1)
 
 
 def latitude_text(text: Column | str) -> Column:
-    """The latitude of a point as written, or the empty string if ``text`` is no point."""
-    return F.coalesce(F.regexp_extract(text, _POINT, 2), F.lit(""))
+    """The second ordinate as written, number or not; empty if ``text`` looks like no point."""
+    return F.regexp_extract(text, _POINT_SHAPE, 2)
 
 
 def wgs84_point(lon: str, lat: str) -> Column:

@@ -10,9 +10,14 @@ WHITE_SPACE = (
 )
 
 
-def trimmed(text: Column | str) -> Column:
-    """``text`` without white space at either end. Null becomes the empty string."""
-    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+def trimmed(text: str) -> Column:
+    """A text column without white space at either end. Null becomes the empty string.
+
+    Most values start and end with a visible ASCII byte, which is far cheaper to see than to trim.
+    """
+    visible = [f"substr(binary({text}), {at}, 1) BETWEEN X'21' AND X'7E'" for at in (1, -1)]
+    stripped = F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.when(F.expr(" AND ".join(visible)), F.col(text)).otherwise(stripped)
 
 
 def null_if_empty(text: Column | str) -> Column:

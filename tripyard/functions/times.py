@@ -95,5 +95,6 @@ def parse_iso_instant(text: Column) -> Column:
 def format_iso_instant(timestamp: str) -> Column:
     """Write a timestamp like ``2025-04-03T07:05:09.120000+00:00``, without a zero fraction."""
     wall_clock = f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
-    text = F.date_format(F.expr(wall_clock), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    return F.replace(text, F.lit(".000000"), F.lit(""))
+    # date_format would pass through the session's zone. A cast does not, but drops trailing zeros.
+    text = f"replace(string({wall_clock}), ' ', 'T')"
+    return F.expr(f"rpad({text}, if(unix_micros({timestamp}) % 1000000 = 0, 19, 26), '0') || '+00:00'")

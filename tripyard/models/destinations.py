@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.models.backoff import BackoffClassifier
-from tripyard.operators.staging import with_cell
+from tripyard.operators.staging import with_grid_cells
 from tripyard.sources.scratch import materialize
 
 _CLASSIFIER = BackoffClassifier(
@@ -32,5 +32,5 @@ def with_predicted_destination(staged: DataFrame, model: DataFrame) -> DataFrame
 
 def _with_features(staged: DataFrame) -> DataFrame:
     """Add a finer cell (about 1 km) and a coarser one (about 150 km) for the origin."""
-    finer = with_cell(staged, "origin_block", "origin_lon", "origin_lat", length=6)
+    finer = with_grid_cells(staged, ["origin"], length=6, suffix="block")
     return finer.withColumn("origin_zone", F.substring("origin_grid", 1, 3))

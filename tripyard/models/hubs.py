@@ -78,8 +78,9 @@ def _first_centres(origins: DataFrame, k: int) -> DataFrame:
         region = region.sort_by([("lon", "ascending"), ("lat", "ascending")])
         points = np.column_stack([region["lon"].to_numpy(), region["lat"].to_numpy()])
         found = np.unique(fit_centres(points, region["count"].to_numpy(), k), axis=0)
-        centres = [{"lon": lon, "lat": lat} for lon, lat in found.tolist()]
-        return pa.table({"region": region["region"][:1], "centres": [centres]})
+        centres = pa.StructArray.from_arrays(list(found.T), ["lon", "lat"])
+        centres = pa.ListArray.from_arrays([0, len(centres)], centres)
+        return pa.table({"region": region["region"][:1], "centres": centres})
 
     result = "region string, centres array<struct<lon: double, lat: double>>"
     return grid.groupBy("region").applyInArrow(fit, result)

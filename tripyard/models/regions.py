@@ -7,7 +7,7 @@ from tripyard.functions.points import is_point, latitude_text, longitude_text
 from tripyard.functions.text import null_if_empty, trimmed
 from tripyard.models.backoff import BackoffClassifier
 from tripyard.operators.reports import busiest_regions
-from tripyard.operators.staging import with_cell
+from tripyard.operators.staging import with_grid_cells
 from tripyard.sources.scratch import materialize
 
 _CELL_LENGTHS = (5, 4, 3, 2)
@@ -25,10 +25,10 @@ def propose_regions(staged: DataFrame, records: DataFrame) -> DataFrame:
         "ingestion_id",
         "record_no",
         null_if_empty(trimmed("region")).alias("given_region"),
-        _degrees(longitude_text("origin_coord")).alias("lon"),
-        _degrees(latitude_text("origin_coord")).alias("lat"),
+        _degrees(longitude_text("origin_coord")).alias("origin_lon"),
+        _degrees(latitude_text("origin_coord")).alias("origin_lat"),
     )
-    features = _with_enclosing_cells(with_cell(origins, "origin_grid", "lon", "lat"))
+    features = _with_enclosing_cells(with_grid_cells(origins, ["origin"]))
     busiest = busiest_regions(staged, k=1).select("region").scalar()
     proposed = _CLASSIFIER.predict(model, features, "predicted_region", busiest)
     return proposed.select("ingestion_id", "record_no", "given_region", "predicted_region")

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from tripyard.functions.geohash import (
     cell_number,
     cell_position,
-    cell_x,
-    cell_y,
     cells_around,
     column_count,
     row_count,
 )
-from tripyard.operators.staging import ENDS
+from tripyard.operators.staging import ENDS, with_cell_positions
 
 
 def commonest_destinations(groups: DataFrame, k: int = 3) -> DataFrame:
@@ -50,11 +48,11 @@ def cell_balance(groups: DataFrame) -> DataFrame:
 
 def commutes(groups: DataFrame) -> DataFrame:
     """Pairs of cells travelled one way in the morning and back in the afternoon or evening."""
-    legs = groups.where("origin_grid != destination_grid AND time_bucket != 'night'").selectExpr(
+    legs = groups.where("time_bucket != 'night'").selectExpr(
         "time_bucket = 'morning' AS is_outbound",
         "if(is_outbound, origin_grid, destination_grid) AS home_grid",
         "if(is_outbound, destination_grid, origin_grid) AS work_grid",
-        "trip_count",
+        "if(origin_grid = destination_grid, 0, trip_count) AS trip_count",
     )
     pairs = legs.groupBy("home_grid", "work_grid").agg(
         F.expr("sum(if(is_outbound, trip_count, 0)) AS outbound_count"),
@@ -94,8 +92,7 @@ def with_nearby_counts(groups: DataFrame) -> DataFrame:
     Counts are spread over the nine cells around the destination and then gathered from the nine
     around the origin, which moves 18 rows per group instead of 81.
     """
-    cells = {end: cell_number(*cell_position(f"{end}_grid")) for end in ENDS}
-    numbered = groups.withColumns({end: F.coalesce(n, F.lit(-1)) for end, n in cells.items()})
+    numbered = groups.withColumns({e: cell_number(*cell_position(f"{e}_grid")) for e in ENDS})
     spread = (
         numbered.withColumn("destination", F.explode(cells_around("destination")))
         .groupBy("origin", "destination", "time_bucket")
@@ -112,11 +109,7 @@ def with_nearby_counts(groups: DataFrame) -> DataFrame:
 def grouping_by_precision(staged: DataFrame, lengths: Sequence[int] = range(3, 8)) -> DataFrame:
     """For each geohash length and time of day: how many groups, single trips and the largest."""
     finest = max(lengths)
-    placed = staged.select(
-        "time_bucket",
-        *(cell_x(f"{end}_lon", finest).alias(f"{end}_x") for end in ENDS),
-        *(cell_y(f"{end}_lat", finest).alias(f"{end}_y") for end in ENDS),
-    )
+    placed = with_cell_positions(staged, length=finest)
 
     def cell(end: str, length: int) -> str:
         x = f"{end}_x div {column_count(finest) // column_count(length)}"

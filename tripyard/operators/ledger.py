@@ -28,16 +28,12 @@ def apply_events(ledger: DataFrame, events: DataFrame) -> DataFrame:
         "counted": (ENDS_LOAD_STEP, "rows_loaded, rows_rejected"),
         "finished": ("step = 'finalize'", "error, event_time"),
         "moved": (sets_status, f"{status} AS status"),
-        "touched": ("true", "event_time"),
+        "touched": (f"{sets_status} OR {ENDS_LOAD_STEP}", "event_time"),
     }
-    last_events = (
-        events.where(f"{sets_status} OR {ENDS_LOAD_STEP}")
-        .groupBy(F.col("ingestion_id").alias("id"))
-        .agg(
-            *(
-                F.expr(f"max_by(struct({fields}), if({applies}, seq, NULL)) AS {name}")
-                for name, (applies, fields) in setters.items()
-            )
+    last_events = events.groupBy(F.col("ingestion_id").alias("id")).agg(
+        *(
+            F.expr(f"max_by(struct({fields}), if({applies}, seq, NULL)) AS {name}")
+            for name, (applies, fields) in setters.items()
         )
     )
 

@@ -1,11 +1,12 @@
 """Grouping the nodes of a graph by merging them pass by pass.
 
 In a pass each group may pick a neighbour to join. Chains of such picks are followed to their ends
-by doubling, and the links are rewritten between the merged groups. Every group that picks is merged,
+in ever longer jumps, and the links are rewritten between the merged groups. Every group that picks is merged,
 so the graph shrinks geometrically however long its paths are.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tripyard.scaling.lookup import Lookup
 from tripyard.sources.scratch import materialize
 
+_HOPS_PER_JOB = 5
+
 
 def merge_nodes(
     nodes: DataFrame, links: DataFrame, pick: Callable[[DataFrame], DataFrame]
@@ -45,27 +48,25 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _follow_to_ends(picks: Lookup) -> Lookup:
     """Point every pick at the end of its chain. Of two that pick each other, the smaller stays."""
+    hops = [f"hop_{number}" for number in range(_HOPS_PER_JOB + 1)]
     while True:
-        ahead = _with_target_of(picks.table, "target", picks)
-        is_mutual = "next <=> node"
-        doubled = materialize(
-            ahead.where(f"NOT ({is_mutual} AND node < target)").selectExpr(
+        trail = picks.table.withColumnRenamed("target", hops[0])
+        for behind, ahead in pairwise(hops):
+            trail = _moved(trail.withColumn(ahead, F.col(behind)), ahead, picks)
+        jumped = materialize(
+            trail.selectExpr(
                 "node",
-                f"if({is_mutual}, target, ifnull(next, target)) AS target",
-                "next IS NOT NULL AS has_moved",
+                f"{hops[-1]} = {hops[-3]} AS is_at_end",
+                f"if(is_at_end, least({hops[-1]}, {hops[-2]}), {hops[-1]}) AS target",
             )
         )
-        if doubled.where("has_moved").isEmpty():
+        picks = picks.narrowed_to(jumped.drop("is_at_end"))
+        if jumped.where("NOT is_at_end").isEmpty():
             return picks
-        picks = picks.narrowed_to(doubled.drop("has_moved"))
-
-
-def _with_target_of(rows: DataFrame, column: str, moves: Lookup) -> DataFrame:
-    """Add as ``next`` the target of the node named in ``column``; null if it has none."""
-    wrapped = rows.selectExpr(f"{column} AS node", "struct(*) AS row")
-    return moves.join(wrapped, "left").selectExpr("row.*", "target AS next")
 
 
 def _moved(rows: DataFrame, column: str, moves: Lookup) -> DataFrame:
-    ahead = _with_target_of(rows, column, moves)
-    return ahead.withColumn(column, F.coalesce("next", column)).drop("next")
+    """Replace the node named in ``column`` by its target, if it has one."""
+    keyed = rows.selectExpr(f"{column} AS node", "struct(*) AS row")
+    values = (f"ifnull(target, node) AS {c}" if c == column else f"row.{c}" for c in rows.columns)
+    return moves.join(keyed, "left").selectExpr(*values)

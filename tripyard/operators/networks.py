@@ -9,15 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.geohash import (
-    cell_name,
-    cell_number,
-    cell_x,
-    cell_y,
-    cells_around,
-    column_count,
-)
+from tripyard.functions.geohash import cell_name, cell_number, cells_around
 from tripyard.operators.merging import connected_components, merge_nodes
+from tripyard.operators.staging import with_cell_positions
+from tripyard.scaling.lookup import Lookup
 from tripyard.scaling.windows import with_group_aggregates
 from tripyard.sources.scratch import materialize
 
@@ -36,7 +31,10 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     links = routes.join(departures, "origin_grid").selectExpr(
         "origin_grid AS grid", "destination_grid", f"{damping}D * trips / departures AS share"
     )
-    links = materialize(links).dropna(subset=["destination_grid"])
+    # With the null check already in place, each hop is computed once for both of its uses.
+    links = materialize(links).where("destination_grid IS NOT NULL")
+    if Lookup(links, ["grid"]).can_broadcast():
+        links = F.broadcast(links)
 
     walks = [_cells(routes).selectExpr("node AS grid", "1D AS amount", "0 AS hops")]
     reached, unsaved = walks[0], []
@@ -112,17 +110,20 @@ def travel_districts(flows: DataFrame, self_containment: float = 0.75) -> DataFr
 
 def departure_hotspots(trips: DataFrame, length: int = 6, density: int = 2) -> DataFrame:
     """Join touching cells that each have ``density`` times the mean number of departures."""
-    origin = cell_number(cell_x("origin_lon", length), cell_y("origin_lat", length), length)
-    cells = materialize(trips.groupBy(origin.alias("node")).agg(F.count("*").alias("trip_count")))
-    rounded_up_mean = f"({density} * sum(trip_count) - 1) div nullif(count(*), 0) + 1"
-    dense = materialize(cells.where(F.col("trip_count") >= cells.selectExpr(rounded_up_mean).scalar()))
+    counts = with_cell_positions(trips, ["origin"], length).groupBy("origin_x", "origin_y").count()
+    cells = materialize(
+        counts.select(
+            cell_number(F.col("origin_x"), F.col("origin_y"), length).alias("node"),
+            cell_name("origin_x", "origin_y", length).alias("grid"),
+            F.col("count").alias("trip_count"),
+        )
+    )
+    threshold = cells.selectExpr(f"({density} * sum(trip_count) - 1) div nullif(count(*), 0)")
+    dense = materialize(cells.where(F.col("trip_count") > threshold.scalar()))
 
     around = dense.select("node", F.explode(cells_around("node", length)).alias("other"))
     links = around.join(dense.selectExpr("node AS other"), "other", "left_semi")
-    columns = column_count(length)
-    named = connected_components(dense, links.withColumn("weight", F.lit(1))).withColumn(
-        "grid", cell_name(f"node % {columns}", f"node div {columns}", length)
-    )
+    named = connected_components(dense, links.withColumn("weight", F.lit(1)))
     hotspots = with_group_aggregates(
         named, ["leader"], "node", hotspot_id=(F.min, "grid"), hotspot_trips=(F.sum, "trip_count")
     )

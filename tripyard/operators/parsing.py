@@ -10,6 +10,7 @@ from tripyard.functions.points import is_point, latitude_text, longitude_text
 from tripyard.functions.text import trimmed
 from tripyard.functions.times import parse_trip_time
 from tripyard.scaling.windows import with_running_sum
+from tripyard.sources.scratch import materialize
 
 # A record with an unreadable point is skipped. Any of the later faults means that the file does not
 # hold what it claims to, and fails a strict load. A record is reported under its first fault.
@@ -39,9 +40,10 @@ def judge_records(records: DataFrame) -> DataFrame:
         parse_trip_time(F.col("_text.datetime")).alias("trip_datetime"),
         "_text.datasource",
     )
+    no_number = "(trip.{0} IS NULL AND try_cast(_text.{0} AS double) IS NULL)".format
     rules = {
-        "bad_origin": "_text.origin_lon = ''",
-        "bad_destination": "_text.destination_lon = ''",
+        "bad_origin": f"{no_number('origin_lon')} OR {no_number('origin_lat')}",
+        "bad_destination": f"{no_number('destination_lon')} OR {no_number('destination_lat')}",
         "empty_value": "'' IN (_text.region, _text.datetime, _text.datasource)",
         "bad_datetime": "_text.datetime != '' AND trip.trip_datetime IS NULL",
         "coordinate_overflow": " OR ".join(f"trip.{c} IS NULL" for c in _COORDINATES),
@@ -92,14 +94,18 @@ def progress_events(
     Only records whose two points parse count towards a batch.
     """
     has_points = is_point(F.col("origin_coord")) & is_point(F.col("destination_coord"))
-    flags = records.select("ingestion_id", "record_no", has_points.cast("int").alias("accepted"))
-    # Slices are shuffled once, so that the points are matched once for all that follows.
-    flags = flags.withColumn("slice", F.expr(f"record_no div {_RECORDS_PER_SLICE}"))
-    flags = flags.dropna(subset=["ingestion_id", "slice"]).repartition("ingestion_id", "slice")
+    flags = materialize(
+        records.select("ingestion_id", "record_no", has_points.cast("int").alias("accepted"))
+    )
     batch_size = F.explode(F.lit(sorted(set(batch_sizes))))
 
     running = with_running_sum(
-        flags, ["ingestion_id"], "record_no", F.col("slice"), F.col("accepted"), "rows_loaded"
+        flags,
+        group=["ingestion_id"],
+        order="record_no",
+        slice_by=F.expr(f"record_no div {_RECORDS_PER_SLICE}"),
+        amount=F.col("accepted"),
+        name="rows_loaded",
     )
     batches = (
         running.withColumn("batch_size", batch_size)

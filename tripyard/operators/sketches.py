@@ -11,7 +11,7 @@ _REGISTER_BITS = 14
 # The frequent-items sketch then has 32,768 slots and overestimates by at most 3.5 N / 32,768.
 _TRACKED_GROUPS = 24_000
 _GROUP_ERROR = 3.5 / 32_768
-_SKETCHES_PER_MERGE = 512
+SKETCHES_PER_MERGE = 512
 
 
 def summarize_routes(staged: DataFrame, *extra_key: str) -> DataFrame:
@@ -47,12 +47,13 @@ def heavy_groups(staged: DataFrame, share: float = 0.001) -> DataFrame:
         raise ValueError(f"shares below {2 * _GROUP_ERROR:.5f} need the exact mart")
     most_groups = int(1 / (share - _GROUP_ERROR)) + 1
     group = f"concat_ws(' ', {', '.join(GROUP_KEY)})"
-    bundled = staged.withColumn("bundle", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}"))
+    bundled = staged.withColumn("bundle", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
     bundles = bundled.groupBy("bundle").agg(
         F.expr(f"approx_top_k_accumulate({group}, {_TRACKED_GROUPS}) AS sketch"),
         F.count("*").alias("trips"),
     )
-    overall = bundles.agg(
+    # One group instead of none: Spark cannot combine sketches in a task that gets no rows.
+    overall = bundles.groupBy(F.col("trips") > 0).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_GROUPS}) AS sketch"),
         F.sum("trips").alias("trips"),
     )

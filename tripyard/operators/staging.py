@@ -1,5 +1,7 @@
 """Enriching raw trips with points, grid cells, time of day and week. Nothing here shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tripyard import schemas
@@ -11,17 +13,25 @@ ENDS = ("origin", "destination")
 POINT_COLUMNS = ("origin_geom", "destination_geom")
 
 
-def with_cell(rows: DataFrame, name: str, lon: str, lat: str, length: int = GRID_LENGTH) -> DataFrame:
-    """Add the geohash of a position as column ``name``."""
-    placed = rows.withColumns({"_x": cell_x(lon, length), "_y": cell_y(lat, length)})
-    return placed.withColumn(name, cell_name("_x", "_y", length)).drop("_x", "_y")
-
-
-def with_grid_cells(trips: DataFrame, length: int = GRID_LENGTH) -> DataFrame:
-    """Add ``origin_grid`` and ``destination_grid``."""
-    for end in ENDS:
-        trips = with_cell(trips, f"{end}_grid", f"{end}_lon", f"{end}_lat", length)
-    return trips
+def with_cell_positions(
+    trips: DataFrame, ends: Sequence[str] = ENDS, length: int = GRID_LENGTH
+) -> DataFrame:
+    """Add the grid column and row of each end, as ``<end>_x`` and ``<end>_y``."""
+    # Converting each decimal once, up front, halves the generated code and the time it takes.
+    doubles = {f"_{end}_{axis}": f"{end}_{axis}" for end in ends for axis in ("lon", "lat")}
+    converted = trips.selectExpr("*", *(f"double({c}) AS {name}" for name, c in doubles.items()))
+    columns = {f"{end}_x": cell_x(f"_{end}_lon", length) for end in ends}
+    rows = {f"{end}_y": cell_y(f"_{end}_lat", length) for end in ends}
+    return converted.withColumns(columns | rows).drop(*doubles)
+
+
+def with_grid_cells(
+    trips: DataFrame, ends: Sequence[str] = ENDS, length: int = GRID_LENGTH, suffix: str = "grid"
+) -> DataFrame:
+    """Add the geohash of each end: by default ``origin_grid`` and ``destination_grid``."""
+    names = {f"{end}_{suffix}": cell_name(f"{end}_x", f"{end}_y", length) for end in ends}
+    placed = with_cell_positions(trips, ends, length)
+    return placed.withColumns(names).drop(*(f"{end}_{axis}" for end in ends for axis in "xy"))
 
 
 def with_points(trips: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -104,10 +105,9 @@ class Ingestion:
 
     def submit_file(self, file_path: str) -> str:
         """Open a pending load for one file and return its new id."""
-        ingestion_id = str(uuid.uuid4())
-        request = "SELECT :id AS ingestion_id, :path AS file_path, now() AS requested_at"
-        self.submit(self.warehouse.spark.sql(request, {"id": ingestion_id, "path": file_path}))
-        return ingestion_id
+        request = new_requests(self.warehouse.spark, [file_path])
+        self.submit(request)
+        return request.first().ingestion_id
 
     def submit(self, requests: DataFrame) -> None:
         """Open a pending load for each ``ingestion_id, file_path, requested_at`` not seen before."""
@@ -260,6 +260,15 @@ class Ingestion:
                 change.append(OPEN_EVENTS, _next_events(due, _event(f"'{status}'", f"'{step}'")))
 
 
+def new_requests(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
+    """A request with a new id for each of the given files."""
+    requests = {
+        "ingestion_id": pa.array([str(uuid.uuid4()) for _ in file_paths], pa.string()),
+        "file_path": pa.array(file_paths, pa.string()),
+    }
+    return spark.createDataFrame(pa.table(requests)).withColumn("requested_at", F.now())
+
+
 def ingest(requests: DataFrame, landing_dir: str, warehouse_dir: str) -> DataFrame:
     """Load the requested files and return the outcome of each request."""
     warehouse = Warehouse(requests.sparkSession, warehouse_dir)

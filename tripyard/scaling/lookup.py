@@ -48,11 +48,12 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self._can_broadcast():
+        if self.can_broadcast():
             return rows.join(F.broadcast(self.table), self.keys, how)
         return self._salted_join(rows, how)
 
-    def _can_broadcast(self) -> bool:
+    def can_broadcast(self) -> bool:
+        """Whether the table is small enough, and the session has not turned broadcasts off."""
         threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         return not threshold.startswith("-") and self.size_bytes <= BROADCAST_LIMIT_BYTES
 

@@ -66,7 +66,7 @@ def describe(
 
 
 def _log_step(steps: int) -> Column:
-    return F.expr(f"ifnull(floor(signum(_value) * log1p(abs(_value)) * {steps}), 0)")
+    return F.zeroifnull(F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {steps})"))
 
 
 def _holds(rank: str) -> str:

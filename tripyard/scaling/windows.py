@@ -1,7 +1,8 @@
 """Window calculations that never put a whole group into one task.
 
 Each works on two levels: rows are handled in slices of their group, and only one summary row per
-slice meets the other slices.
+slice meets the other slices. Slice numbers are never null: Spark would push a null check into only
+one of the two levels, which could then no longer share the stages beneath them.
 """
 
 import json
@@ -47,7 +48,7 @@ def with_group_aggregates(
     The function must be able to combine its own results, as ``sum``, ``min`` and ``max`` can. Rows
     that differ in ``spread_by`` may be handled by different tasks. Group keys must not be null.
     """
-    sliced = rows.withColumn("_slice", F.pmod(F.hash(spread_by), F.lit(_SLICES_PER_GROUP)))
+    sliced = rows.withColumn("_slice", F.hash(spread_by).bitwiseAND(_SLICES_PER_GROUP - 1))
     slices = sliced.groupBy(*group, "_slice").agg(
         *(function(argument).alias(name) for name, (function, argument) in aggregates.items())
     )
@@ -65,7 +66,7 @@ def with_running_sum(
 
     ``slice_by`` must not decrease along ``order``; it decides how many rows share a task.
     """
-    sliced = rows.withColumn("_slice", slice_by)
+    sliced = rows.withColumn("_slice", F.zeroifnull(slice_by))
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*group, "_slice")

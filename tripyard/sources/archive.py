@@ -4,15 +4,13 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.scaling.windows import with_running_sum
 from tripyard.sources.filesystem import FileSystem
 from tripyard.sources.scratch import scratch_path
 
-_LINES_PER_PIECE = 1024
-_PIECES_PER_SLICE = 64
+_LINES_PER_PIECE = 8192
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -38,17 +36,16 @@ def restore_on_mount(lines: DataFrame, folder: str) -> None:
     Pieces are written at their byte offsets, so a large file is shared among tasks and a repeated
     task only writes the same bytes again.
     """
+    key = ["file_path", "piece"]
+    lines = lines.withColumn("piece", F.expr(f"line_no div {_LINES_PER_PIECE}"))
+    ends = (
+        lines.groupBy(*key)
+        .agg(F.expr("sum(octet_length(line_text) + 1) AS size"))
+        .withColumn("end", F.sum("size").over(Window.partitionBy("file_path").orderBy("piece")))
+    )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     content = F.concat(F.array_join(in_order["line_text"], "\n"), F.lit("\n")).cast("binary")
-    pieces = lines.groupBy("file_path", F.expr(f"line_no div {_LINES_PER_PIECE} AS piece"))
-    pieces = with_running_sum(
-        pieces.agg(content.alias("content")),
-        group=["file_path"],
-        order="piece",
-        slice_by=F.expr(f"piece div {_PIECES_PER_SLICE}"),
-        amount=F.length("content"),
-        name="end",
-    )
+    pieces = lines.repartition(*key).groupBy(*key).agg(content.alias("content")).join(ends, key)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,11 +53,11 @@ def restore_on_mount(lines: DataFrame, folder: str) -> None:
                 path = os.path.join(folder, piece["file_path"])
                 os.makedirs(os.path.dirname(path), exist_ok=True)
                 with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                    file.seek(piece["end"] - len(piece["content"]))
+                    file.seek(piece["end"] - piece["size"])
                     file.write(piece["content"])
             yield batch.select(["end"])
 
-    pieces.mapInArrow(write, "end long").count()
+    pieces.mapInArrow(write, "end long").write.format("noop").mode("append").save()
 
 
 def restore_by_renaming(lines: DataFrame, folder: str) -> None:

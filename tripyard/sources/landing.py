@@ -143,7 +143,7 @@ class LandingFolder:
 
         plain = text.where(~is_wrapped).withColumn("text", without_carriage_return("text"))
         starts = outline.where(~is_wrapped).drop("kind")
-        body = plain.where(~_may_be_header()).select("location", "text")
+        body = plain.where("text != ''").where(~_may_be_header()).select("location", "text")
         texts = starts.where(_may_be_header()).unionByName(body, allowMissingColumns=True)
         if wrapped:
             records = materialize(numbered_records(self._lines(text.where(is_wrapped))))
