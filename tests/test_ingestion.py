@@ -11,6 +11,7 @@ from tests.builders import HEADER, at, record, requests, rows, write_file
 from tripyard import Box, Ingestion, UnknownLoadError, Warehouse
 from tripyard.operators import boxes, reports
 from tripyard.plans.ingestion import load_report
+from tripyard.plans.tracking import store_events
 from tripyard.sources.filesystem import FileSystem
 from tripyard.sources.store import ConcurrentChangeError
 from tripyard.streaming.files import watch_landing_folder
@@ -208,6 +209,16 @@ def test_a_job_that_was_overtaken_stores_nothing(spark, job, monkeypatch):
     assert job.warehouse.table("raw").count() == 4
 
 
+def test_a_request_submitted_in_the_middle_of_a_step_waits_for_the_next_run(spark, job, monkeypatch):
+    def store_events_slowly(change, events):
+        Ingestion(Warehouse(spark, change.path), job.landing.path).submit(requests(spark, b="x.csv"))
+        store_events(change, events)
+
+    monkeypatch.setattr("tripyard.plans.ingestion.store_events", store_events_slowly)
+    job.run(requests(spark, a="first.csv"))
+    assert rows(job.warehouse.table("ledger"), "id", "status") == [("a", "completed"), ("b", "pending")]
+
+
 def test_small_batches_absolute_paths_and_one_file_under_two_ids(spark, job, tmp_path):
     write_file(tmp_path / "elsewhere" / "[x].csv", HEADER, record())
     wanted = requests(spark, a="first.csv", b="first.csv", c=f"{tmp_path}/elsewhere/[x].csv")

@@ -47,7 +47,7 @@ def find_hubs(trips: DataFrame, k: int = 5) -> DataFrame:
 def _kept_origins(trips: DataFrame) -> DataFrame:
     """``region, lon, lat`` of all but the strays, and whether the region ``is_large``."""
     axes = trips.selectExpr(
-        "region", "stack(2, 0, double(origin_lon), 1, double(origin_lat)) AS (axis, degrees)"
+        "id", "region", "stack(2, 0, double(origin_lon), 1, double(origin_lat)) AS (axis, degrees)"
     )
     medians = describe(
         axes, ["region", "axis"], "degrees", {"median": 0.5}, interpolate=False, resolution=4096

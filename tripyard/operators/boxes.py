@@ -17,6 +17,7 @@ from tripyard.functions.averages import weekly_average
 from tripyard.functions.geohash import cell_position, cell_x, cell_y, column_count, row_count
 from tripyard.operators.reports import average_weeks
 from tripyard.scaling.lookup import Lookup
+from tripyard.sources.scratch import materialize
 
 # Boxes are filed under square tiles of these sizes, in degrees. A box takes the smallest size of
 # which it needs no more than _MAX_TILES_ACROSS per side. Stored coordinates stay within _REACH.
@@ -108,7 +109,7 @@ def box_averages_by_cell(weekly: DataFrame, boxes: DataFrame) -> DataFrame:
     x, y = cell_position("origin_grid")
     cells = weekly.withColumns({"cell_lon": x * width, "cell_lat": y * height})
     totals = (
-        BoxIndex(snapped)
+        BoxIndex(materialize(snapped))
         .match(cells, "cell_lon", "cell_lat")
         .groupBy("request_id")
         .agg(

@@ -21,7 +21,8 @@ def length_km() -> Column:
 def length_statistics(staged: DataFrame) -> DataFrame:
     """Exact mean, median, 95th percentile and maximum length, by region and time of day."""
     group, percentiles = ["region", "time_bucket"], {"median_km": 0.5, "p95_km": 0.95}
-    lengths = describe(staged.where(has_plausible_ends()), group, length_km(), percentiles)
+    trips = staged.where(has_plausible_ends()).select("id", *group, length_km().alias("km"))
+    lengths = describe(trips, group, "km", percentiles)
     return lengths.selectExpr(
         *group, "count AS trip_count", "mean AS mean_km", *percentiles, "max AS max_km"
     )

@@ -110,13 +110,22 @@ class Ingestion:
         return request.first().ingestion_id
 
     def submit(self, requests: DataFrame) -> None:
-        """Open a pending load for each ``ingestion_id, file_path, requested_at`` not seen before."""
-        with self._store.change() as change:
-            known = change.read(OPEN_EVENTS).select("ingestion_id")
-            known = known.union(change.read(LEDGER).select("id"))
-            new = requests.dropDuplicates(["ingestion_id"]).join(known, "ingestion_id", "left_anti")
-            created = _event("'pending'", "'create'", event_time="requested_at", file_path="file_path")
-            change.append(OPEN_EVENTS, _next_events(new.withColumn("seq", F.lit(-1)), created))
+        """Open a pending load for each ``ingestion_id, file_path, requested_at`` not seen before.
+
+        This is safe while another process runs the job.
+        """
+        requests = requests.dropDuplicates(["ingestion_id"]).withColumn("seq", F.lit(-1))
+        created = _event("'pending'", "'create'", event_time="requested_at", file_path="file_path")
+        while True:
+            try:
+                with self._store.change(only_queues=True) as change:
+                    known = change.read(OPEN_EVENTS).select("ingestion_id")
+                    known = known.union(change.read(LEDGER).select("id"))
+                    new = requests.join(known, "ingestion_id", "left_anti")
+                    change.append(OPEN_EVENTS, _next_events(new, created))
+            except ConcurrentChangeError:
+                continue
+            return
 
     def load_files(self) -> None:
         """Validate the file of each waiting load and append its trips to the raw table."""

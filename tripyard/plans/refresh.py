@@ -20,18 +20,21 @@ LAST_TRIP_ID = "last_trip_id"
 
 
 class BehindMarkError(ValueError):
-    """Trips are dated at or before what is already staged, so no refresh would ever take them."""
+    """Trips are dated at or before the high-water mark, where a refresh would not find them."""
 
 
 def append_trips(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Add trips that already have ids and load times, such as an export, to the raw table."""
+    """Add trips that already have ids and load times, such as an export, to the raw table.
+
+    They must be newer than all stored trips, which also keeps one export from being added twice.
+    """
     with warehouse.store.change() as change:
         span = load_span(trips)
         if span.newest is None:
             return
-        mark = change.marks.get(STAGED.name)
-        if mark is not None and span.oldest <= mark:
-            raise BehindMarkError(f"{from_micros(span.oldest)} is not after {from_micros(mark)}")
+        for mark in (change.marks[t.name] for t in (RAW, STAGED) if t.name in change.marks):
+            if span.oldest <= mark:
+                raise BehindMarkError(f"{from_micros(span.oldest)} is not after {from_micros(mark)}")
         change.append(RAW, with_trip_month(trips), span.newest)
         advance(change, RAW.name, span.newest)
         advance(change, LAST_TRIP_ID, span.last_id)

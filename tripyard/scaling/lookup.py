@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
@@ -17,11 +17,12 @@ _MAX_SALTS = 1024
 
 
 class Lookup:
-    """A table of flat columns that other rows are matched against by ``keys``.
+    """A table that other rows are matched against by ``keys``.
 
     It is measured once. If it is small it is broadcast, so the large side is not shuffled at all.
-    Otherwise both sides are shuffled, with the hottest keys spread over many tasks. The table is
-    read more than once, so materialize it first if it is expensive to compute.
+    Otherwise both sides are shuffled, and the rows of the hottest keys are spread over many tasks
+    by a hash of all their columns; keep an id among them. The table is read more than once, so
+    materialize it first if it is expensive to compute.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -32,8 +33,11 @@ class Lookup:
     def size_bytes(self) -> int:
         """About how much memory the table takes as a hash table."""
         fields = self.table.schema.fields
-        texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
-        widths = [str(32 + 8 * len(fields)), *(f"ifnull(octet_length({t}), 0)" for t in texts)]
+        widths = [str(32 + 8 * len(fields))] + [
+            f"ifnull(octet_length(string({field.name})), 0)"
+            for field in fields
+            if isinstance(field.dataType, StringType | ArrayType | StructType)
+        ]
         return self.table.selectExpr(f"ifnull(sum({' + '.join(widths)}), 0)").collect()[0][0]
 
     def is_empty(self) -> bool:

@@ -20,7 +20,7 @@ _SLICES_PER_BIN = 1 << 14
 def describe(
     rows: DataFrame,
     group: Sequence[str],
-    value: Column | str,
+    value: str,
     percentiles: Mapping[str, float],
     interpolate: bool = True,
     resolution: int = 64,
@@ -31,15 +31,14 @@ def describe(
     it is interpolated linearly, or is the lower one if ``interpolate`` is false. Keys and values
     must not be null. ``resolution``, the number of bins per factor of e, affects only the speed.
     """
-    values = rows.withColumn("_value", F.col(value) if isinstance(value, str) else value)
-    values = values.select(*group, "_value", _log_step(resolution).alias("_bin"))
+    values = rows.withColumn("_value", F.col(value)).withColumn("_bin", _log_step(resolution))
     positions = {name: f"({fraction}D * (count - 1))" for name, fraction in percentiles.items()}
     ranks = [f"{side}{position}" for position in positions.values() for side in ("floor", "ceil")]
 
     bins = materialize(_histogram(values, group).where(" OR ".join(map(_holds, ranks))))
+    wanted = Lookup(bins.drop("_size"), [*group, "_bin"])
     candidates = (
-        Lookup(bins.select(*group, "_bin"), [*group, "_bin"])
-        .join(values, "left_semi")
+        wanted.join(values, "left_semi")
         .groupBy(*group, "_bin", "_value")
         .agg(F.count("*").alias("_size"))
     )
@@ -51,8 +50,7 @@ def describe(
         amount=F.col("_size"),
         name="_through",
     )
-    ranked = ranked.join(bins.drop("_size"), [*group, "_bin"])
-    ranked = ranked.withColumn("_below", F.expr("_below + _through - _size"))
+    ranked = wanted.join(ranked).withColumn("_below", F.expr("_below + _through - _size"))
 
     def percentile(position: str) -> Column:
         low = f"max(if({_holds(f'floor{position}')}, _value, NULL))"

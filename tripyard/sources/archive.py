@@ -1,10 +1,11 @@
 """Restoring landing files from a table of their lines (``file_path, line_no, line_text``)."""
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.sources.filesystem import FileSystem
@@ -18,9 +19,6 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
     The files must not exist yet. A path that leads out of the folder is an error.
     """
-    escapes = F.col("file_path").rlike(r"^/|(^|/)\.\.(/|$)")
-    refusal = F.raise_error(F.concat(F.lit("path leaves the landing folder: "), "file_path"))
-    lines = lines.withColumn("file_path", F.when(escapes, refusal).otherwise(F.col("file_path")))
     files = FileSystem(lines.sparkSession, str(folder))
     folder = files.qualified(str(folder))
     files.make_folder(folder)
@@ -38,26 +36,25 @@ def restore_on_mount(lines: DataFrame, folder: str) -> None:
     """
     key = ["file_path", "piece"]
     lines = lines.withColumn("piece", F.expr(f"line_no div {_LINES_PER_PIECE}"))
-    ends = (
-        lines.groupBy(*key)
-        .agg(F.expr("sum(octet_length(line_text) + 1) AS size"))
-        .withColumn("end", F.sum("size").over(Window.partitionBy("file_path").orderBy("piece")))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    content = F.concat(F.array_join(in_order["line_text"], "\n"), F.lit("\n")).cast("binary")
-    pieces = lines.repartition(*key).groupBy(*key).agg(content.alias("content")).join(ends, key)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    in_file = Window.partitionBy("file_path").orderBy("piece")
+    start = F.sum("size").over(in_file) - F.col("size")
+    pieces = lines.groupBy(*key).agg(F.expr("sum(octet_length(line_text) + 1) AS size"))
+    pieces = pieces.select(*key, _if_inside_folder(start).alias("start"))
+    placed = lines.repartition(*key).join(pieces, key).sortWithinPartitions("file_path", "line_no")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        written = Counter()
         for batch in batches:
-            for piece in batch.to_pylist():
-                path = os.path.join(folder, piece["file_path"])
+            for (file_path, start), texts in batch.groupby(["file_path", "start"])["line_text"]:
+                path = os.path.join(folder, file_path)
                 os.makedirs(os.path.dirname(path), exist_ok=True)
                 with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                    file.seek(piece["end"] - piece["size"])
-                    file.write(piece["content"])
-            yield batch.select(["end"])
+                    file.seek(start + written[file_path, start])
+                    written[file_path, start] += file.write(("\n".join(texts) + "\n").encode())
+        yield pd.DataFrame({"bytes": [written.total()]})
 
-    pieces.mapInArrow(write, "end long").write.format("noop").mode("append").save()
+    sizes = placed.select("file_path", "start", "line_text").mapInPandas(write, "bytes long")
+    sizes.write.format("noop").mode("append").save()
 
 
 def restore_by_renaming(lines: DataFrame, folder: str) -> None:
@@ -67,7 +64,7 @@ def restore_by_renaming(lines: DataFrame, folder: str) -> None:
     """
     spark = lines.sparkSession
     staging = scratch_path(spark, "restore")
-    keyed = lines.withColumn("file", F.sha2("file_path", 256))
+    keyed = lines.withColumn("file", _if_inside_folder(F.sha2("file_path", 256)))
     ordered = keyed.repartition("file").sortWithinPartitions("file", "line_no")
     writer = ordered.select("file", "line_text").write.option("maxRecordsPerFile", 0)
     writer.partitionBy("file").text(staging)
@@ -78,3 +75,9 @@ def restore_by_renaming(lines: DataFrame, folder: str) -> None:
         target = f"{folder}/{file_path}"
         files.make_folder(target.rpartition("/")[0])
         files.move(f"{staging}/file={key}/{name}", target)
+
+
+def _if_inside_folder(value: Column) -> Column:
+    escapes = F.col("file_path").rlike(r"^/|(^|/)\.\.(/|$)")
+    refusal = F.raise_error(F.concat(F.lit("path leaves the landing folder: "), "file_path"))
+    return F.when(escapes, refusal).otherwise(value)

@@ -240,8 +240,17 @@ def _judge_files(starts: DataFrame) -> DataFrame:
 
 
 def _named_fields(texts: DataFrame, *keep: Column | str) -> DataFrame:
-    values = (
-        null_if_empty(unquoted(F.get("fields", position))).alias(column)
-        for column, position in zip(REQUIRED_COLUMNS, _POSITIONS)
+    """Pick the five fields by position.
+
+    One lambda serves all five. Written out, they and the parsing that follows would become a single
+    generated method too long for the JVM to compile.
+    """
+    values = F.transform(
+        F.array(*(F.get("fields", position) for position in _POSITIONS)),
+        lambda field: F.when(~field.isin("", '""'), unquoted(field)),
+    )
+    return (
+        texts.withColumn("fields", split_fields(F.col("text")))
+        .withColumn("values", values)
+        .select(*keep, *(F.get("values", n).alias(name) for n, name in enumerate(REQUIRED_COLUMNS)))
     )
-    return texts.withColumn("fields", split_fields(F.col("text"))).select(*keep, *values)

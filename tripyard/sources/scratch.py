@@ -13,18 +13,19 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.sources.filesystem import FileSystem, literal_path
+from tripyard.sources.parquet import write_parquet
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a single machine may leave it unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"
 
@@ -57,12 +58,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``rows`` to a folder that does not exist yet, without a success marker."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=partition_by)
-
-
 def _application_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)

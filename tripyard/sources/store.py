@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tripyard import schemas
 from tripyard.scaling.lookup import Lookup
 from tripyard.sources.filesystem import FileSystem, literal_path
-from tripyard.sources.scratch import write_parquet
+from tripyard.sources.parquet import write_parquet
 
 PARTS_PER_LEVEL = 12
 
@@ -206,20 +206,28 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Edit the current state and publish the result if the block ends without an error."""
+    def change(self, only_queues: bool = False) -> Iterator[Change]:
+        """Edit the current state and publish the result if the block ends without an error.
+
+        A change is refused if another was published after it began, unless that one ``only_queues``:
+        it merely appended rows for a later job, so this one need not have seen them.
+        """
         version = self.version()
-        before = self._read_manifest(version)
-        change = Change(self.spark, self.path, version, before)
+        base = self._read_manifest(version)
+        change = Change(self.spark, self.path, version, base)
+        untouched = change.manifest()
         yield change
-        if change.manifest() == before:
+        if change.manifest() == untouched:
             return
-        draft = f"{self.path}/_manifests/.draft-{uuid.uuid4().hex}"
-        self._files.create_text(draft, json.dumps(change.manifest(), indent=1))
-        try:
-            self._files.move(draft, self._manifest_path(version + 1))
-        except FileExistsError as taken:
-            raise ConcurrentChangeError(f"{self.path} changed after version {version}") from taken
+        manifest = {**change.manifest(), "only_queues": only_queues}
+        while not self._publish(version := version + 1, manifest):
+            rival = self._read_manifest(version)
+            if not rival["only_queues"]:
+                raise ConcurrentChangeError(f"another writer made version {version} of {self.path}")
+            for name, parts in rival["tables"].items():
+                if queued := parts[len(base["tables"].get(name, ())) :]:
+                    manifest["tables"].setdefault(name, []).extend(queued)
+            base = rival
 
     def unused_folders(self) -> list[str]:
         """Batches that the current state no longer needs, for a retention job to delete.
@@ -240,6 +248,16 @@ class Store:
             if batch.startswith("batch=") and f"{name}/{batch}" not in used
         ]
 
+    def _publish(self, version: int, manifest: Mapping) -> bool:
+        """Make ``manifest`` appear whole under its number; false if that is already taken."""
+        draft = f"{self.path}/_manifests/.draft-{uuid.uuid4().hex}"
+        self._files.create_text(draft, json.dumps(manifest, indent=1))
+        try:
+            self._files.move(draft, self._manifest_path(version))
+        except FileExistsError:
+            return False
+        return True
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripyard.plans.ingestion import Ingestion
 from tripyard.sources.archive import restore_files
 from tripyard.sources.filesystem import FileSystem
-from tripyard.sources.scratch import scratch_path, write_parquet
+from tripyard.sources.parquet import write_parquet
+from tripyard.sources.scratch import scratch_path
 from tripyard.sources.tables import read_stream
 from tripyard.streaming.base import StoredStream
 from tripyard.streaming.files import watch_landing_folder
