@@ -22,6 +22,7 @@ STATED_RESULTS = {
     files.read_trip_files: files.FILE_RECORDS_SQL,
     files.ingest_trip_files: files.LOAD_OUTCOMES_SQL,
     files.rejected_file_records: files.FILE_REJECTS_SQL,
+    files.load_event_log: files.LOAD_EVENTS_SQL,
     files.files_to_weekly_average: files.LOADED_REGION_AVERAGES_SQL,
     files.resume_ingestion: files.LOADED_WEEKLY_TRIPS_SQL,
     records.parse_trip_records: records.PARSED_RECORDS_SQL,

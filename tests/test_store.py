@@ -67,6 +67,7 @@ def test_deleting_rewrites_only_the_parts_with_a_match(spark, store):
     kept, rewritten = store.snapshot().parts(BY_KIND)
     assert kept == a and rewritten != b and rewritten.partition == "b"
     assert before.count() == 4
+    assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["kind=b", "kind=c"]
 
 
 def test_consolidation_keeps_all_rows_in_few_parts(spark, store, monkeypatch):

@@ -24,17 +24,20 @@ def load_of(channel: Column) -> Column:
     return F.when(channel.like(f"{_CHANNEL_PREFIX}%{_CHANNEL_SUFFIX}"), inner)
 
 
-def parse_object(payload: str) -> Column:
-    """The payload as a variant if it is exactly one well-formed JSON object, else null.
+def parse_with_checksum(payload: str) -> Column:
+    """Parse the JSON array ``[<payload>, <its checksum>]``, for :func:`whole_object`.
 
-    Spark stops reading after the first value. To notice text that follows it, the payload is parsed
-    as the first element of an array whose second element has to be the payload's own checksum.
+    Spark stops reading after the first value of a text. Only if the checksum turns up as the second
+    element was the payload exactly one value.
     """
-    checksum = f"string(xxhash64({payload}))"
-    pair = f"try_parse_json(concat('[', {payload}, ',', {checksum}, ']'))"
-    is_whole = F.expr(f"try_variant_get({pair}, '$[1]', 'string') = {checksum}")
-    opens_object = F.btrim(payload, F.lit(" \t\r\n")).startswith("{")
-    return F.when(is_whole & opens_object, F.expr(f"try_variant_get({pair}, '$[0]')"))
+    return F.expr(f"try_parse_json(concat('[', {payload}, ',', string(xxhash64({payload})), ']'))")
+
+
+def whole_object(payload: str, parsed: str) -> Column:
+    """The payload as a variant if it is exactly one well-formed JSON object, else null."""
+    is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(payload)
+    opens_object = F.col(payload).rlike(r"^\s*\{")
+    return F.when(is_whole & opens_object, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def string_member(parsed: str, name: str) -> Column:

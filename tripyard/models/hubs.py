@@ -30,6 +30,8 @@ SETTLED_DEGREES = 0.004
 MAX_EXACT_ORIGINS = 5_000
 _GRID_DEGREES = 0.0025
 
+_AXES = ("lon", "lat")
+
 
 def find_hubs(trips: DataFrame, k: int = 5) -> DataFrame:
     """``k`` hubs per region, or one per distinct origin if fewer, numbered from west to east."""
@@ -69,7 +71,7 @@ def _kept_origins(trips: DataFrame) -> DataFrame:
 def _first_centres(origins: DataFrame, k: int) -> DataFrame:
     snapped = (
         f"if(is_large, rint({axis} / {_GRID_DEGREES}D) * {_GRID_DEGREES}D, double({axis})) AS {axis}"
-        for axis in ("lon", "lat")
+        for axis in _AXES
     )
     grid = origins.selectExpr("region", *snapped).groupBy("region", "lon", "lat").count()
     fit_centres = kmeans.fit_centres
@@ -88,7 +90,7 @@ def _first_centres(origins: DataFrame, k: int) -> DataFrame:
 
 def _assign(origins: DataFrame, k: int) -> DataFrame:
     """Per centre that is nearest to any origin: their number, exact mean and extent."""
-    offsets = ([f"(double({a}) - get(centres, {i}).{a})" for a in ("lon", "lat")] for i in range(k))
+    offsets = ([f"(double({a}) - get(centres, {i}).{a})" for a in _AXES] for i in range(k))
     squares = ", ".join(f"{east} * {east} + {north} * {north}" for east, north in offsets)
     return (
         origins.selectExpr("*", f"array({squares}) AS squares")
@@ -97,9 +99,9 @@ def _assign(origins: DataFrame, k: int) -> DataFrame:
         .agg(
             F.count("*").alias("trip_count"),
             F.expr("max(size(centres)) AS centre_count"),
-            *(F.expr(f"max(centres[hub_no - 1].{a}) AS hub_{a}") for a in ("lon", "lat")),
-            *(F.expr(f"double(sum({a})) / count(*) AS mean_{a}") for a in ("lon", "lat")),
-            *(F.expr(f"double(max({a}) - min({a})) AS extent_{a}") for a in ("lon", "lat")),
+            *(F.expr(f"max(centres[hub_no - 1].{a}) AS hub_{a}") for a in _AXES),
+            *(F.expr(f"double(sum({a})) / count(*) AS mean_{a}") for a in _AXES),
+            *(F.expr(f"double({f}({a})) AS {f}_{a}") for f in ("min", "max") for a in _AXES),
         )
     )
 
@@ -107,13 +109,15 @@ def _assign(origins: DataFrame, k: int) -> DataFrame:
 def _assess(hubs: DataFrame, k: int) -> DataFrame:
     """Per region: its hubs, whether they are final, and the centres to try next if not.
 
-    The next centres are the means. A region that is short of hubs gets one more right beside the
-    mean of its widest hub, which splits that hub in two.
+    The next centres are the means. A region that is short of hubs gets one more at the far side of
+    its widest hub, which splits that hub in two. Every such step lowers the summed distance.
     """
-    extent = "greatest(extent_lon, extent_lat)"
-    beside = """named_struct(
-        'lon', mean_lon + if(extent_lon >= extent_lat, extent_lon / trip_count, 0),
-        'lat', mean_lat + if(extent_lon >= extent_lat, 0, extent_lat / trip_count))"""
+    extent = "greatest(max_lon - min_lon, max_lat - min_lat)"
+    is_wide = "max_lon - min_lon >= max_lat - min_lat"
+    far_side = "if(2 * mean_{0} <= min_{0} + max_{0}, max_{0}, min_{0})".format
+    beside = f"""named_struct(
+        'lon', if({is_wide}, {far_side("lon")}, mean_lon),
+        'lat', if({is_wide}, mean_lat, {far_side("lat")}))"""
     regions = hubs.groupBy("region").agg(
         F.expr("collect_list(struct(hub_no, hub_lon, hub_lat, trip_count)) AS hubs"),
         F.sum("trip_count").alias("region_trips"),

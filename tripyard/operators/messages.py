@@ -9,10 +9,12 @@ from tripyard.functions.payloads import (
     channel_of,
     integer_member,
     load_of,
-    parse_object,
+    parse_with_checksum,
     string_member,
+    whole_object,
 )
 from tripyard.functions.times import format_iso_instant, instant, parse_iso_instant
+from tripyard.operators.ledger import TERMINAL_STATUSES
 
 
 def encode_events(events: DataFrame, published_at: datetime | None = None) -> DataFrame:
@@ -58,16 +60,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_load_status(messages: DataFrame) -> DataFrame:
-    """Keep the messages on load channels; add the channel's ``ingestion_id`` and the ``status``.
+def with_ending(messages: DataFrame) -> DataFrame:
+    """Keep the messages on load channels, with the channel's ``ingestion_id`` and their ``ending``.
 
-    Works row by row, so it suits streams as well.
+    That is ``completed`` or ``failed`` for a message that says so, and null for any other. Works row
+    by row, so it suits streams as well.
     """
     addressed = messages.withColumn("ingestion_id", load_of(F.col("channel")))
-    parsed = _with_body(addressed.where("ingestion_id IS NOT NULL"))
-    return parsed.withColumn("status", string_member("body", "status")).drop("body")
+    # Only a payload that spells out an ending, or hides letters in escapes, is worth parsing.
+    hints = [*(f"'{status}'" for status in TERMINAL_STATUSES), "chr(92)"]
+    is_candidate = " OR ".join(f"contains(payload, {hint})" for hint in hints)
+    candidates = addressed.where("ingestion_id IS NOT NULL").withColumn(
+        "_candidate", F.expr(f"if({is_candidate}, payload, NULL)")
+    )
+    status = string_member("body", "status")
+    return (
+        _with_body(candidates, "_candidate")
+        .withColumn("ending", F.when(status.isin(*TERMINAL_STATUSES), status))
+        .drop("_candidate", "body")
+    )
 
 
-def _with_body(messages: DataFrame) -> DataFrame:
+def _with_body(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Parse each payload once: filters cannot be pushed through the one-element explode."""
-    return messages.withColumn("body", F.explode(F.array(parse_object("payload"))))
+    parsed = messages.withColumn("_parsed", F.explode(F.array(parse_with_checksum(payload))))
+    return parsed.withColumn("body", whole_object(payload, "_parsed")).drop("_parsed")

@@ -64,14 +64,15 @@ def region_trends(weekly: DataFrame) -> DataFrame:
 
 def busiest_regions(trips: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` regions with the most trips and their ``position``; ties go to the smaller name."""
-    order = [F.desc("trip_count"), "region"]
-    top = trips.groupBy("region").agg(F.count("*").alias("trip_count")).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    top = _busiest(trips, k).selectExpr("sort_array(collect_list(struct(-count, *))) AS regions")
+    return top.select(F.posexplode("regions").alias("index", "top")).selectExpr(
+        "index + 1 AS position", "top.region", "top.count AS trip_count"
+    )
 
 
 def trips_in_busiest_regions(trips: DataFrame, k: int = 2) -> DataFrame:
     """The trips of the ``k`` busiest regions."""
-    top = busiest_regions(trips, k).select("region")
+    top = _busiest(trips, k).select("region")
     top = F.broadcast(top) if k <= _MAX_BROADCAST_REGIONS else top
     return trips.join(top, "region", "left_semi").select(*trips.columns)
 
@@ -108,3 +109,7 @@ def demand_cube(staged: DataFrame) -> DataFrame:
     by_subset = counts.groupingSets([(*s, "week_start") for s in subsets], *labels, "week_start")
     overall = average_weeks(counts.groupBy("week_start").agg(total))
     return average_weeks(by_subset.agg(total), *labels).unionByName(overall, True)
+
+
+def _busiest(trips: DataFrame, k: int) -> DataFrame:
+    return trips.groupBy("region").count().orderBy(F.desc("count"), "region").limit(k)

@@ -23,9 +23,7 @@ _EVENTS_PER_SLICE = 1 << 14
 def until_first(events: DataFrame, ends_run: Column) -> DataFrame:
     """Each run's events, once each, up to and including the first that ``ends_run``."""
     ending = (F.min, F.when(ends_run, F.col("seq")))
-    marked = with_group_aggregates(
-        events.dropDuplicates(EVENT_KEY), ["ingestion_id"], _slice(), _ending=ending
-    )
+    marked = with_group_aggregates(events.distinct(), ["ingestion_id"], _slice(), _ending=ending)
     return marked.where("_ending IS NULL OR seq <= _ending").drop("_ending")
 
 

@@ -114,14 +114,11 @@ class Ingestion:
 
         This is safe while another process runs the job.
         """
-        requests = requests.dropDuplicates(["ingestion_id"]).withColumn("seq", F.lit(-1))
         created = _event("'pending'", "'create'", event_time="requested_at", file_path="file_path")
         while True:
             try:
                 with self._store.change(only_queues=True) as change:
-                    known = change.read(OPEN_EVENTS).select("ingestion_id")
-                    known = known.union(change.read(LEDGER).select("id"))
-                    new = requests.join(known, "ingestion_id", "left_anti")
+                    new = _unseen(change, requests).withColumn("seq", F.lit(-1))
                     change.append(OPEN_EVENTS, _next_events(new, created))
             except ConcurrentChangeError:
                 continue
@@ -305,6 +302,13 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _unseen(state: Snapshot, requests: DataFrame) -> DataFrame:
+    """The requests with a new id, once each. The ledger is cut down to them before it is joined."""
+    known = state.read(OPEN_EVENTS).select("ingestion_id").union(state.read(LEDGER).select("id"))
+    seen = known.join(requests, "ingestion_id", "left_semi")
+    return requests.join(seen, "ingestion_id", "left_anti").dropDuplicates(["ingestion_id"])
+
+
 def _open_loads(state: Snapshot) -> DataFrame:
     """Where each open load stands: its last ``seq``, the steps it has begun, and how it fared."""
     return (

@@ -30,10 +30,12 @@ def store_events(change: Change, events: DataFrame) -> None:
     """The work of :func:`record_events`, as part of a larger change."""
     events = events.to(STATUS_EVENTS.schema)
     entries, earlier = change.read(LEDGER, []), change.read(STATUS_EVENTS, [])
-    if change.parts(LEDGER):
+    if ledger_parts := change.parts(LEDGER):
         loads = materialize(events.select("ingestion_id").distinct())
         entries = change.delete(LEDGER, Lookup(loads.toDF("id"), ["id"]))
-        earlier = Lookup(loads, ["ingestion_id"]).join(change.read(STATUS_EVENTS), "left_semi")
+        has_known_loads = change.parts(LEDGER) != ledger_parts
+        if has_known_loads and change.parts(STATUS_EVENTS):
+            earlier = Lookup(loads, ["ingestion_id"]).join(change.read(STATUS_EVENTS), "left_semi")
     # Earlier events take part again, so that one which arrives late cannot undo a later one.
     change.append_all(
         {

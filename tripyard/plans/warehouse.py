@@ -80,10 +80,12 @@ def with_trip_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_month", month_start("trip_datetime"))
 
 
-def _ledger(state: Snapshot) -> DataFrame:
-    if not state.parts(OPEN_EVENTS):
-        return state.read(LEDGER)
-    return apply_events(state.read(LEDGER), state.read(OPEN_EVENTS))
+def _ledger(state: Snapshot, only: str | None = None) -> DataFrame:
+    """The stored entries brought up to date with the open loads, for all loads or ``only`` one."""
+    entries, events = state.read(LEDGER), state.read(OPEN_EVENTS)
+    if only is not None:
+        entries, events = entries.where(entries.id == only), events.where(events.ingestion_id == only)
+    return apply_events(entries, events) if state.parts(OPEN_EVENTS) else entries
 
 
 def _status_events(state: Snapshot) -> DataFrame:
@@ -144,7 +146,7 @@ class Warehouse:
 
     def load_status(self, ingestion_id: str) -> Row:
         """The current ledger entry of a load."""
-        entry = self.table("ledger").where(F.col("id") == ingestion_id).first()
+        entry = _ledger(self.store.snapshot(), only=ingestion_id).first()
         if entry is None:
             raise UnknownLoadError(ingestion_id)
         return entry

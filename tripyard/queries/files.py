@@ -1,15 +1,18 @@
 """Checking, reading and loading the landing files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import instant, utc
 from tripyard.plans.ingestion import Ingestion, ingest, ingest_and_average
-from tripyard.plans.warehouse import TRIP_GROUPS, Warehouse
+from tripyard.plans.warehouse import RAW, STAGED, TRIP_GROUPS, Warehouse
 from tripyard.queries import sql_parts as sql
-from tripyard.queries.inputs import empty_warehouse, landing_folder
+from tripyard.queries.inputs import landing_folder
 from tripyard.sources.landing import REQUIRED_COLUMNS, LandingFolder
-from tripyard.sources.scratch import scratch_path
+from tripyard.sources.scratch import scratch_path, scratch_scope
 from tripyard.sources.tables import read_table
 
 _FIELD_BY_NAME = "nullif(fields[len(names) + 1 - list_position(list_reverse(names), '{0}')], '') AS {0}"
@@ -83,8 +86,8 @@ FILE_RECORDS_SQL = FILES_SQL + "SELECT * FROM records"
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every requested file through validation, raw, staging and the marts; report outcomes."""
-    requests = read_table(spark, data_dir, "load_requests")
-    return ingest(requests, landing_folder(spark, data_dir), scratch_path(spark, "warehouse"))
+    with _load_inputs(spark, data_dir) as (requests, landing_dir, warehouse_dir):
+        return ingest(requests, landing_dir, warehouse_dir)
 
 
 LOAD_OUTCOMES_SQL = f"""{FILES_SQL}
@@ -97,7 +100,7 @@ FROM loads JOIN outcomes USING (file_path)"""
 
 def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the requested files and return the raw table."""
-    return _loaded_to_raw(spark, data_dir).table("raw").drop("trip_month")
+    return _loaded(spark, data_dir, stop_after=RAW.name).table("raw").drop("trip_month")
 
 
 # Without the row ids and load times, which every run chooses anew.
@@ -106,7 +109,7 @@ LOADED_TRIPS_SQL = FILES_SQL + "SELECT * FROM loaded_trips"
 
 def rejected_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the requested files and return the records set aside, with load, file and reason."""
-    return _loaded_to_raw(spark, data_dir).table("rejects")
+    return _loaded(spark, data_dir, stop_after=RAW.name).table("rejects")
 
 
 FILE_REJECTS_SQL = f"""{FILES_SQL}
@@ -114,11 +117,30 @@ SELECT ingestion_id, file_path, {sql.TEXT_COLUMNS}, reject_reason
 FROM loads JOIN judged USING (file_path) WHERE reject_reason IS NOT NULL"""
 
 
+def load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the requested files and return the status events that the job stored on the way."""
+    events = _loaded(spark, data_dir).table("status_events")
+    return events.select("ingestion_id", "seq", "status", "step", "rows_loaded", "rows_rejected")
+
+
+LOAD_EVENTS_SQL = f"""{FILES_SQL}, stories AS (
+    SELECT *, ['pending create', 'running register', 'validating_csv validate'] || CASE failed_step
+        WHEN 'validate' THEN ['failed validate', 'failed finalize']
+        WHEN 'load' THEN ['loading_raw load', 'failed load', 'failed finalize']
+        ELSE ['loading_raw load', 'loading_raw load', 'running_staging staging',
+            'running_marts marts', 'completed finalize'] END AS story
+    FROM loads JOIN outcomes USING (file_path))
+SELECT ingestion_id, seq,
+    split_part(story[seq + 1], ' ', 1) AS status, split_part(story[seq + 1], ' ', 2) AS step,
+    if(failed_step IS NULL AND seq = 4, received - rejected, NULL) AS rows_loaded,
+    if(failed_step IS NULL AND seq = 4, rejected, NULL) AS rows_rejected
+FROM (SELECT *, unnest(range(len(story))) AS seq FROM stories)"""
+
+
 def files_to_weekly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the requested files and report each region's weekly average from the stored mart."""
-    requests = read_table(spark, data_dir, "load_requests")
-    landing = landing_folder(spark, data_dir)
-    return ingest_and_average(requests, landing, scratch_path(spark, "warehouse"))
+    with _load_inputs(spark, data_dir) as (requests, landing_dir, warehouse_dir):
+        return ingest_and_average(requests, landing_dir, warehouse_dir)
 
 
 LOADED_REGION_AVERAGES_SQL = f"""{FILES_SQL}
@@ -134,26 +156,35 @@ def resume_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     after staging and between the marts, and a new one carries on from what is stored. At the end
     every request is submitted once more.
     """
-    landing, path = landing_folder(spark, data_dir), scratch_path(spark, "warehouse")
-    requests = read_table(spark, data_dir, "load_requests")
     is_early = F.col("requested_at") < instant(utc(2025, 4, 16))
+    with _load_inputs(spark, data_dir) as (requests, landing_dir, warehouse_dir):
+        runs = [
+            (requests.where(is_early), None),
+            (requests.where(~is_early), RAW.name),
+            (None, STAGED.name),
+            (None, TRIP_GROUPS.name),
+            (None, None),
+            (requests, None),
+        ]
+        for submitted, stop_after in runs:
+            Ingestion(Warehouse(spark, warehouse_dir), landing_dir).run(submitted, stop_after)
+    return Warehouse(spark, warehouse_dir).table("weekly_trips")
 
-    def restarted() -> Ingestion:
-        return Ingestion(Warehouse(spark, path), landing)
 
-    restarted().run(requests.where(is_early))
-    restarted().run(requests.where(~is_early), stop_after="raw")
-    restarted().run(stop_after="staged")
-    restarted().run(stop_after=TRIP_GROUPS.name)
-    restarted().run()
-    restarted().run(requests)
-    return Warehouse(spark, path).table("weekly_trips")
+LOADED_WEEKLY_TRIPS_SQL = FILES_SQL + sql.weekly_trips("loaded_trips")
 
 
-LOADED_WEEKLY_TRIPS_SQL = FILES_SQL + sql.weekly_trips("loaded_trips")
+@contextmanager
+def _load_inputs(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, str, str]]:
+    """The requests, a landing folder that lasts for the block, and a path for a new warehouse."""
+    warehouse_dir = scratch_path(spark, "warehouse")
+    with scratch_scope(spark):
+        requests = read_table(spark, data_dir, "load_requests")
+        yield requests, landing_folder(spark, data_dir), warehouse_dir
 
 
-def _loaded_to_raw(spark: SparkSession, data_dir: str) -> Warehouse:
-    job = Ingestion(empty_warehouse(spark), landing_folder(spark, data_dir))
-    job.run(read_table(spark, data_dir, "load_requests"), stop_after="raw")
-    return job.warehouse
+def _loaded(spark: SparkSession, data_dir: str, stop_after: str | None = None) -> Warehouse:
+    with _load_inputs(spark, data_dir) as (requests, landing_dir, warehouse_dir):
+        warehouse = Warehouse(spark, warehouse_dir)
+        Ingestion(warehouse, landing_dir).run(requests, stop_after)
+    return warehouse

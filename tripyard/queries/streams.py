@@ -6,7 +6,7 @@ from tripyard.plans.ingestion import Ingestion
 from tripyard.queries import sql_parts as sql
 from tripyard.queries.files import FILES_SQL
 from tripyard.queries.inputs import empty_warehouse, raw_trips
-from tripyard.sources.scratch import scratch_path
+from tripyard.sources.scratch import scratch_path, scratch_scope
 from tripyard.sources.tables import read_table
 from tripyard.streaming.aggregates import BoxAveragesStream, TripGroupsStream, WeeklyTripsStream
 from tripyard.streaming.base import StoredStream
@@ -17,9 +17,11 @@ from tripyard.streaming.trips import CompletedTripsStream, TripMergeStream
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder while the files arrive, and return the similar-trips mart."""
-    job = Ingestion(empty_warehouse(spark), scratch_path(spark, "landing"))
-    replay_files(job, read_table(spark, data_dir, "landing_lines"))
-    return job.warehouse.table("trip_groups")
+    warehouse = empty_warehouse(spark)
+    with scratch_scope(spark):
+        job = Ingestion(warehouse, scratch_path(spark, "landing"))
+        replay_files(job, read_table(spark, data_dir, "landing_lines"))
+    return warehouse.table("trip_groups")
 
 
 FILE_TRIP_GROUPS_SQL = FILES_SQL + sql.trip_groups("file_trips")
@@ -113,5 +115,6 @@ QUALIFY coalesce(seq <= min(seq) FILTER (is_terminal) OVER (PARTITION BY ingesti
 
 def _replayed(job: StoredStream, data_dir: str, *tables: str) -> DataFrame:
     spark = job.store.spark
-    replay_tables(job, {scratch_path(spark, t): read_table(spark, data_dir, t) for t in tables})
+    with scratch_scope(spark):
+        replay_tables(job, {scratch_path(spark, t): read_table(spark, data_dir, t) for t in tables})
     return job.current()

@@ -230,23 +230,21 @@ class Store:
             base = rival
 
     def unused_folders(self) -> list[str]:
-        """Batches that the current state no longer needs, for a retention job to delete.
+        """Folders that the current state no longer needs, for a retention job to delete.
 
         They were replaced, or belong to a change that was never published or is still under way.
         """
         tables = self.snapshot().manifest()["tables"]
-        used = {
-            f"{name}/{part['folder'].partition('/')[0]}"
-            for name, parts in tables.items()
-            for part in parts
-        }
-        return [
-            f"{self.path}/{name}/{batch}"
-            for name in self._files.names_in(self.path)
-            if not name.startswith("_")
-            for batch in self._files.names_in(f"{self.path}/{name}")
-            if batch.startswith("batch=") and f"{name}/{batch}" not in used
-        ]
+        used = {f"{self.path}/{name}/{part['folder']}" for name in tables for part in tables[name]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in self._files.names_in(folder) if "=" in name]
+
+        names = [name for name in self._files.names_in(self.path) if not name.startswith("_")]
+        batches = [batch for name in names for batch in inside(f"{self.path}/{name}")]
+        folders = [f for batch in batches for f in (inside(batch) if batch in partly_used else [batch])]
+        return [folder for folder in folders if "/batch=" in folder and folder not in used]
 
     def _publish(self, version: int, manifest: Mapping) -> bool:
         """Make ``manifest`` appear whole under its number; false if that is already taken."""

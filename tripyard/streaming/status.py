@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
-from tripyard.operators.ledger import TERMINAL_STATUSES
-from tripyard.operators.messages import with_load_status
+from tripyard.operators.messages import with_ending
 from tripyard.operators.runs import until_first
 from tripyard.plans.warehouse import UnknownLoadError, Warehouse
 from tripyard.scaling.lookup import Lookup
@@ -96,8 +95,8 @@ class StatusFeedStream(MergingStream):
         self._ledger = ledger
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        is_terminal = f"ifnull(status IN {TERMINAL_STATUSES}, false) AS is_terminal"
-        return with_load_status(messages).selectExpr("ingestion_id", "seq", "payload", is_terminal)
+        is_terminal = "ending IS NOT NULL AS is_terminal"
+        return with_ending(messages).selectExpr("ingestion_id", "seq", "payload", is_terminal)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return self.merge(Lookup(self._known_loads(), ["ingestion_id"]).join(batch, "left_semi"))

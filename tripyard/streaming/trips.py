@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.operators.corrections import latest_versions
-from tripyard.operators.messages import with_load_status
+from tripyard.operators.messages import with_ending
 from tripyard.plans.warehouse import with_trip_month
 from tripyard.scaling.lookup import Lookup
 from tripyard.sources.store import Change, Table
@@ -75,7 +75,7 @@ class CompletedTripsStream(StoredStream):
 
     def prepare(self, trips: DataFrame, messages: DataFrame) -> DataFrame:
         """Both inputs as one stream, in which a row without a trip id reports a completed load."""
-        completions = with_load_status(messages).where("status = 'completed'").select("ingestion_id")
+        completions = with_ending(messages).where("ending = 'completed'").select("ingestion_id")
         return trips.unionByName(completions, allowMissingColumns=True)
 
     def apply(self, change: Change, batch: DataFrame) -> None:
