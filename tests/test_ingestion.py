@@ -200,7 +200,7 @@ def test_a_job_that_was_overtaken_stores_nothing(spark, job, monkeypatch):
     inspect = job.landing.inspect
 
     def slow_inspect(locations):
-        Ingestion(job.warehouse, job.landing.path).load_files()
+        Ingestion(job.warehouse, job.landing.path).run(stop_after="raw")
         return inspect(locations)
 
     monkeypatch.setattr(job.landing, "inspect", slow_inspect)

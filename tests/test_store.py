@@ -25,7 +25,8 @@ def store(spark, tmp_path):
 def test_nothing_is_visible_until_a_change_ends(spark, store):
     values = frame(spark, [(1, "a")], COLUMNS)
     with store.change() as change:
-        change.append_all({PLAIN: values, BY_KIND: values})
+        change.append(PLAIN, values)
+        change.append(BY_KIND, values)
         assert rows(change.read(BY_KIND)) == [(1, "a")]
         assert rows(store.read(BY_KIND)) == []
     reopened = Store(spark, store.path)
@@ -41,6 +42,14 @@ def test_a_failed_change_leaves_only_an_unused_folder(spark, store):
     assert len(store.unused_folders()) == 1
 
 
+def test_one_failed_write_withholds_the_others(spark, store):
+    failing = spark.range(1).selectExpr("id", "string(raise_error('made-up failure')) AS kind")
+    with pytest.raises(Exception, match="made-up failure"), store.change() as change:
+        change.append(PLAIN, frame(spark, [(1, "a")], COLUMNS))
+        change.append(BY_KIND, failing)
+    assert store.version() == 0
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     with pytest.raises(ConcurrentChangeError), store.change() as slower:
         slower.marks["owner"] = 1
@@ -58,7 +67,7 @@ def test_a_new_reader_finds_the_latest_version(spark, store):
 
 def test_deleting_rewrites_only_the_parts_with_a_match(spark, store):
     with store.change() as change:
-        a, b, _ = change.append(BY_KIND, frame(spark, enumerate("abbc"), COLUMNS))
+        a, b, _ = change.append(BY_KIND, frame(spark, enumerate("abbc"), COLUMNS)).result()
     before = store.read(BY_KIND)
     with store.change() as change:
         removed = change.delete(BY_KIND, Lookup(frame(spark, [(1,), (3,), (9,)], "id long"), ["id"]))

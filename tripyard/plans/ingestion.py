@@ -1,28 +1,25 @@
 """The load job: from requested CSV files through raw, staging and the marts to the ledger.
 
-Loads are worked off together, so a thousand files cost the same few Spark jobs as one. The job keeps
-nothing in memory between steps: each finds its work in the stored events of the open loads. After a
-crash or a lost cluster, running it again finishes those loads without losing or doubling a trip.
+Loads are worked off together, so a thousand files cost the same few Spark jobs as one. Nothing is
+kept in memory between steps: each finds its work in the stored events of the open loads. After a
+crash or a lost cluster, running the job again finishes them without losing or doubling a trip.
 """
 
-import re
-import time
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
+from datetime import datetime, timezone
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard import schemas
-from tripyard.functions.times import instant
-from tripyard.operators.ledger import COUNTERS, ENDS_LOAD_STEP
+from tripyard.functions.times import instant, to_micros
+from tripyard.operators.ledger import COUNTERS
 from tripyard.operators.parsing import FATAL_FAULTS, accepted_trips, rejected_records
 from tripyard.operators.reports import region_averages
 from tripyard.plans import refresh
+from tripyard.plans.load_events import event, next_events, open_loads
 from tripyard.plans.quarantine import judge_once
 from tripyard.plans.tracking import store_events
 from tripyard.plans.warehouse import (
@@ -32,11 +29,10 @@ from tripyard.plans.warehouse import (
     RAW,
     REJECTS,
     STAGED,
-    Mart,
     Warehouse,
     with_trip_month,
 )
-from tripyard.sources.landing import Inspection, LandingFolder
+from tripyard.sources.landing import Inspection, LandingFolder, UnreadableFileError
 from tripyard.sources.scratch import materialize, scratch_scope
 from tripyard.sources.store import Change, ConcurrentChangeError, Snapshot
 
@@ -47,12 +43,6 @@ MAX_LOADS_PER_BATCH = 10_000
 STOPS = (RAW.name, STAGED.name, *(mart.name for mart in MARTS))
 
 _BATCHES_STARTED = "load_batches_started"
-_IS_WAITING = "error IS NULL AND NOT is_loaded"
-_VALIDATION_ERROR = """CASE
-    WHEN is_found IS NULL THEN 'file not found: ' || file_path
-    WHEN problem = 'missing_columns' THEN 'missing columns: ' || missing_columns
-    WHEN problem = 'bad_point' THEN 'malformed point in row ' || bad_row
-END"""
 
 
 class Ingestion:
@@ -89,13 +79,14 @@ class Ingestion:
         layers = STOPS[: STOPS.index(stop_after) + 1] if stop_after else STOPS
         if requests is not None:
             self.submit(requests)
-        self.load_files()
+        if not self._store.snapshot().parts(OPEN_EVENTS):
+            return
+        self._load_waiting()
         if STAGED.name in layers:
-            self.stage()
-        if marts := [mart for mart in MARTS if mart.name in layers]:
-            self.aggregate(marts)
+            self._stage()
+        refresh.refresh_marts(self.warehouse, [mart for mart in MARTS if mart.name in layers])
         if stop_after is None:
-            self.finalize()
+            self._finalize()
 
     def run_file(self, file_path: str) -> Row:
         """Load one file under a new id and return its ledger entry."""
@@ -114,142 +105,78 @@ class Ingestion:
 
         This is safe while another process runs the job.
         """
-        created = _event("'pending'", "'create'", event_time="requested_at", file_path="file_path")
+        created = event("create", event_time=F.col("requested_at"), file_path=F.col("file_path"))
         while True:
-            try:
+            with suppress(ConcurrentChangeError):
                 with self._store.change(only_queues=True) as change:
                     new = _unseen(change, requests).withColumn("seq", F.lit(-1))
-                    change.append(OPEN_EVENTS, _next_events(new, created))
-            except ConcurrentChangeError:
-                continue
-            return
+                    change.append(OPEN_EVENTS, next_events(new, created))
+                return
 
-    def load_files(self) -> None:
-        """Validate the file of each waiting load and append its trips to the raw table."""
-        more = bool(self._store.snapshot().parts(OPEN_EVENTS))
-        while more:
+    def _load_waiting(self) -> None:
+        may_have_more = True
+        while may_have_more:
             with scratch_scope(self.warehouse.spark):
-                more = self._load_batch()
-
-    def stage(self) -> None:
-        """Stage the newly loaded trips."""
-        self._announce("running_staging", "staging")
-        refresh.refresh_staged(self.warehouse)
-
-    def aggregate(self, marts: Sequence[Mart] = MARTS) -> None:
-        """Add the newly staged trips to the marts."""
-        self._announce("running_marts", "marts")
-        refresh.refresh_marts(self.warehouse, marts)
-
-    def finalize(self) -> None:
-        """Close the loads that have failed or been loaded, and write their ledger entries.
-
-        Any refresh still outstanding is part of the same change: a completed load is in the marts.
-        """
-        with scratch_scope(self.warehouse.spark), self._store.change() as change:
-            parts = change.parts(OPEN_EVENTS)
-            if not parts:
-                return
-            refresh.stage_new_trips(change)
-            refresh.aggregate_new_trips(change, MARTS)
-            ended = _open_loads(change).where(f"NOT ({_IS_WAITING})")
-            outcome = _event("if(error IS NULL, 'completed', 'failed')", "'finalize'", error="error")
-            endings = materialize(_next_events(ended, outcome))
-            events = change.read(OPEN_EVENTS)
-            store_events(change, events.join(endings, "ingestion_id", "left_semi").union(endings))
-            change.replace(OPEN_EVENTS, parts, events.join(endings, "ingestion_id", "left_anti"))
+                may_have_more = self._load_batch()
 
     def _load_batch(self) -> bool:
-        """Load the oldest waiting requests; return whether others may still be waiting."""
+        """Validate and load the oldest waiting requests; say whether others may be waiting."""
         with self._store.change() as change:
-            waiting = _open_loads(change).where(_IS_WAITING).orderBy("requested_at", "ingestion_id")
-            location = self.landing.location_of(F.col("file_path"))
-            loads = materialize(waiting.limit(self.loads_per_batch).withColumn("location", location))
+            waiting = open_loads(change).where("is_waiting").orderBy("requested_at", "ingestion_id")
+            oldest = waiting.limit(self.loads_per_batch).select("ingestion_id", "seq", "file_path")
+            loads = materialize(oldest.withColumn("location", self.landing.locate("file_path")))
             locations = [load.location for load in loads.select("location").collect()]
             if not locations:
                 return False
             batch = change.marks[_BATCHES_STARTED] = change.marks.get(_BATCHES_STARTED, 0) + 1
             run_ref = F.lit(f"{self.warehouse.spark.sparkContext.applicationId}/{batch}")
-            opening = (
-                _event("'running'", "'register'", run_ref="run_ref"),
-                _event("'validating_csv'", "'validate'"),
-            )
-            change.append(OPEN_EVENTS, _next_events(loads.withColumn("run_ref", run_ref), *opening))
+            opening = (event("register", run_ref=run_ref), event("validate"))
+            change.append(OPEN_EVENTS, next_events(loads, *opening))
         loads = loads.withColumn("seq", F.col("seq") + len(opening))
 
         try:
             inspection = self.landing.inspect(locations)
-        except Py4JJavaError as error:
-            unreadable = _unreadable_file(error, locations)
-            if unreadable is None:
-                raise
-            failure = _event("'failed'", "'validate'", error="'file cannot be read: ' || file_path")
-            with self._continuing(batch) as change:
-                broken = loads.where(F.col("location") == unreadable)
-                change.append(OPEN_EVENTS, _next_events(broken, failure))
+        except UnreadableFileError as unreadable:
+            error = F.concat(F.lit("file cannot be read: "), "file_path")
+            broken = loads.where(F.col("location") == unreadable.location)
+            self._end_validation(batch, broken.withColumn("error", error))
             return True
 
-        self._store_trips(batch, self._report_verdicts(batch, loads, inspection), inspection)
+        valid = self._end_validation(batch, _with_validation_error(loads, inspection))
+        self._store_trips(batch, valid, judge_once(inspection.records()))
         return len(locations) == self.loads_per_batch
 
-    def _report_verdicts(self, batch: int, loads: DataFrame, inspection: Inspection) -> DataFrame:
-        """Fail the loads whose file has a problem; return the others, whose load step has begun."""
-        verdicts = inspection.verdicts().withColumn("is_found", F.lit(True))
-        checked = loads.join(verdicts, "location", "left")
-        checked = checked.withColumn("error", F.expr(_VALIDATION_ERROR))
-        verdict = _event(
-            status="if(error IS NULL, 'loading_raw', 'failed')",
-            step="if(error IS NULL, 'load', 'validate')",
-            error="error",
-        )
+    def _end_validation(self, batch: int, loads: DataFrame) -> DataFrame:
+        """Fail the loads that have an ``error``; begin the load step of the rest and return them."""
         with self._continuing(batch) as change:
-            change.append(OPEN_EVENTS, _next_events(checked, verdict))
-        valid = checked.where("error IS NULL")
-        return valid.selectExpr("ingestion_id", "file_path", "location", "seq + 1 AS seq")
-
-    def _store_trips(self, batch: int, loads: DataFrame, inspection: Inspection) -> None:
-        """Publish the trips, rejects and closing events of the load step together."""
-        judged = judge_once(inspection.records())
-        is_fatal = f"reject_reason IN {FATAL_FAULTS}" if self.strict else "false"
-        tallies = judged.groupBy("location").agg(
-            F.expr("count_if(reject_reason IS NULL) AS accepted"),
-            F.count("reject_reason").alias("rejected"),
-            F.expr(
-                f"min(if({is_fatal}, reject_reason, NULL)) || ' (records that cannot be stored: '"
-                f" || count_if({is_fatal}) || ')' AS error"
-            ),
-        )
-        results = materialize(loads.join(tallies, "location", "left"))
-        closing = _event(
-            status="if(error IS NULL, 'loading_raw', 'failed')",
-            step="'load'",
-            rows_loaded="if(error IS NULL, ifnull(accepted, 0), NULL)",
-            rows_rejected="if(error IS NULL, ifnull(rejected, 0), NULL)",
-            error="error",
-        )
+            change.append(OPEN_EVENTS, next_events(loads, event("load"), or_fail="validate"))
+        return loads.where("error IS NULL").drop("error").withColumn("seq", F.col("seq") + 1)
+
+    def _store_trips(self, batch: int, loads: DataFrame, judged: DataFrame) -> None:
+        """Publish the trips, the rejects and the closing events of the load step together."""
+        results = materialize(loads.join(self._tally_files(judged), "location", "left"))
         succeeded = F.broadcast(results.where("error IS NULL").select("location", "ingestion_id"))
         attempted = F.broadcast(results.select("location", "ingestion_id", "file_path"))
-
+        counts = {name: F.zeroifnull(name) for name in ("rows_loaded", "rows_rejected")}
+        closing = next_events(results, event("load", **counts), event("staging"), or_fail="load")
         with self._continuing(batch) as change:
-            marks = (change.marks.get(table.name, 0) + 1 for table in (RAW, STAGED))
-            loaded_at = max(time.time_ns() // 1000, *marks)
-            first_id = change.marks.get(refresh.LAST_TRIP_ID, 0) + 1
-            trips = accepted_trips(judged).join(succeeded, "location")
-            trips = trips.withColumns(
-                {"id": F.monotonically_increasing_id() + first_id, "ingested_at": instant(loaded_at)}
-            )
-            earlier = set(change.parts(RAW))
-            batches = {
-                RAW: with_trip_month(trips),
-                REJECTS: rejected_records(judged).join(attempted, "location"),
-                OPEN_EVENTS: _next_events(results, closing),
-            }
-            change.append_all(batches, loaded_at)
+            change.append(OPEN_EVENTS, closing)
+            change.append(REJECTS, rejected_records(judged).join(attempted, "location"))
+            _append_new_trips(change, accepted_trips(judged).join(succeeded, "location"))
             change.consolidate(REJECTS)
-            added = [part for part in change.parts(RAW) if part not in earlier]
-            if added:
-                last_id = refresh.load_span(change.read(RAW, added)).last_id
-                change.marks.update({RAW.name: loaded_at, refresh.LAST_TRIP_ID: last_id})
+
+    def _tally_files(self, judged: DataFrame) -> DataFrame:
+        """Per file: its two counts, and an ``error`` if any of its records is fatal."""
+        reason = F.col("reject_reason")
+        fatal = F.when(reason.isin(*FATAL_FAULTS) & F.lit(self.strict), reason)
+        fatal_count = F.sum(F.when(fatal.isNotNull(), F.col("count"))).cast("string")
+        error = (F.min(fatal), F.lit(" (records that cannot be stored: "), fatal_count, F.lit(")"))
+        by_reason = judged.groupBy("location", "reject_reason").count()
+        return by_reason.groupBy("location").agg(
+            F.sum(F.when(reason.isNull(), F.col("count"))).alias("rows_loaded"),
+            F.sum(F.when(reason.isNotNull(), F.col("count"))).alias("rows_rejected"),
+            F.concat(*error).alias("error"),
+        )
 
     @contextmanager
     def _continuing(self, batch: int) -> Iterator[Change]:
@@ -259,11 +186,26 @@ class Ingestion:
                 raise ConcurrentChangeError(f"another job is loading into {self._store.path}")
             yield change
 
-    def _announce(self, status: str, step: str) -> None:
+    def _stage(self) -> None:
+        """Stage the newly loaded trips, which moves their loads on to the marts."""
         with self._store.change() as change:
-            if change.parts(OPEN_EVENTS):
-                due = _open_loads(change).where(f"is_loaded AND NOT array_contains(steps, '{step}')")
-                change.append(OPEN_EVENTS, _next_events(due, _event(f"'{status}'", f"'{step}'")))
+            refresh.stage_new_trips(change)
+            staged = open_loads(change).where("step = 'staging'")
+            change.append(OPEN_EVENTS, next_events(staged, event("marts")))
+
+    def _finalize(self) -> None:
+        """Close the loads that have failed or been loaded, and write their ledger entries.
+
+        Any refresh still outstanding is part of the same change: a completed load is in the marts.
+        """
+        with scratch_scope(self.warehouse.spark), self._store.change() as change:
+            refresh.stage_new_trips(change)
+            refresh.aggregate_new_trips(change, MARTS)
+            events, ended = change.read(OPEN_EVENTS), open_loads(change).where("NOT is_waiting")
+            still_open = events.join(ended, "ingestion_id", "left_anti")
+            change.replace(OPEN_EVENTS, change.parts(OPEN_EVENTS), still_open)
+            endings = next_events(ended, event("finalize"), or_fail="finalize")
+            store_events(change, events.join(ended, "ingestion_id", "left_semi").union(endings))
 
 
 def new_requests(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
@@ -297,7 +239,7 @@ def load_report(warehouse: Warehouse) -> DataFrame:
         warehouse.table("ledger")
         .withColumnRenamed("id", "ingestion_id")
         .join(failures, "ingestion_id", "left")
-        .withColumn("failed_step", F.expr("if(status = 'failed', step, NULL)"))
+        .withColumn("failed_step", F.when(F.col("status") == "failed", F.col("step")))
         .select("ingestion_id", "file_path", "status", "failed_step", *COUNTERS)
     )
 
@@ -306,42 +248,25 @@ def _unseen(state: Snapshot, requests: DataFrame) -> DataFrame:
     """The requests with a new id, once each. The ledger is cut down to them before it is joined."""
     known = state.read(OPEN_EVENTS).select("ingestion_id").union(state.read(LEDGER).select("id"))
     seen = known.join(requests, "ingestion_id", "left_semi")
-    return requests.join(seen, "ingestion_id", "left_anti").dropDuplicates(["ingestion_id"])
-
-
-def _open_loads(state: Snapshot) -> DataFrame:
-    """Where each open load stands: its last ``seq``, the steps it has begun, and how it fared."""
-    return (
-        state.read(OPEN_EVENTS)
-        .groupBy("ingestion_id")
-        .agg(
-            F.max("seq").alias("seq"),
-            F.max("file_path").alias("file_path"),
-            F.min_by("event_time", "seq").alias("requested_at"),
-            F.collect_set("step").alias("steps"),
-            F.max("error").alias("error"),
-            F.expr(f"bool_or({ENDS_LOAD_STEP}) AS is_loaded"),
-        )
-    )
-
-
-def _event(status: str, step: str, **fields: str) -> dict[str, str]:
-    """The fields of an event, each as SQL over the columns of its load. Others are null."""
-    return {"status": status, "step": step, "event_time": "now()", **fields}
-
-
-def _next_events(loads: DataFrame, *events: dict[str, str]) -> DataFrame:
-    """The given events for every load, numbered on from its ``seq``."""
-    rows = []
-    for offset, event in enumerate(events, start=1):
-        values = {"ingestion_id": "ingestion_id", "seq": f"seq + {offset}", **event}
-        row = ", ".join(values.get(name, "NULL") for name in schemas.RUN_EVENTS.names)
-        rows.append(f"cast(struct({row}) AS {schemas.RUN_EVENTS.simpleString()})")
-    return loads.selectExpr(f"inline(array({', '.join(rows)}))")
-
-
-def _unreadable_file(error: Py4JJavaError, locations: Collection[str]) -> str | None:
-    """The landing file that Spark blames for ``error``, such as a damaged archive, if any."""
-    blamed = re.search(r"\[FAILED_READ_FILE\S*\] .*? file (\S+)\.\s", str(error))
-    location = blamed and unquote(blamed[1]).replace("file:///", "file:/", 1)
-    return location if location in locations else None
+    return requests.dropDuplicates(["ingestion_id"]).join(seen, "ingestion_id", "left_anti")
+
+
+def _with_validation_error(loads: DataFrame, inspection: Inspection) -> DataFrame:
+    error = """CASE
+        WHEN is_found IS NULL THEN 'file not found: ' || file_path
+        WHEN problem = 'missing_columns' THEN 'missing columns: ' || missing_columns
+        WHEN problem = 'bad_point' THEN 'malformed point in row ' || bad_row
+    END AS error"""
+    verdicts = inspection.verdicts().withColumn("is_found", F.lit(True))
+    return loads.join(verdicts, "location", "left").selectExpr(*loads.columns, error)
+
+
+def _append_new_trips(change: Change, trips: DataFrame) -> None:
+    """Give trips unused ids and a load time after all earlier ones, and add them to raw."""
+    now = to_micros(datetime.now(timezone.utc))
+    loaded_at = max(now, (refresh.newest_stored(change) or 0) + 1)
+    new_id = F.monotonically_increasing_id() + change.marks.get(refresh.LAST_TRIP_ID, 0) + 1
+    trips = trips.withColumns({"id": new_id, "ingested_at": instant(loaded_at)})
+    if added := change.append(RAW, with_trip_month(trips), loaded_at).result():
+        change.marks[RAW.name] = loaded_at
+        change.marks[refresh.LAST_TRIP_ID] = refresh.load_span(change.read(RAW, added)).last_id

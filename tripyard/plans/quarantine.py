@@ -31,4 +31,5 @@ def sort_records(store: Store, records: DataFrame) -> None:
     """Append each record to exactly one of the two tables. A bad record affects no other."""
     with scratch_scope(store.spark), store.change() as change:
         judged = judge_once(records)
-        change.append_all({ACCEPTED: accepted_trips(judged), QUARANTINED: rejected_records(judged)})
+        change.append(ACCEPTED, accepted_trips(judged))
+        change.append(QUARANTINED, rejected_records(judged))

@@ -14,7 +14,7 @@ from tripyard.functions.times import from_micros, instant, month_start, to_micro
 from tripyard.operators.corrections import loaded_after
 from tripyard.operators.staging import stage_trips
 from tripyard.plans.warehouse import MARTS, RAW, STAGED, Mart, Warehouse, with_trip_month
-from tripyard.sources.store import Change, Table
+from tripyard.sources.store import Change, Snapshot, Table
 
 LAST_TRIP_ID = "last_trip_id"
 
@@ -32,9 +32,9 @@ def append_trips(warehouse: Warehouse, trips: DataFrame) -> None:
         span = load_span(trips)
         if span.newest is None:
             return
-        for mark in (change.marks[t.name] for t in (RAW, STAGED) if t.name in change.marks):
-            if span.oldest <= mark:
-                raise BehindMarkError(f"{from_micros(span.oldest)} is not after {from_micros(mark)}")
+        mark = newest_stored(change)
+        if mark is not None and span.oldest <= mark:
+            raise BehindMarkError(f"{from_micros(span.oldest)} is not after {from_micros(mark)}")
         change.append(RAW, with_trip_month(trips), span.newest)
         advance(change, RAW.name, span.newest)
         advance(change, LAST_TRIP_ID, span.last_id)
@@ -77,7 +77,7 @@ def backfill_mart_by_month(warehouse: Warehouse, mart: Mart, staged: DataFrame)
         # One row per calendar month.
         partials = mart.aggregate(trips, "load_month").join(F.broadcast(stamps), "load_month")
         partials = partials.withColumn("stamp", F.unix_micros("max_ingested_at"))
-        for part in change.append(mart.partials, partials):
+        for part in change.append(mart.partials, partials).result():
             advance(change, mart.name, int(part.partition))
 
 
@@ -112,7 +112,7 @@ def lots_by_load_time(trips: DataFrame, cuts: Sequence[datetime]) -> Iterator[Da
 
 def stage_new_trips(change: Change, raw: DataFrame | None = None) -> None:
     """The work of :func:`refresh_staged`, as part of a larger change."""
-    found = _new_trips(change, change.marks.get(STAGED.name), RAW if raw is None else raw)
+    found = _new_trips(change, STAGED.name, RAW if raw is None else raw)
     if found:
         trips, newest = found
         change.append(STAGED, with_trip_month(stage_trips(trips)), newest)
@@ -123,14 +123,12 @@ def aggregate_new_trips(
     change: Change, marts: Sequence[Mart], staged: DataFrame | None = None
 ) -> None:
     """The work of :func:`refresh_marts`, as part of a larger change."""
-    marks = {mart: change.marks.get(mart.name) for mart in marts}
-    for mark in set(marks.values()):
-        found = _new_trips(change, mark, STAGED if staged is None else staged)
+    for mart in marts:
+        found = _new_trips(change, mart.name, STAGED if staged is None else staged)
         if found:
             trips, newest = found
-            due = [mart for mart in marts if marks[mart] == mark]
-            change.append_all({m.partials: stamped(m.aggregate(trips), newest) for m in due})
-            change.marks.update({mart.name: newest for mart in due})
+            change.append(mart.partials, stamped(mart.aggregate(trips), newest))
+            advance(change, mart.name, newest)
 
 
 def reset_mart(change: Change, mart: Mart) -> None:
@@ -153,18 +151,25 @@ def load_span(trips: DataFrame) -> Row:
     ).collect()[0]
 
 
+def newest_stored(state: Snapshot) -> int | None:
+    """The newest load time in the raw or staged table, which new trips must be later than."""
+    marks = [state.marks[table.name] for table in (RAW, STAGED) if table.name in state.marks]
+    return max(marks, default=None)
+
+
 def advance(change: Change, mark: str, value: int) -> None:
     """Move a mark forward to ``value``. Marks never move back."""
     change.marks[mark] = max(value, change.marks.get(mark, value))
 
 
 def _new_trips(
-    change: Change, mark: int | None, source: Table | DataFrame
+    change: Change, layer: str, source: Table | DataFrame
 ) -> tuple[DataFrame, int] | None:
-    """The trips after ``mark`` with their newest load time, if there are any.
+    """The trips after the mark of ``layer`` with their newest load time, if there are any.
 
     For a stored table the manifest answers this, and older batches are not even listed.
     """
+    mark = change.marks.get(layer)
     if isinstance(source, Table):
         parts = [part for part in change.parts(source) if mark is None or part.newest > mark]
         if not parts:

@@ -13,6 +13,7 @@ from tripyard.plans.warehouse import (
     TRIP_GROUPS,
     WEEKLY_ROUTES,
     WEEKLY_TRIPS,
+    Mart,
     Warehouse,
     with_trip_month,
 )
@@ -46,10 +47,9 @@ def remove_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     with scratch_scope(warehouse.spark), warehouse.store.change() as change:
         _catch_up(change)
         unwanted = Lookup(loads.select("ingestion_id"), ["ingestion_id"])
-        before = change.parts(STAGED)
         change.delete(RAW, unwanted)
-        removed = change.delete(STAGED, unwanted)
-        if change.parts(STAGED) != before:
+        if affected := change.parts_with(STAGED, unwanted):
+            removed = change.delete(STAGED, unwanted, affected)
             _repair_marts(change, removed, added=removed.limit(0))
 
 
@@ -67,14 +67,15 @@ def _catch_up(change: Change) -> None:
 
 def _repair_marts(change: Change, removed: DataFrame, added: DataFrame) -> None:
     """Follow an exchange of staged trips in the marts that have been built."""
-    mark = change.marks[STAGED.name]
-    repairs = {}
+
+    def complete(mart: Mart, partials: DataFrame) -> None:
+        change.marks[mart.name] = change.marks[STAGED.name]
+        change.append(mart.partials, refresh.stamped(partials, change.marks[mart.name]))
+
     if WEEKLY_TRIPS.name in change.marks:
-        repairs[WEEKLY_TRIPS] = weekly_difference(removed, added)
+        complete(WEEKLY_TRIPS, weekly_difference(removed, added))
     if TRIP_GROUPS.name in change.marks:
-        repairs[TRIP_GROUPS] = _regroup(change, removed, added)
-    change.append_all({mart.partials: refresh.stamped(r, mark) for mart, r in repairs.items()})
-    change.marks.update({mart.name: mark for mart in repairs})
+        complete(TRIP_GROUPS, _regroup(change, removed, added))
     # Nothing can be taken out of a sketch.
     refresh.reset_mart(change, WEEKLY_ROUTES)
 

@@ -29,19 +29,22 @@ def record_events(warehouse: Warehouse, events: DataFrame) -> None:
 def store_events(change: Change, events: DataFrame) -> None:
     """The work of :func:`record_events`, as part of a larger change."""
     events = events.to(STATUS_EVENTS.schema)
-    entries, earlier = change.read(LEDGER, []), change.read(STATUS_EVENTS, [])
-    if ledger_parts := change.parts(LEDGER):
-        loads = materialize(events.select("ingestion_id").distinct())
-        entries = change.delete(LEDGER, Lookup(loads.toDF("id"), ["id"]))
-        has_known_loads = change.parts(LEDGER) != ledger_parts
-        if has_known_loads and change.parts(STATUS_EVENTS):
-            earlier = Lookup(loads, ["ingestion_id"]).join(change.read(STATUS_EVENTS), "left_semi")
+    entries, earlier = _take_known(change, events)
+    change.append(STATUS_EVENTS, events.distinct().join(earlier, EVENT_KEY, "left_anti"))
     # Earlier events take part again, so that one which arrives late cannot undo a later one.
-    change.append_all(
-        {
-            STATUS_EVENTS: events.distinct().join(earlier, EVENT_KEY, "left_anti"),
-            LEDGER: apply_events(entries, earlier.unionByName(events)),
-        }
-    )
+    change.append(LEDGER, apply_events(entries, earlier.unionByName(events)))
     change.consolidate(STATUS_EVENTS)
     change.consolidate(LEDGER)
+
+
+def _take_known(change: Change, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take the loads of ``events`` out of the ledger; return their entries and stored events."""
+    entries, earlier = change.read(LEDGER, []), change.read(STATUS_EVENTS, [])
+    if not change.parts(LEDGER):
+        return entries, earlier
+    ids = Lookup(materialize(events.selectExpr("ingestion_id AS id").distinct()), ["id"])
+    if affected := change.parts_with(LEDGER, ids):
+        entries = change.delete(LEDGER, ids, affected)
+        history = change.read(STATUS_EVENTS).selectExpr("*", "ingestion_id AS id")
+        earlier = ids.join(history, "left_semi").drop("id")
+    return entries, earlier

@@ -36,6 +36,11 @@ class FileSystem:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a wildcard pattern."""
+        entries = self._system.globStatus(self._path(pattern))
+        return [entry.getPath().toString() for entry in entries or ()]
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(path))

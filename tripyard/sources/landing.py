@@ -5,10 +5,13 @@ would silently swap origin and destination. Files are therefore scanned as lines
 them splittable, and fields are picked by the positions that each file's header gives them.
 """
 
+import re
 import zlib
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,16 @@ SAMPLE_RECORDS = 3
 # With more files than this that wrap records over lines, all files are read as if they did.
 MAX_WRAPPED_FILES = 10_000
 
+_POSITIONS = tuple(f"{column}_at" for column in REQUIRED_COLUMNS)
+
+
+class UnreadableFileError(Exception):
+    """A file exists but cannot be read to its end, like a damaged archive."""
+
+    def __init__(self, location: str):
+        super().__init__(location)
+        self.location = location
+
 
 @dataclass(frozen=True)
 class Inspection:
@@ -62,13 +75,13 @@ class LandingFolder:
         self.path = self._files.qualified(str(path)).rstrip("/")
         self._system_root = self._files.qualified("/")
 
-    def location_of(self, file_path: Column) -> Column:
-        """Resolve a path against the folder. It is otherwise taken literally."""
+    def locate(self, file_path: str) -> Column:
+        """The location for a column of paths. Apart from being resolved they are taken literally."""
+        path = F.regexp_replace(file_path, "^file:///", "file:/")
         return (
-            F.when(file_path.startswith("file:///"), F.regexp_replace(file_path, "^file://", "file:"))
-            .when(file_path.startswith(self._system_root), file_path)
-            .when(file_path.startswith("/"), F.concat(F.lit(self._system_root[:-1]), file_path))
-            .otherwise(F.concat(F.lit(f"{self.path}/"), file_path))
+            F.when(path.startswith(self._system_root), path)
+            .when(path.startswith("/"), F.concat(F.lit(self._system_root.rstrip("/")), path))
+            .otherwise(F.concat(F.lit(f"{self.path}/"), path))
         )
 
     def file_path_of(self, location: str) -> Column:
@@ -101,8 +114,15 @@ class LandingFolder:
 
     def inspect(self, locations: Collection[str]) -> Inspection:
         """Check the given files without opening any other."""
-        text = self._scan(self._roots(locations))
-        return self._inspect(text.where(_is_one_of(zlib.crc32(x.encode()) for x in locations)))
+        is_wanted = _is_one_of(zlib.crc32(location.encode()) for location in locations)
+        try:
+            return self._inspect(self._scan(self._roots(locations)).where(is_wanted))
+        except Py4JJavaError as error:
+            blamed = re.search(r"\[FAILED_READ_FILE\S*\] .*? file (\S+)\.\s", str(error))
+            location = blamed and unquote(blamed[1]).replace("file:///", "file:/", 1)
+            if location not in locations:
+                raise
+            raise UnreadableFileError(location) from error
 
     def _roots(self, locations: Iterable[str]) -> list[str]:
         """What Spark must list: the folders of files below this one, and other files singly."""
@@ -156,9 +176,6 @@ class LandingFolder:
         return Inspection(materialize(_judge_files(starts)), texts)
 
 
-_POSITIONS = tuple(f"{column}_at" for column in REQUIRED_COLUMNS)
-
-
 def _is_one_of(checksums: Iterable[int]) -> Column:
     """A filter on ``location`` that Spark applies to its file listing, before opening anything.
 
@@ -225,8 +242,9 @@ def _judge_files(starts: DataFrame) -> DataFrame:
             "location",
             "first[0].line AS header_line",
             "first[0].text AS header",
-            f"slice(filter(first, (r, i) -> i > 0 AND r.text != ''), 1, {SAMPLE_RECORDS}) AS sample",
+            "filter(first, (row, index) -> index > 0 AND row.text != '') AS sample",
         )
+        .withColumn("sample", F.slice("sample", 1, SAMPLE_RECORDS))
     )
     offender = F.nullifzero(F.array_position(F.transform("sample", has_points), False))
     problem = "CASE WHEN missing_columns IS NOT NULL THEN 'missing_columns'"

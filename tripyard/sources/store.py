@@ -12,7 +12,7 @@ leaves no trace for readers and can simply be run again::
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -103,32 +103,50 @@ class Snapshot:
 
 
 class Change(Snapshot):
-    """A snapshot being edited. It reads its own writes, which nobody else sees yet."""
-
-    def append(self, table: Table, rows: DataFrame, newest: int | None = None) -> list[Part]:
-        """Write ``rows`` as a new batch of ``table`` and return the parts that hold them."""
-        return self._add(table, [Part(folder, newest) for folder in self._write(table, rows)])
-
-    def append_all(self, batches: Mapping[Table, DataFrame], newest: int | None = None) -> None:
-        """Append to several tables, running the Spark jobs side by side."""
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
-                for table, rows in batches.items()
-            }
-        for table, write in writes.items():
-            self._add(table, [Part(folder, newest) for folder in write.result()])
+    """A snapshot being edited. It reads its own writes, which nobody else sees yet.
+
+    Writes run side by side in the background. Reading a table waits for the writes to that table.
+    """
+
+    def __init__(self, base: Snapshot, writers: Executor):
+        super().__init__(base.spark, base.path, base.version, base.manifest())
+        self._writers = writers
+        self._writes: dict[Table, list[Future[list[Part]]]] = {}
+
+    def manifest(self) -> dict:
+        for table in list(self._writes):
+            self.parts(table)
+        return super().manifest()
+
+    def parts(self, table: Table) -> list[Part]:
+        for write in self._writes.get(table, ()):
+            self._parts[table.name] = super().parts(table) + write.result()
+        self._writes.pop(table, None)
+        return super().parts(table)
+
+    def append(
+        self, table: Table, rows: DataFrame, newest: int | None = None, level: int = 0
+    ) -> Future[list[Part]]:
+        """Start writing ``rows`` as a new batch of ``table``. The result is its parts."""
+
+        @inheritable_thread_target(self.spark)
+        def write() -> list[Part]:
+            return [Part(folder, newest, level) for folder in self._write(table, rows)]
+
+        started = self._writers.submit(write)
+        self._writes.setdefault(table, []).append(started)
+        return started
 
     def drop(self, table: Table, parts: Sequence[Part]) -> None:
         """Take ``parts`` out of ``table``. Their files stay, for readers of older snapshots."""
         dropped = set(parts)
-        self._parts[table.name] = [part for part in self.parts(table) if part not in dropped]
+        self._parts[table.name] = [part for part in super().parts(table) if part not in dropped]
 
     def replace(self, table: Table, parts: Sequence[Part], rows: DataFrame, level: int = 0) -> None:
         """Put ``rows`` in the place of ``parts``."""
         newest = max((part.newest for part in parts if part.newest is not None), default=None)
-        self._add(table, [Part(folder, newest, level) for folder in self._write(table, rows)])
         self.drop(table, parts)
+        self.append(table, rows, newest, level)
 
     def consolidate(
         self, table: Table, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -143,23 +161,27 @@ class Change(Snapshot):
                 return
             self.replace(table, peers, merge(self.read(table, peers)), level + 1)
 
-    def delete(self, table: Table, keys: Lookup) -> DataFrame:
-        """Remove and return the rows that match ``keys``, rewriting only the parts with a match."""
-        touched = self.parts(table)
-        if touched:
-            matches = keys.join(self._scan(table, touched), "left_semi")
-            folders = {row[0] for row in matches.select("_folder").distinct().collect()}
-            touched = [part for part in touched if part.folder in folders]
-        rows = self.read(table, touched)
-        if not touched:
+    def parts_with(self, table: Table, keys: Lookup) -> list[Part]:
+        """The parts of ``table`` in which a row matches ``keys``. Only key columns are read."""
+        parts = self.parts(table)
+        if not parts:
+            return []
+        matches = keys.join(self._scan(table, parts), "left_semi")
+        folders = {row[0] for row in matches.select("_folder").distinct().collect()}
+        return [part for part in parts if part.folder in folders]
+
+    def delete(self, table: Table, keys: Lookup, parts: Sequence[Part] | None = None) -> DataFrame:
+        """Remove and return the rows that match ``keys``, rewriting only the parts that hold any.
+
+        Those ``parts`` are looked for unless the caller already knows them.
+        """
+        parts = self.parts_with(table, keys) if parts is None else parts
+        rows = self.read(table, parts)
+        if not parts:
             return rows
-        self.replace(table, touched, keys.join(rows, "left_anti"))
+        self.replace(table, parts, keys.join(rows, "left_anti"))
         return keys.join(rows, "left_semi")
 
-    def _add(self, table: Table, parts: list[Part]) -> list[Part]:
-        self._parts[table.name] = self.parts(table) + parts
-        return parts
-
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         batch = f"batch={self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/{table.name}/{batch}"
@@ -209,25 +231,16 @@ class Store:
     def change(self, only_queues: bool = False) -> Iterator[Change]:
         """Edit the current state and publish the result if the block ends without an error.
 
-        A change is refused if another was published after it began, unless that one ``only_queues``:
-        it merely appended rows for a later job, so this one need not have seen them.
+        A change is refused if another was published after it began, unless that one was marked as
+        ``only_queues``: it merely appended rows for a later job, which nobody else need have seen.
         """
-        version = self.version()
-        base = self._read_manifest(version)
-        change = Change(self.spark, self.path, version, base)
-        untouched = change.manifest()
-        yield change
-        if change.manifest() == untouched:
-            return
-        manifest = {**change.manifest(), "only_queues": only_queues}
-        while not self._publish(version := version + 1, manifest):
-            rival = self._read_manifest(version)
-            if not rival["only_queues"]:
-                raise ConcurrentChangeError(f"another writer made version {version} of {self.path}")
-            for name, parts in rival["tables"].items():
-                if queued := parts[len(base["tables"].get(name, ())) :]:
-                    manifest["tables"].setdefault(name, []).extend(queued)
-            base = rival
+        base = self.snapshot()
+        with ThreadPoolExecutor() as writers:
+            change = Change(base, writers)
+            yield change
+            manifest = change.manifest()
+        if manifest != base.manifest():
+            self._publish_after(base, {**manifest, "only_queues": only_queues})
 
     def unused_folders(self) -> list[str]:
         """Folders that the current state no longer needs, for a retention job to delete.
@@ -237,14 +250,27 @@ class Store:
         tables = self.snapshot().manifest()["tables"]
         used = {f"{self.path}/{name}/{part['folder']}" for name in tables for part in tables[name]}
         partly_used = {folder.rpartition("/")[0] for folder in used}
-
-        def inside(folder: str) -> list[str]:
-            return [f"{folder}/{name}" for name in self._files.names_in(folder) if "=" in name]
-
-        names = [name for name in self._files.names_in(self.path) if not name.startswith("_")]
-        batches = [batch for name in names for batch in inside(f"{self.path}/{name}")]
-        folders = [f for batch in batches for f in (inside(batch) if batch in partly_used else [batch])]
-        return [folder for folder in folders if "/batch=" in folder and folder not in used]
+        unused = []
+        for batch in self._files.matching(f"{literal_path(self.path)}/*/batch=*"):
+            if batch in partly_used:
+                unused += set(self._files.matching(f"{literal_path(batch)}/*=*")) - used
+            elif batch not in used:
+                unused.append(batch)
+        return sorted(unused)
+
+    def _publish_after(self, base: Snapshot, manifest: dict) -> None:
+        """Publish under the next free number, taking along whatever was queued since ``base``."""
+        known = base.manifest()["tables"]
+        for version in count(base.version + 1):
+            if self._publish(version, manifest):
+                return
+            rival = self._read_manifest(version)
+            if not rival["only_queues"]:
+                raise ConcurrentChangeError(f"another writer made version {version} of {self.path}")
+            for name, parts in rival["tables"].items():
+                if queued := parts[len(known.get(name, ())) :]:
+                    manifest["tables"].setdefault(name, []).extend(queued)
+            known = rival["tables"]
 
     def _publish(self, version: int, manifest: Mapping) -> bool:
         """Make ``manifest`` appear whole under its number; false if that is already taken."""

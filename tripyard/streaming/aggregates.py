@@ -46,7 +46,8 @@ class TripGroupsStream(MergingStream):
 
     def apply(self, change: Change, batch: DataFrame) -> None:
         judged = judge_once(batch)
-        change.append_all({self.table: self.summarize(judged), QUARANTINED: rejected_records(judged)})
+        change.append(self.table, self.summarize(judged))
+        change.append(QUARANTINED, rejected_records(judged))
         change.consolidate(self.table, self.merge)
         change.consolidate(QUARANTINED)
 

@@ -16,8 +16,8 @@ class TripMergeStream(StoredStream):
     """A table of trips into which a stream of corrections is upserted; the newest version wins.
 
     Rewriting stored files for every micro-batch would cost as much as the table is large. A batch
-    only adds its latest versions, which readers lay over the rest. Every ``fold_every`` batches they
-    are folded into the months that they touch.
+    only adds its latest versions, which readers lay over the rest. Every ``fold_every`` batches
+    they are folded into the months that they touch.
     """
 
     name = "merged_trips"
@@ -80,17 +80,13 @@ class CompletedTripsStream(StoredStream):
 
     def apply(self, change: Change, batch: DataFrame) -> None:
         reported = batch.where("id IS NULL").select("ingestion_id").distinct()
-        reported = change.read(self._COMPLETED, change.append(self._COMPLETED, reported))
+        reported = change.read(self._COMPLETED, change.append(self._COMPLETED, reported).result())
         freed = change.delete(self._WAITING, Lookup(reported, ["ingestion_id"]))
 
         complete = Lookup(change.read(self._COMPLETED), ["ingestion_id"])
         trips = batch.where("id IS NOT NULL")
-        change.append_all(
-            {
-                self._RELEASED: complete.join(trips, "left_semi").unionByName(freed),
-                self._WAITING: complete.join(trips, "left_anti"),
-            }
-        )
+        change.append(self._RELEASED, complete.join(trips, "left_semi").unionByName(freed))
+        change.append(self._WAITING, complete.join(trips, "left_anti"))
         for table in (self._COMPLETED, self._WAITING, self._RELEASED):
             change.consolidate(table)
 
