@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from tests.builders import HEADER, arrow_table, at, record, trip
 from tripyard.sources.tables import INPUT_SCHEMAS
 
-LABELS = ["Alder", "alder", "Alder ", "", "Olver\xe1n", "Olvera\N{COMBINING ACUTE ACCENT}n", "\U0001f6b2"]
+LABELS = ["Alder", "alder", "Alder ", "", "\xe1", "a\N{COMBINING ACUTE ACCENT}", "\U0001f6b2"]
 SOURCES = ["cheap_mobile", "Cheap_Mobile", "\N{FULLWIDTH TILDE}", "\U0001f6b2"]
 POSITIONS = [
     *((0, 0), (180, 90), (-180, -90), (179.999, 0), (-179.999, 0), (190, 95), (-170, 85)),
@@ -41,7 +41,8 @@ def write_awkward_tables(folder: Path) -> None:
         return trip(trip_id, *ends, pick(MOMENTS), loaded, ingestion_id=pick(LOADS), **labels)
 
     def point():
-        return pick([None, "POINT (1.2.3 4)", "POINT (1 100)", *(f" POINT ({x} {y})" for x, y in POSITIONS)])
+        readable = [f" POINT ({lon} {lat})" for lon, lat in POSITIONS]
+        return pick([None, "POINT (1.2.3 4)", "POINT (1 100)", *readable])
 
     def payload():
         body = json.dumps({"status": pick(STATUSES), "rows_loaded": maybe(5, "5", 0.5)})
@@ -66,9 +67,10 @@ def write_awkward_tables(folder: Path) -> None:
         for channel in [*(f"ingestion:{load}:events" for load in LOADS), "load-1"]
         for seq in chance.sample(range(0, 100_000, 4000), 8)
     ]
+    with_offset = record(time="2024-01-07T23:30:00-02:00")
     files = {
         "a b.csv": [HEADER, record(), "", record('" x,\n""y"""'), record(), HEADER, "Alder"],
-        "plain.csv": [HEADER, record(time="2024-01-07T23:30:00-02:00"), "", record(), record(), " "],
+        "plain.csv": [HEADER, with_offset, "", record(), record(), " "],
         "fatal.csv": [HEADER, record(), record(datasource="")],
         "blank.csv": [""],
     }

@@ -75,7 +75,9 @@ def updates(spark: SparkSession, *values: dict) -> DataFrame:
 def event(run: str, seq: int, status: str, step: str, time: str | None = None, **others) -> dict:
     """A status event; ``time`` is a time of day on 1 April 2025."""
     event_time = time and at(f"2025-04-01 {time}")
-    return dict(ingestion_id=run, seq=seq, status=status, step=step, event_time=event_time, **others)
+    return dict(
+        ingestion_id=run, seq=seq, status=status, step=step, event_time=event_time, **others
+    )
 
 
 def events(spark: SparkSession, *values: dict) -> DataFrame:

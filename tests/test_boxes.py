@@ -42,7 +42,9 @@ def test_the_index_finds_each_pair_once_for_boxes_of_any_size(spark):
 
     points = [*ODD_POINTS, *(position() for _ in range(400))]
     areas = [*ODD_BOXES, *(Box(*position(), *position()) for _ in range(80))]
-    index = boxes.BoxIndex(frame(spark, [(n, *box) for n, box in enumerate(areas)], schemas.BOX_REQUESTS))
+    index = boxes.BoxIndex(
+        frame(spark, [(n, *box) for n, box in enumerate(areas)], schemas.BOX_REQUESTS)
+    )
     table = trips(spark, *(trip(n, point) for n, point in enumerate(points)))
     assert rows(index.match(table, "origin_lon", "origin_lat"), "request_id", "id") == [
         (b, p) for b, box in enumerate(areas) for p, point in enumerate(points) if holds(box, point)

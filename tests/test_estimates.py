@@ -53,7 +53,9 @@ def test_length_quantiles_are_within_their_rank_error(spark, folder):
     assert {row[:2] for row in found} == {(name, len(km)) for name, km in lengths.items()}
     for name, size, *quantiles in found:
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            ranks = np.clip([np.floor((q - 0.002) * size), np.ceil((q + 0.002) * size) + 1], 1, size)
+            ranks = np.clip(
+                [np.floor((q - 0.002) * size), np.ceil((q + 0.002) * size) + 1], 1, size
+            )
             low, high = (lengths[name][int(rank) - 1] for rank in ranks)
             assert low * (1 - 1e-6) <= estimate <= high * (1 + 1e-6)
 
@@ -79,7 +81,9 @@ def test_heavy_groups_of_the_loaded_trips(spark, folder, staged):
     sizes = staged.value_counts(["origin_grid", "destination_grid", "time_bucket"])
     found = {row[:3]: row[3] for row in rows(estimates.approx_busiest_groups(spark, folder))}
     assert set(sizes[sizes >= 0.001 * len(staged)].index) <= set(found)
-    assert found == pytest.approx({group: sizes[group] for group in found}, abs=0.0002 * len(staged))
+    assert found == pytest.approx(
+        {group: sizes[group] for group in found}, abs=0.0002 * len(staged)
+    )
     assert min(sizes[group] for group in found) >= 0.0005 * len(staged)
 
 
@@ -89,7 +93,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, folder, staged):
     last_week = known[known.week_start == date(2025, 2, 24)].region.value_counts()
     naive = found.region.map(last_week).fillna(0)
     assert len(found) == 4 * known.region.nunique() and (found.forecast >= 0).all()
-    assert (found.forecast - found.actual_count).abs().sum() < (naive - found.actual_count).abs().sum()
+    error, naive_error = (sum(abs(guess - found.actual_count)) for guess in (found.forecast, naive))
+    assert error < naive_error
 
 
 def test_the_forecast_follows_a_trend_through_a_holiday_and_ignores_the_future(spark):
@@ -129,7 +134,8 @@ def test_proposed_regions_beat_a_one_degree_grid(spark, folder):
         SELECT count(*) FILTER (usual IS DISTINCT FROM trip.region) AS misses, count(*) AS labelled
         FROM {sql.judged()} LEFT JOIN (
             SELECT floor(origin_lon) AS x, floor(origin_lat) AS y, mode(region) AS usual
-            FROM raw_trips GROUP BY ALL) ON x = floor(trip.origin_lon) AND y = floor(trip.origin_lat)
+            FROM raw_trips GROUP BY ALL)
+        ON x = floor(trip.origin_lon) AND y = floor(trip.origin_lat)
         WHERE NOT bad_origin AND trip.region <> ''""",
     ).to_pylist()[0]
     found = estimates.infer_region(spark, folder).toPandas().dropna(subset="given_region")
@@ -187,7 +193,9 @@ def test_hubs_of_regions_finer_than_the_grid(spark, monkeypatch):
         "only strays": [(0, 50), (50, 0)],
     }
     origins = [(name, origin) for name in regions for origin in regions[name]]
-    table = trips(spark, *(trip(n, origin, region=name) for n, (name, origin) in enumerate(origins)))
+    table = trips(
+        spark, *(trip(n, origin, region=name) for n, (name, origin) in enumerate(origins))
+    )
     assert checked_scatter(table, rows(hubs.find_hubs(table))) <= 0.4
 
 
@@ -210,7 +218,8 @@ def test_planted_oddities_get_the_highest_scores(spark):
     scored = score_trips(stage_trips(trips(spark, *usual, *odd, alone))).toPandas().set_index("id")
     assert len(scored) == 2004 and np.isfinite(scored.score).all()
     assert set(scored.score.nlargest(3).index) == {-1, -2, -3}
-    assert scored.main_reason[-3] == "time" and scored.origin_score[-2] < 3 < scored.length_score[-2]
+    assert scored.main_reason[-3] == "time"
+    assert scored.origin_score[-2] < 3 < scored.length_score[-2]
 
 
 def test_impossible_positions_among_the_loaded_trips_score_high(spark, folder):

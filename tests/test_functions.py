@@ -60,7 +60,8 @@ def test_cells_agree_with_bisection_also_on_edges(spark, length):
 
 def test_longitudes_wrap_and_latitudes_fold(spark):
     outside = [(190, 95), (-190, -95), (360, 0), (999, 99.5)]
-    assert cells_of(spark, outside) == cells_of(spark, [(-170, 85), (170, -85), (0, 0), (-81, 80.5)])
+    inside = [(-170, 85), (170, -85), (0, 0), (-81, 80.5)]
+    assert cells_of(spark, outside) == cells_of(spark, inside)
 
 
 def test_a_cell_name_decodes_to_its_position(spark):

@@ -209,14 +209,16 @@ def test_a_job_that_was_overtaken_stores_nothing(spark, job, monkeypatch):
     assert job.warehouse.table("raw").count() == 4
 
 
-def test_a_request_submitted_in_the_middle_of_a_step_waits_for_the_next_run(spark, job, monkeypatch):
+def test_a_request_submitted_during_a_step_waits_for_the_next_run(spark, job, monkeypatch):
     def store_events_slowly(change, events):
-        Ingestion(Warehouse(spark, change.path), job.landing.path).submit(requests(spark, b="x.csv"))
+        other = Ingestion(Warehouse(spark, change.path), job.landing.path)
+        other.submit(requests(spark, b="x.csv"))
         store_events(change, events)
 
     monkeypatch.setattr("tripyard.plans.ingestion.store_events", store_events_slowly)
     job.run(requests(spark, a="first.csv"))
-    assert rows(job.warehouse.table("ledger"), "id", "status") == [("a", "completed"), ("b", "pending")]
+    found = rows(job.warehouse.table("ledger"), "id", "status")
+    assert found == [("a", "completed"), ("b", "pending")]
 
 
 def test_small_batches_absolute_paths_and_one_file_under_two_ids(spark, job, tmp_path):

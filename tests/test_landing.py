@@ -31,7 +31,9 @@ def random_file(seed: int, wraps: bool) -> str:
     writer.writerows([header, *[["POINT (1 2)"] * 6] * 3])
     for _ in range(150):
         count = chance.choice([2, 6, 6, 6, 8])
-        writer.writerow("".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(count))
+        writer.writerow(
+            "".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(count)
+        )
         out.write(chance.choice(["", "", "", end, f'5" nail,x{end}', ",".join(header) + end]))
     return out.getvalue()
 

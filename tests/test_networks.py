@@ -17,7 +17,9 @@ FLOWS = "origin_grid string, destination_grid string, trip_count long"
 
 
 def test_page_rank_matches_the_power_method(spark):
-    links = [("a", "a", 2), ("a", "b", 1), ("b", "c", 5), ("b", "sink", 1), ("c", "a", 1), ("d", "c", 3)]
+    links = [
+        ("a", "a", 2), ("a", "b", 1), ("b", "c", 5), ("b", "sink", 1), ("c", "a", 1), ("d", "c", 3)
+    ]
     names = ["a", "b", "c", "d", "sink"]
     weights = np.zeros((5, 5))
     for origin, destination, count in links:

@@ -28,7 +28,8 @@ def test_each_field_is_parsed_once(spark, folder):
 
 def test_a_box_reaches_the_scan(spark, folder):
     pushed = re.search(r"PushedFilters: .*", plan_of(reports.trips_in_bbox(spark, folder)))[0]
-    assert "GreaterThanOrEqual(origin_lon,14.0" in pushed and "LessThanOrEqual(origin_lat,50.2" in pushed
+    assert "GreaterThanOrEqual(origin_lon,14.0" in pushed
+    assert "LessThanOrEqual(origin_lat,50.2" in pushed
 
 
 def test_a_region_reaches_the_scan_of_the_partials(spark, folder, warehouse):

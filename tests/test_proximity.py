@@ -25,7 +25,9 @@ def awkward_trips():
     for centre in [(180, -17), (0, 0.002), (14.4, 60.001), (30, 89.996)]:
         for spread, count, seconds in [(0.008, 150, 3000), (0.0002, 80, 3000), (0, 40, 1200)]:
             for _ in range(count):
-                made = at("1970-01-01") + timedelta(seconds=chance.randrange(-seconds, seconds, 100))
+                made = at("1970-01-01") + timedelta(
+                    seconds=chance.randrange(-seconds, seconds, 100)
+                )
                 yield trip(next(ids), near(centre, spread), near(centre, spread), made)
     for stray in [(0, 0), (0, 0), (190, 10), (190, 10)]:
         yield trip(next(ids), stray)

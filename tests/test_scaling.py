@@ -25,7 +25,9 @@ def skewed(spark, configure):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_over_the_limit_is_salted_and_loses_nothing(spark, skewed, monkeypatch, how):
     monkeypatch.setattr(lookup_module, "BROADCAST_LIMIT_BYTES", 100)
-    table = frame(spark, [(0, "hot"), (0, "twice"), (3, "cold"), (99, "unused")], "key long, x string")
+    table = frame(
+        spark, [(0, "hot"), (0, "twice"), (3, "cold"), (99, "unused")], "key long, x string"
+    )
     joined = Lookup(table, ["key"]).join(skewed, how)
     assert "Broadcast" not in plan_of(joined)
     assert_same_rows(joined, skewed.join(table, "key", how))
@@ -93,7 +95,9 @@ def test_percentiles_are_exact(spark, method):
     }
     table = frame(spark, [(g, v) for g in groups for v in groups[g]], "g string, v double")
     wanted = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
-    found = {row[0]: row[1:] for row in rows(describe(table, ["g"], "v", wanted, method == "linear"))}
+    found = {
+        row[0]: row[1:] for row in rows(describe(table, ["g"], "v", wanted, method == "linear"))
+    }
     assert found == {
         name: pytest.approx(
             (len(v), np.mean(v), max(v), *np.quantile(v, list(wanted.values()), method=method)),

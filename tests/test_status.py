@@ -28,19 +28,28 @@ def test_a_rerun_keeps_the_old_ending_until_its_own(spark):
 
 
 def test_events_may_be_recorded_twice_and_out_of_order(spark, warehouse):
-    known = frame(spark, [("r", "old.csv", "pending"), ("other", "b.csv", "completed")], schemas.LEDGER)
+    known = frame(
+        spark, [("r", "old.csv", "pending"), ("other", "b.csv", "completed")], schemas.LEDGER
+    )
     tracking.import_ledger(warehouse, known)
     for delivery in (RERUN[3:5], RERUN[:4], RERUN[:2]):
         tracking.record_events(warehouse, events(spark, *delivery))
-    assert rows(warehouse.table("ledger")) == rows(ledger.apply_events(known, events(spark, *RERUN[:5])))
+    in_one_go = ledger.apply_events(known, events(spark, *RERUN[:5]))
+    assert rows(warehouse.table("ledger")) == rows(in_one_go)
     assert warehouse.load_status("r").status == "failed"
     assert warehouse.table("status_events").count() == 5
 
 
 def test_only_the_latest_attempt_decides_the_outcome(spark):
-    headless = [event("h", 3, "failed", "load"), event("h", 4, "failed", "finalize", "11:00", error="e")]
-    finished = [{**e, "ingestion_id": "f"} for e in [*RERUN, event("f", 99_999, "done", "finalize")]]
-    history = events(spark, *RERUN, *RERUN, *headless, *finished, event("n", 0, "pending", "create"))
+    headless = [
+        event("h", 3, "failed", "load"), event("h", 4, "failed", "finalize", "11:00", error="e")
+    ]
+    finished = [
+        {**e, "ingestion_id": "f"} for e in [*RERUN, event("f", 99_999, "done", "finalize")]
+    ]
+    history = events(
+        spark, *RERUN, *RERUN, *headless, *finished, event("n", 0, "pending", "create")
+    )
     assert rows(runs.outcomes(history)) == [
         ("f", 2, "completed", None, None, None),
         ("h", 0, "failed", "load", None, at("2025-04-01 11:00")),
@@ -50,7 +59,8 @@ def test_only_the_latest_attempt_decides_the_outcome(spark):
 
 
 def test_a_follower_sees_nothing_after_the_first_ending(spark):
-    assert rows(runs.until_terminal(events(spark, *RERUN, *RERUN)), "seq") == [(0,), (1,), (2,), (3,)]
+    found = rows(runs.until_terminal(events(spark, *RERUN, *RERUN)), "seq")
+    assert found == [(0,), (1,), (2,), (3,)]
 
 
 def test_step_times_skip_untimed_events_and_bridge_slices(spark):
@@ -106,7 +116,8 @@ def test_only_one_whole_object_counts_as_an_object(spark):
 def test_a_member_of_the_wrong_type_spoils_no_other(spark):
     found = decoded(
         spark,
-        '{"status": 1, "step": " Load ", "rows_loaded": "5", "rows_rejected": -2, "ingestion_id": 7}',
+        '{"status": 1, "step": " Load ", "rows_loaded": "5", "rows_rejected": -2,'
+        ' "ingestion_id": 7}',
         '{"Status": "x", "step": {"step": "y"}, "rows_loaded": 5.0, "ingestion_id": ""}',
         f'{{"status": "", "step": null, "rows_loaded": {2**63}, "rows_rejected": {2**63 - 1}}}',
     )

@@ -70,7 +70,9 @@ def test_deleting_rewrites_only_the_parts_with_a_match(spark, store):
         a, b, _ = change.append(BY_KIND, frame(spark, enumerate("abbc"), COLUMNS)).result()
     before = store.read(BY_KIND)
     with store.change() as change:
-        removed = change.delete(BY_KIND, Lookup(frame(spark, [(1,), (3,), (9,)], "id long"), ["id"]))
+        removed = change.delete(
+            BY_KIND, Lookup(frame(spark, [(1,), (3,), (9,)], "id long"), ["id"])
+        )
     assert rows(removed) == [(1, "b"), (3, "c")]
     assert rows(store.read(BY_KIND)) == [(0, "a"), (2, "b")]
     kept, rewritten = store.snapshot().parts(BY_KIND)

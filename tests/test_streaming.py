@@ -51,20 +51,24 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, tmp_path):
             raise InterruptedError
 
     inbox = Inbox(spark, tmp_path, schemas.RAW_TRIPS)
+    crashing = CrashesAfterPublishing(spark, tmp_path / "out")
     with pytest.raises(StreamingQueryException):
-        feed(CrashesAfterPublishing(spark, tmp_path / "out"), inbox, trip(1), trip(2, made="2025-01-01"))
+        feed(crashing, inbox, trip(1), trip(2, made="2025-01-01"))
     job = WeeklyTripsStream(spark, tmp_path / "out")
     feed(job, inbox, trip(3), trip(4, made="2000-01-01"))
     job.start(inbox.stream).awaitTermination()
-    assert rows(job.current(), "year(week_start)", "trip_count") == [(1999, 1), (2024, 1), (2024, 2)]
+    found = rows(job.current(), "year(week_start)", "trip_count")
+    assert found == [(1999, 1), (2024, 1), (2024, 2)]
 
 
 def test_box_averages_can_be_read_while_the_job_runs(spark, tmp_path):
     boxes = frame(spark, [(1, 14, 50, 15, 51), (2, 0, 0, 1, 1)], schemas.BOX_REQUESTS)
-    inbox, job = Inbox(spark, tmp_path, schemas.RAW_TRIPS), BoxAveragesStream(spark, tmp_path, boxes)
+    inbox = Inbox(spark, tmp_path, schemas.RAW_TRIPS)
+    job = BoxAveragesStream(spark, tmp_path, boxes)
     query = job.start(inbox.stream, every="100 milliseconds")
+    steps = [([trip(1), trip(2)], (2, 2.0)), ([trip(3, made="2020-01-01")], (3, 1.5))]
     try:
-        for arrivals, answer in [([trip(1), trip(2)], (2, 2.0)), ([trip(3, made="2020-01-01")], (3, 1.5))]:
+        for arrivals, answer in steps:
             inbox.deliver(*arrivals)
             query.processAllAvailable()
             assert rows(job.current()) == [(1, *answer), (2, 0, 0.0)]
@@ -77,8 +81,10 @@ def test_bad_records_are_set_aside_alone(spark, tmp_path):
     ends = ("Alder", "POINT (-0.000000004 0)", "POINT (0 0)")
     feed(job, inbox, ("a", 1, *ends, "2024-01-01", "app"), ("a", 2, *ends, "soon", "app"))
     feed(job, inbox, ("a", 3, *ends, "2020-01-01", "app"))
-    assert rows(job.current(), "origin_grid", "trip_count", "year(first_trip_at)") == [("s0000", 2, 2020)]
-    assert rows(job.rejects(), "record_no", "datetime", "reject_reason") == [(2, "soon", "bad_datetime")]
+    found = rows(job.current(), "origin_grid", "trip_count", "year(first_trip_at)")
+    assert found == [("s0000", 2, 2020)]
+    found = rows(job.rejects(), "record_no", "datetime", "reject_reason")
+    assert found == [(2, "soon", "bad_datetime")]
 
 
 @pytest.mark.parametrize("fold_every", [2, 100])
@@ -101,7 +107,9 @@ def test_the_newest_version_wins_whenever_it_arrives(spark, tmp_path, fold_every
 
 
 def test_trips_wait_for_their_load_to_complete(spark, tmp_path):
-    arrivals, statuses = (Inbox(spark, tmp_path, s) for s in (schemas.RAW_TRIPS, schemas.STATUS_MESSAGES))
+    arrivals, statuses = (
+        Inbox(spark, tmp_path, s) for s in (schemas.RAW_TRIPS, schemas.STATUS_MESSAGES)
+    )
     job = CompletedTripsStream(spark, tmp_path)
 
     def released_after(new_trips, *messages):
@@ -112,7 +120,8 @@ def test_trips_wait_for_their_load_to_complete(spark, tmp_path):
 
     cut_off = ("ingestion:c:events", 0, None, '{"status": "completed"')
     assert released_after({1: "a", 2: "c"}, message("b", 0, "completed"), cut_off) == []
-    assert released_after({3: "b"}, message("a", 0, "failed"), message("a", 1, "completed")) == [1, 3]
+    found = released_after({3: "b"}, message("a", 0, "failed"), message("a", 1, "completed"))
+    assert found == [1, 3]
     assert released_after({4: "a"}, message("a", 2, "completed")) == [1, 3, 4]
     assert rows(job.waiting(), "id") == [(2,)]
 
@@ -132,7 +141,9 @@ def test_a_late_ending_hides_what_came_after_it(spark, tmp_path, warehouse):
     inbox = Inbox(spark, tmp_path, schemas.STATUS_MESSAGES)
     job = StatusFeedStream(spark, tmp_path / "feed", warehouse)
     feed(job, inbox, message("a", 0, "running"), message("a", 9, "completed"), message("b", 0, "x"))
-    feed(job, inbox, message("a", 0, "running"), message("a", 4, "failed"), message("a", 2, "FAILED"))
+    feed(
+        job, inbox, message("a", 0, "running"), message("a", 4, "failed"), message("a", 2, "FAILED")
+    )
     expected = [(0, False), (2, False), (4, True)]
     assert rows(job.current(), "seq", "is_terminal") == expected
     assert [(row.seq, row.is_terminal) for row in job.follow("a")] == expected

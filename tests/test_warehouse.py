@@ -37,7 +37,8 @@ def test_an_empty_warehouse_can_be_read_and_refreshed(warehouse):
     take_in(warehouse, [])
     assert warehouse.store.version() == 0
     assert warehouse.high_water_mark("staged") == at("1970-01-01")
-    assert rows(warehouse.sql("SELECT count(*) FROM weekly_trips WHERE region = :r", r="x")) == [(0,)]
+    found = rows(warehouse.sql("SELECT count(*) FROM weekly_trips WHERE region = :r", r="x"))
+    assert found == [(0,)]
 
 
 def test_a_late_trip_is_appended_to_its_own_week_once(warehouse):

@@ -97,4 +97,5 @@ def format_iso_instant(timestamp: str) -> Column:
     wall_clock = f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
     # date_format would pass through the session's zone. A cast does not, but drops trailing zeros.
     text = f"replace(string({wall_clock}), ' ', 'T')"
-    return F.expr(f"rpad({text}, if(unix_micros({timestamp}) % 1000000 = 0, 19, 26), '0') || '+00:00'")
+    width = f"if(unix_micros({timestamp}) % 1000000 = 0, 19, 26)"
+    return F.expr(f"rpad({text}, {width}, '0') || '+00:00'")

@@ -1,19 +1,20 @@
 """Scoring how unusual each trip is for its region."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.geohash import cell_position, column_count, row_count
 from tripyard.functions.points import great_circle_km
 from tripyard.functions.times import utc_hour
 from tripyard.operators.distances import has_plausible_ends, length_km
-from tripyard.operators.staging import ENDS
 from tripyard.scaling.lookup import Lookup
 from tripyard.sources.scratch import materialize
 
 # The least spread credited to a region, so that a few like trips do not make all others extreme:
 # on the logarithm of distances in km, and in days.
-_MIN_SPREAD = {"origin": 0.4, "destination": 0.4, "length": 0.4, "day": 30}
+_MIN_SPREAD = {"origin": 0.4, "destination": 0.4, "length": 0.4, "day": 30.0}
 
 
 def score_trips(staged: DataFrame) -> DataFrame:
@@ -21,51 +22,39 @@ def score_trips(staged: DataFrame) -> DataFrame:
 
     Scores read as standard deviations from the region's normal travel: up to about 3 is ordinary.
 
-    * ``origin_score``, ``destination_score``: how far out from the region's busiest cell that end is.
+    * ``origin_score``, ``destination_score``: how far that end is from the region's busiest cell.
     * ``length_score``: how much longer or shorter than usual the trip is.
     * ``time_score``: how quiet its hour is, and how far its date is outside the region's history.
     """
     measured = _with_measures(Lookup(materialize(_centres(staged)), ["region"]).join(staged))
-    profiles = measured.groupBy("region").agg(
-        *(F.avg(measure).alias(f"usual_{measure}") for measure in _MIN_SPREAD),
-        *(F.expr(f"greatest(stddev_pop({m}), {s}D) AS spread_{m}") for m, s in _MIN_SPREAD.items()),
-        F.expr(f"array({', '.join(f'count_if(hour = {hour})' for hour in range(24))}) AS by_hour"),
-    )
-    profiles = materialize(profiles.withColumn("peak", F.array_max("by_hour")))
+    profiled = Lookup(materialize(_profiles(measured)), ["region"]).join(measured)
 
-    deviation = {m: f"({m} - usual_{m}) / spread_{m}" for m in _MIN_SPREAD}
-    quiet_hour = "sqrt(2 * ln((peak + 1) / (by_hour[hour] + 1)))"
+    quiet_hour = F.expr("sqrt(2 * ln((peak + 1) / (by_hour[hour] + 1)))")
     # Evenly spread dates all lie within two standard deviations of their mean.
-    stray_date = f"greatest(abs({deviation['day']}) - 2, 0)"
+    stray_date = _at_least_zero(F.abs(_deviation("day")) - 2)
     parts = {
-        "origin": f"greatest({deviation['origin']}, 0)",
-        "destination": f"greatest({deviation['destination']}, 0)",
-        "length": f"abs({deviation['length']})",
-        "time": f"hypot({quiet_hour}, {stray_date})",
+        "origin": _at_least_zero(_deviation("origin")),
+        "destination": _at_least_zero(_deviation("destination")),
+        "length": F.abs(_deviation("length")),
+        "time": F.hypot(quiet_hour, stray_date),
     }
-    scores = [f"{part}_score" for part in parts]
-    reasons = " ".join(f"WHEN {part}_score THEN '{part}'" for part in parts)
-    return (
-        Lookup(profiles, ["region"])
-        .join(measured)
-        .selectExpr(
-            "id", "region", *(f"rint({sql} * 1e4) / 1e4 AS {p}_score" for p, sql in parts.items())
-        )
-        .selectExpr(
-            "id",
-            "region",
-            f"sqrt({' + '.join(f'{score} * {score}' for score in scores)}) AS score",
-            f"CASE greatest({', '.join(scores)}) {reasons} END AS main_reason",
-            *scores,
-        )
+    # Four places hide the noise that the order of summation leaves in the profiles.
+    scores = {f"{name}_score": F.rint(part * 1e4) / 1e4 for name, part in parts.items()}
+    reasons = (F.when(F.col(f"{name}_score") == F.greatest(*scores), name) for name in parts)
+    return profiled.withColumns(scores).select(
+        "id",
+        "region",
+        reduce(F.hypot, scores).alias("score"),
+        F.coalesce(*reasons).alias("main_reason"),
+        *scores,
     )
 
 
 def _centres(staged: DataFrame) -> DataFrame:
     """The middle of each region's busiest origin cell, which strays cannot drag away."""
     cells = staged.groupBy("region", "origin_grid").agg(F.count_if(has_plausible_ends()).alias("n"))
-    busiest = cells.groupBy("region").agg(F.expr("max(struct(n, origin_grid)).origin_grid AS cell"))
-    x, y = cell_position("cell")
+    busiest = cells.groupBy("region").agg(F.max(F.struct("n", "origin_grid")).alias("cell"))
+    x, y = cell_position("cell.origin_grid")
     return busiest.select(
         "region",
         ((x + 0.5) * 360 / column_count() - 180).alias("centre_lon"),
@@ -74,11 +63,36 @@ def _centres(staged: DataFrame) -> DataFrame:
 
 
 def _with_measures(trips: DataFrame) -> DataFrame:
-    from_centre = {e: great_circle_km(f"{e}_lon", f"{e}_lat", "centre_lon", "centre_lat") for e in ENDS}
+    def from_centre(end: str) -> Column:
+        return great_circle_km(f"{end}_lon", f"{end}_lat", "centre_lon", "centre_lat")
+
     return trips.select(
         "id",
         "region",
-        *(F.log1p(km).alias(name) for name, km in {**from_centre, "length": length_km()}.items()),
+        F.log1p(from_centre("origin")).alias("origin"),
+        F.log1p(from_centre("destination")).alias("destination"),
+        F.log1p(length_km()).alias("length"),
         (F.unix_seconds("trip_datetime") / 86_400).alias("day"),
         utc_hour("trip_datetime").alias("hour"),
     )
+
+
+def _profiles(measured: DataFrame) -> DataFrame:
+    """Per region: the usual value and spread of each measure, and its trips by hour."""
+    profiles = measured.groupBy("region").agg(
+        *(F.avg(measure).alias(f"usual_{measure}") for measure in _MIN_SPREAD),
+        *(
+            F.greatest(F.stddev_pop(measure), F.lit(least)).alias(f"spread_{measure}")
+            for measure, least in _MIN_SPREAD.items()
+        ),
+        F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(24))).alias("by_hour"),
+    )
+    return profiles.withColumn("peak", F.array_max("by_hour"))
+
+
+def _deviation(measure: str) -> Column:
+    return F.expr(f"({measure} - usual_{measure}) / spread_{measure}")
+
+
+def _at_least_zero(value: Column) -> Column:
+    return F.greatest(value, F.lit(0.0))

@@ -20,7 +20,7 @@ class BackoffClassifier:
     min_examples: int = 1
 
     def fit(self, examples: DataFrame, label: str) -> DataFrame:
-        """The model, a table of ``context, label`` that can be stored. Ties go to the least label."""
+        """The model, as a table of ``context, label``. Ties go to the least label."""
         keys = F.array(*map(self._key, range(len(self.contexts))))
         counts = examples.select(F.explode(keys).alias("context"), F.col(label).alias("label"))
         return (

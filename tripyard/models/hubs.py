@@ -9,7 +9,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -40,26 +40,27 @@ def find_hubs(trips: DataFrame, k: int = 5) -> DataFrame:
     settled = []
     while True:
         regions = materialize(_assess(_assign(centres.join(origins), k), k))
-        settled.append(regions.where("is_settled"))
+        final = regions.where("is_settled")
+        settled.append(final.select("region", F.inline("hubs"), "region_trips"))
         centres = Lookup(regions.where("NOT is_settled").select("region", "centres"), ["region"])
         if centres.is_empty():
-            return reduce(DataFrame.union, settled).selectExpr("region", "inline(hubs)", "region_trips")
+            return reduce(DataFrame.union, settled)
 
 
 def _kept_origins(trips: DataFrame) -> DataFrame:
     """``region, lon, lat`` of all but the strays, and whether the region ``is_large``."""
-    axes = trips.selectExpr(
-        "id", "region", "stack(2, 0, double(origin_lon), 1, double(origin_lat)) AS (axis, degrees)"
+    origins = trips.selectExpr("id", "region", "origin_lon AS lon", "origin_lat AS lat")
+    axes = origins.selectExpr(
+        "id", "region", "stack(2, 0, double(lon), 1, double(lat)) AS (axis, degrees)"
     )
     medians = describe(
-        axes, ["region", "axis"], "degrees", {"median": 0.5}, interpolate=False, resolution=4096
+        axes, ["region", "axis"], "degrees", {"median": 0.5}, interpolate=False, resolution=16_384
     )
     middles = medians.groupBy("region").agg(
-        F.expr("max(if(axis = 0, median, NULL))").cast(schemas.LONGITUDE).alias("middle_lon"),
-        F.expr("max(if(axis = 1, median, NULL))").cast(schemas.LATITUDE).alias("middle_lat"),
+        F.min_by("median", "axis").cast(schemas.LONGITUDE).alias("middle_lon"),
+        F.max_by("median", "axis").cast(schemas.LATITUDE).alias("middle_lat"),
         (F.max("count") > MAX_EXACT_ORIGINS).alias("is_large"),
     )
-    origins = trips.selectExpr("id", "region", "origin_lon AS lon", "origin_lat AS lat")
     return (
         Lookup(materialize(middles), ["region"])
         .join(origins)
@@ -69,39 +70,50 @@ def _kept_origins(trips: DataFrame) -> DataFrame:
 
 
 def _first_centres(origins: DataFrame, k: int) -> DataFrame:
-    snapped = (
-        f"if(is_large, rint({axis} / {_GRID_DEGREES}D) * {_GRID_DEGREES}D, double({axis})) AS {axis}"
-        for axis in _AXES
-    )
-    grid = origins.selectExpr("region", *snapped).groupBy("region", "lon", "lat").count()
-    fit_centres = kmeans.fit_centres
+    """Per region, ``centres`` in order of longitude."""
+
+    def snapped(axis: str) -> Column:
+        degrees = F.col(axis).cast("double")
+        on_grid = F.rint(degrees / _GRID_DEGREES) * _GRID_DEGREES
+        return F.when(F.col("is_large"), on_grid).otherwise(degrees).alias(axis)
 
     def fit(region: pa.Table) -> pa.Table:
-        region = region.sort_by([("lon", "ascending"), ("lat", "ascending")])
-        points = np.column_stack([region["lon"].to_numpy(), region["lat"].to_numpy()])
-        found = np.unique(fit_centres(points, region["count"].to_numpy(), k), axis=0)
-        centres = pa.StructArray.from_arrays(list(found.T), ["lon", "lat"])
+        region = region.sort_by([(axis, "ascending") for axis in _AXES])
+        points = np.column_stack([region[axis].to_numpy() for axis in _AXES])
+        found = np.unique(kmeans.fit_centres(points, region["count"].to_numpy(), k), axis=0)
+        centres = pa.StructArray.from_arrays(list(found.T), _AXES)
         centres = pa.ListArray.from_arrays([0, len(centres)], centres)
         return pa.table({"region": region["region"][:1], "centres": centres})
 
+    grid = origins.groupBy("region", *map(snapped, _AXES)).count()
     result = "region string, centres array<struct<lon: double, lat: double>>"
     return grid.groupBy("region").applyInArrow(fit, result)
 
 
 def _assign(origins: DataFrame, k: int) -> DataFrame:
     """Per centre that is nearest to any origin: their number, exact mean and extent."""
-    offsets = ([f"(double({a}) - get(centres, {i}).{a})" for a in _AXES] for i in range(k))
-    squares = ", ".join(f"{east} * {east} + {north} * {north}" for east, north in offsets)
+
+    def squared_distance(index: int) -> Column:
+        east, north = (f"(double({axis}) - get(centres, {index}).{axis})" for axis in _AXES)
+        return F.expr(f"{east} * {east} + {north} * {north}")
+
+    def summary(axis: str) -> list[Column]:
+        return [
+            F.expr(f"max(centres[hub_no - 1].{axis})").alias(f"hub_{axis}"),
+            (F.sum(axis).cast("double") / F.count("*")).alias(f"mean_{axis}"),
+            F.min(axis).cast("double").alias(f"min_{axis}"),
+            F.max(axis).cast("double").alias(f"max_{axis}"),
+        ]
+
     return (
-        origins.selectExpr("*", f"array({squares}) AS squares")
-        .selectExpr("*", "int(array_position(squares, array_min(squares))) AS hub_no")
+        origins.withColumn("squares", F.array(*map(squared_distance, range(k))))
+        .withColumn("hub_no", F.expr("int(array_position(squares, array_min(squares)))"))
         .groupBy("region", "hub_no")
         .agg(
             F.count("*").alias("trip_count"),
-            F.expr("max(size(centres)) AS centre_count"),
-            *(F.expr(f"max(centres[hub_no - 1].{a}) AS hub_{a}") for a in _AXES),
-            *(F.expr(f"double(sum({a})) / count(*) AS mean_{a}") for a in _AXES),
-            *(F.expr(f"double({f}({a})) AS {f}_{a}") for f in ("min", "max") for a in _AXES),
+            F.max(F.size("centres")).alias("centre_count"),
+            *summary("lon"),
+            *summary("lat"),
         )
     )
 
@@ -112,20 +124,25 @@ def _assess(hubs: DataFrame, k: int) -> DataFrame:
     The next centres are the means. A region that is short of hubs gets one more at the far side of
     its widest hub, which splits that hub in two. Every such step lowers the summed distance.
     """
-    extent = "greatest(max_lon - min_lon, max_lat - min_lat)"
-    is_wide = "max_lon - min_lon >= max_lat - min_lat"
-    far_side = "if(2 * mean_{0} <= min_{0} + max_{0}, max_{0}, min_{0})".format
-    beside = f"""named_struct(
-        'lon', if({is_wide}, {far_side("lon")}, mean_lon),
-        'lat', if({is_wide}, mean_lat, {far_side("lat")}))"""
+
+    def point(lon: str, lat: str) -> Column:
+        return F.expr(f"struct({lon} AS lon, {lat} AS lat)")
+
+    def far_side(axis: str) -> str:
+        return f"if(2 * mean_{axis} <= min_{axis} + max_{axis}, max_{axis}, min_{axis})"
+
+    width, height = F.expr("max_lon - min_lon"), F.expr("max_lat - min_lat")
+    extent = F.greatest(width, height)
+    splitter = F.when(width >= height, point(far_side("lon"), "mean_lat"))
+    splitter = splitter.otherwise(point("mean_lon", far_side("lat")))
     regions = hubs.groupBy("region").agg(
-        F.expr("collect_list(struct(hub_no, hub_lon, hub_lat, trip_count)) AS hubs"),
+        F.collect_list(F.struct("hub_no", "hub_lon", "hub_lat", "trip_count")).alias("hubs"),
         F.sum("trip_count").alias("region_trips"),
-        F.expr("max(hypot(mean_lon - hub_lon, mean_lat - hub_lat)) AS shift"),
-        F.expr("count(*) < max(centre_count) AS has_empty"),
-        F.expr(f"count(*) < {k} AND max({extent}) > 0 AS is_short"),
-        F.expr("collect_list(named_struct('lon', mean_lon, 'lat', mean_lat)) AS means"),
-        F.expr(f"max_by({beside}, struct({extent}, hub_no)) AS extra"),
+        F.expr("max(hypot(mean_lon - hub_lon, mean_lat - hub_lat))").alias("shift"),
+        (F.count("*") < F.max("centre_count")).alias("has_empty"),
+        ((F.count("*") < k) & (F.max(extent) > 0)).alias("is_short"),
+        F.collect_list(point("mean_lon", "mean_lat")).alias("means"),
+        F.max_by(splitter, F.struct(extent, "hub_no")).alias("extra"),
     )
     return regions.selectExpr(
         "region",

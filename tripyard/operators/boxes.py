@@ -53,7 +53,7 @@ class BoxIndex:
     """A table of boxes (``request_id`` and four corners), prepared for matching points to it.
 
     Each box is listed under the tiles it overlaps and each point looks up its own tile at every
-    size. That makes it an equi-join in which a point meets only nearby boxes, and each of them once.
+    size. That makes it an equi-join in which a point meets only nearby boxes, each once.
     """
 
     def __init__(self, boxes: DataFrame):

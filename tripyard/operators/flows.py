@@ -64,7 +64,7 @@ def commutes(groups: DataFrame) -> DataFrame:
 
 
 def cell_regions(staged: DataFrame) -> DataFrame:
-    """Per origin cell: its commonest ``region``, that region's trips and all trips from the cell."""
+    """Per origin cell: its commonest ``region``, that region's trips and all its trips."""
     counts = staged.groupBy("origin_grid", "region").count()
     return counts.groupBy("origin_grid").agg(
         F.expr("min(struct(-count, region)).region AS region"),

@@ -1,8 +1,8 @@
 """Grouping the nodes of a graph by merging them pass by pass.
 
 In a pass each group may pick a neighbour to join. Chains of such picks are followed to their ends
-in ever longer jumps, and the links are rewritten between the merged groups. Every group that picks is merged,
-so the graph shrinks geometrically however long its paths are.
+in ever longer jumps, and the links are rewritten between the merged groups. Every group that picks
+is merged, so the graph shrinks geometrically however long its paths are.
 """
 
 from collections.abc import Callable

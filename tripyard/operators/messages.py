@@ -63,8 +63,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def with_ending(messages: DataFrame) -> DataFrame:
     """Keep the messages on load channels, with the channel's ``ingestion_id`` and their ``ending``.
 
-    That is ``completed`` or ``failed`` for a message that says so, and null for any other. Works row
-    by row, so it suits streams as well.
+    That is ``completed`` or ``failed`` for a message that says so, and null for any other. Works
+    row by row, so it suits streams as well.
     """
     addressed = messages.withColumn("ingestion_id", load_of(F.col("channel")))
     # Only a payload that spells out an ending, or hides letters in escapes, is worth parsing.

@@ -24,7 +24,7 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     Each iteration hands all cells an equal amount: the restarts, plus the score of cells without
     departures. Waiting for that global sum would end the job every time. The scores are linear in
-    it, so a unit amount is followed for every number of hops, and the amounts are put in at the end.
+    it, so a unit amount is followed for every number of hops, and the sums are put in at the end.
     """
     routes = _routes(flows)
     departures = routes.groupBy("origin_grid").agg(F.sum("trips").alias("departures"))
@@ -72,8 +72,8 @@ def travel_districts(flows: DataFrame, self_containment: float = 0.75) -> DataFr
     """Group cells into districts that keep most of their travel to themselves.
 
     A district is self-contained if more than ``self_containment`` of the trips that start or end in
-    it do both. Beginning with single cells, each district that is not joins the neighbour with which
-    it exchanges the most trips, until all are. A district is named after its smallest cell.
+    it do both. Beginning with single cells, each district that is not joins the neighbour with
+    which it exchanges the most trips, until all are. A district is named after its smallest cell.
     """
     if not 0 <= self_containment < 1:
         raise ValueError("self_containment must be at least 0 and below 1")

@@ -82,8 +82,11 @@ def rule_counts(judged: DataFrame) -> DataFrame:
         F.expr(f"count_if(NOT ({skipped}) AND faults.bad_datetime) AS bad_datetimes"),
         F.expr(f"count_if(NOT ({skipped}) AND faults.coordinate_overflow) AS overflows"),
     )
-    counts = counts.withColumn("loadable", F.expr("empty_values + bad_datetimes + overflows = 0"))
-    return counts.withColumn("rows_loaded", F.expr("if(loadable, rows_received - rows_rejected, 0)"))
+    return counts.selectExpr(
+        "*",
+        "empty_values + bad_datetimes + overflows = 0 AS loadable",
+        "if(loadable, rows_received - rows_rejected, 0) AS rows_loaded",
+    )
 
 
 def progress_events(

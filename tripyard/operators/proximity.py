@@ -12,6 +12,7 @@ The result is exact, and three things keep the work far below all pairs:
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 _POSITION = tuple(f"{end}_{axis}" for end in ENDS for axis in ("lon", "lat"))
 _PLACE = (*_POSITION, "time")
 
+# A stop, a number of trips similar to it, and the packed time gap and id of the nearest of them.
+_MATCH = ("stop", "trips", "nearest")
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -62,13 +66,10 @@ def count_similar_trips(trips: DataFrame, reach: Reach = Reach()) -> DataFrame:
     shared = Lookup(stops.where("weight > 1").select(*_PLACE, "stop"), _PLACE)
     copies = materialize(shared.join(placed).where("id != stop").select("stop", "id"))
 
-    among_copies = copies.select("stop", F.lit(1), packed_pair("0", "id"))
+    among_copies = copies.select("stop", F.lit(1), packed_pair("0", "id")).toDF(*_MATCH)
     found = reduce(DataFrame.union, [*_matches(stops, reach), among_copies])
-    totals = materialize(
-        found.toDF("stop", "trips", "nearest")
-        .groupBy("stop")
-        .agg(F.sum("trips").alias("similar_count"), second_of_pair("min(nearest)").alias("closest_id"))
-    )
+    closest = second_of_pair("min(nearest)").alias("closest_id")
+    totals = materialize(found.groupBy("stop").agg(F.sum("trips").alias("similar_count"), closest))
     # A stop is named after its smallest id, and its other trips see that one at no distance.
     of_copies = Lookup(totals, ["stop"]).join(copies)
     of_copies = of_copies.select("id", "similar_count", F.least("stop", "closest_id"))
@@ -76,7 +77,7 @@ def count_similar_trips(trips: DataFrame, reach: Reach = Reach()) -> DataFrame:
 
 
 def _matches(stops: DataFrame, reach: Reach) -> list[DataFrame]:
-    """Rows of (stop, number of similar trips elsewhere, packed time gap and id of the nearest)."""
+    """The matches between different stops, in tables that together hold each of them once."""
     seekers = _with_buckets_in_reach(stops.select("stop", *_PLACE), reach)
     busy = _sizes(stops, at_least=MIN_CROWD_STOPS)
     if busy.is_empty():
@@ -89,9 +90,8 @@ def _matches(stops: DataFrame, reach: Reach) -> list[DataFrame]:
     if not membership.is_empty():
         members = materialize(membership.join(stops, "left_semi"))
         visits = materialize(_visits(seekers, crowds, reach))
-        by_crowd = [
-            rows.withColumn("bucket", F.col("crowd")) for rows in (visits.where("NOT sees_all"), members)
-        ]
+        on_the_fringe = visits.where("NOT sees_all")
+        by_crowd = (rows.withColumn("bucket", F.col("crowd")) for rows in (on_the_fringe, members))
         matches.append(_compare_in_blocks(*by_crowd, reach))
         matches.append(_sweep(visits.where("sees_all"), members, reach))
     return matches
@@ -124,7 +124,8 @@ def _own_bucket(reach: Reach) -> Column:
 def _with_buckets_in_reach(stops: DataFrame, reach: Reach) -> DataFrame:
     """Repeat each stop for every bucket that may hold a match: three of them on average."""
     sides = (-1, 1)
-    choices = {f"{e}_area": [_area(e, reach, n, east) for n in sides for east in sides] for e in ENDS}
+    corners = list(product(sides, sides))
+    choices = {f"{end}_area": [_area(end, reach, *corner) for corner in corners] for end in ENDS}
     choices["period"] = [_period(reach, side) for side in sides]
     spread = stops.selectExpr(
         "*", *(f"array_distinct(array({', '.join(c)})) AS {name}" for name, c in choices.items())
@@ -154,6 +155,7 @@ def _compare(seekers: DataFrame, stops: DataFrame, reach: Reach) -> DataFrame:
         .where(_distance("origin", "other") <= reach.km)
         .where(_distance("destination", "other") <= reach.km)
         .select("stop", "weight", packed_pair(gap, "other_stop"))
+        .toDF(*_MATCH)
     )
 
 
@@ -165,10 +167,12 @@ def _compare_in_blocks(seekers: DataFrame, stops: DataFrame, reach: Reach) -> Da
     cuts = f"(ifnull(size, 0) div {MAX_BLOCK_STOPS} + 1)"
 
     def in_blocks(rows: DataFrame, *block: str) -> DataFrame:
-        cut = oversized.join(rows, "left").selectExpr(
-            "*", f"pmod(xxhash64(stop), {cuts}) AS own", f"explode(sequence(0L, {cuts} - 1)) AS each"
+        return (
+            oversized.join(rows, "left")
+            .withColumn("own", F.expr(f"pmod(xxhash64(stop), {cuts})"))
+            .withColumn("each", F.expr(f"explode(sequence(0L, {cuts} - 1))"))
+            .withColumn("bucket", F.xxhash64("bucket", *block))
         )
-        return cut.withColumn("bucket", F.xxhash64("bucket", *block))
 
     # Merging keeps the blocks apart; a broadcast would leave them in the tasks that read them.
     blocks = in_blocks(stops, "each", "own").hint("merge")
@@ -183,15 +187,17 @@ def _crowd(reach: Reach) -> Column:
 
 def _find_crowds(stops: DataFrame) -> DataFrame:
     """Each crowd's centre at both ends, and a distance that none of its stops is farther than."""
-    centres = (f"(min({c}) + max({c})) / 2 AS centre_{c}" for c in _POSITION)
-    radii = (
-        f"(max({e}_lon) - min({e}_lon) + max({e}_lat) - min({e}_lat)) * {_KM_PER_DEGREE / 2}D + 1e-9"
-        f" AS {e}_radius"
-        for e in ENDS
+
+    def radius(end: str) -> Column:
+        width_and_height = sum(F.max(c) - F.min(c) for c in (f"{end}_lon", f"{end}_lat"))
+        return (width_and_height / 2 * _KM_PER_DEGREE + 1e-9).alias(f"{end}_radius")
+
+    crowds = stops.groupBy("bucket", "crowd").agg(
+        F.count("*").alias("size"),
+        *(((F.min(c) + F.max(c)) / 2).alias(f"centre_{c}") for c in _POSITION),
+        *map(radius, ENDS),
     )
-    groups = stops.groupBy("bucket", "crowd")
-    crowds = groups.agg(F.count("*").alias("size"), *map(F.expr, (*centres, *radii)))
-    return crowds.where(f"size >= {MIN_CROWD_STOPS}").drop("size")
+    return crowds.where(F.col("size") >= MIN_CROWD_STOPS).drop("size")
 
 
 def _visits(seekers: DataFrame, crowds: DataFrame, reach: Reach) -> DataFrame:
@@ -238,6 +244,6 @@ def _sweep(guests: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     trips = f"sum(CASE mark WHEN {opens} THEN -passed WHEN {closes} THEN passed ELSE -weight END)"
     return (
         swept.groupBy("stop")
-        .agg(F.expr(trips).alias("trips"), F.min(F.least(*sides)))
+        .agg(F.expr(trips).alias("trips"), F.min(F.least(*sides)).alias("nearest"))
         .where("trips > 0")
     )

@@ -1,7 +1,7 @@
 """Reading the history of loads from their status events.
 
-Only ``seq`` orders the events of a run, and events may be delivered more than once. A single run can
-be very long, so runs are aggregated or cut into slices of ``seq``; none is windowed as a whole.
+Only ``seq`` orders the events of a run, and events may be delivered more than once. A single run
+can be very long, so runs are aggregated or cut into slices of ``seq``; none is windowed as a whole.
 """
 
 from datetime import timedelta
@@ -36,21 +36,22 @@ def outcomes(events: DataFrame) -> DataFrame:
     """How each run's latest attempt ended, and at which step and why if it failed."""
     matters = "step IN ('register', 'finalize') OR status = 'failed'"
     # All other events only prove that the run exists, so they collapse into one row without a seq.
-    telling = events.selectExpr(
-        "ingestion_id", f"if({matters}, struct(seq, status, step, error, event_time), NULL) AS event"
-    )
-    telling = telling.select("ingestion_id", "event.*").distinct()
+    event = F.when(F.expr(matters), F.struct("seq", "status", "step", "error", "event_time"))
+    telling = events.withColumn("event", event).select("ingestion_id", "event.*").distinct()
     marked = with_group_aggregates(
         telling,
         ["ingestion_id"],
         _slice(),
         last_start=(F.max, F.expr("if(step = 'register', seq, NULL)")),
     )
-    current = "(last_start IS NULL OR seq >= last_start)"
+
+    def seq_of_current(condition: str) -> Column:
+        return F.expr(f"if({condition} AND seq >= ifnull(last_start, seq), seq, NULL)")
+
     runs = marked.groupBy("ingestion_id").agg(
         F.expr("count_if(step = 'register') AS attempts"),
-        F.expr(f"min_by(struct(step, error), if({current} AND status = 'failed', seq, NULL)) AS bad"),
-        F.expr(f"max_by(struct(event_time), if({current} AND step = 'finalize', seq, NULL)) AS last"),
+        F.min_by(F.struct("step", "error"), seq_of_current("status = 'failed'")).alias("bad"),
+        F.max_by(F.struct("event_time"), seq_of_current("step = 'finalize'")).alias("last"),
     )
     return runs.selectExpr(
         "ingestion_id",
@@ -106,7 +107,7 @@ def time_per_step(events: DataFrame) -> DataFrame:
 
 
 def step_statistics(events: DataFrame) -> DataFrame:
-    """Per step, the number of runs and the mean, median, 95th percentile and most of their times."""
+    """Per step: the number of runs, and their mean, median, 95th percentile and longest time."""
     percentiles = {"median_seconds": 0.5, "p95_seconds": 0.95}
     steps = describe(materialize(time_per_step(events)), ["step"], "seconds", percentiles)
     return steps.selectExpr(

@@ -147,7 +147,7 @@ class Ingestion:
         return len(locations) == self.loads_per_batch
 
     def _end_validation(self, batch: int, loads: DataFrame) -> DataFrame:
-        """Fail the loads that have an ``error``; begin the load step of the rest and return them."""
+        """Fail the loads with an ``error``; begin the load step of the rest and return them."""
         with self._continuing(batch) as change:
             change.append(OPEN_EVENTS, next_events(loads, event("load"), or_fail="validate"))
         return loads.where("error IS NULL").drop("error").withColumn("seq", F.col("seq") + 1)

@@ -84,7 +84,8 @@ def _ledger(state: Snapshot, only: str | None = None) -> DataFrame:
     """The stored entries brought up to date with the open loads, for all loads or ``only`` one."""
     entries, events = state.read(LEDGER), state.read(OPEN_EVENTS)
     if only is not None:
-        entries, events = entries.where(entries.id == only), events.where(events.ingestion_id == only)
+        entries = entries.where(F.col("id") == only)
+        events = events.where(F.col("ingestion_id") == only)
     return apply_events(entries, events) if state.parts(OPEN_EVENTS) else entries
 
 

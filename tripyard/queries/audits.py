@@ -85,7 +85,8 @@ WITH loads AS (
     FROM raw_trips GROUP BY ingestion_id
 ), compared AS (
     SELECT ingestion_id, trip_count,
-        first(ingestion_id) OVER (PARTITION BY content ORDER BY loaded_at, ingestion_id) AS original_id
+        first(ingestion_id) OVER (PARTITION BY content ORDER BY loaded_at, ingestion_id)
+            AS original_id
     FROM loads)
 SELECT ingestion_id, original_id, trip_count, own.file_path = original.file_path AS same_path
 FROM compared

@@ -54,7 +54,8 @@ def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """A region proposed for each incoming record, so that missing labels can be repaired."""
-    return propose_regions(staged_trips(spark, data_dir), read_table(spark, data_dir, "trip_records"))
+    records = read_table(spark, data_dir, "trip_records")
+    return propose_regions(staged_trips(spark, data_dir), records)
 
 
 def origin_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,12 @@ from tripyard.sources.landing import REQUIRED_COLUMNS, LandingFolder
 from tripyard.sources.scratch import scratch_path, scratch_scope
 from tripyard.sources.tables import read_table
 
-_FIELD_BY_NAME = "nullif(fields[len(names) + 1 - list_position(list_reverse(names), '{0}')], '') AS {0}"
+_NAMED_FIELDS = ", ".join(
+    f"nullif(fields[len(names) + 1 - list_position(list_reverse(names), '{name}')], '') AS {name}"
+    for name in REQUIRED_COLUMNS
+)
 
-# The files as their header and records, what validation makes of them, and the outcome of each load.
+# The header and records of each file, what validation makes of them, and the outcome of each load.
 FILES_SQL = rf"""
 WITH file_rows AS (
     SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_no) - 1 AS record_no,
@@ -31,7 +34,7 @@ WITH file_rows AS (
         [c FOR c IN {sorted(REQUIRED_COLUMNS)} IF NOT list_contains(fields, c)] AS missing
     FROM file_rows WHERE record_no = 0
 ), records AS (
-    SELECT file_path, record_no, {", ".join(map(_FIELD_BY_NAME.format, REQUIRED_COLUMNS))}
+    SELECT file_path, record_no, {_NAMED_FIELDS}
     FROM file_rows JOIN headers USING (file_path) WHERE record_no > 0 AND len(missing) = 0
 ), bad_starts AS (
     SELECT file_path, (min(record_no) + 1)::INT AS bad_row
@@ -91,7 +94,8 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_OUTCOMES_SQL = f"""{FILES_SQL}
-SELECT ingestion_id, file_path, if(failed_step IS NULL, 'completed', 'failed') AS status, failed_step,
+SELECT ingestion_id, file_path, if(failed_step IS NULL, 'completed', 'failed') AS status,
+    failed_step,
     if(failed_step IS NULL, received, 0) AS rows_received,
     if(failed_step IS NULL, received - rejected, 0) AS rows_loaded,
     if(failed_step IS NULL, rejected, 0) AS rows_rejected

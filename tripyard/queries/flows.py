@@ -50,7 +50,8 @@ FROM (
     FROM trips WHERE time_bucket = 'morning' GROUP BY ALL)
 JOIN (
     SELECT destination_grid AS home_grid, origin_grid AS work_grid, count(*) AS return_count
-    FROM trips WHERE time_bucket IN ('afternoon', 'evening') GROUP BY ALL) USING (home_grid, work_grid)
+    FROM trips WHERE time_bucket IN ('afternoon', 'evening') GROUP BY ALL)
+USING (home_grid, work_grid)
 WHERE home_grid <> work_grid"""
 
 

@@ -52,13 +52,14 @@ FIRST_STAGED_TRIPS_SQL = f"{STAGED_TRIPS_SQL} ORDER BY id LIMIT 10"
 def staged_trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ends of every trip as WGS84 points with their cells, one row per end, for map tools."""
     ends = ", ".join(f"'{end}', {end}_geom, {end}_grid" for end in ENDS)
-    points = staged_trips(spark, data_dir).selectExpr("id", f"stack(2, {ends}) AS (kind, geom, grid)")
+    staged = staged_trips(spark, data_dir)
+    points = staged.selectExpr("id", f"stack(2, {ends}) AS (kind, geom, grid)")
     return points.select("id", "kind", "geom.*", "grid")
 
 
 TRIP_POINTS_SQL = " UNION ALL ".join(
-    f"""SELECT id, '{end}' AS kind, {end}_lon::DOUBLE AS lon, {end}_lat::DOUBLE AS lat, 4326 AS srid,
-        {end}_grid AS grid FROM {sql.staged()}"""
+    f"""SELECT id, '{end}' AS kind, {end}_lon::DOUBLE AS lon, {end}_lat::DOUBLE AS lat,
+        4326 AS srid, {end}_grid AS grid FROM {sql.staged()}"""
     for end in ENDS
 )
 

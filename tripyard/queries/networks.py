@@ -7,7 +7,8 @@ from tripyard.queries import sql_parts as sql
 from tripyard.queries.inputs import raw_trips, staged_trips
 
 _ROUTES = f"""routes AS MATERIALIZED (
-    SELECT origin_grid AS a, destination_grid AS b, count(*) AS trips FROM {sql.staged()} GROUP BY ALL
+    SELECT origin_grid AS a, destination_grid AS b, count(*) AS trips
+    FROM {sql.staged()} GROUP BY ALL
 ), cells AS MATERIALIZED (SELECT a AS grid FROM routes UNION SELECT b FROM routes)"""
 
 # Follows ``links`` from all ``cells`` and names each cell after the smallest that reaches it.

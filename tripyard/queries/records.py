@@ -12,7 +12,8 @@ from tripyard.sources.tables import read_table
 
 def parse_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trips of all records that break no rule."""
-    return parsing.accepted_trips(parsing.judge_records(read_table(spark, data_dir, "trip_records")))
+    records = read_table(spark, data_dir, "trip_records")
+    return parsing.accepted_trips(parsing.judge_records(records))
 
 
 PARSED_RECORDS_SQL = f"""

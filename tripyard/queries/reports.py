@@ -47,15 +47,19 @@ WITH origins AS (
     FROM raw_trips
 ), clipped AS (
     SELECT request_id,
-        greatest(least(min_lon, max_lon), -180) AS west, least(greatest(min_lon, max_lon), 180) AS east,
-        greatest(least(min_lat, max_lat), -90) AS south, least(greatest(min_lat, max_lat), 90) AS north
+        greatest(least(min_lon, max_lon), -180) AS west,
+        least(greatest(min_lon, max_lon), 180) AS east,
+        greatest(least(min_lat, max_lat), -90) AS south,
+        least(greatest(min_lat, max_lat), 90) AS north
     FROM box_requests
     WHERE NOT (isnan(min_lon) OR isnan(max_lon) OR isnan(min_lat) OR isnan(max_lat))
         AND west <= east AND south <= north
 ), matches AS (
     SELECT request_id, x, y, week_start FROM clipped JOIN origins
-        ON x BETWEEN least(floor(west / 360 * 8192) + 4096, 8191) AND floor(east / 360 * 8192) + 4096
-        AND y BETWEEN least(floor(south / 180 * 4096) + 2048, 4095) AND floor(north / 180 * 4096) + 2048)
+        ON x BETWEEN least(floor(west / 360 * 8192) + 4096, 8191)
+            AND floor(east / 360 * 8192) + 4096
+        AND y BETWEEN least(floor(south / 180 * 4096) + 2048, 4095)
+            AND floor(north / 180 * 4096) + 2048)
 SELECT request_id, count(DISTINCT x * 4096 + y) AS cell_count, count(x) AS trip_count,
     {sql.average("count(x)", "count(DISTINCT week_start)")} AS weekly_average
 FROM box_requests LEFT JOIN matches USING (request_id) GROUP BY request_id"""
@@ -67,7 +71,8 @@ def trips_in_bbox(spark: SparkSession, data_dir: str, box: boxes.Box = DEFAULT_B
 
 
 TRIPS_IN_BOX_SQL = """
-SELECT * FROM raw_trips WHERE origin_lon BETWEEN 14.0 AND 14.7 AND origin_lat BETWEEN 49.9 AND 50.2"""
+SELECT * FROM raw_trips
+WHERE origin_lon BETWEEN 14.0 AND 14.7 AND origin_lat BETWEEN 49.9 AND 50.2"""
 
 
 def weekly_average_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +95,12 @@ def weekly_counts_region(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_TRENDS_SQL = f"""
 WITH weeks AS (SELECT region, week_start, count(*) AS trip_count FROM {sql.staged()} GROUP BY ALL)
 SELECT this.region, this.week_start, this.trip_count,
-    coalesce(max(past.trip_count) FILTER (past.week_start = this.week_start - 7), 0) AS previous_count,
+    coalesce(max(past.trip_count) FILTER (past.week_start = this.week_start - 7), 0)
+        AS previous_count,
     this.trip_count / nullif(previous_count, 0) AS growth,
     sum(past.trip_count) / 4 AS four_week_mean
-FROM weeks AS this JOIN weeks AS past
-    ON past.region = this.region AND past.week_start BETWEEN this.week_start - 21 AND this.week_start
+FROM weeks AS this JOIN weeks AS past ON past.region = this.region
+    AND past.week_start BETWEEN this.week_start - 21 AND this.week_start
 GROUP BY this.region, this.week_start, this.trip_count"""
 
 

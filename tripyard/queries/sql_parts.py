@@ -33,7 +33,7 @@ def grid_x(lon: str, length: int = 5) -> str:
 def grid_y(lat: str, length: int = 5) -> str:
     """The geohash row of a stored latitude, in exact integer arithmetic."""
     rows = 2 ** (5 * length // 2)
-    folded = f"CASE WHEN {lat} > 90 THEN 180 - {lat} WHEN {lat} < -90 THEN -180 - {lat} ELSE {lat} END"
+    folded = f"if(abs({lat}) > 90, sign({lat})::INT * 180 - {lat}, {lat})"
     units = f"((({folded})::DECIMAL(30, 8) + 90) * 100000000)::BIGINT"
     return f"least({units} * {rows} // 18000000000, {rows - 1})"
 
@@ -83,7 +83,8 @@ def distance_km(one: str, other: str) -> str:
     """The great-circle distance between two positions, given the prefixes of their columns."""
     lon, lat, lon2, lat2 = (f"{p}_{axis}::DOUBLE" for p in (one, other) for axis in ("lon", "lat"))
     return f"""2 * 6371 * asin(sqrt(least(1, pow(sin(radians({lat2} - {lat}) / 2), 2)
-        + cos(radians({lat})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon}) / 2), 2))))"""
+        + cos(radians({lat})) * cos(radians({lat2}))
+        * pow(sin(radians({lon2} - {lon}) / 2), 2))))"""
 
 
 def stripped(text: str) -> str:
@@ -139,7 +140,8 @@ PLAUSIBLE_TRIPS = """(
     SELECT * FROM raw_trips
     WHERE greatest(abs(origin_lon), abs(destination_lon)) <= 180
         AND greatest(abs(origin_lat), abs(destination_lat)) <= 90
-        AND (origin_lon <> 0 OR origin_lat <> 0) AND (destination_lon <> 0 OR destination_lat <> 0))"""
+        AND (origin_lon <> 0 OR origin_lat <> 0)
+        AND (destination_lon <> 0 OR destination_lat <> 0))"""
 
 # Every box with the trips that start in it; a box without any has one row of nulls.
 BOXED_TRIPS = f"""(

@@ -69,7 +69,8 @@ WITH marked AS (
     FROM {_EVENTS})
 SELECT ingestion_id, count(*) FILTER (step = 'register') AS attempts,
     CASE WHEN bool_or(counts AND status = 'failed') THEN 'failed'
-        WHEN bool_or(counts AND step = 'finalize') THEN 'completed' ELSE 'unfinished' END AS outcome,
+        WHEN bool_or(counts AND step = 'finalize') THEN 'completed'
+        ELSE 'unfinished' END AS outcome,
     first(step ORDER BY seq) FILTER (counts AND status = 'failed') AS failed_step,
     first(error ORDER BY seq) FILTER (counts AND status = 'failed') AS error,
     last(event_time ORDER BY seq) FILTER (counts AND step = 'finalize') AS finished_at
@@ -78,7 +79,8 @@ FROM marked GROUP BY ingestion_id"""
 
 def events_until_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's history as a follower would have seen it, up to its first ending."""
-    return runs.until_terminal(read_table(spark, data_dir, "run_events").drop("file_path", "run_ref"))
+    events = read_table(spark, data_dir, "run_events")
+    return runs.until_terminal(events.drop("file_path", "run_ref"))
 
 
 EVENTS_UNTIL_TERMINAL_SQL = f"""

@@ -29,7 +29,8 @@ FILE_TRIP_GROUPS_SQL = FILES_SQL + sql.trip_groups("file_trips")
 
 def stream_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar trips from a stream of unchecked text records."""
-    return _replayed(TripGroupsStream(spark, scratch_path(spark, "groups")), data_dir, "trip_records")
+    job = TripGroupsStream(spark, scratch_path(spark, "groups"))
+    return _replayed(job, data_dir, "trip_records")
 
 
 RECORD_TRIP_GROUPS_SQL = sql.trip_groups(
@@ -67,7 +68,8 @@ def stream_merge_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEWEST_VERSIONS_SQL = f"""
 SELECT {sql.RAW_COLUMNS} FROM (SELECT * FROM raw_trips UNION ALL BY NAME SELECT * FROM trip_updates)
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, update_id DESC NULLS LAST) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY ingested_at DESC, update_id DESC NULLS LAST) = 1"""
 
 
 def stream_completed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Joins, windows and percentiles that stay balanced when one key holds a large share of the rows."""
+"""Joins, windows and percentiles that stay balanced when one key holds many of the rows."""

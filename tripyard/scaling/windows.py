@@ -67,7 +67,8 @@ def with_running_sum(
     ``slice_by`` must not decrease along ``order``; it decides how many rows share a task.
     """
     sliced = rows.withColumn("_slice", F.zeroifnull(slice_by))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*group, "_slice")
         .agg(F.sum(amount).alias("_total"))
@@ -135,6 +136,6 @@ def _from_other_ranges(ranged: DataFrame, aggregates: Mapping[str, Running]) ->
             carried[index] = total.asDict() if isinstance(total, Row) else total
             if index in by_range and (own := by_range[index][name]) is not None:
                 total = own if total is None else function((total, own))
-        literal = F.from_json(F.lit(json.dumps(carried)), ArrayType(summaries.schema[name].dataType))
-        columns[name] = F.get(literal, "_range")
+        array_type = ArrayType(summaries.schema[name].dataType)
+        columns[name] = F.get(F.from_json(F.lit(json.dumps(carried)), array_type), "_range")
     return columns

@@ -27,11 +27,12 @@ def numbered_records(lines: DataFrame) -> DataFrame:
     later empty lines are not records.
     """
     traced = materialize(_trace_blocks(lines))
+    record_no = F.expr("records_before + trace.records - int(NOT trace.ends_open)")
     placed = (
         traced.join(_block_starts(traced), ["location", "block"])
         .withColumn("trace", F.expr("if(starts_open, if_open, if_closed)"))
         .where("trace.is_piece OR NOT is_blank")
-        .withColumn("record_no", F.expr("records_before + trace.records - int(NOT trace.ends_open)"))
+        .withColumn("record_no", record_no)
     )
     whole = placed.where("NOT trace.is_piece").select("location", "record_no", "text")
     records = whole.unionByName(_join_pieces(placed.where("trace.is_piece")))

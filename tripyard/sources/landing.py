@@ -76,7 +76,7 @@ class LandingFolder:
         self._system_root = self._files.qualified("/")
 
     def locate(self, file_path: str) -> Column:
-        """The location for a column of paths. Apart from being resolved they are taken literally."""
+        """Resolve a column of paths to locations. They are otherwise taken literally."""
         path = F.regexp_replace(file_path, "^file:///", "file:/")
         return (
             F.when(path.startswith(self._system_root), path)

@@ -35,8 +35,8 @@ def read_stream(
 def file_arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of new files in a folder tree.
 
-    By default Spark ignores a file that is a week older than the newest it has seen. A late delivery
-    may well be, so that limit is lifted.
+    By default Spark ignores a file that is a week older than the newest it has seen. A late
+    delivery may well be, so that limit is lifted.
     """
     return spark.readStream.options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
