@@ -1,6 +1,10 @@
 """Every query with an exact result, against its SQL statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -109,33 +113,62 @@ OPEN_RESULTS = [
     estimates.unusual_trip_scores,
 ]
 
+# The awkward tables are also queried far from UTC and without any broadcast.
+AWKWARD_SETTINGS = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+class Tables(NamedTuple):
+    kind: str
+    spark: SparkSession
+    folder: str
+
 
-@pytest.fixture(params=["given", "awkward", "empty"])
-def folder(request, data_dir, tmp_path, configure):
-    """Input tables. The awkward ones are also queried far from UTC and without any broadcast."""
+@pytest.fixture(scope="module", params=["given", "awkward", "empty"])
+def tables(request, spark, data_dir, tmp_path_factory):
     if request.param == "given":
-        return data_dir("0.001")
+        return Tables(request.param, spark, data_dir("0.001"))
+    session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
     if request.param == "empty":
-        write_empty_tables(tmp_path)
+        write_empty_tables(folder)
     else:
-        write_awkward_tables(tmp_path)
-        configure("spark.sql.session.timeZone", "America/St_Johns")
-        configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    return str(tmp_path)
+        write_awkward_tables(folder)
+        for key, value in AWKWARD_SETTINGS.items():
+            session.conf.set(key, value)
+    return Tables(request.param, session, str(folder))
+
+
+@pytest.fixture(scope="module")
+def result_of(request, tables):
+    """Runs the selected queries ahead of their tests and side by side; each leaves cores idle."""
+
+    def run(query):
+        return query(tables.spark, tables.folder).toArrow()
+
+    calls = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [c["query"] for c in calls if c.get("tables") == tables.kind and "query" in c]
+    with ThreadPoolExecutor(3) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        pools = {streams.__name__: stream_pool}
+        results = {q: pools.get(q.__module__, batch_pool).submit(run, q) for q in selected}
+        yield lambda query: results[query].result()
+        for result in results.values():
+            result.cancel()
 
 
 @pytest.mark.parametrize("query", STATED_RESULTS)
-def test_query_matches_its_sql(spark, folder, query):
-    assert_same_rows(query(spark, folder), run_sql(folder, STATED_RESULTS[query]))
+def test_query_matches_its_sql(tables, result_of, query):
+    assert_same_rows(result_of(query), run_sql(tables.folder, STATED_RESULTS[query]))
 
 
-def test_loaded_trips_match_their_sql_and_have_unique_ids(spark, folder):
-    raw = files.load_raw_trips(spark, folder)
-    assert_same_rows(raw.drop("id", "ingested_at"), run_sql(folder, files.LOADED_TRIPS_SQL))
+def test_loaded_trips_match_their_sql_and_have_unique_ids(tables):
+    raw = files.load_raw_trips(tables.spark, tables.folder)
+    assert_same_rows(raw.drop("id", "ingested_at"), run_sql(tables.folder, files.LOADED_TRIPS_SQL))
     assert raw.dropna().select("id").distinct().count() == raw.count()
 
 
-@pytest.mark.parametrize("folder", ["empty"], indirect=True)
 @pytest.mark.parametrize("query", OPEN_RESULTS)
-def test_nothing_is_learnt_from_no_trips(spark, folder, query):
-    assert query(spark, folder).collect() == []
+def test_nothing_is_learnt_from_no_trips(spark, tmp_path, query):
+    write_empty_tables(tmp_path)
+    assert query(spark, str(tmp_path)).collect() == []
