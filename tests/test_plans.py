@@ -38,6 +38,11 @@ def test_a_region_reaches_the_scan_of_the_partials(spark, folder, warehouse):
     assert "EqualTo(region,Alder)" in plan
 
 
+def test_a_preview_does_not_sort_the_table(spark, folder):
+    plan = plan_of(layers.preview_trips(spark, folder))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 def test_reports_read_only_their_columns(spark, folder):
     plan = plan_of(reports.weekly_counts_bbox(spark, folder))
     scanned = re.search(r"ReadSchema: struct<(origin.*)>", plan)[1]

@@ -20,7 +20,7 @@ class Inbox:
     """A folder that a stream reads."""
 
     def __init__(self, spark, parent, schema):
-        self.folder, self.schema = parent / uuid.uuid4().hex, schema
+        self.folder, self.schema = parent / f"inbox [{uuid.uuid4().hex}]", schema
         self.folder.mkdir()
         self.stream = read_stream(spark, self.folder, schema)
 

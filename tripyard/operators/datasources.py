@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.times import utc_date, week_start
 from tripyard.scaling.windows import with_group_aggregates
+from tripyard.sources.scratch import materialize
 
 
 def lateness_profile(trips: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def coverage(trips: DataFrame) -> DataFrame:
         F.max("trip_datetime").alias("last_trip_at"),
     )
     compared = with_group_aggregates(
-        pairs,
+        materialize(pairs),
         ["region"],
         spread_by="datasource",
         region_trips=(F.sum, "trip_count"),

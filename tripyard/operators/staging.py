@@ -1,8 +1,9 @@
-"""Enriching raw trips with points, grid cells, time of day and week. Nothing here shuffles."""
+"""Enriching raw trips with points, grid cells, time of day and week."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions.geohash import GRID_LENGTH, cell_name, cell_x, cell_y
@@ -52,5 +53,9 @@ def stage_trips(raw: DataFrame) -> DataFrame:
 
 
 def preview(raw: DataFrame, size: int = 10) -> DataFrame:
-    """The trips with the smallest ids, staged. Only those are enriched."""
-    return stage_trips(raw.orderBy("id").limit(size))
+    """The trips with the smallest ids, staged.
+
+    Only the ids are read in full; Parquet can then skip the row groups that hold larger ones.
+    """
+    last_id = raw.select("id").orderBy("id").limit(size).agg(F.max("id")).scalar()
+    return stage_trips(raw.where(F.col("id") <= last_id))

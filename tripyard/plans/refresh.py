@@ -4,6 +4,7 @@ New rows and the moved mark are published together, so a refresh that is repeate
 nothing twice. The mark is on load time, not trip time: a late trip still reaches its own week.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -91,15 +92,17 @@ def compact_partials(warehouse: Warehouse, mart: Mart, before: datetime) -> None
 
 
 def compact_months(warehouse: Warehouse, max_batches: int = 16) -> None:
-    """Rewrite into full-sized files each month of raw or staged trips that has too many batches."""
+    """Merge into full-sized files the batches of each month that has gained too many of them.
+
+    What an earlier compaction wrote is left alone.
+    """
     with warehouse.store.change() as change:
         for table in (RAW, STAGED):
-            months = [part.partition for part in change.parts(table)]
-            crowded = {month for month in set(months) if months.count(month) > max_batches}
-            parts = [part for part in change.parts(table) if part.partition in crowded]
-            if parts:
-                rows = change.read(table, parts).hint("rebalance", "trip_month")
-                change.replace(table, parts, rows)
+            fresh = [part for part in change.parts(table) if part.level == 0]
+            batches = Counter(part.partition for part in fresh)
+            if crowded := [part for part in fresh if batches[part.partition] > max_batches]:
+                rows = change.read(table, crowded).hint("rebalance", "trip_month")
+                change.replace(table, crowded, rows, level=1)
 
 
 def lots_by_load_time(trips: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:

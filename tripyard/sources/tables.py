@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tripyard import schemas
+from tripyard.sources.filesystem import literal_path
 
 INPUT_SCHEMAS = {
     "raw_trips": schemas.RAW_TRIPS,
@@ -29,7 +30,7 @@ def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``folder``."""
-    return file_arrivals(spark, files_per_batch).schema(schema).parquet(str(folder))
+    return file_arrivals(spark, files_per_batch).schema(schema).parquet(literal_path(str(folder)))
 
 
 def file_arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

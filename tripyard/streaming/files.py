@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.plans.ingestion import Ingestion
+from tripyard.sources.filesystem import literal_path
 from tripyard.sources.tables import file_arrivals
 from tripyard.streaming.base import start_batches
 
@@ -19,7 +20,7 @@ def watch_landing_folder(job: Ingestion, every: str | None = None) -> StreamingQ
     repeating them. Files must appear whole, by a rename from a hidden name or from another folder.
     """
     arrivals = file_arrivals(job.warehouse.spark, job.loads_per_batch)
-    files = arrivals.load(job.landing.path, format="binaryFile", schema=_FILE_SCHEMA)
+    files = arrivals.load(literal_path(job.landing.path), format="binaryFile", schema=_FILE_SCHEMA)
     as_uuid = F.regexp_replace(F.md5("path"), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     requests = files.select(
         as_uuid.alias("ingestion_id"),
