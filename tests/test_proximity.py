@@ -16,7 +16,7 @@ from tripyard.queries import flows
 def awkward_trips():
     """Clusters at a pole, on both meridians and in a town: loose, tight and exactly repeated."""
     chance = random.Random(5)
-    ids = iter(chance.sample(range(-5000, 5000), 5000))
+    ids = iter(chance.sample(range(-(1 << 35), 1 << 35), 5000))
 
     def near(centre, degrees):
         lon = centre[0] + chance.uniform(-degrees, degrees) * (20_000 if centre[1] > 89 else 1)
@@ -34,11 +34,14 @@ def awkward_trips():
 
 
 @pytest.mark.parametrize(
-    ("crowd", "block"), [(10_000, 10_000), (3, 10_000), (12, 25)], ids=["pairs", "crowds", "blocks"]
+    ("crowd", "dense", "block"),
+    [(10_000, 10_000, 10_000), (3, 10_000, 10_000), (30, 1, 10_000), (12, 15, 4)],
+    ids=["pairs", "crowds", "fine buckets", "blocks"],
 )
-def test_every_method_is_exact(spark, tmp_path, monkeypatch, configure, crowd, block):
+def test_every_method_is_exact(spark, tmp_path, monkeypatch, configure, crowd, dense, block):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr(proximity, "MIN_CROWD_STOPS", crowd)
+    monkeypatch.setattr(proximity, "MIN_DENSE_STOPS", dense)
     monkeypatch.setattr(proximity, "MAX_BLOCK_STOPS", block)
     pq.write_table(arrow_table(awkward_trips(), schemas.RAW_TRIPS), tmp_path / "raw_trips.parquet")
     expected = run_sql(tmp_path, flows.SIMILAR_TRIP_COUNTS_SQL)

@@ -3,22 +3,21 @@
 The result is exact, and three things keep the work far below all pairs:
 
 * Trips with the same ends and time become one weighted *stop*.
-* A stop meets only the stops in the buckets (origin area, destination area, stretch of time) that
-  lie within its reach. Oversized buckets are cut into blocks for separate tasks.
+* A stop meets only the stops in the buckets of space and time that lie within its reach. Dense
+  buckets are divided into finer ones, and those still too large are cut into blocks for separate
+  tasks.
 * Many stops on nearly the same route form a *crowd*. For a stop in reach of a whole crowd only time
   matters, so running totals along the time line take the place of comparisons.
 """
 
-import math
-from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.buckets import KM_PER_DEGREE, Buckets, Reach
 from tripyard.functions.ordering import packed_pair, second_of_pair
-from tripyard.functions.points import EARTH_RADIUS_KM, great_circle_km
+from tripyard.functions.points import great_circle_km
 from tripyard.operators.distances import has_plausible_ends
 from tripyard.operators.staging import ENDS
 from tripyard.scaling.lookup import Lookup
@@ -26,13 +25,15 @@ from tripyard.scaling.windows import Running, with_running_aggregates
 from tripyard.sources.scratch import materialize
 
 MIN_CROWD_STOPS = 64
-MAX_BLOCK_STOPS = 8192
+MIN_DENSE_STOPS = 1024
+MAX_BLOCK_STOPS = 2048
+_TASKS_PER_PARTITION = 4
 
-# Sizes as multiples of the reach.
-_BUCKET_SPAN = 8
+# Sizes as multiples of the reach. A stop looks into 3 coarse buckets on average, or 14 fine ones.
+_COARSE_SPAN = 8
+_FINE_SPAN = 3
 _CROWD_SPAN = 1 / 8
 
-_KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 _POSITION = tuple(f"{end}_{axis}" for end in ENDS for axis in ("lon", "lat"))
 _PLACE = (*_POSITION, "time")
 
@@ -40,31 +41,18 @@ _PLACE = (*_POSITION, "time")
 _MATCH = ("stop", "trips", "nearest")
 
 
-@dataclass(frozen=True)
-class Reach:
-    """How far apart the origins, the destinations and the times of similar trips may be."""
-
-    km: float = 0.5
-    seconds: int = 600
-
-    @property
-    def micros(self) -> int:
-        """The time limit in microseconds."""
-        return self.seconds * 1_000_000
-
-
 def count_similar_trips(trips: DataFrame, reach: Reach = Reach()) -> DataFrame:
     """Per trip with similar ones: ``similar_count``, and ``closest_id``, the nearest in time.
 
     Ties go to the smallest id. Trips without two plausible ends are left out.
     """
-    placed = trips.where(has_plausible_ends()).selectExpr(
+    plausible = trips.where(has_plausible_ends()).selectExpr(
         "id", *(f"double({c}) AS {c}" for c in _POSITION), "unix_micros(trip_datetime) AS time"
     )
-    stops = placed.groupBy(*_PLACE).agg(F.min("id").alias("stop"), F.count("*").alias("weight"))
-    stops = materialize(stops.withColumn("bucket", _own_bucket(reach)))
+    stops = plausible.groupBy(*_PLACE).agg(F.min("id").alias("stop"), F.count("*").alias("weight"))
+    stops = materialize(_placed(stops, Buckets(reach, _COARSE_SPAN)))
     shared = Lookup(stops.where("weight > 1").select(*_PLACE, "stop"), _PLACE)
-    copies = materialize(shared.join(placed).where("id != stop").select("stop", "id"))
+    copies = materialize(shared.join(plausible).where("id != stop").select("stop", "id"))
 
     among_copies = copies.select("stop", F.lit(1), packed_pair("0", "id")).toDF(*_MATCH)
     found = reduce(DataFrame.union, [*_matches(stops, reach), among_copies])
@@ -78,7 +66,7 @@ def count_similar_trips(trips: DataFrame, reach: Reach = Reach()) -> DataFrame:
 
 def _matches(stops: DataFrame, reach: Reach) -> list[DataFrame]:
     """The matches between different stops, in tables that together hold each of them once."""
-    seekers = _with_buckets_in_reach(stops.select("stop", *_PLACE), reach)
+    seekers = _seeking(stops.select("stop", *_PLACE), Buckets(reach, _COARSE_SPAN))
     busy = _sizes(stops, at_least=MIN_CROWD_STOPS)
     if busy.is_empty():
         return [_compare(seekers, stops, reach)]
@@ -86,7 +74,7 @@ def _matches(stops: DataFrame, reach: Reach) -> list[DataFrame]:
     stops = stops.withColumn("crowd", _crowd(reach))
     crowds = materialize(_find_crowds(busy.join(stops, "left_semi")))
     membership = Lookup(crowds.select("crowd"), ["crowd"])
-    matches = [_compare_in_blocks(seekers, membership.join(stops, "left_anti"), reach)]
+    matches = _compare_by_density(seekers, membership.join(stops, "left_anti"), reach)
     if not membership.is_empty():
         members = materialize(membership.join(stops, "left_semi"))
         visits = materialize(_visits(seekers, crowds, reach))
@@ -97,42 +85,18 @@ def _matches(stops: DataFrame, reach: Reach) -> list[DataFrame]:
     return matches
 
 
-def _area(end: str, reach: Reach, north: int = 0, east: int = 0) -> str:
-    """The area that holds one end of a trip, or the point one reach north or east (or neither).
-
-    Areas are bands of latitude cut into as many equal parts as fit along the band's shortest
-    parallel, so they keep their size towards the poles and close up at the 180th meridian.
-    """
-    degrees = _BUCKET_SPAN * reach.km / _KM_PER_DEGREE
-    # A little more than one reach: a parallel is longer than the great circle between its points.
-    step = 1.02 / _BUCKET_SPAN
-    band = f"floor({end}_lat / {degrees}D + {north * step}D)"
-    poleward = f"least((abs({band} + 0.5D) + {0.5 + step}D) * {degrees}D, 90)"
-    parts = f"greatest(floor(360 * cos(radians({poleward})) / {degrees}D), 1)"
-    part = f"pmod(floor({end}_lon / 360 * {parts} + {east * step}D), {parts})"
-    return f"shiftleft({band}, 32) + {part}"
-
-
-def _period(reach: Reach, later: int = 0) -> str:
-    return f"(time + {later * reach.micros}L) div {_BUCKET_SPAN * max(reach.micros, 1)}L"
+def _placed(stops: DataFrame, buckets: Buckets, *within: str) -> DataFrame:
+    """Put each stop in its ``bucket``."""
+    return stops.withColumn("bucket", F.xxhash64(*within, *buckets.own()))
 
 
-def _own_bucket(reach: Reach) -> Column:
-    return F.expr(f"xxhash64({', '.join(_area(end, reach) for end in ENDS)}, {_period(reach)})")
-
-
-def _with_buckets_in_reach(stops: DataFrame, reach: Reach) -> DataFrame:
-    """Repeat each stop for every bucket that may hold a match: three of them on average."""
-    sides = (-1, 1)
-    corners = list(product(sides, sides))
-    choices = {f"{end}_area": [_area(end, reach, *corner) for corner in corners] for end in ENDS}
-    choices["period"] = [_period(reach, side) for side in sides]
-    spread = stops.selectExpr(
-        "*", *(f"array_distinct(array({', '.join(c)})) AS {name}" for name, c in choices.items())
-    )
-    for name in choices:
-        spread = spread.withColumn(name, F.explode_outer(name))
-    return spread.select(*stops.columns, F.xxhash64(*choices).alias("bucket"))
+def _seeking(stops: DataFrame, buckets: Buckets, *within: str) -> DataFrame:
+    """Repeat each stop for every ``bucket`` that may hold a match."""
+    axes = dict(zip(("origin_area", "destination_area", "period"), buckets.in_reach()))
+    spread = stops.withColumns(axes)
+    for axis in axes:
+        spread = spread.withColumn(axis, F.explode_outer(axis))
+    return spread.withColumn("bucket", F.xxhash64(*within, *axes)).drop(*axes)
 
 
 def _sizes(stops: DataFrame, at_least: int) -> Lookup:
@@ -148,15 +112,37 @@ def _compare(seekers: DataFrame, stops: DataFrame, reach: Reach) -> DataFrame:
     """Test seekers against the stops of their bucket. The pairs are aggregated, never shuffled."""
     others = stops.selectExpr("bucket", "weight", *(f"{c} AS other_{c}" for c in ("stop", *_PLACE)))
     gap = "abs(time - other_time)"
-    return (
+    # Latitudes alone rule out most pairs, at a fraction of the cost of a distance.
+    north = ", ".join(f"abs({end}_lat - other_{end}_lat)" for end in ENDS)
+    pairs = (
         seekers.select("bucket", "stop", *_PLACE)
         .join(others, "bucket")
         .where(f"stop != other_stop AND {gap} <= {reach.micros}")
+        .where(f"greatest({north}) <= {reach.degrees * 1.001}D")
         .where(_distance("origin", "other") <= reach.km)
         .where(_distance("destination", "other") <= reach.km)
-        .select("stop", "weight", packed_pair(gap, "other_stop"))
-        .toDF(*_MATCH)
     )
+    # Per pair only integers are handled: the gap with as many low bits of the id as fit beside it.
+    bits = 63 - reach.micros.bit_length()
+    low = f"{(1 << bits) - 1}L"
+    reduced = pairs.groupBy("bucket", "stop", F.expr(f"other_stop & ~{low}").alias("high")).agg(
+        F.sum("weight").alias("trips"),
+        F.expr(f"min({gap} << {bits} | other_stop & {low})").alias("best"),
+    )
+    nearest = packed_pair(f"best >> {bits}", f"(high | best & {low})")
+    return reduced.select("stop", "trips", nearest.alias("nearest"))
+
+
+def _compare_by_density(seekers: DataFrame, stops: DataFrame, reach: Reach) -> list[DataFrame]:
+    """As :func:`_compare`, with dense buckets divided into finer ones."""
+    dense = _sizes(stops, at_least=MIN_DENSE_STOPS)
+    if dense.is_empty():
+        return [_compare(seekers, stops, reach)]
+    fine = Buckets(reach, _FINE_SPAN)
+    near_dense, in_dense = (materialize(dense.join(rows, "left_semi")) for rows in (seekers, stops))
+    refined = (_seeking(near_dense, fine, "bucket"), _placed(in_dense, fine, "bucket"))
+    sparse = dense.join(stops, "left_anti")
+    return [_compare(seekers, sparse, reach), _compare_in_blocks(*refined, reach)]
 
 
 def _compare_in_blocks(seekers: DataFrame, stops: DataFrame, reach: Reach) -> DataFrame:
@@ -165,6 +151,8 @@ def _compare_in_blocks(seekers: DataFrame, stops: DataFrame, reach: Reach) -> Da
     if oversized.is_empty():
         return _compare(seekers, stops, reach)
     cuts = f"(ifnull(size, 0) div {MAX_BLOCK_STOPS} + 1)"
+    # Blocks are few bytes but much work, so Spark must not merge their partitions by size.
+    tasks = _TASKS_PER_PARTITION * int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_blocks(rows: DataFrame, *block: str) -> DataFrame:
         return (
@@ -172,17 +160,16 @@ def _compare_in_blocks(seekers: DataFrame, stops: DataFrame, reach: Reach) -> Da
             .withColumn("own", F.expr(f"pmod(xxhash64(stop), {cuts})"))
             .withColumn("each", F.expr(f"explode(sequence(0L, {cuts} - 1))"))
             .withColumn("bucket", F.xxhash64("bucket", *block))
+            .repartition(tasks, "bucket")
         )
 
-    # Merging keeps the blocks apart; a broadcast would leave them in the tasks that read them.
-    blocks = in_blocks(stops, "each", "own").hint("merge")
-    return _compare(in_blocks(seekers, "own", "each"), blocks, reach)
+    return _compare(in_blocks(seekers, "own", "each"), in_blocks(stops, "each", "own"), reach)
 
 
 def _crowd(reach: Reach) -> Column:
     """The key shared by the stops of one bucket whose ends all but coincide."""
-    degrees = _CROWD_SPAN * reach.km / _KM_PER_DEGREE
-    return F.xxhash64(_own_bucket(reach), *(F.floor(F.col(c) / degrees) for c in _POSITION))
+    spot = (F.floor(F.col(c) / (_CROWD_SPAN * reach.degrees)) for c in _POSITION)
+    return F.xxhash64(*Buckets(reach, _COARSE_SPAN).own(), *spot)
 
 
 def _find_crowds(stops: DataFrame) -> DataFrame:
@@ -190,7 +177,7 @@ def _find_crowds(stops: DataFrame) -> DataFrame:
 
     def radius(end: str) -> Column:
         width_and_height = sum(F.max(c) - F.min(c) for c in (f"{end}_lon", f"{end}_lat"))
-        return (width_and_height / 2 * _KM_PER_DEGREE + 1e-9).alias(f"{end}_radius")
+        return (width_and_height / 2 * KM_PER_DEGREE + 1e-9).alias(f"{end}_radius")
 
     crowds = stops.groupBy("bucket", "crowd").agg(
         F.count("*").alias("size"),
