@@ -2,7 +2,7 @@
 
 import json
 
-from tests.builders import HEADER, record, write_file
+from tests.builders import HEADER, record, trip, trips, updates, write_file
 from tripyard.cli import main
 
 
@@ -27,6 +27,26 @@ def test_from_a_file_to_the_reports(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
-def test_an_unknown_load_gives_an_error_status(spark, tmp_path, capsys):
-    assert main(["--warehouse", str(tmp_path), "status", "nobody"], spark) == 1
-    assert "no such load: nobody" in capsys.readouterr().err
+def test_an_export_is_imported_once_and_can_be_corrected(spark, tmp_path, capsys):
+    def status_of(*arguments):
+        return main(["--warehouse", str(tmp_path / "w"), *map(str, arguments)], spark)
+
+    trips(spark, trip(1), trip(2)).write.parquet(str(tmp_path / "export"))
+    fix = trip(2, region="Birch", loaded="2025-01-01", update_id=1)
+    updates(spark, fix).write.parquet(str(tmp_path / "fixes"))
+    assert status_of("import-trips", tmp_path / "export") == 0
+    assert status_of("import-trips", tmp_path / "export") == 1
+    assert status_of("correct", tmp_path / "fixes") == 0
+    assert status_of("region-average", "Alder") == 0
+    assert json.loads(capsys.readouterr().out)["weekly_average"] == 1.0
+
+
+def test_failures_give_a_message_and_an_error_status(spark, tmp_path, capsys):
+    def error_of(*arguments):
+        assert main(["--warehouse", str(tmp_path / "w"), *map(str, arguments)], spark) == 1
+        return capsys.readouterr().err
+
+    assert "no warehouse at" in error_of("region-average", "Alder")
+    assert "failed loads: 1" in error_of("ingest", "--landing", tmp_path / "in", "absent.csv")
+    assert "no such load: nobody" in error_of("status", "nobody")
+    assert "nothing" in error_of("sql", "SELECT * FROM nothing")

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.builders import HEADER, frame, record, rows, write_file
+from tests.comparison import plan_of
 from tripyard import LandingFolder, schemas
 from tripyard.sources import archive, csv_records, landing
 
@@ -124,3 +125,17 @@ def test_restoring_refuses_to_leave_the_folder(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="leaves the landing folder"):
         archive.restore_files(lines, tmp_path / "landing")
     assert not (tmp_path / "outside.csv").exists()
+
+
+def test_restoring_overwrites_nothing(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "kept")
+    with pytest.raises(FileExistsError):
+        archive.restore_files(frame(spark, [("a.csv", 1, "x")], schemas.LANDING_LINES), tmp_path)
+
+
+def test_plain_files_are_read_without_a_shuffle_and_others_stay_closed(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER, record())
+    (tmp_path / "unwanted.csv.gz").write_bytes(b"not an archive")
+    found = inspected_records(spark, tmp_path)
+    assert rows(found, "region") == [("Alder",)]
+    assert "hashpartitioning" not in plan_of(found)

@@ -65,8 +65,8 @@ def test_districts_follow_the_travel_between_towns(spark):
 
 
 def test_every_district_of_the_loaded_trips_is_self_contained(spark, data_dir):
-    cells = rows(flow_communities(spark, data_dir("0.01")), "grid", "district_id")
-    district = dict(cells)
+    cells = rows(flow_communities(spark, data_dir("0.01")).drop("district_cells"))
+    district = {grid: name for grid, name, *_ in cells}
     inside, crossing = Counter(), Counter()
     for group in run_sql(data_dir("0.01"), sql_parts.trip_groups()).to_pylist():
         ends = {district[group["origin_grid"]], district[group["destination_grid"]]}
@@ -74,3 +74,4 @@ def test_every_district_of_the_loaded_trips_is_self_contained(spark, data_dir):
             (inside if len(ends) == 1 else crossing)[end] += group["trip_count"]
     assert len(district) == len(cells) and len(inside) > 20
     assert all(inside[name] > 3 * crossing[name] for name in district.values())
+    assert all(counts == [inside[name], crossing[name]] for _, name, *counts in cells)

@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripyard import schemas
@@ -21,21 +22,30 @@ from tripyard.streaming.files import watch_landing_folder
 Result = DataFrame | Iterable[Row]
 
 
+class CommandError(Exception):
+    """A command did not achieve what was asked; the message is for the user."""
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     warehouse = Warehouse(spark or build_session(), args.warehouse)
     try:
-        result = args.run(warehouse, args)
-    except UnknownLoadError as unknown:
-        print(f"no such load: {unknown}", file=sys.stderr)
+        if args.needs_warehouse and warehouse.store.version() == 0:
+            raise CommandError(f"no warehouse at {warehouse.store.path}")
+        _report(args.run(warehouse, args), args.output)
+    except (CommandError, UnknownLoadError, refresh.BehindMarkError, AnalysisException) as error:
+        print(error, file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame) and args.output:
-        result.write.parquet(args.output)
-        return 0
+    return 0
+
+
+def _report(result: Result, output: str | None) -> None:
+    if isinstance(result, DataFrame) and output:
+        result.write.parquet(output)
+        return
     for row in result.toLocalIterator() if isinstance(result, DataFrame) else result:
         print(json.dumps(row.asDict(recursive=True), default=_as_text), flush=True)
-    return 0
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> Result:
@@ -45,7 +55,11 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> Result:
         listed = warehouse.spark.read.schema(schemas.LOAD_REQUESTS).parquet(args.requests)
         requests = requests.unionByName(listed)
     Ingestion(warehouse, args.landing, strict=not args.lenient).run(requests)
-    return load_report(warehouse).join(requests, "ingestion_id", "left_semi")
+    outcomes = load_report(warehouse).join(requests, "ingestion_id", "left_semi")
+    _report(outcomes, args.output)
+    if failed := outcomes.where("status = 'failed'").count():
+        raise CommandError(f"failed loads: {failed}")
+    return ()
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> Result:
@@ -130,10 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", default="warehouse", help="folder of the warehouse")
     parser.add_argument("--output", help="write a tabular result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="command")
+    can_start_empty = (_ingest, _watch, _validate, _import_trips)
 
     def command(name: str, run: Callable[..., Result]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, needs_warehouse=run not in can_start_empty)
         return added
 
     ingest, watch = command("ingest", _ingest), command("watch", _watch)

@@ -69,9 +69,16 @@ def ledger_mismatches(ledger: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def trip_copies(trips: DataFrame) -> DataFrame:
-    """One row per set of equal trips, named by the id of the copy that was loaded first."""
+    """One row per set of equal trips, named by the id of the copy that was loaded first.
+
+    Hashes are counted first, so that only the few trips which share one are grouped in full.
+    """
+    hashed = trips.withColumn("_hash", F.xxhash64(*CONTENT))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    suspects = Lookup(shared, ["_hash"]).join(hashed, "left_semi")
+
     arrival = packed_pair("unix_micros(ingested_at)", "id")
-    per_load = trips.groupBy(*CONTENT, "ingestion_id").agg(
+    per_load = suspects.groupBy(*CONTENT, "ingestion_id").agg(
         F.count("*").alias("copy_count"), F.min(arrival).alias("arrival")
     )
     copies = per_load.groupBy(*CONTENT).agg(

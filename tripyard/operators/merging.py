@@ -19,8 +19,8 @@ _HOPS_PER_JOB = 5
 
 def merge_nodes(
     nodes: DataFrame, links: DataFrame, pick: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add to ``nodes`` the ``leader`` of the group in which each ``node`` ends up.
+) -> tuple[DataFrame, DataFrame]:
+    """``nodes`` with the ``leader`` of each one's final group, and the links between the leaders.
 
     ``links`` has ``node, other, weight`` and lists every link in both directions; it is read more
     than once. ``pick`` turns the current links into ``node, target`` rows, whose only cycles may be
@@ -32,7 +32,7 @@ def merge_nodes(
         groups = _moved(groups, "leader", moves)
         links = _moved(_moved(links, "node", moves), "other", moves)
         links = materialize(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-    return materialize(groups)
+    return materialize(groups), links
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         first = F.expr("min_by(other, struct(xxhash64(other), other)) AS target")
         return current.where("node != other").groupBy("node").agg(first)
 
-    return merge_nodes(nodes, links, first_neighbour)
+    groups, _ = merge_nodes(nodes, links, first_neighbour)
+    return groups
 
 
 def _follow_to_ends(picks: Lookup) -> Lookup:

@@ -73,7 +73,8 @@ def travel_districts(flows: DataFrame, self_containment: float = 0.75) -> DataFr
 
     A district is self-contained if more than ``self_containment`` of the trips that start or end in
     it do both. Beginning with single cells, each district that is not joins the neighbour with
-    which it exchanges the most trips, until all are. A district is named after its smallest cell.
+    which it exchanges the most trips, until all are. A district is named after its smallest cell,
+    and each cell shows its district's size and trips inside and across its border.
     """
     if not 0 <= self_containment < 1:
         raise ValueError("self_containment must be at least 0 and below 1")
@@ -83,28 +84,31 @@ def travel_districts(flows: DataFrame, self_containment: float = 0.75) -> DataFr
         "trips AS weight",
     )
 
-    def busiest_neighbour(current: DataFrame) -> DataFrame:
+    def describe_districts(current: DataFrame) -> DataFrame:
         # Both ends rank a link alike, so picks cannot go in circles. Inner trips are listed twice.
         rank = "if(node = other, NULL, struct(weight, least(node, other), greatest(node, other)))"
-        districts = current.groupBy("node").agg(
-            F.expr("sum(if(node = other, weight, 0)) / 2 AS inside"),
+        return current.groupBy("node").agg(
+            F.expr("sum(if(node = other, weight, 0)) div 2 AS inside"),
             F.expr("sum(if(node = other, 0, weight)) AS crossing"),
             F.expr(f"max_by(other, {rank}) AS target"),
         )
+
+    def busiest_neighbour(current: DataFrame) -> DataFrame:
         is_open = f"inside <= {self_containment}D * (inside + crossing)"
-        return districts.where(is_open).select("node", "target")
+        return describe_districts(current).where(is_open).select("node", "target")
 
-    cells = links.groupBy("node").agg(F.sum("weight").alias("trip_ends"))
+    cells, between_districts = merge_nodes(_cells(routes), links, busiest_neighbour)
     districts = with_group_aggregates(
-        merge_nodes(cells, links, busiest_neighbour),
+        cells.join(describe_districts(between_districts), "node", "left"),
         ["leader"],
         "node",
         district_id=(F.min, "node"),
         district_cells=(F.sum, F.lit(1)),
-        district_trip_ends=(F.sum, "trip_ends"),
+        inside_trips=(F.max, "inside"),
+        crossing_trips=(F.max, "crossing"),
     )
     return districts.selectExpr(
-        "node AS grid", "district_id", "district_cells", "trip_ends", "district_trip_ends"
+        "node AS grid", "district_id", "district_cells", "inside_trips", "crossing_trips"
     )
 
 

@@ -19,6 +19,9 @@ from tripyard.sources.store import Snapshot, Store, Table
 class UnknownLoadError(LookupError):
     """The ledger has no load with the given id."""
 
+    def __init__(self, ingestion_id: str):
+        super().__init__(f"no such load: {ingestion_id}")
+
 
 @dataclass(frozen=True)
 class Mart:

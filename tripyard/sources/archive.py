@@ -17,10 +17,12 @@ _LINES_PER_PIECE = 8192
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write each file below ``folder``: its lines in order, each followed by a line feed.
 
-    The files must not exist yet. A path that leads out of the folder is an error.
+    The folder must be new or empty. A path that leads out of it is an error.
     """
     files = FileSystem(lines.sparkSession, str(folder))
     folder = files.qualified(str(folder))
+    if files.names_in(folder):
+        raise FileExistsError(f"{folder} is not empty")
     files.make_folder(folder)
     if folder.startswith("file:"):
         restore_on_mount(lines, folder.removeprefix("file:"))

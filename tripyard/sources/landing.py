@@ -90,7 +90,7 @@ class LandingFolder:
 
     def read(self) -> DataFrame:
         """``file_path, record_no`` and the five text fields of all files with a usable header."""
-        records = numbered_records(self._lines(self._scan([self.path])))
+        records = numbered_records(_lines(self._scan([self.path])))
         headers = records.where("record_no = 0").select("location", F.col("text").alias("header"))
         usable = _with_positions(headers).where("missing_columns IS NULL")
         layouts = Lookup(materialize(usable.select("location", *_POSITIONS)), ["location"])
@@ -103,7 +103,7 @@ class LandingFolder:
         ``problem`` is ``file_not_found``, ``missing_columns``, ``bad_point`` or null. ``bad_row``
         counts the header as row 1.
         """
-        verdicts = self._inspect(self._scan([self.path])).verdicts()
+        verdicts = _check_starts(self._scan([self.path]))
         report = verdicts.select(
             self.file_path_of("location").alias("file_path"), "*", F.lit(True).alias("found")
         )
@@ -116,7 +116,7 @@ class LandingFolder:
         """Check the given files without opening any other."""
         is_wanted = _is_one_of(zlib.crc32(location.encode()) for location in locations)
         try:
-            return self._inspect(self._scan(self._roots(locations)).where(is_wanted))
+            return _inspect(self._scan(self._roots(locations)).where(is_wanted))
         except Py4JJavaError as error:
             blamed = re.search(r"\[FAILED_READ_FILE\S*\] .*? file (\S+)\.\s", str(error))
             location = blamed and unquote(blamed[1]).replace("file:///", "file:/", 1)
@@ -146,34 +146,55 @@ class LandingFolder:
             "value AS text",
         )
 
-    @staticmethod
-    def _lines(text: DataFrame) -> DataFrame:
-        return text.withColumn("line", F.monotonically_increasing_id())
 
-    def _inspect(self, text: DataFrame) -> Inspection:
-        """Scan once for the lines that matter to validation.
+def _lines(text: DataFrame) -> DataFrame:
+    """Add ``line``, which rises through each block. It is comparable within one scan only."""
+    return text.withColumn("line", F.monotonically_increasing_id())
 
-        Most files hold one record per line and are later parsed straight off a second scan. Only
-        those with a line break inside a quoted field pay for a shuffle.
-        """
-        outline = materialize(_outline(self._lines(text)))
-        wrapped = outline.where("kind = 'open'").select(F.crc32("location")).distinct()
-        wrapped = [row[0] for row in wrapped.take(MAX_WRAPPED_FILES + 1)]
-        is_wrapped = _is_one_of(wrapped) if len(wrapped) <= MAX_WRAPPED_FILES else F.lit(True)
-
-        plain = text.where(~is_wrapped).withColumn("text", without_carriage_return("text"))
-        starts = outline.where(~is_wrapped).drop("kind")
-        body = plain.where("text != ''").where(~_may_be_header()).select("location", "text")
-        texts = starts.where(_may_be_header()).unionByName(body, allowMissingColumns=True)
-        if wrapped:
-            records = materialize(numbered_records(self._lines(text.where(is_wrapped))))
-            first = records.where(f"record_no <= {SAMPLE_RECORDS}")
-            starts = starts.unionByName(
-                first.selectExpr("location", "0L AS block", "record_no AS line", "text")
-            )
-            rest = records.where("record_no > 0").drop("record_no")
-            texts = texts.unionByName(rest, allowMissingColumns=True)
-        return Inspection(materialize(_judge_files(starts)), texts)
+
+def _wrapped_files(outline: DataFrame) -> Column | None:
+    """A filter for the files in whose outline a line ends inside quotes, if there are any."""
+    checksums = outline.where(ends_inside_quotes(F.col("text"))).select(F.crc32("location"))
+    found = [row[0] for row in checksums.distinct().take(MAX_WRAPPED_FILES + 1)]
+    if not found:
+        return None
+    return _is_one_of(found) if len(found) <= MAX_WRAPPED_FILES else F.lit(True)
+
+
+def _with_wrapped_starts(starts: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the first numbered records of wrapped files to the first lines of the others."""
+    first = records.where(F.col("record_no") <= SAMPLE_RECORDS)
+    return starts.unionByName(first.selectExpr("location", "0L block", "record_no line", "text"))
+
+
+def _check_starts(text: DataFrame) -> DataFrame:
+    """Judge files without preparing to read them. Line breaks further down then do not matter."""
+    starts = materialize(_first_lines(_without_line_ends(_lines(text)), F.expr("text = ''")))
+    if (is_wrapped := _wrapped_files(starts)) is not None:
+        records = numbered_records(_lines(text.where(is_wrapped)))
+        starts = _with_wrapped_starts(starts.where(~is_wrapped), records)
+    return _judge_files(starts)
+
+
+def _inspect(text: DataFrame) -> Inspection:
+    """Scan files once, to judge them and to find out how each must be read.
+
+    Most files hold one record per line and are later parsed straight off a second scan. Only those
+    with a line break inside a quoted field pay for a shuffle.
+    """
+    starts = materialize(_outline(_without_line_ends(_lines(text))))
+    body = _without_line_ends(text).where("text != ''").where(~_may_be_header())
+    texts = starts.where(_may_be_header()).unionByName(body, allowMissingColumns=True)
+    if (is_wrapped := _wrapped_files(starts)) is not None:
+        records = materialize(numbered_records(_lines(text.where(is_wrapped))))
+        starts = _with_wrapped_starts(starts.where(~is_wrapped), records)
+        joined = records.where("record_no > 0").drop("record_no")
+        texts = joined.unionByName(texts.where(~is_wrapped), allowMissingColumns=True)
+    return Inspection(materialize(_judge_files(starts)), texts)
+
+
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", without_carriage_return("text"))
 
 
 def _is_one_of(checksums: Iterable[int]) -> Column:
@@ -189,7 +210,7 @@ def _may_be_header() -> Column:
     return F.expr(" AND ".join(f"contains(text, '{column}')" for column in REQUIRED_COLUMNS))
 
 
-def _first_lines(lines: DataFrame, *kind: Column | str) -> DataFrame:
+def _first_lines(lines: DataFrame, *kind: Column) -> DataFrame:
     """Per file and kind, enough lines for a header and the sample. Trimmed before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("location", *kind).orderBy("block", "line"))
     return lines.withColumn("rank", rank).where(f"rank <= {SAMPLE_RECORDS + 1}").drop("rank")
@@ -203,8 +224,7 @@ def _outline(lines: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     kind = F.when(text == "", "blank").when(ends_inside_quotes(text), "open").otherwise("other")
-    lines = lines.withColumn("text", without_carriage_return("text")).withColumn("kind", kind)
-    return _first_lines(lines, "kind", F.when(_may_be_header(), F.col("line")))
+    return _first_lines(lines, kind, F.when(_may_be_header(), F.col("line")))
 
 
 def _with_positions(files: DataFrame) -> DataFrame:
@@ -247,12 +267,12 @@ def _judge_files(starts: DataFrame) -> DataFrame:
         .withColumn("sample", F.slice("sample", 1, SAMPLE_RECORDS))
     )
     offender = F.nullifzero(F.array_position(F.transform("sample", has_points), False))
-    problem = "CASE WHEN missing_columns IS NOT NULL THEN 'missing_columns'"
-    problem += " WHEN bad_row IS NOT NULL THEN 'bad_point' END"
+    problem = F.when(F.isnotnull("missing_columns"), "missing_columns")
+    problem = problem.when(F.isnotnull("bad_row"), "bad_point")
     return (
         _with_positions(files)
         .withColumn("bad_row", F.when(F.isnull("missing_columns"), offender + 1).cast("int"))
-        .withColumn("problem", F.expr(problem))
+        .withColumn("problem", problem)
         .drop("header", "sample")
     )
 
