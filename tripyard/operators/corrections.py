@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import EPOCH, instant
+from tripyard.scaling.lookup import Lookup
+from tripyard.sources.scratch import materialize
 
 
 def high_water_mark(trips: DataFrame) -> DataFrame:
@@ -34,9 +36,11 @@ def missed_by_mark(raw: DataFrame, updates: DataFrame) -> DataFrame:
     ``problem`` is ``missing`` if ``raw`` lacks the trip and ``stale`` if its copy is older.
     """
     latest = latest_versions(updates.select("id", "update_id", "ingested_at"))
-    behind = latest.withColumn("mark", high_water_mark(raw).scalar()).where("ingested_at <= mark")
+    marked = latest.withColumn("mark", high_water_mark(raw).scalar())
+    behind = materialize(marked.where("ingested_at <= mark"))
+    stored = raw.select("id", F.col("ingested_at").alias("stored_at"))
     return (
-        behind.join(raw.select("id", F.col("ingested_at").alias("stored_at")), "id", "left")
+        behind.join(Lookup(behind.select("id"), ["id"]).join(stored, "left_semi"), "id", "left")
         .where("stored_at IS NULL OR stored_at < ingested_at")
         .withColumn("problem", F.expr("if(stored_at IS NULL, 'missing', 'stale')"))
         .drop("stored_at")

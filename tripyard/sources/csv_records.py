@@ -5,6 +5,8 @@ split anywhere, but a task does not know whether its block begins inside a quote
 block is worked out for both cases, and a pass over one summary row per block picks the true one.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,28 +17,41 @@ from tripyard.sources.scratch import materialize
 MAX_RECORD_BYTES = 64 << 20
 
 
-def without_carriage_return(text: str) -> Column:
-    """A record without the first half of a CRLF line end."""
-    return F.expr(f"if(endswith({text}, chr(13)), left({text}, length({text}) - 1), {text})")
+def without_line_ends(rows: DataFrame) -> DataFrame:
+    """Take the first half of a CRLF line end off ``text``."""
+    text = "if(endswith(text, chr(13)), left(text, length(text) - 1), text)"
+    return rows.withColumn("text", F.expr(text))
 
 
-def numbered_records(lines: DataFrame) -> DataFrame:
-    """Turn ``location, block, line, text`` into ``location, record_no, text``.
+class Records(NamedTuple):
+    """``location, record_no, text``. The header is record 0, and later empty lines are skipped."""
 
-    ``block`` and ``line`` need only be in file order. The header is record 0 even if it is empty;
-    later empty lines are not records.
-    """
+    leading: DataFrame
+    """The header and first few records of each file; cheap to read."""
+    body: DataFrame
+    """All records but the headers."""
+
+
+def numbered_records(lines: DataFrame, leading: int = 0) -> Records:
+    """Find the records in ``location, block, line, text``; block and line give the file order."""
     traced = materialize(_trace_blocks(lines))
+    # Stored, the block summaries have a known size, so Spark need not shuffle the lines again.
+    block_starts = materialize(_block_starts(traced))
     record_no = F.expr("records_before + trace.records - int(NOT trace.ends_open)")
     placed = (
-        traced.join(_block_starts(traced), ["location", "block"])
+        traced.join(block_starts, ["location", "block"])
         .withColumn("trace", F.expr("if(starts_open, if_open, if_closed)"))
         .where("trace.is_piece OR NOT is_blank")
-        .withColumn("record_no", record_no)
+        .select(*lines.columns, record_no.alias("record_no"), "trace.is_piece")
+    )
+    is_leading = F.col("record_no") <= leading
+    is_special = F.col("is_piece") | is_leading
+    special = _join_pieces(materialize(placed.where(is_special)))
+    records = placed.where(~is_special).select(*special.columns).union(special)
+    return Records(
+        leading=without_line_ends(special.where(is_leading)),
+        body=without_line_ends(records.where("record_no > 0")),
     )
-    whole = placed.where("NOT trace.is_piece").select("location", "record_no", "text")
-    records = whole.unionByName(_join_pieces(placed.where("trace.is_piece")))
-    return records.withColumn("text", without_carriage_return("text"))
 
 
 def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:

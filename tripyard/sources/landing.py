@@ -20,7 +20,7 @@ from tripyard.functions.csv_text import ends_inside_quotes, split_fields, unquot
 from tripyard.functions.points import looks_like_point
 from tripyard.functions.text import null_if_empty
 from tripyard.scaling.lookup import Lookup
-from tripyard.sources.csv_records import numbered_records, without_carriage_return
+from tripyard.sources.csv_records import Records, numbered_records, without_line_ends
 from tripyard.sources.filesystem import FileSystem, literal_path
 from tripyard.sources.scratch import materialize
 
@@ -91,10 +91,10 @@ class LandingFolder:
     def read(self) -> DataFrame:
         """``file_path, record_no`` and the five text fields of all files with a usable header."""
         records = numbered_records(_lines(self._scan([self.path])))
-        headers = records.where("record_no = 0").select("location", F.col("text").alias("header"))
+        headers = records.leading.select("location", F.col("text").alias("header"))
         usable = _with_positions(headers).where("missing_columns IS NULL")
         layouts = Lookup(materialize(usable.select("location", *_POSITIONS)), ["location"])
-        texts = layouts.join(records.where("record_no > 0"))
+        texts = layouts.join(records.body)
         return _named_fields(texts, self.file_path_of("location").alias("file_path"), "record_no")
 
     def validate(self, expected: DataFrame | None = None) -> DataFrame:
@@ -161,17 +161,17 @@ def _wrapped_files(outline: DataFrame) -> Column | None:
     return _is_one_of(found) if len(found) <= MAX_WRAPPED_FILES else F.lit(True)
 
 
-def _with_wrapped_starts(starts: DataFrame, records: DataFrame) -> DataFrame:
+def _with_wrapped_starts(starts: DataFrame, records: Records) -> DataFrame:
     """Add the first numbered records of wrapped files to the first lines of the others."""
-    first = records.where(F.col("record_no") <= SAMPLE_RECORDS)
-    return starts.unionByName(first.selectExpr("location", "0L block", "record_no line", "text"))
+    as_lines = records.leading.selectExpr("location", "0L AS block", "record_no AS line", "text")
+    return starts.unionByName(as_lines)
 
 
 def _check_starts(text: DataFrame) -> DataFrame:
     """Judge files without preparing to read them. Line breaks further down then do not matter."""
-    starts = materialize(_first_lines(_without_line_ends(_lines(text)), F.expr("text = ''")))
+    starts = materialize(_first_lines(without_line_ends(_lines(text)), F.expr("text = ''")))
     if (is_wrapped := _wrapped_files(starts)) is not None:
-        records = numbered_records(_lines(text.where(is_wrapped)))
+        records = numbered_records(_lines(text.where(is_wrapped)), SAMPLE_RECORDS)
         starts = _with_wrapped_starts(starts.where(~is_wrapped), records)
     return _judge_files(starts)
 
@@ -182,21 +182,17 @@ def _inspect(text: DataFrame) -> Inspection:
     Most files hold one record per line and are later parsed straight off a second scan. Only those
     with a line break inside a quoted field pay for a shuffle.
     """
-    starts = materialize(_outline(_without_line_ends(_lines(text))))
-    body = _without_line_ends(text).where("text != ''").where(~_may_be_header())
+    starts = materialize(_outline(without_line_ends(_lines(text))))
+    body = without_line_ends(text).where("text != ''").where(~_may_be_header())
     texts = starts.where(_may_be_header()).unionByName(body, allowMissingColumns=True)
     if (is_wrapped := _wrapped_files(starts)) is not None:
-        records = materialize(numbered_records(_lines(text.where(is_wrapped))))
+        records = numbered_records(_lines(text.where(is_wrapped)), SAMPLE_RECORDS)
         starts = _with_wrapped_starts(starts.where(~is_wrapped), records)
-        joined = records.where("record_no > 0").drop("record_no")
+        joined = records.body.drop("record_no")
         texts = joined.unionByName(texts.where(~is_wrapped), allowMissingColumns=True)
     return Inspection(materialize(_judge_files(starts)), texts)
 
 
-def _without_line_ends(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("text", without_carriage_return("text"))
-
-
 def _is_one_of(checksums: Iterable[int]) -> Column:
     """A filter on ``location`` that Spark applies to its file listing, before opening anything.
 
