@@ -9,9 +9,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
-# Beyond that limit, this many of the most frequent keys are salted. They are picked from a sample,
+# Beyond that limit, keys with more rows than an average task are salted. They are found in a sample,
 # which steers only where rows are sent, never which rows come out.
-_HOT_KEY_COUNT = 100
 _HOT_KEY_SAMPLE = 0.01
 _MAX_SALTS = 1024
 
@@ -20,9 +19,8 @@ class Lookup:
     """A table that other rows are matched against by ``keys``.
 
     It is measured once. If it is small it is broadcast, so the large side is not shuffled at all.
-    Otherwise both sides are shuffled, and the rows of the hottest keys are spread over many tasks
-    by a hash of all their columns; keep an id among them. The table is read more than once, so
-    materialize it first if it is expensive to compute.
+    Otherwise both sides are shuffled, and the rows of hot keys are spread over many tasks. The
+    table is read more than once, so materialize it first if it is expensive to compute.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -50,26 +48,32 @@ class Lookup:
         narrowed.size_bytes = self.size_bytes
         return narrowed
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
+        """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Rows of a hot key are spread by a hash of ``spread_by``, or else of all their columns.
+        """
         if self.can_broadcast():
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, how)
+        return self._salted_join(rows, how, spread_by or rows.columns)
 
     def can_broadcast(self) -> bool:
         """Whether the table is small enough, and the session has not turned broadcasts off."""
         threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         return not threshold.startswith("-") and self.size_bytes <= BROADCAST_LIMIT_BYTES
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key_hash = F.xxhash64(*self.keys)
         sampled = rows.select(key_hash.alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-        frequent = sampled.groupBy("hash").count().where("count > 1")
-        hottest = frequent.orderBy(F.desc("count")).take(_HOT_KEY_COUNT)
-        is_hot = key_hash.isin([row["hash"] for row in hottest])
+        counts = sampled.groupBy("hash").count()
+        rows_per_task = counts.agg(F.sum("count") / tasks).scalar()
+        # Fewer keys than there are tasks can exceed the average.
+        hot = counts.where(F.col("count") > F.greatest(rows_per_task, F.lit(1))).collect()
+        is_hot = key_hash.isin([row["hash"] for row in hot])
 
-        salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-        own_salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
+        salts = min(tasks, _MAX_SALTS)
+        own_salt = F.pmod(F.hash(*spread_by), F.lit(salts))
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         salted = rows.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
         copies = self.table.withColumn("_salt", F.explode(every_salt)).hint("merge")

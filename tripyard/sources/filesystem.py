@@ -55,9 +55,13 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new UTF-8 file. An existing one is an error."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Write a new file. An existing one is an error."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
