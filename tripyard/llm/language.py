@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.arrays import slices_of
@@ -126,12 +126,17 @@ def identify_languages(
     return with_fields(documents, predict(text_or_empty(text_column)))
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether there is anything in a text by which to tell its language."""
+    return F.regexp_like(text, F.lit(_LETTER))
+
+
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` distinct texts per label. Hardly more than that are ever shuffled."""
     rates = labelled.groupBy("label").agg((1.2 * size / F.count("*")).alias("rate"))
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     likely = Lookup(rates, ["label"]).join(drawn, spread_by=["draw"]).where("draw <= rate")
-    distinct = likely.where(F.col("text").rlike(_LETTER)).distinct()
+    distinct = likely.where(has_letter("text")).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     return distinct.withColumn("place", place).where(F.col("place") <= size).select("label", "text")
 

@@ -1,4 +1,4 @@
-"""Each operator applied to its table with production settings, as a function of ``(spark, data_dir)``.
+"""Each operator applied to its whole table, as a function of ``(spark, data_dir)``.
 
 Tokenizer files are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
@@ -6,7 +6,11 @@ Tokenizer files are taken from the folder that the environment variable ``TOKENI
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, language, sharding
+from tripyard.llm import bpe, language, mixing, sharding
+from tripyard.llm.embeddings import near_duplicate_vectors
+from tripyard.llm.extraction import extract_main_text
+from tripyard.llm.licenses import scan_licenses
+from tripyard.llm.minhash import MinHash, near_duplicate_groups
 from tripyard.llm.tables import read_corpus_table
 from tripyard.llm.token_counts import count_tokens
 from tripyard.llm.vocabulary import read_ranks, tokenizer_file
@@ -16,6 +20,24 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_LENGTH = 2048
 SHARD_COUNT = 512
 
+# The training mixture. A source that is not listed under a domain counts as web text.
+DOMAIN_SOURCES = {"reference": ["src1", "src2", "src3"], "books": ["src4", "src5", "src6", "src7"]}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "reference": 0.2}
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+OTHER_LANGUAGE_WEIGHT = 0.05
+
+
+def mixture_levels() -> list[mixing.Level]:
+    """The tree of domains, languages and sources. Sources weigh the same within a language."""
+    listed = [
+        F.when(F.col("source").isin(sources), domain) for domain, sources in DOMAIN_SOURCES.items()
+    ]
+    return [
+        mixing.Level(F.coalesce(*listed, F.lit("web")), DOMAIN_WEIGHTS),
+        mixing.Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
+        mixing.Level("source"),
+    ]
+
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A third are held out of training, to test on."""
@@ -32,6 +54,11 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARD_COUNT)
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of neighbours at a cosine of 0.95 or more, and its group."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the bytes that they decode to."""
     codec = bpe.BytePairCodec(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
@@ -45,6 +72,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reading list as long as the corpus, in the target mixture; nothing is read over 4 times."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    mixed = mixing.mix_sources(documents, mixture_levels(), mixing.word_count(), max_epochs=4)
+    return mixed.select("doc_id", "epoch", "lang", "source", "n_tokens")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, if any."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "license_score", "licenses")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by a similarity of 0.8 over pairs of words."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, MinHash(shingle_words=2, threshold=0.8))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds the context length."""
     documents = read_corpus_table(spark, data_dir, "documents")
