@@ -123,8 +123,8 @@ def _article(lines: list[Line], dense: list[int], weights: np.ndarray) -> Elemen
     votes = Counter()
     for at in dense:
         holder = lines[at].element
-        if holder.end - holder.start == 1 and holder.role is Role.PLAIN:
-            holder = holder.parent or holder
+        while holder.parent and holder.end - holder.start == 1 and holder.role is Role.PLAIN:
+            holder = holder.parent
         votes[holder] += weights[at]
         if holder.parent and holder.parent.parent:
             votes[holder.parent] += weights[at] / 3

@@ -8,6 +8,7 @@ transitions are compiled when first needed.
 
 import json
 import re
+import sys
 import unicodedata
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -122,7 +123,7 @@ class _MergeAutomaton:
         first, bitmap, bytes_read = self._guesses[guess]
         prefix = self._tokens[first][:bytes_read] + byte
         low = bisect_left(self._tokens, prefix, first)
-        high = bisect_left(self._tokens, prefix + "￿", low)
+        high = bisect_left(self._tokens, prefix + chr(sys.maxunicode), low)
         bitmap = bitmap >> (low - first) & (1 << (high - low)) - 1
         following = None
         if bitmap & 1 and self._tokens[low] == prefix:
