@@ -111,6 +111,14 @@ def test_the_forecast_follows_a_trend_through_a_holiday_and_ignores_the_future(s
     ]
 
 
+@pytest.mark.parametrize("silent_weeks", [26, 27, 500])
+def test_a_history_that_ended_long_ago_is_still_learnt_from(spark, silent_weeks):
+    start = date(2025, 3, 3)
+    weeks = [start - timedelta(weeks=silent_weeks + back) for back in range(40)]
+    weekly = frame(spark, [("Alder", week, "u2fkb", 1000) for week in weeks], schemas.WEEKLY_TRIPS)
+    assert rows(forecast_regions(weekly, start, weeks=1), "round(forecast, 6)") == [(1000,)]
+
+
 def test_predicted_destinations_beat_each_regions_commonest(spark, folder, staged):
     is_known = staged.trip_datetime < estimates.HOLDOUT_START
     usual = staged[is_known].groupby("region").destination_grid.agg(commonest)
@@ -184,8 +192,7 @@ def test_hubs_of_the_loaded_trips_are_tight_and_repeatable(spark, folder):
     assert rows(hubs.find_hubs(raw_trips(spark, folder).repartition(5))) == found
 
 
-def test_hubs_of_regions_finer_than_the_grid(spark, monkeypatch):
-    monkeypatch.setattr(hubs, "MAX_EXACT_ORIGINS", 0)
+def test_hubs_of_regions_finer_than_the_grid(spark):
     regions = {
         "one point": [(14.3, 50.1)] * 7,
         "a hair apart": [(14 + n * 1e-8, 50) for n in (0, 0, 0, 1, 2, 3, 5, 8)],

@@ -1,23 +1,21 @@
 """Forecasting weekly demand as overall demand times each region's share of it.
 
 Holidays move all regions together. They cancel out of the shares, and the overall trend is fitted
-with medians, which a few unusual weeks do not bend.
+with medians, which a few unusual weeks do not bend. Every week counts, the older ones less.
 """
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.reports import region_weekly_counts
 from tripyard.sources.scratch import materialize
 
-# The overall trend is fitted to this many weeks.
-_TREND_WEEKS = 26
-# In a region's share, each week weighs this much less than the one after it.
+# Each week weighs this much less than the one after it: in the overall trend, and in the shares.
+_TREND_DECAY = 0.96
 _DECAY = 0.88
 # A share is believed to drift by about this much per week until the region's counts show more.
 _USUAL_DRIFT = 0.01
@@ -37,13 +35,14 @@ def forecast_regions(weekly: DataFrame, first_week: date, weeks: int = 4) -> Dat
 
     # One row per calendar week.
     totals = dict(history.groupBy("week").sum("trip_count").collect())
-    level, slope = _median_line({w: n for w, n in totals.items() if w >= -_TREND_WEEKS})
-    exposure = {w: trips * _DECAY**-w for w, trips in totals.items()}
+    level, slope = _median_line(totals)
+    latest = max(totals, default=0)
+    exposure = {w: trips * _DECAY ** (latest - w) for w, trips in totals.items()}
     mass = sum(exposure.values()) or 1.0
     centre = sum(w * weight for w, weight in exposure.items()) / mass
     spread = sum((w - centre) ** 2 * weight for w, weight in exposure.items()) / mass
 
-    weighted = f"trip_count * pow({_DECAY}D, -week)"
+    weighted = f"trip_count * pow({_DECAY}D, {latest} - week)"
     shares = history.groupBy("region").agg(
         F.expr(f"sum({weighted}) / {mass}D AS share"),
         F.expr(
@@ -64,8 +63,19 @@ def forecast_regions(weekly: DataFrame, first_week: date, weeks: int = 4) -> Dat
     )
 
 
-def _median_line(values: Mapping[int, int]) -> tuple[float, float]:
-    """The Theil-Sen line through ``values``: its height at 0 and its slope."""
-    slopes = [(b - a) / (j - i) for (i, a), (j, b) in combinations(values.items(), 2)]
-    slope = median(slopes or [0.0])
-    return median([value - slope * week for week, value in values.items()] or [0.0]), slope
+def _median_line(totals: Mapping[int, int]) -> tuple[float, float]:
+    """The Theil-Sen line through weekly totals, weighted by age: its height at 0 and its slope."""
+    if not totals:
+        return 0.0, 0.0
+    weeks, values = np.array(sorted(totals.items()), float).T
+    weights = _TREND_DECAY ** (weeks[-1] - weeks)
+    earlier, later = np.triu_indices(len(weeks), 1)
+    slopes = (values[later] - values[earlier]) / (weeks[later] - weeks[earlier])
+    slope = _weighted_median(slopes, weights[earlier] * weights[later])
+    return _weighted_median(values - slope * weeks, weights), slope
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    if not weights.any():
+        return 0.0
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))

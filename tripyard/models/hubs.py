@@ -8,7 +8,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +16,14 @@ from tripyard.models import kmeans
 from tripyard.scaling.lookup import Lookup
 from tripyard.scaling.percentiles import describe
 from tripyard.sources.scratch import materialize
-
-# Executors then need not have this package installed.
-cloudpickle.register_pickle_by_value(kmeans)
+from tripyard.workers import ship_library
 
 # Origins farther than this from their region's median, on either axis, are strays.
 STRAY_DEGREES = 1
 # A centre is final once it is this close to the mean of its origins.
 SETTLED_DEGREES = 0.004
 
-# Regions with more origins than this are first snapped to a grid, of at most 801 by 801 points.
-MAX_EXACT_ORIGINS = 5_000
+# First centres are fitted to the means of grid cells, of which a region has at most 801 by 801.
 _GRID_DEGREES = 0.0025
 
 _AXES = ("lon", "lat")
@@ -48,7 +44,7 @@ def find_hubs(trips: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _kept_origins(trips: DataFrame) -> DataFrame:
-    """``region, lon, lat`` of all but the strays, and whether the region ``is_large``."""
+    """``region, lon, lat`` of all but the strays."""
     origins = trips.selectExpr("id", "region", "origin_lon AS lon", "origin_lat AS lat")
     axes = origins.selectExpr(
         "id", "region", "stack(2, 0, double(lon), 1, double(lat)) AS (axis, degrees)"
@@ -59,7 +55,6 @@ def _kept_origins(trips: DataFrame) -> DataFrame:
     middles = medians.groupBy("region").agg(
         F.min_by("median", "axis").cast(schemas.LONGITUDE).alias("middle_lon"),
         F.max_by("median", "axis").cast(schemas.LATITUDE).alias("middle_lat"),
-        (F.max("count") > MAX_EXACT_ORIGINS).alias("is_large"),
     )
     return (
         Lookup(materialize(middles), ["region"])
@@ -71,11 +66,7 @@ def _kept_origins(trips: DataFrame) -> DataFrame:
 
 def _first_centres(origins: DataFrame, k: int) -> DataFrame:
     """Per region, ``centres`` in order of longitude."""
-
-    def snapped(axis: str) -> Column:
-        degrees = F.col(axis).cast("double")
-        on_grid = F.rint(degrees / _GRID_DEGREES) * _GRID_DEGREES
-        return F.when(F.col("is_large"), on_grid).otherwise(degrees).alias(axis)
+    ship_library(origins.sparkSession)
 
     def fit(region: pa.Table) -> pa.Table:
         region = region.sort_by([(axis, "ascending") for axis in _AXES])
@@ -85,9 +76,11 @@ def _first_centres(origins: DataFrame, k: int) -> DataFrame:
         centres = pa.ListArray.from_arrays([0, len(centres)], centres)
         return pa.table({"region": region["region"][:1], "centres": centres})
 
-    grid = origins.groupBy("region", *map(snapped, _AXES)).count()
+    cells = (F.floor(F.col(axis).cast("double") / _GRID_DEGREES) for axis in _AXES)
+    means = ((F.sum(axis).cast("double") / F.count("*")).alias(axis) for axis in _AXES)
+    grid = origins.groupBy("region", *cells).agg(*means, F.count("*").alias("count"))
     result = "region string, centres array<struct<lon: double, lat: double>>"
-    return grid.groupBy("region").applyInArrow(fit, result)
+    return grid.select("region", *_AXES, "count").groupBy("region").applyInArrow(fit, result)
 
 
 def _assign(origins: DataFrame, k: int) -> DataFrame:

@@ -2,13 +2,12 @@
 
 import numpy as np
 
-_MAX_STEPS = 100
-
 
 def fit_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """Up to ``k`` centres for distinct ``points``.
 
     The start is found by repeatedly halving the most scattered cluster, so it needs no randomness.
+    The centres are then moved for as long as that brings the points closer to them.
     """
     labels = np.zeros(len(points), dtype=np.intp)
     for new in range(1, min(k, len(points))):
@@ -17,13 +16,15 @@ def fit_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
         widest, axis = np.unravel_index(scatter.argmax(), scatter.shape)
         side = points[:, axis][labels == widest]
         labels[(labels == widest) & (points[:, axis] > _cut(side, weights[labels == widest]))] = new
-    for _ in range(_MAX_STEPS):
+    lowest = np.inf
+    while True:
         centres = _means(points, weights, labels)
-        nearest = sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in (0, 1)).argmin(axis=1)
-        if np.array_equal(nearest, labels):
-            break
+        squares = sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in (0, 1))
+        scatter = (weights * squares.min(axis=1)).sum()
+        if scatter >= lowest:
+            return centres
+        lowest, nearest = scatter, squares.argmin(axis=1)
         labels = np.cumsum(np.bincount(nearest) > 0)[nearest] - 1
-    return centres
 
 
 def _means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
