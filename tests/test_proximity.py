@@ -3,13 +3,16 @@
 import random
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import arrow_table, at, rows, trip
 from tests.comparison import assert_same_rows, run_sql
 from tripyard import schemas
-from tripyard.operators import proximity
+from tripyard.functions.buckets import Reach
+from tripyard.operators import proximity, subcells
 from tripyard.queries import flows
 
 
@@ -36,19 +39,41 @@ def awkward_trips():
 @pytest.mark.parametrize(
     ("crowd", "dense", "block"),
     [(10_000, 10_000, 10_000), (3, 10_000, 10_000), (30, 1, 10_000), (12, 15, 4)],
-    ids=["pairs", "crowds", "fine buckets", "blocks"],
+    ids=["pairs", "crowds", "cells", "blocks"],
 )
 def test_every_method_is_exact(spark, tmp_path, monkeypatch, configure, crowd, dense, block):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr(proximity, "MIN_CROWD_STOPS", crowd)
     monkeypatch.setattr(proximity, "MIN_DENSE_STOPS", dense)
     monkeypatch.setattr(proximity, "MAX_BLOCK_STOPS", block)
+    monkeypatch.setattr(proximity, "MAX_BLOCK_SEEKERS", 20 * block)
     pq.write_table(arrow_table(awkward_trips(), schemas.RAW_TRIPS), tmp_path / "raw_trips.parquet")
     expected = run_sql(tmp_path, flows.SIMILAR_TRIP_COUNTS_SQL)
     assert expected.num_rows > 800
     assert_same_rows(flows.similar_trip_counts(spark, tmp_path), expected)
 
 
+@pytest.mark.parametrize("instants", [1, 4, 1000])
+def test_counting_whole_cells_at_a_hub_equals_comparing_all_pairs(monkeypatch, instants):
+    monkeypatch.setattr(subcells, "CELL_SIZE", 6)
+    chance, size = np.random.default_rng(instants), 1200
+    lon, lat = chance.normal([[14.5], [50.05]], 0.004, (2, size))
+    times = chance.integers(instants, size=size) * (1_200_000_000 // instants)
+    weights = chance.integers(1, 4, size)
+    columns = {"stop": np.arange(size), "time": times, "destination_lon": lon, "destination_lat": lat}
+    stops = pa.table({**columns, "origin_lon": [14.42] * size, "origin_lat": [50.08] * size})
+    block = pa.concat_tables(stops.append_column("weight", [weights * side]) for side in (0, 1))
+
+    lon, lat = np.radians(lon), np.radians(lat)
+    north, east = (np.sin((axis[:, None] - axis) / 2) ** 2 for axis in (lat, lon))
+    km = 2 * 6371 * np.arcsin(np.sqrt(north + np.outer(np.cos(lat), np.cos(lat)) * east))
+    gaps = np.abs(times[:, None] - times)
+    similar = (km <= 0.5) & (gaps <= 600_000_000) & ~np.eye(size, dtype=bool)
+    expected = zip(range(size), similar @ weights, np.where(similar, gaps, np.inf).argmin(axis=1))
+    found = subcells.match_block(block, Reach()).drop("gap").to_pydict()
+    assert list(zip(*found.values())) == [row for row in expected if row[1]]
+
+
 def test_a_crowd_of_ten_billion_pairs_is_not_compared_pair_by_pair(spark):
     size = 100_000
     crowd = spark.range(size).selectExpr(

@@ -3,9 +3,9 @@
 The result is exact, and three things keep the work far below all pairs:
 
 * Trips with the same ends and time become one weighted *stop*.
-* A stop meets only the stops in the buckets of space and time that lie within its reach. Dense
-  buckets are divided into finer ones, and those still too large are cut into blocks for separate
-  tasks.
+* A stop meets only the stops in the buckets of space and time that lie within its reach. In a dense
+  bucket whole cells of stops are counted at once, and a very large one is cut into blocks for
+  separate tasks.
 * Many stops on nearly the same route form a *crowd*. For a stop in reach of a whole crowd only time
   matters, so running totals along the time line take the place of comparisons.
 """
@@ -20,18 +20,20 @@ from tripyard.functions.ordering import packed_pair, second_of_pair
 from tripyard.functions.points import great_circle_km
 from tripyard.operators.distances import has_plausible_ends
 from tripyard.operators.staging import ENDS
+from tripyard.operators.subcells import match_block
 from tripyard.scaling.lookup import Lookup
 from tripyard.scaling.windows import Running, with_running_aggregates
 from tripyard.sources.scratch import materialize
+from tripyard.workers import ship_library
 
 MIN_CROWD_STOPS = 64
 MIN_DENSE_STOPS = 1024
-MAX_BLOCK_STOPS = 2048
+MAX_BLOCK_STOPS = 1 << 18
+MAX_BLOCK_SEEKERS = 1 << 15
 _TASKS_PER_PARTITION = 4
 
-# Sizes as multiples of the reach. A stop looks into 3 coarse buckets on average, or 14 fine ones.
-_COARSE_SPAN = 8
-_FINE_SPAN = 3
+# Sizes as multiples of the reach. A stop looks into 3 buckets on average.
+_BUCKET_SPAN = 8
 _CROWD_SPAN = 1 / 8
 
 _POSITION = tuple(f"{end}_{axis}" for end in ENDS for axis in ("lon", "lat"))
@@ -50,7 +52,7 @@ def count_similar_trips(trips: DataFrame, reach: Reach = Reach()) -> DataFrame:
         "id", *(f"double({c}) AS {c}" for c in _POSITION), "unix_micros(trip_datetime) AS time"
     )
     stops = plausible.groupBy(*_PLACE).agg(F.min("id").alias("stop"), F.count("*").alias("weight"))
-    stops = materialize(_placed(stops, Buckets(reach, _COARSE_SPAN)))
+    stops = materialize(_placed(stops, Buckets(reach, _BUCKET_SPAN)))
     shared = Lookup(stops.where("weight > 1").select(*_PLACE, "stop"), _PLACE)
     copies = materialize(shared.join(plausible).where("id != stop").select("stop", "id"))
 
@@ -66,7 +68,7 @@ def count_similar_trips(trips: DataFrame, reach: Reach = Reach()) -> DataFrame:
 
 def _matches(stops: DataFrame, reach: Reach) -> list[DataFrame]:
     """The matches between different stops, in tables that together hold each of them once."""
-    seekers = _seeking(stops.select("stop", *_PLACE), Buckets(reach, _COARSE_SPAN))
+    seekers = _seeking(stops.select("stop", *_PLACE), Buckets(reach, _BUCKET_SPAN))
     busy = _sizes(stops, at_least=MIN_CROWD_STOPS)
     if busy.is_empty():
         return [_compare(seekers, stops, reach)]
@@ -80,23 +82,23 @@ def _matches(stops: DataFrame, reach: Reach) -> list[DataFrame]:
         visits = materialize(_visits(seekers, crowds, reach))
         on_the_fringe = visits.where("NOT sees_all")
         by_crowd = (rows.withColumn("bucket", F.col("crowd")) for rows in (on_the_fringe, members))
-        matches.append(_compare_in_blocks(*by_crowd, reach))
+        matches += _compare_by_density(*by_crowd, reach)
         matches.append(_sweep(visits.where("sees_all"), members, reach))
     return matches
 
 
-def _placed(stops: DataFrame, buckets: Buckets, *within: str) -> DataFrame:
+def _placed(stops: DataFrame, buckets: Buckets) -> DataFrame:
     """Put each stop in its ``bucket``."""
-    return stops.withColumn("bucket", F.xxhash64(*within, *buckets.own()))
+    return stops.withColumn("bucket", F.xxhash64(*buckets.own()))
 
 
-def _seeking(stops: DataFrame, buckets: Buckets, *within: str) -> DataFrame:
+def _seeking(stops: DataFrame, buckets: Buckets) -> DataFrame:
     """Repeat each stop for every ``bucket`` that may hold a match."""
     axes = dict(zip(("origin_area", "destination_area", "period"), buckets.in_reach()))
     spread = stops.withColumns(axes)
     for axis in axes:
         spread = spread.withColumn(axis, F.explode_outer(axis))
-    return spread.withColumn("bucket", F.xxhash64(*within, *axes)).drop(*axes)
+    return spread.withColumn("bucket", F.xxhash64(*axes)).drop(*axes)
 
 
 def _sizes(stops: DataFrame, at_least: int) -> Lookup:
@@ -134,42 +136,41 @@ def _compare(seekers: DataFrame, stops: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _compare_by_density(seekers: DataFrame, stops: DataFrame, reach: Reach) -> list[DataFrame]:
-    """As :func:`_compare`, with dense buckets divided into finer ones."""
+    """As :func:`_compare`, except that dense buckets are counted by cells."""
     dense = _sizes(stops, at_least=MIN_DENSE_STOPS)
     if dense.is_empty():
         return [_compare(seekers, stops, reach)]
-    fine = Buckets(reach, _FINE_SPAN)
-    near_dense, in_dense = (materialize(dense.join(rows, "left_semi")) for rows in (seekers, stops))
-    refined = (_seeking(near_dense, fine, "bucket"), _placed(in_dense, fine, "bucket"))
-    sparse = dense.join(stops, "left_anti")
-    return [_compare(seekers, sparse, reach), _compare_in_blocks(*refined, reach)]
-
-
-def _compare_in_blocks(seekers: DataFrame, stops: DataFrame, reach: Reach) -> DataFrame:
-    """As :func:`_compare`, with both sides of an oversized bucket cut into a square of blocks."""
-    oversized = _sizes(stops, at_least=MAX_BLOCK_STOPS)
-    if oversized.is_empty():
-        return _compare(seekers, stops, reach)
-    cuts = f"(ifnull(size, 0) div {MAX_BLOCK_STOPS} + 1)"
+    sparse = (dense.join(rows, "left_anti") for rows in (seekers, stops))
+    columns = ("bucket", "stop", *_PLACE)
+    both = stops.select(*columns, "weight").union(seekers.select(*columns, F.lit(0)))
+    return [_compare(*sparse, reach), _count_by_cells(dense.join(both, "left_semi"), reach)]
+
+
+def _count_by_cells(rows: DataFrame, reach: Reach) -> DataFrame:
+    """Match seekers, which weigh 0, and stops. Every block of the one meets each of the other."""
+    ship_library(rows.sparkSession)
+    rows = materialize(rows)
+    cuts = rows.groupBy("bucket").agg(
+        F.expr(f"count_if(weight > 0) div {MAX_BLOCK_STOPS} + 1 AS stop_blocks"),
+        F.expr(f"count_if(weight = 0) div {MAX_BLOCK_SEEKERS} + 1 AS seeker_blocks"),
+    )
+    own = "pmod(xxhash64(stop), if(weight > 0, stop_blocks, seeker_blocks)) AS own"
+    each = "explode(sequence(0L, if(weight > 0, seeker_blocks, stop_blocks) - 1)) AS each"
+    block = "if(weight > 0, xxhash64(bucket, own, each), xxhash64(bucket, each, own)) AS block"
+    placed = Lookup(cuts, ["bucket"]).join(rows).selectExpr("*", own).selectExpr("*", each)
     # Blocks are few bytes but much work, so Spark must not merge their partitions by size.
-    tasks = _TASKS_PER_PARTITION * int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def in_blocks(rows: DataFrame, *block: str) -> DataFrame:
-        return (
-            oversized.join(rows, "left")
-            .withColumn("own", F.expr(f"pmod(xxhash64(stop), {cuts})"))
-            .withColumn("each", F.expr(f"explode(sequence(0L, {cuts} - 1))"))
-            .withColumn("bucket", F.xxhash64("bucket", *block))
-            .repartition(tasks, "bucket")
-        )
-
-    return _compare(in_blocks(seekers, "own", "each"), in_blocks(stops, "each", "own"), reach)
+    tasks = _TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = placed.selectExpr(block, "stop", "weight", *_PLACE).repartition(tasks, "block")
+    found = blocks.groupBy("block").applyInArrow(
+        lambda table: match_block(table, reach), "stop long, trips long, gap long, other_stop long"
+    )
+    return found.select("stop", "trips", packed_pair("gap", "other_stop").alias("nearest"))
 
 
 def _crowd(reach: Reach) -> Column:
     """The key shared by the stops of one bucket whose ends all but coincide."""
     spot = (F.floor(F.col(c) / (_CROWD_SPAN * reach.degrees)) for c in _POSITION)
-    return F.xxhash64(*Buckets(reach, _COARSE_SPAN).own(), *spot)
+    return F.xxhash64(*Buckets(reach, _BUCKET_SPAN).own(), *spot)
 
 
 def _find_crowds(stops: DataFrame) -> DataFrame:
