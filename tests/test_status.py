@@ -113,6 +113,22 @@ def test_only_one_whole_object_counts_as_an_object(spark):
     assert set(rows(well_formed, "is_object", "status")) == {(True, "failed")}
 
 
+def test_repeated_names_and_huge_numbers_are_well_formed(spark):
+    digits = "7" * 1200
+    extras = ['"meta": {"a": 1, "a": 2}', '"step": "a", "step": {"a": 1, "a": 2}', f'"n": {digits}']
+    unusual = [f'{{"error": "{digits}", {e}, "rows_loaded": 5, "status": "failed"}}' for e in extras]
+    found = rows(decoded(spark, *unusual), "is_object", "status", "rows_loaded", "error")
+    assert found == [(True, "failed", 5, digits)] * 3
+    captured = [("ingestion:r:events", 0, None, payload) for payload in unusual]
+    endings = messages.with_ending(frame(spark, captured, schemas.STATUS_MESSAGES))
+    assert rows(endings, "ending") == [("failed",)] * 3
+
+    tails = [" x", ",{}", ',"c":1', "}", "]", '],"c":[1']
+    broken = [text for p in unusual for text in (p[:-1], p[:-1] + ",}", *(p + t for t in tails))]
+    broken += [unusual[0][:-1] + f', "x": {value}}}' for value in ("'a'", "NaN", "01", '"\\q"')]
+    assert set(rows(decoded(spark, *broken), "is_object", "status")) == {(False, None)}
+
+
 def test_a_member_of_the_wrong_type_spoils_no_other(spark):
     found = decoded(
         spark,

@@ -1,9 +1,13 @@
 """Status channels and strict, typed access to the JSON sent on them.
 
 ``from_json`` coerces members and accepts single quotes, so payloads are parsed as variants, which
-keep the type each member was written with.
+keep the type each member was written with. The variant parser in turn refuses some well-formed
+JSON, such as a repeated name or a number of over a thousand digits; those payloads are read member
+by member.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,10 @@ from pyspark.sql import functions as F
 _CHANNEL_PREFIX = "ingestion:"
 _CHANNEL_SUFFIX = ":events"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string, or a run of more digits than a 64-bit integer has.
+_STRING_OR_LONG_NUMBER = r'''(?s)("(?:[^"\\]++|\\.)*+")|(\d{30})\d++'''
+
 
 def channel_of(ingestion_id: Column | str) -> Column:
     """The name of a load's status channel."""
@@ -33,11 +41,27 @@ def parse_with_checksum(payload: str) -> Column:
     return F.expr(f"try_parse_json(concat('[', {payload}, ',', string(xxhash64({payload})), ']'))")
 
 
-def whole_object(payload: str, parsed: str) -> Column:
-    """The payload as a variant if it is exactly one well-formed JSON object, else null."""
+def whole_object(payload: str, parsed: str, members: Sequence[str]) -> Column:
+    """A variant with at least ``members`` if the payload is one well-formed object, else null."""
     is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(payload)
-    opens_object = F.col(payload).rlike(r"^\s*\{")
-    return F.when(is_whole & opens_object, F.try_variant_get(parsed, "$[0]", "variant"))
+    return (
+        F.when(~F.col(payload).rlike(r"^\s*\{"), F.lit(None))
+        .when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+        .when(F.isnull(parsed) & F.isnotnull(payload), _chosen_members(payload, members))
+    )
+
+
+def _chosen_members(payload: str, members: Sequence[str]) -> Column:
+    """Check the syntax of a payload without building it, then read each member on its own.
+
+    Only exactly one JSON value is well-formed both as a member's value and as an array's element.
+    """
+    shortened = F.regexp_replace(payload, _STRING_OR_LONG_NUMBER, "$1$2")
+    checksum = F.xxhash64(payload)
+    wrapped = F.format_string('{"a":%1$s,"b":[%1$s],"checksum":%2$d}', shortened, checksum)
+    skimmed = F.from_json(wrapped, "checksum long", _STRICT)
+    read = (F.from_json(shortened, f"{name} variant")[name].alias(name) for name in members)
+    return F.when(skimmed["checksum"] == checksum, F.to_variant_object(F.struct(*read)))
 
 
 def string_member(parsed: str, name: str) -> Column:

@@ -1,5 +1,6 @@
 """Status events as JSON messages on a channel per load, and back."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from tripyard.functions.payloads import (
 from tripyard.functions.times import format_iso_instant, instant, parse_iso_instant
 from tripyard.operators.ledger import TERMINAL_STATUSES
 
+_DETAILS = ("rows_loaded", "rows_rejected", "error")
+_MEMBERS = ("status", "step", *_DETAILS, "ingestion_id", "timestamp")
+
 
 def encode_events(events: DataFrame, published_at: datetime | None = None) -> DataFrame:
     """One message per event. Events without a time get ``published_at``, by default now.
@@ -23,27 +27,25 @@ def encode_events(events: DataFrame, published_at: datetime | None = None) -> Da
     The creation of a load is not published: nobody can be following it yet.
     """
     fallback = instant(published_at) if published_at else F.current_timestamp()
-    details = ("rows_loaded", "rows_rejected", "error")
     published = (
         events.where("step != 'create'")
-        .select("ingestion_id", "seq", "status", "step", "event_time", *details)
+        .select("ingestion_id", "seq", "status", "step", "event_time", *_DETAILS)
         .distinct()
         .withColumn("event_time", F.coalesce("event_time", fallback))
         .withColumn("timestamp", format_iso_instant("event_time"))
     )
-    body = F.struct("status", "step", *details, "ingestion_id", "timestamp")
     return published.select(
         "ingestion_id",
         "seq",
         channel_of("ingestion_id").alias("channel"),
         F.col("timestamp").alias("sent_at"),
-        F.to_json(body, {"ignoreNullFields": "true"}).alias("payload"),
+        F.to_json(F.struct(*_MEMBERS), {"ignoreNullFields": "true"}).alias("payload"),
     )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One typed event per message. Malformed ones stay, with ``is_object`` false."""
-    parsed = _with_body(messages.select("channel", "seq", "payload").distinct())
+    parsed = _with_body(messages.select("channel", "seq", "payload").distinct(), "payload", _MEMBERS)
     return parsed.select(
         "channel",
         "seq",
@@ -75,13 +77,13 @@ def with_ending(messages: DataFrame) -> DataFrame:
     )
     status = string_member("body", "status")
     return (
-        _with_body(candidates, "_candidate")
+        _with_body(candidates, "_candidate", ["status"])
         .withColumn("ending", F.when(status.isin(*TERMINAL_STATUSES), status))
         .drop("_candidate", "body")
     )
 
 
-def _with_body(messages: DataFrame, payload: str = "payload") -> DataFrame:
+def _with_body(messages: DataFrame, payload: str, members: Sequence[str]) -> DataFrame:
     """Parse each payload once: filters cannot be pushed through the one-element explode."""
     parsed = messages.withColumn("_parsed", F.explode(F.array(parse_with_checksum(payload))))
-    return parsed.withColumn("body", whole_object(payload, "_parsed")).drop("_parsed")
+    return parsed.withColumn("body", whole_object(payload, "_parsed", members)).drop("_parsed")
