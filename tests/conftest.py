@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Callable[[str], str]:
     """The folder of the input tables at a scale factor."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
 
 
