@@ -8,13 +8,17 @@ from itertools import count
 import pytest
 
 from tests.builders import HEADER, at, record, requests, rows, write_file
-from tripyard import Box, Ingestion, UnknownLoadError, Warehouse
+from tripyard import Box, Ingestion, LandingFolder, UnknownLoadError, Warehouse, schemas
 from tripyard.operators import boxes, reports
+from tripyard.operators.runs import attempts
+from tripyard.plans import refresh
+from tripyard.plans.diagnosis import diagnose
 from tripyard.plans.ingestion import load_report
 from tripyard.plans.tracking import store_events
 from tripyard.sources.filesystem import FileSystem
 from tripyard.sources.store import ConcurrentChangeError
-from tripyard.streaming.files import watch_landing_folder
+from tripyard.sources.tables import read_stream
+from tripyard.streaming.files import watch_landing_folder, watch_requests
 
 FIRST_FILE = (
     HEADER,
@@ -94,8 +98,8 @@ def test_each_request_has_its_own_outcome(loaded):
 def test_the_ledger_says_why_a_load_failed(loaded):
     ledger = loaded.warehouse.table("ledger")
     assert rows(ledger.where("error_message IS NOT NULL"), "id", "error_message") == [
-        ("early", "malformed point in row 3"),
-        ("fatal", "bad_datetime (records that cannot be stored: 1)"),
+        ("early", 'bad_point in record 2, column origin_coord: "nowhere"'),
+        ("fatal", 'bad_datetime in record 5, column datetime: "2024-02-30"'),
         ("gone", "file not found: no/such.csv"),
     ]
     assert ledger.where("created_at < started_at AND started_at < finished_at").count() == 6
@@ -110,11 +114,11 @@ def test_every_layer_accounts_for_the_loaded_trips(loaded):
 
 
 def test_faulty_records_are_kept_as_they_came(loaded):
-    columns = ("ingestion_id", "file_path", "origin_coord", "datetime", "reject_reason")
-    assert rows(loaded.warehouse.table("rejects"), *columns) == [
-        ("fatal", "fatal.csv", "POINT (14.42 50.08)", "2024-02-30", "bad_datetime"),
-        ("first", "first.csv", "POINT EMPTY", None, "bad_origin"),
-        ("first", "first.csv", "origin_coord", "datetime", "bad_origin"),
+    rejects = loaded.warehouse.table("rejects").drop("region", "destination_coord", "datasource")
+    assert rows(rejects) == [
+        ("fatal", "fatal.csv", 5, "POINT (14.42 50.08)", "2024-02-30", "bad_datetime"),
+        ("first", "first.csv", 5, "POINT EMPTY", None, "bad_origin"),
+        ("first", "first.csv", 6, "origin_coord", "datetime", "bad_origin"),
     ]
 
 
@@ -234,25 +238,125 @@ def test_a_lenient_load_rejects_what_would_fail_a_strict_one(warehouse, tmp_path
     assert (entry.status, entry.rows_loaded, entry.rows_rejected) == ("completed", 1, 2)
 
 
-def test_an_unreadable_file_fails_only_its_own_load(spark, job, tmp_path):
+def test_unreadable_files_fail_only_their_own_loads_in_one_go(spark, job, tmp_path):
     packed = gzip.compress("\n".join(SECOND_FILE).encode())
-    (tmp_path / "landing" / "whole.csv.gz").write_bytes(packed)
-    (tmp_path / "landing" / "cut off.csv.gz").write_bytes(packed[:40])
-    job.run(requests(spark, a="whole.csv.gz", b="cut off.csv.gz"))
+    contents = {"_whole 10:00.csv.gz": packed, **{f"cut {n}.csv.gz": packed[:n] for n in (9, 40, 70)}}
+    for name, content in contents.items():
+        (tmp_path / "landing" / name).write_bytes(content)
+    job.run(requests(spark, **dict(zip("abcd", contents))))
     assert rows(job.warehouse.table("ledger"), "id", "rows_loaded", "error_message") == [
         ("a", 4, None),
-        ("b", 0, "file cannot be read: cut off.csv.gz"),
+        ("b", 0, "file cannot be read: cut 9.csv.gz"),
+        ("c", 0, "file cannot be read: cut 40.csv.gz"),
+        ("d", 0, "file cannot be read: cut 70.csv.gz"),
+    ]
+    assert job.warehouse.table("status_events").where("step = 'register'").count() == 4
+
+
+@pytest.mark.parametrize(
+    ("reached", "broken", "step"),
+    [
+        (None, "newest_stored", "load"),
+        ("raw", "stage_new_trips", "staging"),
+        ("trip_groups", "aggregate_new_trips", "marts"),
+    ],
+)
+def test_an_error_in_a_step_fails_its_loads_until_retried(
+    spark, job, monkeypatch, reached, broken, step
+):
+    def fail(*_):
+        raise RuntimeError("made-up outage")
+
+    job.run(requests(spark, earlier="first.csv"))
+    job.submit(requests(spark, hit="first.csv"))
+    if reached:
+        job.run(stop_after=reached)
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, broken, fail)
+        job.run()
+    *_, ending = job.warehouse.follow("hit")
+    assert (ending.status, ending.step, ending.error) == ("failed", step, "RuntimeError: made-up outage")
+    assert rows(load_report(job.warehouse))[1] == ("hit", "first.csv", "failed", step, 0, 0, 0)
+    assert trips_per_layer(job.warehouse) == (4, 4, 4, 4)
+
+    job.retry_failed()
+    assert rows(attempts(job.warehouse.table("status_events"))) == [
+        ("earlier", 1, "completed", None, 6, 4, 2),
+        ("hit", 1, "failed", step, 0, 0, 0),
+        ("hit", 2, "completed", None, 6, 4, 2),
+    ]
+    assert [(event.status, event.step) for event in job.warehouse.follow("hit")] == GOOD_RUN
+    assert trips_per_layer(job.warehouse) == (8, 8, 8, 8)
+    assert job.warehouse.table("rejects").count() == 4
+
+
+def test_progress_is_stored_before_the_trips_are(spark, warehouse, tmp_path):
+    write_file(tmp_path / "in" / "a.csv", HEADER, *[record()] * 7, record(origin="nowhere"))
+    visible = {}
+
+    def look(layer, _):
+        visible[layer] = warehouse.table("status_events").where("rows_loaded IS NOT NULL")
+
+    Ingestion(warehouse, tmp_path / "in", progress_every=3, gate=look).run_file("a.csv")
+    columns = ("seq", "rows_loaded", "rows_rejected")
+    assert rows(visible["raw"], *columns) == [(4, 3, None), (5, 6, None)]
+    assert rows(visible["staged"], *columns)[2:] == [(6, 7, 1)]
+
+
+def test_a_diagnosis_names_the_record_the_column_and_the_value(spark, tmp_path):
+    huge = "POINT (1 100)"
+    faulty = {
+        "point": [record(), "", record(destination='"a, b"')],
+        "empty": [*[record()] * 3, record(origin="x", time=""), record(time=" ", datasource="")],
+        "overflow": [record(destination=huge), record(origin=huge)],
+        "sound": [record()],
+    }
+    for name, records in faulty.items():
+        write_file(tmp_path / name, HEADER, *records)
+    write_file(tmp_path / "header", "region,origin_coord,destination_coord")
+    wanted = requests(spark, **{name: name for name in (*faulty, "header", "absent")})
+    assert rows(diagnose(wanted, LandingFolder(spark, tmp_path)).drop("file_path")) == [
+        ("absent", "validate", "file_not_found", None, None, None),
+        ("empty", "load", "empty_value", 5, "datetime", " "),
+        ("header", "validate", "missing_columns", None, "datasource,datetime", None),
+        ("overflow", "load", "coordinate_overflow", 1, "destination_coord", huge),
+        ("point", "validate", "bad_point", 2, "destination_coord", "a, b"),
     ]
 
 
 def test_a_watched_folder_loads_each_file_once(job, tmp_path):
     write_file(tmp_path / "landing" / "broken.csv", "no,header")
+    write_file(tmp_path / "landing" / "later" / "second 10:00.csv", *SECOND_FILE)
+    write_file(tmp_path / "landing" / "_in" / "x.csv", HEADER, record())
+    watch_landing_folder(job, ignore_uploads=True).awaitTermination()
+    assert trips_per_layer(job.warehouse) == (8, 8, 8, 8)
+    write_file(tmp_path / "landing" / ".d.csv", HEADER, record())
+    write_file(tmp_path / "landing" / "no bytes.csv")
     watch_landing_folder(job).awaitTermination()
-    write_file(tmp_path / "landing" / "later" / "second copy.csv", *SECOND_FILE)
+    assert trips_per_layer(job.warehouse) == (10, 10, 10, 10)
+    write_file(tmp_path / "landing" / "third.csv", HEADER, record())
     watch_landing_folder(job).awaitTermination()
     assert rows(job.warehouse.table("ledger"), "file_path", "status") == [
+        (".d.csv", "completed"),
+        ("_in/x.csv", "completed"),
         ("broken.csv", "failed"),
         ("first.csv", "completed"),
-        ("later/second copy.csv", "completed"),
+        ("later/second 10:00.csv", "completed"),
+        ("no bytes.csv", "failed"),
+        ("third.csv", "completed"),
     ]
-    assert trips_per_layer(job.warehouse) == (8, 8, 8, 8)
+    assert trips_per_layer(job.warehouse) == (11, 11, 11, 11)
+
+
+def test_a_stream_of_requests_outlives_an_error_and_runs_each_once(spark, job, tmp_path):
+    def outage(layer, _):
+        raise RuntimeError("made-up outage")
+
+    inbox, folders = str(tmp_path / "inbox"), (job.landing.path, job.warehouse.store.path)
+    for ids, options in (("a", {"gate": outage}), ("ab", {}), ("ab", {})):
+        requests(spark, **dict.fromkeys(ids, "first.csv")).write.mode("append").parquet(inbox)
+        stream = read_stream(spark, inbox, schemas.LOAD_REQUESTS)
+        watch_requests(stream, *folders, **options).awaitTermination()
+    found = rows(job.warehouse.table("ledger"), "id", "status")
+    assert found == [("a", "failed"), ("b", "completed")]
+    assert trips_per_layer(job.warehouse) == (4, 4, 4, 4)

@@ -1,6 +1,7 @@
 """Reading and checking real CSV files. The damaged files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -12,6 +13,8 @@ from tests.builders import HEADER, frame, record, rows, write_file
 from tests.comparison import plan_of
 from tripyard import LandingFolder, schemas
 from tripyard.sources import archive, csv_records, landing
+from tripyard.sources.filesystem import FileSystem
+from tripyard.sources.text_files import TextFiles
 
 FIELDS = HEADER.split(",")
 
@@ -57,11 +60,19 @@ def test_split_files_are_read_like_whole_ones(spark, tmp_path, random_files):
     assert rows(LandingFolder(spark, tmp_path).read()) == random_files
 
 
-@pytest.mark.parametrize("listed_files", [landing.MAX_WRAPPED_FILES, 1])
-def test_loading_sees_the_same_records(spark, tmp_path, random_files, monkeypatch, listed_files):
-    monkeypatch.setattr(landing, "MAX_WRAPPED_FILES", listed_files)
-    expected = frame(spark, [row[2:] for row in random_files], schemas.TEXT_RECORD)
-    assert rows(inspected_records(spark, tmp_path), *FIELDS) == rows(expected)
+def test_loading_sees_the_same_records(spark, tmp_path, random_files, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    found = rows(inspected_records(spark, tmp_path), "right(location, 5)", "record_no", *FIELDS)
+    assert found == random_files
+
+
+def test_blocks_stay_the_same_when_the_session_changes(spark, tmp_path, configure):
+    write_file(tmp_path / "a.csv", *["123456789"] * 30)
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    lines = TextFiles(spark, {f"file:{tmp_path}/a.csv": 300}).lines()
+    configure("spark.sql.files.maxPartitionBytes", 70)
+    assert rows(lines.select("block").distinct()) == [(0,), (100,), (200,)]
+    assert lines.sparkSession is spark
 
 
 def test_a_field_may_span_several_blocks(spark, tmp_path, configure):
@@ -72,10 +83,50 @@ def test_a_field_may_span_several_blocks(spark, tmp_path, configure):
     assert rows(found, "record_no", "region") == [(1, long_name), (2, "Birch")]
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [150, 1 << 20])
+def test_an_unclosed_quote_joins_nothing_at_any_size(spark, tmp_path, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    later = [record("Birch"), ""] * 20
+    write_file(tmp_path / "a.csv", HEADER, record('"two\nlines"'), record() + ',"cut', *later)
+    found = rows(LandingFolder(spark, tmp_path).read(), "record_no", "region")
+    assert found == list(enumerate(["two\nlines", "Alder", *["Birch"] * 20], start=1))
+
+
+def test_a_record_too_long_to_hold_refuses_its_file_by_name(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
-    write_file(tmp_path / "a.csv", HEADER, record('"Alder'), *[record("Birch")] * 20)
-    assert LandingFolder(spark, tmp_path).read().where("region = 'Birch'").count() == 20
+    write_file(tmp_path / "long.csv", HEADER, *[record()] * 5, record('"' + "line\n" * 200 + '"'))
+    write_file(tmp_path / "short.csv", HEADER, record())
+    with pytest.raises(landing.UnreadableFilesError, match="long.csv"):
+        LandingFolder(spark, tmp_path).read()
+    found = LandingFolder(spark, tmp_path).read(skip_unreadable=True)
+    assert rows(found, "file_path") == [("short.csv",)]
+
+
+def test_files_of_any_name_are_read_and_damaged_ones_stop_no_other(spark, tmp_path):
+    names = [".d.csv", "_in/x.csv", "_u é.csv", "a:b/[c].csv", "ok.csv", "trips 10:00.csv"]
+    for name in names:
+        write_file(tmp_path / name, HEADER, record())
+    packed = gzip.compress(f"{HEADER}\n{record()}".encode())
+    (tmp_path / "_whole.csv.gz").write_bytes(packed)
+    damaged = {"cut.csv.gz": packed[:40], "_cut.csv.gz": packed[:50], "plain.csv.gz": b"no archive"}
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content)
+    folder, readable = LandingFolder(spark, tmp_path), sorted([*names, "_whole.csv.gz"])
+    verdicts = dict(rows(folder.validate(), "file_path", "problem"))
+    assert verdicts == dict.fromkeys(readable) | dict.fromkeys(damaged, "unreadable")
+    found = folder.read(skip_unreadable=True)
+    assert rows(found, "file_path", "region") == [(name, "Alder") for name in readable]
+
+
+def test_validation_reads_a_large_file_only_as_far_as_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 1_000)
+    start = [HEADER, record('"two\nlines"'), record(), record(origin="nowhere")]
+    packed = gzip.compress("\n".join(start + [record()] * 100_000).encode())
+    (tmp_path / "damaged at its end.csv.gz").write_bytes(packed[:-100])
+    write_file(tmp_path / "large.csv", HEADER, *[record()] * 100)
+    write_file(tmp_path / "slow start.csv", HEADER, record('"' + "line\n" * 300 + '"'), "short")
+    found = rows(LandingFolder(spark, tmp_path).validate(), "problem", "bad_row")
+    assert found == [(None, None), ("bad_point", 3), ("bad_point", 4)]
 
 
 def test_a_repeated_column_name_means_its_last_column(spark, tmp_path):
@@ -100,7 +151,7 @@ def test_validation(spark, tmp_path):
         "miscased": (["R" + HEADER[1:] + " ", bad], "missing_columns", "datasource,region", None),
         "blank_first": (["", HEADER, good], "missing_columns", everything, None),
         "blank_wrapped": (["", HEADER, wrapped], "missing_columns", everything, None),
-        "no_bytes": ([], "file_not_found", None, None),
+        "no_bytes": ([], "missing_columns", everything, None),
     }
     for name, (lines, *_) in cases.items():
         write_file(tmp_path / name, *lines)
@@ -133,9 +184,15 @@ def test_restoring_overwrites_nothing(spark, tmp_path):
         archive.restore_files(frame(spark, [("a.csv", 1, "x")], schemas.LANDING_LINES), tmp_path)
 
 
-def test_plain_files_are_read_without_a_shuffle_and_others_stay_closed(spark, tmp_path):
-    write_file(tmp_path / "a.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER, record())
+def test_files_are_read_without_a_shuffle_a_sort_or_a_listing(spark, tmp_path, monkeypatch):
+    wrapped = record('"two\nlines"')
+    write_file(tmp_path / "a.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER, record(), wrapped)
     (tmp_path / "unwanted.csv.gz").write_bytes(b"not an archive")
+    monkeypatch.delattr(FileSystem, "files_below")
+    plans, store = [], csv_records.materialize
+    monkeypatch.setattr(csv_records, "materialize", lambda r: plans.append(plan_of(r)) or store(r))
     found = inspected_records(spark, tmp_path)
-    assert rows(found, "region") == [("Alder",)]
-    assert "hashpartitioning" not in plan_of(found)
+    assert rows(found, "record_no", "region") == [(1, "Alder"), (2, "two\nlines")]
+    assert not any("unwanted" in path for path in found.inputFiles())
+    scans = [plan for plan in (*plans, plan_of(found)) if "Scan text" in plan]
+    assert len(scans) == 2 and not any("hashpartitioning" in p or "Sort" in p for p in scans)

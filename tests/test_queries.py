@@ -29,6 +29,9 @@ STATED_RESULTS = {
     files.load_event_log: files.LOAD_EVENTS_SQL,
     files.files_to_weekly_average: files.LOADED_REGION_AVERAGES_SQL,
     files.resume_ingestion: files.LOADED_WEEKLY_TRIPS_SQL,
+    files.lenient_ingest_trip_files: files.LENIENT_OUTCOMES_SQL,
+    files.retry_failed_loads: files.DRILL_ATTEMPTS_SQL,
+    files.diagnose_failed_loads: files.LOAD_FAULTS_SQL,
     records.parse_trip_records: records.PARSED_RECORDS_SQL,
     records.quarantine_trip_records: records.QUARANTINED_RECORDS_SQL,
     records.load_rule_counts: records.RULE_COUNTS_SQL,
@@ -93,6 +96,7 @@ STATED_RESULTS = {
     networks.connected_areas: networks.TWO_WAY_AREAS_SQL,
     networks.demand_hotspots: networks.DEPARTURE_HOTSPOTS_SQL,
     streams.stream_ingest_files: streams.FILE_TRIP_GROUPS_SQL,
+    streams.watch_load_requests: files.LOAD_OUTCOMES_SQL,
     streams.stream_trip_groups: streams.RECORD_TRIP_GROUPS_SQL,
     streams.stream_weekly_trips: streams.WEEKLY_TRIPS_SQL,
     streams.stream_weekly_average_bbox: streams.BOX_TOTALS_SQL,
@@ -168,6 +172,13 @@ def test_loaded_trips_match_their_sql_and_have_unique_ids(tables):
     assert raw.dropna().select("id").distinct().count() == raw.count()
 
 
+def test_compacted_months_match_their_sql_and_are_one_file_each(tables):
+    report = layers.compact_trip_tables(tables.spark, tables.folder).toArrow()
+    expected = run_sql(tables.folder, layers.MONTHLY_BATCHES_SQL)
+    assert_same_rows(report.drop(["files_before", "files_after"]), expected)
+    assert all(r["files_before"] >= r["batch_count"] >= r["files_after"] == 1 for r in report.to_pylist())
+
+
 @pytest.mark.parametrize("query", OPEN_RESULTS)
 def test_nothing_is_learnt_from_no_trips(spark, tmp_path, query):
     write_empty_tables(tmp_path)

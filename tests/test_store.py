@@ -81,6 +81,20 @@ def test_deleting_rewrites_only_the_parts_with_a_match(spark, store):
     assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["kind=b", "kind=c"]
 
 
+def test_a_withdrawal_hides_earlier_rows_only_until_they_are_purged(spark, store):
+    table = Table("withdrawable", COLUMNS, partition_by="kind", withdrawn_by=(("id",),))
+    with store.change() as change:
+        untouched, _ = change.append(table, frame(spark, enumerate("abb"), COLUMNS)).result()
+        change.withdraw(table, frame(spark, [(1,), (2,)], "id long"))
+        change.append(table, frame(spark, [(2, "again")], COLUMNS))
+    assert rows(store.read(table)) == [(0, "a"), (2, "again")]
+    with store.change() as change:
+        change.purge(table)
+    assert rows(store.read(table)) == [(0, "a"), (2, "again")]
+    assert list(store.snapshot().manifest()["tables"]) == [table.name]
+    assert untouched in store.snapshot().parts(table)
+
+
 def test_consolidation_keeps_all_rows_in_few_parts(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_LEVEL", 2)
     for number in range(5):

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the order of arrival. All messages are made up."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -104,6 +105,8 @@ def test_the_newest_version_wins_whenever_it_arrives(spark, tmp_path, fold_every
     )
     expected = [(1, "tie"), (2, "Alder"), (3, "moved"), (4, "Alder"), (5, "Alder")]
     assert rows(job.current(), "id", "region") == expected
+    job.compact()
+    assert rows(job.current(), "id", "region") == expected
 
 
 def test_trips_wait_for_their_load_to_complete(spark, tmp_path):
@@ -136,6 +139,18 @@ def test_the_board_counts_repeats_once_and_ignores_overtaken_events(spark, tmp_p
     assert rows(job.current()) == [("r", 64, "running", "register", None, 50, 4, False)]
 
 
+def test_a_live_follower_waits_for_messages_that_the_ending_overtook(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.STATUS_MESSAGES)
+    job = StatusFeedStream(spark, tmp_path, frame(spark, [("a",)], schemas.LEDGER))
+    feed(job, inbox, message("a", 0, "running"), message("a", 3, "completed"))
+    follower = job.follow("a", grace_seconds=120)
+    assert next(follower).seq == 0
+    with ThreadPoolExecutor() as pool:
+        rest = pool.submit(lambda: [row.seq for row in follower])
+        feed(job, inbox, message("a", 2, "running"), message("a", 1, "running"))
+        assert rest.result() == [1, 2, 3]
+
+
 def test_a_late_ending_hides_what_came_after_it(spark, tmp_path, warehouse):
     import_ledger(warehouse, frame(spark, [("a", "a.csv", "running")], schemas.LEDGER))
     inbox = Inbox(spark, tmp_path, schemas.STATUS_MESSAGES)
@@ -146,6 +161,6 @@ def test_a_late_ending_hides_what_came_after_it(spark, tmp_path, warehouse):
     )
     expected = [(0, False), (2, False), (4, True)]
     assert rows(job.current(), "seq", "is_terminal") == expected
-    assert [(row.seq, row.is_terminal) for row in job.follow("a")] == expected
+    assert [(row.seq, row.is_terminal) for row in job.follow("a", grace_seconds=0.5)] == expected
     with pytest.raises(UnknownLoadError):
         job.follow("b")

@@ -1,15 +1,17 @@
 """Refreshing, compacting and repairing the layers."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows, trip, trips, updates
 from tests.comparison import assert_same_rows
 from tripyard import schemas
 from tripyard.operators import marts
 from tripyard.operators.staging import POINT_COLUMNS, stage_trips
-from tripyard.plans import refresh, repairs
+from tripyard.plans import compaction, refresh, repairs
 from tripyard.plans.warehouse import RAW, STAGED, TRIP_GROUPS, WEEKLY_ROUTES, WEEKLY_TRIPS
 
 EARLY = [
@@ -79,7 +81,7 @@ def test_compaction_changes_no_result(warehouse):
     refresh.append_trips(warehouse, trips(warehouse.spark, unstaged))
     for _ in range(2):
         refresh.compact_partials(warehouse, TRIP_GROUPS, before=at("2024-08-01"))
-        refresh.compact_months(warehouse, max_batches=1)
+        compaction.compact_trips(warehouse)
     assert rows(warehouse.table("group_partials"), "max_ingested_at", "trip_count") == [
         (at("2024-06-01"), 1),
         (at("2024-06-01"), 3),
@@ -104,17 +106,51 @@ def test_corrections_replace_trips_in_every_layer(spark, warehouse):
         trip(1, loaded="2024-07-01", region="Older", update_id=4),
         trip(2, loaded="2024-06-01", region="At the mark", update_id=6),
     )
-    november = warehouse.store.snapshot().parts(STAGED)[0]
+    stored = set(warehouse.store.snapshot().parts(STAGED))
     repairs.merge_corrections(warehouse, feed)
     version = warehouse.store.version()
     repairs.merge_corrections(warehouse, feed)
     assert warehouse.store.version() == version
-    assert november in warehouse.store.snapshot().parts(STAGED)
+    assert stored < set(warehouse.store.snapshot().parts(STAGED))
     assert_equals_a_rebuild(warehouse, moved, inserted, *EARLY[1:], *LATE)
     refresh.refresh_marts(warehouse, [WEEKLY_ROUTES])
     assert rows(warehouse.table("route_partials"), "sum(trip_count)") == [(5,)]
 
 
+def test_scattered_corrections_write_only_what_they_change(spark, warehouse):
+    history = [trip(n, made=f"2023-{n % 6 + 1:02}-{n // 6 + 1:02} 06:00") for n in range(120)]
+    take_in(warehouse, history)
+    stored = warehouse.store.snapshot().parts(STAGED)
+    # The first lot leaves the group's first and last trip in place, the second does not.
+    for day, ids in (("2024-03-01", (7, 50, 64)), ("2024-03-02", (0, 7, 119))):
+        for n in ids:
+            history[n] = trip(n, (-5.6, 42.6), made=day, loaded=day, update_id=n)
+        repairs.merge_corrections(warehouse, updates(spark, *(history[n] for n in ids)))
+        assert_equals_a_rebuild(warehouse, *history)
+    state = warehouse.store.snapshot()
+    assert state.parts(STAGED)[: len(stored)] == stored and not warehouse.store.unused_folders()
+    assert state.read(STAGED, state.parts(STAGED)[len(stored) :]).count() == 5
+
+    compaction.compact_trips(warehouse)
+    assert not any("withdrawn" in name for name in warehouse.store.snapshot().manifest()["tables"])
+    assert_equals_a_rebuild(warehouse, *history)
+
+
+def test_compaction_arranges_trips_by_place_and_then_leaves_them_alone(warehouse):
+    for lot, day in enumerate(["2024-02-01", "2024-02-02"]):
+        places = [(-100 + n % 4 * 60, 10) for n in range(200)]
+        take_in(warehouse, [trip(1000 * lot + n, p, loaded=day) for n, p in enumerate(places)])
+    version = warehouse.store.version()
+    compaction.compact_if_crowded(warehouse, max_batches=2)
+    assert warehouse.store.version() == version
+    for _ in range(2):
+        compaction.compact_trips(warehouse, file_bytes=8_000)
+        assert warehouse.store.version() == version + 1
+    files = warehouse.store.snapshot().read_with_origin(STAGED).groupBy("_file")
+    spans = rows(files.agg(F.min("origin_grid"), F.max("origin_grid")).drop("_file"))
+    assert len(spans) > 1 and all(one[1] <= other[0] for one, other in pairwise(spans))
+
+
 def test_a_rollback_can_be_stopped_and_repeated(spark, warehouse, monkeypatch):
     take_in(warehouse, EARLY, LATE)
     ledger = frame(spark, [("load-1", "a", "failed"), ("load-2", "b", "Failed")], schemas.LEDGER)

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tripyard import schemas
 from tripyard.operators import boxes, reports
 from tripyard.plans import refresh, repairs
+from tripyard.plans.compaction import compact_trips
+from tripyard.plans.diagnosis import diagnose
 from tripyard.plans.ingestion import Ingestion, load_report, new_requests
 from tripyard.plans.warehouse import LAYERS, MARTS, UnknownLoadError, Warehouse
 from tripyard.session import build_session
 from tripyard.sources.landing import LandingFolder
-from tripyard.streaming.files import watch_landing_folder
+from tripyard.sources.tables import read_stream
+from tripyard.streaming.files import watch_landing_folder, watch_requests
 
 Result = DataFrame | Iterable[Row]
 
+_USER_ERRORS = (UnknownLoadError, refresh.BehindMarkError, FileNotFoundError, AnalysisException)
+
 
 class CommandError(Exception):
     """A command did not achieve what was asked; the message is for the user."""
@@ -34,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if args.needs_warehouse and warehouse.store.version() == 0:
             raise CommandError(f"no warehouse at {warehouse.store.path}")
         _report(args.run(warehouse, args), args.output)
-    except (CommandError, UnknownLoadError, refresh.BehindMarkError, AnalysisException) as error:
+    except (CommandError, *_USER_ERRORS) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -63,12 +68,31 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> Result:
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> Result:
-    """Load every file that arrives in the landing folder, each once."""
-    job = Ingestion(warehouse, args.landing, strict=not args.lenient)
-    watch_landing_folder(job, args.every).awaitTermination()
+    """Load every file that arrives in the landing folder, or only those that requests name."""
+    strict = not args.lenient
+    if args.requests:
+        stream = read_stream(warehouse.spark, args.requests, schemas.LOAD_REQUESTS)
+        query = watch_requests(stream, args.landing, args.warehouse, args.every, strict=strict)
+    else:
+        job = Ingestion(warehouse, args.landing, strict)
+        query = watch_landing_folder(job, args.every, args.ignore_uploads)
+    query.awaitTermination()
     return ()
 
 
+def _retry(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """Run all failed loads again, and report how each ended this time."""
+    failed = load_report(warehouse).where("status = 'failed'")
+    Ingestion(warehouse, args.landing, strict=not args.lenient).retry_failed()
+    return load_report(warehouse).join(failed, "ingestion_id", "left_semi")
+
+
+def _diagnose(warehouse: Warehouse, args: argparse.Namespace) -> Result:
+    """Name the record, column and value that keep each file from loading, without loading any."""
+    requests = new_requests(warehouse.spark, [_normalised(path) for path in args.files])
+    return diagnose(requests, LandingFolder(warehouse.spark, args.landing)).drop("ingestion_id")
+
+
 def _validate(warehouse: Warehouse, args: argparse.Namespace) -> Result:
     """Check all files of the landing folder without loading any."""
     return LandingFolder(warehouse.spark, args.landing).validate()
@@ -135,7 +159,7 @@ def _compact(warehouse: Warehouse, _: argparse.Namespace) -> Result:
     """Merge partials and small batches, then list the folders that are no longer needed."""
     for mart in MARTS:
         refresh.compact_partials(warehouse, mart, before=datetime.now(timezone.utc))
-    refresh.compact_months(warehouse)
+    compact_trips(warehouse)
     return (Row(unused_folder=folder) for folder in warehouse.store.unused_folders())
 
 
@@ -144,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", default="warehouse", help="folder of the warehouse")
     parser.add_argument("--output", help="write a tabular result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="command")
-    can_start_empty = (_ingest, _watch, _validate, _import_trips)
+    can_start_empty = (_ingest, _watch, _validate, _diagnose, _import_trips)
 
     def command(name: str, run: Callable[..., Result]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -152,14 +176,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest, watch = command("ingest", _ingest), command("watch", _watch)
-    for loader in (ingest, watch, command("validate", _validate)):
+    retry, diagnosis = command("retry", _retry), command("diagnose", _diagnose)
+    for loader in (ingest, watch, retry, diagnosis, command("validate", _validate)):
         loader.add_argument("--landing", required=True, help="folder that holds the CSV files")
-    for loader in (ingest, watch):
+    for loader in (ingest, watch, retry):
         loader.add_argument(
             "--lenient", action="store_true", help="reject unstorable records instead of failing"
         )
-    ingest.add_argument("files", nargs="*", help="absolute, or relative to the landing folder")
-    ingest.add_argument("--requests", help="Parquet with ingestion_id, file_path, requested_at")
+    for loader in (ingest, diagnosis):
+        loader.add_argument("files", nargs="*", help="absolute, or relative to the landing folder")
+    for loader in (ingest, watch):
+        loader.add_argument("--requests", help="Parquet with ingestion_id, file_path, requested_at")
+    watch.add_argument(
+        "--ignore-uploads", action="store_true", help="pass over names that start with . or _"
+    )
     watch.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
 
     command("status", _status).add_argument("ingestion_id")

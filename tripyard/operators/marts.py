@@ -38,12 +38,6 @@ def merge_weekly(partials: DataFrame) -> DataFrame:
     return totals.where("trip_count != 0")
 
 
-def weekly_difference(removed: DataFrame, added: DataFrame) -> DataFrame:
-    """The signed weekly counts that exchange the ``removed`` staged trips for the ``added``."""
-    withdrawn = removed.selectExpr(*WEEKLY_KEY, "-1L AS trip_count")
-    return merge_weekly(withdrawn.union(added.selectExpr(*WEEKLY_KEY, "1L AS trip_count")))
-
-
 def weekly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that differ between two states of the weekly mart (or of its partials)."""
     old = before.selectExpr(*WEEKLY_KEY, "trip_count AS old_count", "0L AS new_count")

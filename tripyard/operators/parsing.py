@@ -72,6 +72,24 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     return judged.where("reject_reason IS NOT NULL").drop("trip", "faults")
 
 
+def with_field_at_fault(rejects: DataFrame) -> DataFrame:
+    """Add ``bad_column``, the first field to blame for ``reject_reason``, and its ``bad_value``."""
+    reason = F.col("reject_reason")
+    origin_fits = (
+        longitude_text("origin_coord").try_cast(schemas.LONGITUDE).isNotNull()
+        & latitude_text("origin_coord").try_cast(schemas.LATITUDE).isNotNull()
+    )
+    empty = (F.when(trimmed(name) == "", name) for name in ("region", "datetime", "datasource"))
+    column = (
+        F.when(reason == "empty_value", F.coalesce(*empty))
+        .when(reason == "bad_datetime", "datetime")
+        .when((reason == "bad_destination") | origin_fits, "destination_coord")
+        .otherwise("origin_coord")
+    )
+    values = (F.when(F.col("bad_column") == name, F.col(name)) for name in schemas.TEXT_RECORD.names)
+    return rejects.withColumn("bad_column", column).withColumn("bad_value", F.coalesce(*values))
+
+
 def rule_counts(judged: DataFrame) -> DataFrame:
     """Per load: how many records break each rule, and whether a strict load would store it."""
     skipped = " OR ".join(f"faults.{fault}" for fault in POINT_FAULTS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import MICROSECOND
-from tripyard.operators.ledger import TERMINAL_STATUSES
+from tripyard.operators.ledger import ENDS_LOAD_STEP, TERMINAL_STATUSES
 from tripyard.scaling.percentiles import describe
 from tripyard.scaling.windows import with_group_aggregates
 from tripyard.sources.scratch import materialize
@@ -63,6 +63,34 @@ def outcomes(events: DataFrame) -> DataFrame:
     )
 
 
+def attempts(events: DataFrame) -> DataFrame:
+    """How each finished attempt of each load ended. An attempt begins when its load is created.
+
+    Only the few events that begin, count, fail or end an attempt meet in one task.
+    """
+    telling = events.where(
+        f"step IN ('create', 'finalize') OR status = 'failed' OR {ENDS_LOAD_STEP}"
+    ).distinct()
+    begun = F.expr("count_if(step = 'create')").over(Window.partitionBy("ingestion_id").orderBy("seq"))
+    counts = F.struct("rows_loaded", "rows_rejected")
+    return (
+        telling.withColumn("attempt", begun.cast("int"))
+        .groupBy("ingestion_id", "attempt")
+        .agg(
+            F.expr("max(if(step = 'finalize', status, NULL)) AS status"),
+            F.expr("min_by(step, if(status = 'failed', seq, NULL)) AS failed_step"),
+            F.max_by(counts, F.expr(f"if({ENDS_LOAD_STEP}, seq, NULL)")).alias("counted"),
+        )
+        .where("status IS NOT NULL")
+        .selectExpr(
+            *("ingestion_id", "attempt", "status", "failed_step"),
+            "ifnull(counted.rows_loaded + counted.rows_rejected, 0) AS rows_received",
+            "ifnull(counted.rows_loaded, 0) AS rows_loaded",
+            "ifnull(counted.rows_rejected, 0) AS rows_rejected",
+        )
+    )
+
+
 def stalled(events: DataFrame, silence: timedelta = timedelta(hours=1)) -> DataFrame:
     """Unfinished runs not heard of for longer than ``silence`` before the newest event of all."""
     now = events.agg(F.max(F.unix_micros("event_time"))).scalar()

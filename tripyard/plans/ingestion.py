@@ -5,8 +5,9 @@ kept in memory between steps: each finds its work in the stored events of the op
 crash or a lost cluster, running the job again finishes them without losing or doubling a trip.
 """
 
+import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.times import instant, to_micros
 from tripyard.operators.ledger import COUNTERS
-from tripyard.operators.parsing import FATAL_FAULTS, accepted_trips, rejected_records
+from tripyard.operators.parsing import PROGRESS_BATCH_SIZE, accepted_trips, rejected_records
 from tripyard.operators.reports import region_averages
 from tripyard.plans import refresh
-from tripyard.plans.load_events import event, next_events, open_loads
+from tripyard.plans.diagnosis import error_message, first_fatal_faults, validation_faults
+from tripyard.plans.load_events import event, failure, next_events, open_loads, progress_events
 from tripyard.plans.quarantine import judge_once
+from tripyard.plans.repairs import withdraw_loads
 from tripyard.plans.tracking import store_events
 from tripyard.plans.warehouse import (
     LEDGER,
@@ -29,20 +32,26 @@ from tripyard.plans.warehouse import (
     RAW,
     REJECTS,
     STAGED,
+    STATUS_EVENTS,
+    Mart,
     Warehouse,
+    known_loads,
     with_trip_month,
 )
-from tripyard.sources.landing import Inspection, LandingFolder, UnreadableFileError
+from tripyard.scaling.lookup import Lookup
+from tripyard.sources.landing import MAX_FILES_AT_ONCE, LandingFolder
 from tripyard.sources.scratch import materialize, scratch_scope
 from tripyard.sources.store import Change, ConcurrentChangeError, Snapshot
 
-# Bounds the list of files handed to Spark's reader and the per-load tables that are broadcast.
-MAX_LOADS_PER_BATCH = 10_000
-
 # The layers that a load passes through, in order.
 STOPS = (RAW.name, STAGED.name, *(mart.name for mart in MARTS))
 
 _BATCHES_STARTED = "load_batches_started"
+# Trips of a month with a smaller share of its batch are gathered before they are written.
+_MAIN_MONTH_SHARE = 0.1
+_ERROR_CHARS = 2_000
+
+_log = logging.getLogger(__name__)
 
 
 class Ingestion:
@@ -51,6 +60,10 @@ class Ingestion:
     A load stores all of its good records or none. Records with an unreadable point are rejected and
     the load goes on. Any other fault fails the load, unless ``strict`` is off, in which case those
     records are rejected too. Either way every faulty record is kept in the rejects table.
+
+    If a step raises an error, the loads at that step end as failed and their trips are taken out of
+    all layers; :meth:`retry_failed` runs them again. ``gate`` can cause that on purpose, as a quality
+    check: it is given the name of each layer of :data:`STOPS` and the state about to be published.
     """
 
     def __init__(
@@ -58,14 +71,18 @@ class Ingestion:
         warehouse: Warehouse,
         landing_dir: str,
         strict: bool = True,
-        loads_per_batch: int = MAX_LOADS_PER_BATCH,
+        loads_per_batch: int = MAX_FILES_AT_ONCE,
+        progress_every: int = PROGRESS_BATCH_SIZE,
+        gate: Callable[[str, Snapshot], None] = lambda layer, state: None,
     ):
-        if not 0 < loads_per_batch <= MAX_LOADS_PER_BATCH:
-            raise ValueError(f"loads_per_batch must be between 1 and {MAX_LOADS_PER_BATCH}")
+        if not 0 < loads_per_batch <= MAX_FILES_AT_ONCE:
+            raise ValueError(f"loads_per_batch must be between 1 and {MAX_FILES_AT_ONCE}")
         self.warehouse = warehouse
         self.landing = LandingFolder(warehouse.spark, landing_dir)
         self.strict = strict
         self.loads_per_batch = loads_per_batch
+        self.progress_every = progress_every
+        self._gate = gate
         self._store = warehouse.store
 
     def run(self, requests: DataFrame | None = None, stop_after: str | None = None) -> None:
@@ -84,7 +101,7 @@ class Ingestion:
         self._load_waiting()
         if STAGED.name in layers:
             self._stage()
-        refresh.refresh_marts(self.warehouse, [mart for mart in MARTS if mart.name in layers])
+        self._aggregate([mart for mart in MARTS if mart.name in layers])
         if stop_after is None:
             self._finalize()
 
@@ -105,14 +122,26 @@ class Ingestion:
 
         This is safe while another process runs the job.
         """
-        created = event("create", event_time=F.col("requested_at"), file_path=F.col("file_path"))
         while True:
             with suppress(ConcurrentChangeError):
                 with self._store.change(only_queues=True) as change:
-                    new = _unseen(change, requests).withColumn("seq", F.lit(-1))
-                    change.append(OPEN_EVENTS, next_events(new, created))
+                    _open(change, _unseen(change, requests).withColumn("seq", F.lit(-1)))
                 return
 
+    def retry_failed(self) -> None:
+        """Run every failed load once more under its own id. Its earlier rejects are withdrawn."""
+        with scratch_scope(self.warehouse.spark), self._store.change() as change:
+            entries = change.read(LEDGER).where("status = 'failed'")
+            failed = entries.selectExpr("id ingestion_id", "file_path", "created_at requested_at")
+            failed = materialize(failed.join(change.read(OPEN_EVENTS), "ingestion_id", "left_anti"))
+            ids = Lookup(failed.select("ingestion_id"), ["ingestion_id"])
+            if not ids.is_empty():
+                history = ids.matches_in(change.read(STATUS_EVENTS)).groupBy("ingestion_id")
+                last = history.agg(F.max("seq").alias("seq"))
+                _open(change, failed.join(last, "ingestion_id", "left").fillna({"seq": -1}))
+                change.withdraw(REJECTS, ids.table)
+        self.run()
+
     def _load_waiting(self) -> None:
         may_have_more = True
         while may_have_more:
@@ -123,60 +152,53 @@ class Ingestion:
         """Validate and load the oldest waiting requests; say whether others may be waiting."""
         with self._store.change() as change:
             waiting = open_loads(change).where("is_waiting").orderBy("requested_at", "ingestion_id")
-            oldest = waiting.limit(self.loads_per_batch).select("ingestion_id", "seq", "file_path")
-            loads = materialize(oldest.withColumn("location", self.landing.locate("file_path")))
+            located = waiting.withColumn("location", self.landing.locate("file_path"))
+            located = located.select("ingestion_id", "seq", "file_path", "location")
+            loads = _held(located.limit(self.loads_per_batch))
             locations = [load.location for load in loads.select("location").collect()]
             if not locations:
                 return False
             batch = change.marks[_BATCHES_STARTED] = change.marks.get(_BATCHES_STARTED, 0) + 1
             run_ref = F.lit(f"{self.warehouse.spark.sparkContext.applicationId}/{batch}")
             opening = (event("register", run_ref=run_ref), event("validate"))
-            change.append(OPEN_EVENTS, next_events(loads, *opening))
+            _report(change, next_events(loads, *opening))
         loads = loads.withColumn("seq", F.col("seq") + len(opening))
 
-        try:
+        with self._failing_on_error(("validate", "load"), among=loads):
             inspection = self.landing.inspect(locations)
-        except UnreadableFileError as unreadable:
-            error = F.concat(F.lit("file cannot be read: "), "file_path")
-            broken = loads.where(F.col("location") == unreadable.location)
-            self._end_validation(batch, broken.withColumn("error", error))
-            return True
-
-        valid = self._end_validation(batch, _with_validation_error(loads, inspection))
-        self._store_trips(batch, valid, judge_once(inspection.records()))
+            checked = _held(_with_error(loads, validation_faults(inspection)))
+            with self._continuing(batch) as change:
+                _report(change, next_events(checked, event("load"), or_fail="validate"))
+            valid = checked.where("error IS NULL").drop("error").withColumn("seq", F.col("seq") + 1)
+            self._store_trips(batch, valid, judge_once(inspection.records()))
         return len(locations) == self.loads_per_batch
 
-    def _end_validation(self, batch: int, loads: DataFrame) -> DataFrame:
-        """Fail the loads with an ``error``; begin the load step of the rest and return them."""
-        with self._continuing(batch) as change:
-            change.append(OPEN_EVENTS, next_events(loads, event("load"), or_fail="validate"))
-        return loads.where("error IS NULL").drop("error").withColumn("seq", F.col("seq") + 1)
-
     def _store_trips(self, batch: int, loads: DataFrame, judged: DataFrame) -> None:
-        """Publish the trips, the rejects and the closing events of the load step together."""
-        results = materialize(loads.join(self._tally_files(judged), "location", "left"))
+        """Report progress, then publish the trips, the rejects and the closing events together."""
+        tallies = judged.groupBy("location").agg(
+            F.expr("count_if(reject_reason IS NULL) AS rows_loaded"),
+            F.count("reject_reason").alias("rows_rejected"),
+        )
+        fatal = first_fatal_faults(judged).where(F.lit(self.strict))
+        results = _held(_with_error(loads, fatal).join(tallies, "location", "left").fillna(0))
+        results = results.withColumn(
+            "full_batches", F.expr(f"if(error IS NULL, rows_loaded div {self.progress_every}, 0)")
+        )
+        if results.where("full_batches > 0").first():
+            with self._continuing(batch) as change:
+                change.append(OPEN_EVENTS, progress_events(results, self.progress_every))
+        results = results.withColumn("seq", F.col("seq") + F.col("full_batches"))
+
         succeeded = F.broadcast(results.where("error IS NULL").select("location", "ingestion_id"))
         attempted = F.broadcast(results.select("location", "ingestion_id", "file_path"))
-        counts = {name: F.zeroifnull(name) for name in ("rows_loaded", "rows_rejected")}
+        counts = {name: F.col(name) for name in ("rows_loaded", "rows_rejected")}
         closing = next_events(results, event("load", **counts), event("staging"), or_fail="load")
         with self._continuing(batch) as change:
-            change.append(OPEN_EVENTS, closing)
+            _report(change, closing)
             change.append(REJECTS, rejected_records(judged).join(attempted, "location"))
             _append_new_trips(change, accepted_trips(judged).join(succeeded, "location"))
             change.consolidate(REJECTS)
-
-    def _tally_files(self, judged: DataFrame) -> DataFrame:
-        """Per file: its two counts, and an ``error`` if any of its records is fatal."""
-        reason = F.col("reject_reason")
-        fatal = F.when(reason.isin(*FATAL_FAULTS) & F.lit(self.strict), reason)
-        fatal_count = F.sum(F.when(fatal.isNotNull(), F.col("count"))).cast("string")
-        error = (F.min(fatal), F.lit(" (records that cannot be stored: "), fatal_count, F.lit(")"))
-        by_reason = judged.groupBy("location", "reject_reason").count()
-        return by_reason.groupBy("location").agg(
-            F.sum(F.when(reason.isNull(), F.col("count"))).alias("rows_loaded"),
-            F.sum(F.when(reason.isNotNull(), F.col("count"))).alias("rows_rejected"),
-            F.concat(*error).alias("error"),
-        )
+            self._gate(RAW.name, change)
 
     @contextmanager
     def _continuing(self, batch: int) -> Iterator[Change]:
@@ -188,20 +210,46 @@ class Ingestion:
 
     def _stage(self) -> None:
         """Stage the newly loaded trips, which moves their loads on to the marts."""
-        with self._store.change() as change:
+        with self._failing_on_error(("staging",)), self._store.change() as change:
             refresh.stage_new_trips(change)
-            staged = open_loads(change).where("step = 'staging'")
+            staged = open_loads(change).where("step = 'staging' AND error IS NULL")
             change.append(OPEN_EVENTS, next_events(staged, event("marts")))
+            self._gate(STAGED.name, change)
 
-    def _finalize(self) -> None:
-        """Close the loads that have failed or been loaded, and write their ledger entries.
+    def _aggregate(self, marts: Sequence[Mart]) -> None:
+        with self._failing_on_error(("marts",)), self._store.change() as change:
+            for mart in marts:
+                refresh.aggregate_new_trips(change, [mart])
+                self._gate(mart.name, change)
+
+    @contextmanager
+    def _failing_on_error(
+        self, steps: Sequence[str], among: DataFrame | None = None
+    ) -> Iterator[None]:
+        """Turn an error into the failure of the loads that stand at one of ``steps``.
 
-        Any refresh still outstanding is part of the same change: a completed load is in the marts.
+        A job that is interrupted or overtaken by another has not failed, and neither has one that
+        cannot even store the failure. Its loads stay open for the next run.
         """
+        try:
+            yield
+        except (InterruptedError, ConcurrentChangeError):
+            raise
+        except Exception as error:
+            _log.exception("failing the loads at step %s", " or ".join(steps))
+            with scratch_scope(self.warehouse.spark), self._store.change() as change:
+                loads = open_loads(change).where(F.isnull("error") & F.col("step").isin(*steps))
+                if among is not None:
+                    loads = loads.join(among, "ingestion_id", "left_semi")
+                message = f"{type(error).__name__}: {error}"[:_ERROR_CHARS]
+                _fail(change, materialize(loads.withColumn("error", F.lit(message))))
+
+    def _finalize(self) -> None:
+        """Close the loads that have failed or are in both marts, and write their ledger entries."""
         with scratch_scope(self.warehouse.spark), self._store.change() as change:
-            refresh.stage_new_trips(change)
-            refresh.aggregate_new_trips(change, MARTS)
-            events, ended = change.read(OPEN_EVENTS), open_loads(change).where("NOT is_waiting")
+            is_counted = all(refresh.is_current(change, mart) for mart in MARTS)
+            ended = open_loads(change).where(f"error IS NOT NULL OR step = 'marts' AND {is_counted}")
+            events = change.read(OPEN_EVENTS)
             still_open = events.join(ended, "ingestion_id", "left_anti")
             change.replace(OPEN_EVENTS, change.parts(OPEN_EVENTS), still_open)
             endings = next_events(ended, event("finalize"), or_fail="finalize")
@@ -217,10 +265,12 @@ def new_requests(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table(requests)).withColumn("requested_at", F.now())
 
 
-def ingest(requests: DataFrame, landing_dir: str, warehouse_dir: str) -> DataFrame:
+def ingest(
+    requests: DataFrame, landing_dir: str, warehouse_dir: str, strict: bool = True
+) -> DataFrame:
     """Load the requested files and return the outcome of each request."""
     warehouse = Warehouse(requests.sparkSession, warehouse_dir)
-    Ingestion(warehouse, landing_dir).run(requests)
+    Ingestion(warehouse, landing_dir, strict).run(requests)
     return load_report(warehouse).join(requests, "ingestion_id", "left_semi")
 
 
@@ -232,9 +282,9 @@ def ingest_and_average(requests: DataFrame, landing_dir: str, warehouse_dir: str
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
-    """Each load's file, status and counters, and the step at which it failed if it did."""
+    """Each load's file, status and counters, and the step at which its last attempt failed."""
     failures = warehouse.table("status_events").where("status = 'failed'").groupBy("ingestion_id")
-    failures = failures.agg(F.min_by("step", "seq").alias("step"))
+    failures = failures.agg(F.expr("max_by(step, struct(step != 'finalize', seq)) AS step"))
     return (
         warehouse.table("ledger")
         .withColumnRenamed("id", "ingestion_id")
@@ -244,29 +294,61 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _held(per_load: DataFrame) -> DataFrame:
+    """Compute a table of at most one short row per load of a batch, and keep it in memory."""
+    return per_load.sparkSession.createDataFrame(per_load.toArrow(), per_load.schema)
+
+
+def _report(change: Change, events: DataFrame) -> None:
+    """Store a few events for each load of a batch."""
+    change.append(OPEN_EVENTS, events.coalesce(1))
+
+
+def _open(change: Change, loads: DataFrame) -> None:
+    created = event("create", event_time=F.col("requested_at"), file_path=F.col("file_path"))
+    change.append(OPEN_EVENTS, next_events(loads, created))
+
+
+def _fail(change: Change, loads: DataFrame) -> None:
+    """Fail loads at their ``step``. Those that have stored trips take them and their counts back."""
+    loaded, waiting = loads.where("NOT is_waiting"), loads.where("is_waiting")
+    if not loaded.isEmpty():
+        withdraw_loads(change, loaded)
+    taken_back = event("load", rows_loaded=F.lit(0), rows_rejected=F.lit(0))
+    failed = failure(F.col("step"))
+    events = next_events(loaded, taken_back, failed).union(next_events(waiting, failed))
+    change.append(OPEN_EVENTS, events)
+
+
 def _unseen(state: Snapshot, requests: DataFrame) -> DataFrame:
     """The requests with a new id, once each. The ledger is cut down to them before it is joined."""
-    known = state.read(OPEN_EVENTS).select("ingestion_id").union(state.read(LEDGER).select("id"))
-    seen = known.join(requests, "ingestion_id", "left_semi")
+    seen = known_loads(state).join(requests, "ingestion_id", "left_semi")
     return requests.dropDuplicates(["ingestion_id"]).join(seen, "ingestion_id", "left_anti")
 
 
-def _with_validation_error(loads: DataFrame, inspection: Inspection) -> DataFrame:
-    error = """CASE
-        WHEN is_found IS NULL THEN 'file not found: ' || file_path
-        WHEN problem = 'missing_columns' THEN 'missing columns: ' || missing_columns
-        WHEN problem = 'bad_point' THEN 'malformed point in row ' || bad_row
-    END AS error"""
-    verdicts = inspection.verdicts().withColumn("is_found", F.lit(True))
-    return loads.join(verdicts, "location", "left").selectExpr(*loads.columns, error)
+def _with_error(loads: DataFrame, faults: DataFrame) -> DataFrame:
+    with_fault = loads.join(faults, "location", "left")
+    return with_fault.select(*loads.columns, error_message().alias("error"))
 
 
 def _append_new_trips(change: Change, trips: DataFrame) -> None:
-    """Give trips unused ids and a load time after all earlier ones, and add them to raw."""
+    """Give trips unused ids and a load time after all earlier ones, and add them to raw.
+
+    Every task writes a file for each month that it meets. Late trips are therefore gathered by
+    month first, while those of the batch's main months are written where they are.
+    """
+    trips = with_trip_month(trips)
+    # One row per calendar month.
+    months = dict(trips.groupBy(F.unix_date("trip_month")).count().collect())
+    main = [month for month in months if months[month] >= _MAIN_MONTH_SHARE * sum(months.values())]
+    if len(main) < len(months):
+        is_main = F.unix_date("trip_month").isin(main)
+        trips = trips.where(is_main).union(trips.where(~is_main).hint("rebalance", "trip_month"))
+
     now = to_micros(datetime.now(timezone.utc))
     loaded_at = max(now, (refresh.newest_stored(change) or 0) + 1)
     new_id = F.monotonically_increasing_id() + change.marks.get(refresh.LAST_TRIP_ID, 0) + 1
     trips = trips.withColumns({"id": new_id, "ingested_at": instant(loaded_at)})
-    if added := change.append(RAW, with_trip_month(trips), loaded_at).result():
+    if added := change.append(RAW, trips, loaded_at).result():
         change.marks[RAW.name] = loaded_at
         change.marks[refresh.LAST_TRIP_ID] = refresh.load_span(change.read(RAW, added)).last_id

@@ -43,7 +43,7 @@ def open_loads(state: Snapshot) -> DataFrame:
     )
 
 
-def event(step: str, **fields: Column) -> Column:
+def event(step: str, /, **fields: Column) -> Column:
     """An event of ``step`` that happens now. ``fields`` add to it or override it."""
     values = {
         "status": F.lit(STEP_STATUSES[step]),
@@ -54,6 +54,19 @@ def event(step: str, **fields: Column) -> Column:
     return F.struct(*(values.get(name, F.lit(None)) for name in _BODY.names)).cast(_BODY)
 
 
+def failure(step: Column) -> Column:
+    """The event that a load fails at ``step``, for the reason in its ``error``."""
+    return event("finalize", status=F.lit("failed"), step=step, error=F.col("error"))
+
+
+def progress_events(loads: DataFrame, batch_size: int) -> DataFrame:
+    """An event with the running total for each of a load's ``full_batches``."""
+    number = F.explode(F.sequence(F.lit(1), "full_batches"))
+    batches = loads.where("full_batches > 0").withColumn("number", number)
+    batches = batches.withColumn("seq", F.expr("seq + number - 1"))
+    return next_events(batches, event("load", rows_loaded=F.col("number") * batch_size))
+
+
 def next_events(loads: DataFrame, *events: Column, or_fail: str | None = None) -> DataFrame:
     """The given events for every load, numbered on from its ``seq``.
 
@@ -61,7 +74,6 @@ def next_events(loads: DataFrame, *events: Column, or_fail: str | None = None) -
     """
     sequence = F.array(*events)
     if or_fail:
-        failure = event(or_fail, status=F.lit("failed"), error=F.col("error"))
-        sequence = F.when(F.isnull("error"), sequence).otherwise(F.array(failure))
+        sequence = F.when(F.isnull("error"), sequence).otherwise(F.array(failure(F.lit(or_fail))))
     numbered = loads.select(*EVENT_KEY, F.posexplode(sequence).alias("index", "event"))
     return numbered.selectExpr("ingestion_id", "seq + index + 1 AS seq", "event.*")

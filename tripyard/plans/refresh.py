@@ -4,7 +4,6 @@ New rows and the moved mark are published together, so a refresh that is repeate
 nothing twice. The mark is on load time, not trip time: a late trip still reaches its own week.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -15,7 +14,7 @@ from tripyard.functions.times import from_micros, instant, month_start, to_micro
 from tripyard.operators.corrections import loaded_after
 from tripyard.operators.staging import stage_trips
 from tripyard.plans.warehouse import MARTS, RAW, STAGED, Mart, Warehouse, with_trip_month
-from tripyard.sources.store import Change, Snapshot, Table
+from tripyard.sources.store import Change, Part, Snapshot, Table
 
 LAST_TRIP_ID = "last_trip_id"
 
@@ -91,20 +90,6 @@ def compact_partials(warehouse: Warehouse, mart: Mart, before: datetime) -> None
             change.replace(mart.partials, old, stamped(merged, max(int(p.partition) for p in old)))
 
 
-def compact_months(warehouse: Warehouse, max_batches: int = 16) -> None:
-    """Merge into full-sized files the batches of each month that has gained too many of them.
-
-    What an earlier compaction wrote is left alone.
-    """
-    with warehouse.store.change() as change:
-        for table in (RAW, STAGED):
-            fresh = [part for part in change.parts(table) if part.level == 0]
-            batches = Counter(part.partition for part in fresh)
-            if crowded := [part for part in fresh if batches[part.partition] > max_batches]:
-                rows = change.read(table, crowded).hint("rebalance", "trip_month")
-                change.replace(table, crowded, rows, level=1)
-
-
 def lots_by_load_time(trips: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
     """Divide trips at the given load times, to take in a long history one stretch at a time."""
     for cut in sorted(cuts):
@@ -134,6 +119,11 @@ def aggregate_new_trips(
             advance(change, mart.name, newest)
 
 
+def is_current(state: Snapshot, mart: Mart) -> bool:
+    """Whether a mart has counted every staged trip."""
+    return not _parts_after(state, STAGED, state.marks.get(mart.name))
+
+
 def reset_mart(change: Change, mart: Mart) -> None:
     """Empty a mart, so that its next refresh takes every staged trip."""
     change.drop(mart.partials, change.parts(mart.partials))
@@ -165,6 +155,10 @@ def advance(change: Change, mark: str, value: int) -> None:
     change.marks[mark] = max(value, change.marks.get(mark, value))
 
 
+def _parts_after(state: Snapshot, table: Table, mark: int | None) -> list[Part]:
+    return [part for part in state.parts(table) if mark is None or part.newest > mark]
+
+
 def _new_trips(
     change: Change, layer: str, source: Table | DataFrame
 ) -> tuple[DataFrame, int] | None:
@@ -174,7 +168,7 @@ def _new_trips(
     """
     mark = change.marks.get(layer)
     if isinstance(source, Table):
-        parts = [part for part in change.parts(source) if mark is None or part.newest > mark]
+        parts = _parts_after(change, source, mark)
         if not parts:
             return None
         return loaded_after(change.read(source, parts), mark), max(part.newest for part in parts)

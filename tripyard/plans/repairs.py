@@ -1,9 +1,15 @@
-"""Changing trips that are already published. All affected layers change in one step."""
+"""Changing trips that are already published. All affected layers change in one step.
+
+No stored file is rewritten. Old rows are withdrawn by listing their keys and new ones are appended,
+so a repair writes about as much as it changes. Compaction removes withdrawn rows for good.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tripyard.functions.times import instant
 from tripyard.operators.corrections import latest_versions, loaded_after
-from tripyard.operators.marts import GROUP_KEY, group_trips, weekly_difference
+from tripyard.operators.marts import GROUP_KEY, count_weekly, group_trips
 from tripyard.operators.staging import stage_trips
 from tripyard.plans import refresh
 from tripyard.plans.warehouse import (
@@ -13,7 +19,6 @@ from tripyard.plans.warehouse import (
     TRIP_GROUPS,
     WEEKLY_ROUTES,
     WEEKLY_TRIPS,
-    Mart,
     Warehouse,
     with_trip_month,
 )
@@ -21,6 +26,9 @@ from tripyard.scaling.lookup import Lookup
 from tripyard.sources.scratch import materialize, scratch_scope
 from tripyard.sources.store import Change
 
+_IDENTITY = ("id", "ingestion_id", "ingested_at")
+_COUNTED_BY = (*GROUP_KEY, "trip_datetime", "region", "week_start")
+
 
 def merge_corrections(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert corrected and new trips into the staged table by id, and repair the marts.
@@ -29,28 +37,28 @@ def merge_corrections(warehouse: Warehouse, updates: DataFrame) -> None:
     The raw table stays as it was loaded.
     """
     with scratch_scope(warehouse.spark), warehouse.store.change() as change:
-        _catch_up(change)
+        # The mark is about to move, and would otherwise pass over raw trips not yet staged.
+        refresh.stage_new_trips(change)
         fresh = loaded_after(updates, change.marks.get(STAGED.name))
-        winners = materialize(with_trip_month(stage_trips(latest_versions(fresh))))
-        span = refresh.load_span(winners)
+        span = refresh.load_span(fresh)
         if span.newest is None:
             return
-        replaced = change.delete(STAGED, Lookup(winners.select("id"), ["id"]))
-        change.append(STAGED, winners, span.newest)
+        before, ids = change.read(STAGED), fresh.select("id")
+        change.withdraw(STAGED, ids.distinct())
+        change.append(STAGED, with_trip_month(stage_trips(latest_versions(fresh))), span.newest)
         refresh.advance(change, STAGED.name, span.newest)
         refresh.advance(change, refresh.LAST_TRIP_ID, span.last_id)
-        _repair_marts(change, replaced, winners)
+        # Nothing can be taken out of a sketch.
+        refresh.reset_mart(change, WEEKLY_ROUTES)
+        if built := [mart for mart in MARTS if mart.name in change.marks]:
+            _uncount(change, _matching(before, Lookup(ids, ["id"])))
+            refresh.aggregate_new_trips(change, built)
 
 
 def remove_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     """Take the trips of each ``ingestion_id`` in ``loads`` out of raw, staged and the marts."""
     with scratch_scope(warehouse.spark), warehouse.store.change() as change:
-        _catch_up(change)
-        unwanted = Lookup(loads.select("ingestion_id"), ["ingestion_id"])
-        change.delete(RAW, unwanted)
-        if affected := change.parts_with(STAGED, unwanted):
-            removed = change.delete(STAGED, unwanted, affected)
-            _repair_marts(change, removed, added=removed.limit(0))
+        withdraw_loads(change, loads)
 
 
 def remove_failed_loads(warehouse: Warehouse, ledger: DataFrame | None = None) -> None:
@@ -59,34 +67,60 @@ def remove_failed_loads(warehouse: Warehouse, ledger: DataFrame | None = None) -
     remove_loads(warehouse, ledger.where("status = 'failed'").selectExpr("id AS ingestion_id"))
 
 
-def _catch_up(change: Change) -> None:
-    """A repair may only withdraw what a mart has counted, so lagging layers are refreshed first."""
-    refresh.stage_new_trips(change)
-    refresh.aggregate_new_trips(change, [mart for mart in MARTS if mart.name in change.marks])
-
-
-def _repair_marts(change: Change, removed: DataFrame, added: DataFrame) -> None:
-    """Follow an exchange of staged trips in the marts that have been built."""
-
-    def complete(mart: Mart, partials: DataFrame) -> None:
-        change.marks[mart.name] = change.marks[STAGED.name]
-        change.append(mart.partials, refresh.stamped(partials, change.marks[mart.name]))
-
-    if WEEKLY_TRIPS.name in change.marks:
-        complete(WEEKLY_TRIPS, weekly_difference(removed, added))
-    if TRIP_GROUPS.name in change.marks:
-        complete(TRIP_GROUPS, _regroup(change, removed, added))
-    # Nothing can be taken out of a sketch.
-    refresh.reset_mart(change, WEEKLY_ROUTES)
-
-
-def _regroup(change: Change, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Withdraw the groups that lost a trip, and return the partials that complete the mart again.
-
-    A first or last trip time cannot be subtracted, so those groups are counted anew.
+def withdraw_loads(change: Change, loads: DataFrame) -> None:
+    """The work of :func:`remove_loads`. It refreshes no layer, so it also works when that fails."""
+    unwanted = Lookup(loads.select("ingestion_id"), ["ingestion_id"])
+    in_raw = materialize(unwanted.matches_in(change.read(RAW)).select("ingestion_id").distinct())
+    if not in_raw.isEmpty():
+        change.withdraw(RAW, in_raw)
+    removed = _matching(change.read(STAGED), unwanted)
+    if not removed.isEmpty():
+        change.withdraw(STAGED, removed.select("ingestion_id").distinct())
+        refresh.reset_mart(change, WEEKLY_ROUTES)
+        _uncount(change, removed)
+
+
+def _matching(staged: DataFrame, keys: Lookup) -> DataFrame:
+    return materialize(keys.matches_in(staged.select(*_IDENTITY, *_COUNTED_BY)))
+
+
+def _uncount(change: Change, removed: DataFrame) -> None:
+    """Take trips that have left the staged table out of each mart that has counted them."""
+    for mart in MARTS:
+        if (mark := change.marks.get(mart.name)) is None:
+            continue
+        is_counted = F.col("ingested_at") <= instant(mark)
+        counted = removed.where(is_counted)
+        if counted.isEmpty():
+            continue
+        if mart is WEEKLY_TRIPS:
+            partials = count_weekly(counted).withColumn("trip_count", -F.col("trip_count"))
+        else:
+            partials = _regroup(change, counted, change.read(STAGED).where(is_counted))
+        change.append(mart.partials, refresh.stamped(partials, mark))
+
+
+def _regroup(change: Change, removed: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The partials that take trips out of their groups.
+
+    A count can be subtracted, but a first or last time cannot. Only the groups that may have lost
+    one of those are withdrawn and counted anew.
     """
-    shrunk = Lookup(materialize(removed.select(*GROUP_KEY).distinct()), GROUP_KEY)
-    change.delete(TRIP_GROUPS.partials, shrunk)
-    needed = ["id", *GROUP_KEY, "trip_datetime"]
-    recounted = shrunk.join(change.read(STAGED).select(needed), "left_semi")
-    return group_trips(recounted.union(shrunk.join(added.select(needed), "left_anti")))
+    lost = materialize(group_trips(removed))
+    stored = Lookup(lost.select(*GROUP_KEY), GROUP_KEY).join(change.read(TRIP_GROUPS.partials))
+    spans = TRIP_GROUPS.merge(stored).selectExpr(
+        *GROUP_KEY, "first_trip_at AS first_of_all", "last_trip_at AS last_of_all"
+    )
+    at_an_end = "first_trip_at <= first_of_all OR last_trip_at >= last_of_all"
+    shortened = materialize(lost.join(spans, list(GROUP_KEY)).where(at_an_end).select(*GROUP_KEY))
+    anew = Lookup(shortened, GROUP_KEY)
+    subtracted = anew.join(lost, "left_anti").selectExpr(
+        *GROUP_KEY, "-trip_count AS trip_count", "NULL AS first_trip_at", "NULL AS last_trip_at"
+    )
+    if anew.is_empty():
+        return subtracted
+    change.withdraw(TRIP_GROUPS.partials, shortened)
+    # Staged files are ordered by origin, so most of them are skipped if few cells are concerned.
+    nearby = Lookup(shortened.select("origin_grid").distinct(), ["origin_grid"])
+    candidates = nearby.matches_in(remaining.select("id", *GROUP_KEY, "trip_datetime"))
+    return group_trips(anew.join(candidates, "left_semi")).union(subtracted)

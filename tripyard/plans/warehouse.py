@@ -12,7 +12,7 @@ from tripyard import schemas
 from tripyard.functions.times import from_micros, instant, month_start, to_micros
 from tripyard.operators import marts, sketches
 from tripyard.operators.ledger import TERMINAL_STATUSES, apply_events
-from tripyard.sources.follow import follow_until_terminal
+from tripyard.sources.follow import GRACE_SECONDS, follow_until_terminal
 from tripyard.sources.store import Snapshot, Store, Table
 
 
@@ -36,19 +36,24 @@ class Mart:
     merge: Callable[[DataFrame], DataFrame]
 
 
-def _partials(name: str, columns: StructType) -> Table:
+def _partials(name: str, columns: StructType, *withdrawn_by: tuple[str, ...]) -> Table:
     stamped = schemas.schema(columns, max_ingested_at=schemas.INSTANT, stamp=schemas.LONG)
-    return Table(name, stamped, partition_by="stamp")
+    return Table(name, stamped, partition_by="stamp", withdrawn_by=withdrawn_by)
 
 
-def _by_month(name: str, columns: StructType, *sort_by: str) -> Table:
-    return Table(name, schemas.schema(columns, trip_month=schemas.DATE), "trip_month", sort_by)
+def _by_month(name: str, columns: StructType, **options: tuple) -> Table:
+    return Table(name, schemas.schema(columns, trip_month=schemas.DATE), "trip_month", **options)
 
 
-RAW = _by_month("raw", schemas.RAW_TRIPS)
+BY_LOAD = ("ingestion_id",)
+BY_TRIP = ("id",)
+
+RAW = _by_month("raw", schemas.RAW_TRIPS, withdrawn_by=(BY_LOAD,))
 # Sorting by cell gives Parquet pages narrow coordinate ranges, which box filters skip by.
-STAGED = _by_month("staged", schemas.STAGED_TRIPS, "origin_grid")
-REJECTS = Table("rejects", schemas.REJECTS)
+STAGED = _by_month(
+    "staged", schemas.STAGED_TRIPS, sort_by=("origin_grid",), withdrawn_by=(BY_LOAD, BY_TRIP)
+)
+REJECTS = Table("rejects", schemas.REJECTS, withdrawn_by=(BY_LOAD,))
 LEDGER = Table("ledger", schemas.LEDGER, sort_by=("id",))
 STATUS_EVENTS = Table("status_events", schemas.RUN_EVENTS, sort_by=("ingestion_id", "seq"))
 # The events of loads still under way. They move to the two tables above when a load ends, so the
@@ -57,7 +62,7 @@ OPEN_EVENTS = Table("open_events", schemas.RUN_EVENTS, partition_by="step")
 
 TRIP_GROUPS = Mart(
     "trip_groups",
-    _partials("group_partials", schemas.TRIP_GROUPS),
+    _partials("group_partials", schemas.TRIP_GROUPS, marts.GROUP_KEY),
     marts.group_trips,
     marts.merge_groups,
 )
@@ -83,6 +88,11 @@ def with_trip_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_month", month_start("trip_datetime"))
 
 
+def known_loads(state: Snapshot) -> DataFrame:
+    """The ``ingestion_id`` of every load, open or ended, at least once each."""
+    return state.read(OPEN_EVENTS).select("ingestion_id").union(state.read(LEDGER).select("id"))
+
+
 def _ledger(state: Snapshot, only: str | None = None) -> DataFrame:
     """The stored entries brought up to date with the open loads, for all loads or ``only`` one."""
     entries, events = state.read(LEDGER), state.read(OPEN_EVENTS)
@@ -155,12 +165,18 @@ class Warehouse:
             raise UnknownLoadError(ingestion_id)
         return entry
 
-    def follow(self, ingestion_id: str) -> Iterator[Row]:
-        """A load's status events from its first on, as they come, until it completes or fails."""
+    def follow(self, ingestion_id: str, grace_seconds: float = GRACE_SECONDS) -> Iterator[Row]:
+        """The status events of a load's latest attempt, as they come, until it completes or fails.
+
+        An event that has overtaken another waits up to ``grace_seconds`` for it.
+        """
         self.load_status(ingestion_id)
+        is_own = F.col("ingestion_id") == ingestion_id
+        creations = self.table("status_events").where(is_own & (F.col("step") == "create"))
+        first_seq = creations.agg(F.max("seq")).first()[0] or 0
 
         def events(state: Snapshot) -> DataFrame:
-            own = _status_events(state).where(F.col("ingestion_id") == ingestion_id)
+            own = _status_events(state).where(is_own & (F.col("seq") >= first_seq))
             return own.withColumn("is_terminal", F.col("status").isin(*TERMINAL_STATUSES))
 
-        return follow_until_terminal(self.store, events)
+        return follow_until_terminal(self.store, events, first_seq, grace_seconds)

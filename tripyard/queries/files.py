@@ -1,18 +1,22 @@
 """Checking, reading and loading the landing files."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import instant, utc
+from tripyard.operators.parsing import FATAL_FAULTS
+from tripyard.operators.runs import attempts
+from tripyard.plans.diagnosis import diagnose
 from tripyard.plans.ingestion import Ingestion, ingest, ingest_and_average
 from tripyard.plans.warehouse import RAW, STAGED, TRIP_GROUPS, Warehouse
 from tripyard.queries import sql_parts as sql
 from tripyard.queries.inputs import landing_folder
 from tripyard.sources.landing import REQUIRED_COLUMNS, LandingFolder
 from tripyard.sources.scratch import scratch_path, scratch_scope
+from tripyard.sources.store import Snapshot
 from tripyard.sources.tables import read_table
 
 _NAMED_FIELDS = ", ".join(
@@ -20,6 +24,18 @@ _NAMED_FIELDS = ", ".join(
     for name in REQUIRED_COLUMNS
 )
 
+# In the outage drill, requests from these times on meet an error once this layer is written.
+OUTAGES = {
+    utc(2025, 4, 10): RAW.name,
+    utc(2025, 4, 17): STAGED.name,
+    utc(2025, 4, 24): TRIP_GROUPS.name,
+}
+
+
+def _looks_like_point(text: str) -> str:
+    return rf"regexp_matches({sql.stripped(text)}, '^POINT\s*\(\s*[-0-9.]+\s+[-0-9.]+\s*\)')"
+
+
 # The header and records of each file, what validation makes of them, and the outcome of each load.
 FILES_SQL = rf"""
 WITH file_rows AS (
@@ -39,8 +55,7 @@ WITH file_rows AS (
 ), bad_starts AS (
     SELECT file_path, (min(record_no) + 1)::INT AS bad_row
     FROM (SELECT file_path, record_no, unnest([origin_coord, destination_coord]) AS p FROM records)
-    WHERE record_no <= 3
-        AND NOT regexp_matches({sql.stripped("p")}, '^POINT\s*\(\s*[-0-9.]+\s+[-0-9.]+\s*\)')
+    WHERE record_no <= 3 AND NOT {_looks_like_point("p")}
     GROUP BY ALL
 ), verdicts AS (
     SELECT file_path,
@@ -102,6 +117,53 @@ SELECT ingestion_id, file_path, if(failed_step IS NULL, 'completed', 'failed') A
 FROM loads JOIN outcomes USING (file_path)"""
 
 
+def lenient_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load job with unstorable records rejected singly, and how many of those each load had."""
+    with _load_inputs(spark, data_dir) as (requests, landing_dir, warehouse_dir):
+        outcomes = ingest(requests, landing_dir, warehouse_dir, strict=False)
+    rejects = Warehouse(spark, warehouse_dir).table("rejects")
+    unstorable = rejects.where(F.col("reject_reason").isin(*FATAL_FAULTS)).groupBy("ingestion_id")
+    counts = unstorable.agg(F.count("*").alias("rows_unstorable"))
+    return outcomes.join(counts, "ingestion_id", "left").fillna({"rows_unstorable": 0})
+
+
+LENIENT_OUTCOMES_SQL = f"""{FILES_SQL}
+SELECT ingestion_id, file_path, if(failed_step = 'validate', 'failed', 'completed') AS status,
+    nullif(failed_step, 'load') AS failed_step, received AS rows_received,
+    received - rejected AS rows_loaded, rejected AS rows_rejected,
+    (SELECT count(*) FROM judged
+        WHERE judged.file_path = loads.file_path AND NOT bad_origin AND NOT bad_destination
+            AND reject_reason IS NOT NULL) AS rows_unstorable
+FROM loads JOIN outcomes USING (file_path)"""
+
+
+def diagnose_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request that cannot be loaded, the step, reason, record, column and value."""
+    landing = LandingFolder(spark, landing_folder(spark, data_dir))
+    return diagnose(read_table(spark, data_dir, "load_requests"), landing)
+
+
+LOAD_FAULTS_SQL = f"""{FILES_SQL}, faults AS (
+    SELECT file_path, problem AS reason, record_no, CASE problem
+        WHEN 'missing_columns' THEN missing_columns
+        WHEN 'bad_point' THEN if({_looks_like_point("origin_coord")},
+            'destination_coord', 'origin_coord') END AS bad_column
+    FROM (SELECT *, bad_row - 1::BIGINT AS record_no FROM verdicts WHERE problem IS NOT NULL)
+    LEFT JOIN records USING (file_path, record_no)
+    UNION ALL
+    SELECT file_path, reject_reason, record_no, CASE
+        WHEN trip.region = '' THEN 'region' WHEN t = '' THEN 'datetime'
+        WHEN trip.datasource = '' THEN 'datasource' WHEN bad_datetime THEN 'datetime'
+        WHEN trip.origin_lat + trip.origin_lon IS NULL THEN 'origin_coord'
+        ELSE 'destination_coord' END
+    FROM judged WHERE reject_reason NOT IN ('bad_origin', 'bad_destination')
+    QUALIFY record_no = min(record_no) OVER (PARTITION BY file_path))
+SELECT ingestion_id, file_path, failed_step, reason, record_no, bad_column,
+    [{sql.TEXT_COLUMNS}][list_position({list(REQUIRED_COLUMNS)}, bad_column)] AS bad_value
+FROM loads JOIN outcomes USING (file_path) JOIN faults USING (file_path)
+LEFT JOIN records USING (file_path, record_no)"""
+
+
 def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the requested files and return the raw table."""
     return _loaded(spark, data_dir, stop_after=RAW.name).table("raw").drop("trip_month")
@@ -112,12 +174,12 @@ LOADED_TRIPS_SQL = FILES_SQL + "SELECT * FROM loaded_trips"
 
 
 def rejected_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the requested files and return the records set aside, with load, file and reason."""
+    """Load the requested files and return the records set aside, with their place and reason."""
     return _loaded(spark, data_dir, stop_after=RAW.name).table("rejects")
 
 
 FILE_REJECTS_SQL = f"""{FILES_SQL}
-SELECT ingestion_id, file_path, {sql.TEXT_COLUMNS}, reject_reason
+SELECT ingestion_id, file_path, record_no, {sql.TEXT_COLUMNS}, reject_reason
 FROM loads JOIN judged USING (file_path) WHERE reject_reason IS NOT NULL"""
 
 
@@ -128,16 +190,18 @@ def load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_EVENTS_SQL = f"""{FILES_SQL}, stories AS (
-    SELECT *, ['pending create', 'running register', 'validating_csv validate'] || CASE failed_step
+    SELECT *, if(failed_step IS NULL, 4 + (received - rejected) // 25000, NULL) AS counted_at,
+        ['pending create', 'running register', 'validating_csv validate'] || CASE failed_step
         WHEN 'validate' THEN ['failed validate', 'failed finalize']
         WHEN 'load' THEN ['loading_raw load', 'failed load', 'failed finalize']
-        ELSE ['loading_raw load', 'loading_raw load', 'running_staging staging',
-            'running_marts marts', 'completed finalize'] END AS story
+        ELSE ['loading_raw load' FOR n IN generate_series(3, counted_at)]
+            || ['running_staging staging', 'running_marts marts', 'completed finalize'] END AS story
     FROM loads JOIN outcomes USING (file_path))
 SELECT ingestion_id, seq,
     split_part(story[seq + 1], ' ', 1) AS status, split_part(story[seq + 1], ' ', 2) AS step,
-    if(failed_step IS NULL AND seq = 4, received - rejected, NULL) AS rows_loaded,
-    if(failed_step IS NULL AND seq = 4, rejected, NULL) AS rows_rejected
+    if(seq BETWEEN 4 AND counted_at, least((seq - 3) * 25000, received - rejected), NULL)
+        AS rows_loaded,
+    if(seq = counted_at, rejected, NULL) AS rows_rejected
 FROM (SELECT *, unnest(range(len(story))) AS seq FROM stories)"""
 
 
@@ -178,6 +242,46 @@ def resume_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 LOADED_WEEKLY_TRIPS_SQL = FILES_SQL + sql.weekly_trips("loaded_trips")
 
 
+def retry_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outage drill that reports every attempt of every load.
+
+    The requests are run in four lots. The first is undisturbed; in the others the load step, staging
+    and the marts raise an error. Then all failed loads are run again from what is stored.
+    """
+    outages_begun = sum((F.col("requested_at") >= instant(at)).cast("int") for at in OUTAGES)
+    with _load_inputs(spark, data_dir) as (requests, landing_dir, warehouse_dir):
+        warehouse = Warehouse(spark, warehouse_dir)
+        for lot, layer in enumerate([None, *OUTAGES.values()]):
+            job = Ingestion(warehouse, landing_dir, gate=_outage_at(layer))
+            job.run(requests.where(outages_begun == lot))
+        Ingestion(warehouse, landing_dir).retry_failed()
+    return attempts(warehouse.table("status_events"))
+
+
+DRILL_ATTEMPTS_SQL = f"""{FILES_SQL}, first_attempts AS (
+    SELECT DISTINCT ingestion_id, outcomes.*, coalesce(failed_step, CASE
+        WHEN requested_at >= TIMESTAMPTZ '2025-04-24 00:00:00Z' THEN 'marts'
+        WHEN requested_at >= TIMESTAMPTZ '2025-04-17 00:00:00Z' THEN 'staging'
+        WHEN requested_at >= TIMESTAMPTZ '2025-04-10 00:00:00Z' THEN 'load' END) AS first_step
+    FROM load_requests JOIN outcomes USING (file_path)
+), attempts AS (
+    SELECT *, 1 AS attempt, first_step AS step FROM first_attempts
+    UNION ALL SELECT *, 2, failed_step FROM first_attempts WHERE first_step IS NOT NULL)
+SELECT ingestion_id, attempt, if(step IS NULL, 'completed', 'failed') AS status,
+    step AS failed_step, if(step IS NULL, received, 0) AS rows_received,
+    if(step IS NULL, received - rejected, 0) AS rows_loaded,
+    if(step IS NULL, rejected, 0) AS rows_rejected
+FROM attempts"""
+
+
+def _outage_at(broken_layer: str | None) -> Callable[[str, Snapshot], None]:
+    def gate(layer: str, _: Snapshot) -> None:
+        if layer == broken_layer:
+            raise ConnectionError(f"outage drill after writing {layer}")
+
+    return gate
+
+
 @contextmanager
 def _load_inputs(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, str, str]]:
     """The requests, a landing folder that lasts for the block, and a path for a new warehouse."""

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.functions.times import utc
+from tripyard.functions.times import month_start, utc
 from tripyard.operators import corrections, marts
 from tripyard.operators.staging import ENDS, POINT_COLUMNS, preview
-from tripyard.plans import refresh, repairs
+from tripyard.plans import compaction, refresh, repairs
 from tripyard.plans.warehouse import TRIP_GROUPS, WEEKLY_TRIPS, Mart, Warehouse
 from tripyard.queries import sql_parts as sql
 from tripyard.queries.inputs import empty_warehouse, raw_trips, staged_trips
@@ -119,6 +119,28 @@ COMPACTED_PARTIALS_SQL = _group_partials_sql(f"""(
     ) AS max_ingested_at FROM raw_trips)""")
 
 
+def compact_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one raw and one staged batch per month of loading, compact them, and count the files."""
+    warehouse, trips = empty_warehouse(spark), raw_trips(spark, data_dir)
+    # One row per calendar month.
+    months = sorted(trips.select(month_start("ingested_at")).distinct().collect())
+    cuts = [utc(month.year, month.month, 1) for (month,) in months[1:]]
+    for lot in refresh.lots_by_load_time(trips, cuts):
+        refresh.append_trips(warehouse, lot)
+        refresh.refresh_staged(warehouse)
+    before = warehouse.store.snapshot()
+    compaction.compact_trips(warehouse)
+    return compaction.compaction_report(before, warehouse.store.snapshot())
+
+
+# Without the numbers of files, which depend on how the work was divided.
+MONTHLY_BATCHES_SQL = f"""
+SELECT layer, date_trunc('month', {sql.utc("trip_datetime")})::DATE AS trip_month,
+    count(*) AS trip_count, max(ingested_at) AS max_ingested_at,
+    count(DISTINCT date_trunc('month', {sql.utc("ingested_at")})) AS batch_count
+FROM (SELECT *, unnest(['raw', 'staged']) AS layer FROM raw_trips) GROUP BY ALL"""
+
+
 def trip_groups_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """All groups of similar trips, numbered busiest first."""
     return marts.rank_groups(marts.group_trips(staged_trips(spark, data_dir)))

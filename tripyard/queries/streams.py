@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.plans.ingestion import Ingestion
+from tripyard.plans.ingestion import Ingestion, load_report
 from tripyard.queries import sql_parts as sql
 from tripyard.queries.files import FILES_SQL
-from tripyard.queries.inputs import empty_warehouse, raw_trips
+from tripyard.queries.inputs import empty_warehouse, landing_folder, raw_trips
 from tripyard.sources.scratch import scratch_path, scratch_scope
 from tripyard.sources.tables import read_table
 from tripyard.streaming.aggregates import BoxAveragesStream, TripGroupsStream, WeeklyTripsStream
 from tripyard.streaming.base import StoredStream
+from tripyard.streaming.files import watch_requests
 from tripyard.streaming.replay import replay_files, replay_tables
 from tripyard.streaming.status import RunBoardStream, StatusFeedStream
 from tripyard.streaming.trips import CompletedTripsStream, TripMergeStream
@@ -27,6 +28,18 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 FILE_TRIP_GROUPS_SQL = FILES_SQL + sql.trip_groups("file_trips")
 
 
+def watch_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the load requests as they arrive, and report the outcome of each from the ledger."""
+    warehouse = empty_warehouse(spark)
+    with scratch_scope(spark):
+        landing_dir = landing_folder(spark, data_dir)
+        replay_tables(
+            lambda requests: watch_requests(requests, landing_dir, warehouse.store.path),
+            {scratch_path(spark, "requests"): read_table(spark, data_dir, "load_requests")},
+        )
+    return load_report(warehouse)
+
+
 def stream_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar trips from a stream of unchecked text records."""
     job = TripGroupsStream(spark, scratch_path(spark, "groups"))
@@ -118,5 +131,6 @@ QUALIFY coalesce(seq <= min(seq) FILTER (is_terminal) OVER (PARTITION BY ingesti
 def _replayed(job: StoredStream, data_dir: str, *tables: str) -> DataFrame:
     spark = job.store.spark
     with scratch_scope(spark):
-        replay_tables(job, {scratch_path(spark, t): read_table(spark, data_dir, t) for t in tables})
+        inboxes = {scratch_path(spark, name): read_table(spark, data_dir, name) for name in tables}
+        replay_tables(job.start, inboxes)
     return job.current()

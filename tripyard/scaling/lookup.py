@@ -9,10 +9,11 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
-# Beyond that limit, keys with more rows than an average task are salted. They are found in a sample,
-# which steers only where rows are sent, never which rows come out.
+# Beyond that limit, keys with more rows than an average task are salted. They are found in a
+# sample, which steers only where rows are sent, never which rows come out.
 _HOT_KEY_SAMPLE = 0.01
 _MAX_SALTS = 1024
+_FILTER_LIMIT_BYTES = 16 << 10
 
 
 class Lookup:
@@ -57,6 +58,16 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return self._salted_join(rows, how, spread_by or rows.columns)
 
+    def matches_in(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table. A few keys become a filter, by which Parquet skips."""
+        if len(self.keys) > 1 or self.size_bytes > _FILTER_LIMIT_BYTES:
+            return self.join(rows, "left_semi")
+        return rows.where(F.col(self.keys[0]).isin(self._key_values))
+
+    @cached_property
+    def _key_values(self) -> list:
+        return [row[0] for row in self.table.select(self.keys).collect()]
+
     def can_broadcast(self) -> bool:
         """Whether the table is small enough, and the session has not turned broadcasts off."""
         threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

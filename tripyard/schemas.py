@@ -37,7 +37,9 @@ TEXT_RECORD = schema(
 )
 TRIP_RECORDS = schema(schema(ingestion_id=TEXT, record_no=LONG), TEXT_RECORD)
 QUARANTINED_RECORDS = schema(TRIP_RECORDS, reject_reason=TEXT)
-REJECTS = schema(schema(ingestion_id=TEXT, file_path=TEXT), TEXT_RECORD, reject_reason=TEXT)
+REJECTS = schema(
+    schema(ingestion_id=TEXT, file_path=TEXT, record_no=LONG), TEXT_RECORD, reject_reason=TEXT
+)
 
 TRIP = schema(
     region=TEXT,

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this encoding lets Parquet skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Month folders mix a few large files with many tiny ones, which at the default of 4 MB would
+    # look like most of the work.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column operator is slower than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The load job repeats a few hundred small plans per batch; the default cache holds 100.

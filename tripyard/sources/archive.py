@@ -1,17 +1,21 @@
 """Restoring landing files from a table of their lines (``file_path, line_no, line_text``)."""
 
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripyard.sources.filesystem import FileSystem
 from tripyard.sources.scratch import scratch_path
 
 _LINES_PER_PIECE = 8192
+_RENAMES_AT_ONCE = 64
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -34,8 +38,10 @@ def restore_on_mount(lines: DataFrame, folder: str) -> None:
     """Restore to a folder that every executor has mounted.
 
     Pieces are written at their byte offsets, so a large file is shared among tasks and a repeated
-    task only writes the same bytes again.
+    task only writes the same bytes again. A task that does not see a marker made for the purpose is
+    on a machine that does not share the folder, and fails before it writes.
     """
+    marker = os.path.join(folder, f"restoring-{uuid.uuid4().hex}")
     key = ["file_path", "piece"]
     lines = lines.withColumn("piece", F.expr(f"line_no div {_LINES_PER_PIECE}"))
     in_file = Window.partitionBy("file_path").orderBy("piece")
@@ -45,6 +51,8 @@ def restore_on_mount(lines: DataFrame, folder: str) -> None:
     placed = lines.repartition(*key).join(pieces, key).sortWithinPartitions("file_path", "line_no")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not os.path.isdir(marker):
+            raise OSError(f"{folder} is not shared with this executor")
         written = Counter()
         for batch in batches:
             for (file_path, start), texts in batch.groupby(["file_path", "start"])["line_text"]:
@@ -56,7 +64,11 @@ def restore_on_mount(lines: DataFrame, folder: str) -> None:
         yield pd.DataFrame({"bytes": [written.total()]})
 
     sizes = placed.select("file_path", "start", "line_text").mapInPandas(write, "bytes long")
-    sizes.write.format("noop").mode("append").save()
+    os.mkdir(marker)
+    try:
+        sizes.write.format("noop").mode("append").save()
+    finally:
+        os.rmdir(marker)
 
 
 def restore_by_renaming(lines: DataFrame, folder: str) -> None:
@@ -72,11 +84,17 @@ def restore_by_renaming(lines: DataFrame, folder: str) -> None:
     writer.partitionBy("file").text(staging)
 
     files = FileSystem(spark, folder)
-    for file_path, key in keyed.select("file_path", "file").distinct().toLocalIterator():
-        (name,) = files.names_in(f"{staging}/file={key}")
-        target = f"{folder}/{file_path}"
+
+    def put_in_place(file: Row) -> None:
+        (name,) = files.names_in(f"{staging}/file={file.file}")
+        target = f"{folder}/{file.file_path}"
         files.make_folder(target.rpartition("/")[0])
-        files.move(f"{staging}/file={key}/{name}", target)
+        files.move(f"{staging}/file={file.file}/{name}", target)
+
+    written = keyed.select("file_path", "file").distinct().toLocalIterator()
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as renames:
+        for some in batched(written, 64 * _RENAMES_AT_ONCE):
+            list(renames.map(put_in_place, some))
 
 
 def _if_inside_folder(value: Column) -> Column:

@@ -1,143 +1,121 @@
-"""From the lines of CSV files to their records, without giving a whole file to one task.
+"""From the lines of CSV files to numbered records, without giving a whole file to one task.
 
 Spark's CSV reader cannot split a file whose quoted fields may hold line breaks. Plain lines can be
 split anywhere, but a task does not know whether its block begins inside a quoted field. So each
 block is worked out for both cases, and a pass over one summary row per block picks the true one.
-"""
+Only the lines of records that span several are ever shuffled.
 
-from typing import NamedTuple
+A quote that is still open at the end of its file joins nothing: the line in which its record began
+and all later ones are records of their own.
+"""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.csv_text import ends_inside_quotes
+from tripyard.scaling.lookup import Lookup
+from tripyard.sources.quote_traces import with_traces
 from tripyard.sources.scratch import materialize
 
-# A longer record comes from a quote that was never closed. Its lines stay separate records.
-MAX_RECORD_BYTES = 64 << 20
+# A task cannot hold a longer record. Its text is null, and its file must be refused.
+MAX_RECORD_BYTES = 512 << 20
 
+_BLOCK = ["location", "block"]
 
-def without_line_ends(rows: DataFrame) -> DataFrame:
-    """Take the first half of a CRLF line end off ``text``."""
-    text = "if(endswith(text, chr(13)), left(text, length(text) - 1), text)"
-    return rows.withColumn("text", F.expr(text))
 
+class Records:
+    """What one scan of ``location, block, text`` finds. Blocks must be the same in every scan.
 
-class Records(NamedTuple):
-    """``location, record_no, text``. The header is record 0, and later empty lines are skipped."""
+    Records are ``location, record_no, text``. The header is record 0, and later empty lines are
+    skipped. ``stored`` holds those up to number ``leading`` and, unless ``leading_only``, all that
+    span several lines.
+    """
 
-    leading: DataFrame
-    """The header and first few records of each file; cheap to read."""
-    body: DataFrame
-    """All records but the headers."""
+    def __init__(self, lines: DataFrame, leading: int, leading_only: bool = False):
+        self._traced = with_traces(lines)
+        self._is_stored = F.expr(f"record_no <= {leading} OR is_piece AND NOT {leading_only}")
+        early = f"if_closed.records <= {leading + 1} AND (if_closed.is_piece OR NOT is_blank)"
+        outline = materialize(
+            self._traced.where(
+                f"may_end_block OR {early} OR if_closed.is_piece AND NOT {leading_only}"
+            )
+        )
+        self._blocks = materialize(_block_starts(outline))
+        found = _placed(outline.join(self._blocks.where("NOT starts_open"), _BLOCK))
 
+        # Blocks that turn out to begin inside quotes were outlined wrongly, and are read again.
+        misread = self._blocks.where(
+            f"starts_open AND (records_before <= {leading} OR NOT {leading_only})"
+        )
+        if checksums := {row[0] for row in misread.select(F.crc32("location")).collect()}:
+            files = lines.where(f"crc32(location) IN ({', '.join(map(str, checksums))})")
+            found = found.union(_placed(Lookup(misread, _BLOCK).join(with_traces(files))))
+        self.stored = materialize(_joined(found.where(self._is_stored)))
 
-def numbered_records(lines: DataFrame, leading: int = 0) -> Records:
-    """Find the records in ``location, block, line, text``; block and line give the file order."""
-    traced = materialize(_trace_blocks(lines))
-    # Stored, the block summaries have a known size, so Spark need not shuffle the lines again.
-    block_starts = materialize(_block_starts(traced))
-    record_no = F.expr("records_before + trace.records - int(NOT trace.ends_open)")
-    placed = (
-        traced.join(block_starts, ["location", "block"])
-        .withColumn("trace", F.expr("if(starts_open, if_open, if_closed)"))
-        .where("trace.is_piece OR NOT is_blank")
-        .select(*lines.columns, record_no.alias("record_no"), "trace.is_piece")
-    )
-    is_leading = F.col("record_no") <= leading
-    is_special = F.col("is_piece") | is_leading
-    special = _join_pieces(materialize(placed.where(is_special)))
-    records = placed.where(~is_special).select(*special.columns).union(special)
-    return Records(
-        leading=without_line_ends(special.where(is_leading)),
-        body=without_line_ends(records.where("record_no > 0")),
-    )
+    def body(self, files: DataFrame) -> DataFrame:
+        """All records but the headers of ``files``, each with the other columns of its file."""
+        carried = [name for name in files.columns if name != "location"]
+        blocks = Lookup(self._blocks.join(files, "location"), _BLOCK)
+        plain = _placed(blocks.join(self._traced, spread_by=["line"]), *carried)
+        plain = _without_line_ends(plain.where(~self._is_stored))
+        stored = self.stored.where("record_no > 0").join(files, "location")
+        return plain.select(stored.columns).union(stored)
 
 
-def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Accumulate ``open_if_closed`` and ``open_if_open`` along ``order``.
+def _block_starts(outline: DataFrame) -> DataFrame:
+    """Per block: whether it begins inside quotes, and how many records and lines come before it.
 
-    They say whether a step ends inside quotes if it begins outside or inside them; afterwards they
-    say so of all steps up to this one. A step keeps, flips or fixes the state, so the outcome is
-    the last fixed state, or else the initial one, flipped as often as it was since.
+    Like a line, a block keeps, flips or fixes the quote state.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    flips = F.count_if(F.expr("open_if_closed AND NOT open_if_open")).over(so_far)
-    fixed = F.expr("if(open_if_closed = open_if_open, open_if_open != _flipped, NULL)")
-    return (
-        steps.withColumn("_flipped", flips % 2 == 1)
-        .withColumn("_fixed", F.last(fixed, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "open_if_closed": F.expr("coalesce(_fixed, false) != _flipped"),
-                "open_if_open": F.expr("coalesce(_fixed, true) != _flipped"),
-            }
-        )
-        .drop("_flipped", "_fixed")
-    )
-
+    whole_file = Window.partitionBy("location")
+    in_file = whole_file.orderBy("block", "line")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
 
-def _trace_blocks(lines: DataFrame) -> DataFrame:
-    """Describe each line twice: if its block begins outside quotes, and if it begins inside."""
-    in_block = Window.partitionBy("location", "block").orderBy("line")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    text = F.col("text")
-    steps = lines.withColumns(
-        {
-            "open_if_closed": ends_inside_quotes(text),
-            "open_if_open": ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
-    is_header = F.expr("block = 0") & F.lag("line").over(in_block).isNull()
-    states = _chain_quote_states(steps, in_block).withColumn(
-        "is_blank", text.isin("", "\r") & ~is_header
-    )
-
-    def trace(ends_open: str, starts_open: bool) -> Column:
-        begins_open = F.lag(ends_open, 1, starts_open).over(in_block)
-        return F.struct(
-            F.col(ends_open).alias("ends_open"),
-            (begins_open | F.col(ends_open)).alias("is_piece"),
-            F.count_if(F.expr(f"NOT {ends_open} AND NOT is_blank")).over(so_far).alias("records"),
-        )
+    def sum_before(amount: Column | str) -> Column:
+        return F.zeroifnull(F.sum(amount).over(before))
 
-    return states.select(
-        *lines.columns,
-        "is_blank",
-        F.lead("line").over(in_block).isNull().alias("ends_block"),
-        trace("open_if_closed", False).alias("if_closed"),
-        trace("open_if_open", True).alias("if_open"),
+    flips = F.expr("int(if_closed.ends_open AND NOT if_open.ends_open)")
+    fixed = F.expr("if(if_closed.ends_open = if_open.ends_open, if_open.ends_open != flipped, NULL)")
+    unclosed = F.expr("if(records_before + state.records = closed_records, state.open_lines, 0)")
+    return (
+        outline.where("may_end_block")
+        .withColumn("next_block", F.lead("block").over(in_file))
+        .where("NOT next_block <=> block")
+        .withColumn("flipped", sum_before(flips) % 2 == 1)
+        .withColumn("fixed", F.last(fixed, ignorenulls=True).over(before))
+        .withColumn("starts_open", F.expr("ifnull(fixed, false) != flipped"))
+        .withColumn("state", F.expr("if(starts_open, if_open, if_closed)"))
+        .withColumn("records_before", sum_before("state.records"))
+        .withColumn("closed_records", F.sum("state.records").over(whole_file))
+        .withColumn("unclosed_before", sum_before(unclosed))
+        .select(*_BLOCK, "starts_open", "records_before", "closed_records", "unclosed_before")
     )
 
 
-def _block_starts(traced: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, and how many records end before it."""
-    in_file = Window.partitionBy("location").orderBy("block")
-    blocks = traced.where("ends_block").selectExpr(
-        "location",
-        "block",
-        "if_closed",
-        "if_open",
-        "if_closed.ends_open AS open_if_closed",
-        "if_open.ends_open AS open_if_open",
-    )
-    records = F.expr("if(starts_open, if_open.records, if_closed.records)")
+def _placed(lines: DataFrame, *carried: str) -> DataFrame:
+    """Give traced lines, joined to their block's start, the number of their record."""
     return (
-        _chain_quote_states(blocks, in_file)
-        .withColumn("starts_open", F.lag("open_if_closed", 1, False).over(in_file))
-        .withColumn("records_before", F.sum(records).over(in_file) - records)
-        .select("location", "block", "starts_open", "records_before")
+        lines.withColumn("state", F.expr("if(starts_open, if_open, if_closed)"))
+        .withColumn("number", F.expr("records_before + state.records - int(NOT state.ends_open)"))
+        .withColumn("is_piece", F.expr("state.is_piece AND number < closed_records"))
+        .where("is_piece OR NOT is_blank")
+        .selectExpr(
+            *(*_BLOCK, "line", "text", "is_piece", *carried),
+            "number + if(number < closed_records, 0, unclosed_before + state.open_lines - 1)"
+            " AS record_no",
+        )
     )
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
+def _joined(pieces: DataFrame) -> DataFrame:
     record = ["location", "record_no"]
-    sizes = pieces.groupBy(*record).agg(F.expr("sum(octet_length(text) + 1) AS size"))
-    kept_apart = F.expr(f"if(size > {MAX_RECORD_BYTES}, struct(block, line), NULL)")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    return (
-        pieces.join(sizes, record)
-        .groupBy(*record, kept_apart)
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-        .select(*record, "text")
-    )
+    fits = F.sum(F.octet_length("text") + 1).over(Window.partitionBy(*record)) <= MAX_RECORD_BYTES
+    held = F.collect_list(F.when(F.col("fits"), F.struct("block", "line", "text")))
+    text = F.when(F.col("fits"), F.array_join(F.sort_array(held)["text"], "\n"))
+    records = pieces.withColumn("fits", fits).groupBy(*record, "fits").agg(text.alias("text"))
+    return _without_line_ends(records.drop("fits"))
+
+
+def _without_line_ends(rows: DataFrame) -> DataFrame:
+    """Take the first half of a CRLF line end off ``text``."""
+    text = "if(endswith(text, chr(13)), left(text, length(text) - 1), text)"
+    return rows.withColumn("text", F.expr(text))

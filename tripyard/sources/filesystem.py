@@ -1,6 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import os
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,10 +13,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+class FolderSize(NamedTuple):
+    """How much a folder holds."""
+
+    files: int
+    bytes: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,9 +36,26 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        """Whether there is a file at ``path``."""
-        return self._system.isFile(self._path(path))
+    def file_size(self, path: str) -> int | None:
+        """The length of the file at ``path``; null if there is none."""
+        location = self._path(path)
+        if self._system.isFile(location):
+            return self._system.getFileStatus(location).getLen()
+        return None
+
+    def folder_size(self, folder: str) -> FolderSize:
+        """The number and total length of the files below ``folder``."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return FolderSize(summary.getFileCount(), summary.getLength())
+
+    def files_below(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The full path and length of every file in a folder tree, whatever its name."""
+        for entry in self._system.listStatus(self._path(folder)):
+            path = entry.getPath().toString()
+            if entry.isDirectory():
+                yield from self.files_below(path)
+            else:
+                yield path, entry.getLen()
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it does not exist."""
@@ -65,6 +93,19 @@ class FileSystem:
         finally:
             stream.close()
 
+    def link_or_copy(self, source: str, target: str) -> None:
+        """Make a file readable under a new full path too, which may be on another file system."""
+        settings, new = self._system.getConf(), self._path(target)
+        other = new.getFileSystem(settings)
+        other.mkdirs(new.getParent())
+        is_mounted = source.startswith("file:")
+        if is_mounted and target.startswith("file:"):
+            os.symlink(source.removeprefix("file:"), target.removeprefix("file:"))
+        else:
+            own = self._system.getRawFileSystem() if is_mounted else self._system
+            utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+            utilities.copy(own, self._path(source), other, new, False, False, settings)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         if not self.exists(target) and self._system.rename(self._path(source), self._path(target)):

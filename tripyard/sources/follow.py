@@ -1,5 +1,6 @@
 """Following the status of one load as it is published to a store."""
 
+import math
 import time
 from collections.abc import Callable, Iterator
 
@@ -7,23 +8,35 @@ from pyspark.sql import DataFrame, Row
 
 from tripyard.sources.store import Snapshot, Store
 
+GRACE_SECONDS = 10.0
+
 _PROBE_SECONDS = 0.25
 
 
-def follow_until_terminal(store: Store, read: Callable[[Snapshot], DataFrame]) -> Iterator[Row]:
+def follow_until_terminal(
+    store: Store, read: Callable[[Snapshot], DataFrame], first_seq: int, grace_seconds: float
+) -> Iterator[Row]:
     """Yield each row of ``read`` once, by ``seq``, up to the first that ``is_terminal``.
 
-    Stored rows are replayed first, so following a finished load ends at once. While nothing is
-    published no Spark job runs: waiting is a probe for the next manifest file.
+    Rows may overtake each other. One that stands behind a gap in ``seq`` is therefore held back
+    until the gap is filled, but for no longer than ``grace_seconds`` from when it was first seen.
+    Stored rows are replayed first, so following a finished load ends. While nothing is published no
+    Spark job runs: waiting is a probe for the next manifest file.
     """
-    delivered = set()
+    delivered, due_at, next_seq = set(), {}, first_seq
     while True:
-        state = store.snapshot()
+        now, state, wake_at = time.monotonic(), store.snapshot(), math.inf
         for row in read(state).orderBy("seq").toLocalIterator():
-            if row.seq not in delivered:
+            if row.seq in delivered:
+                continue
+            due = due_at.setdefault(row.seq, now + grace_seconds)
+            if row.seq <= next_seq or (due <= now and wake_at == math.inf):
                 delivered.add(row.seq)
+                next_seq = max(next_seq, row.seq + 1)
                 yield row
-            if row.is_terminal:
-                return
-        while store.version() == state.version:
+                if row.is_terminal:
+                    return
+            elif wake_at == math.inf:
+                wake_at = due
+        while store.version() == state.version and time.monotonic() < wake_at:
             time.sleep(_PROBE_SECONDS)

@@ -5,42 +5,42 @@ would silently swap origin and destination. Files are therefore scanned as lines
 them splittable, and fields are picked by the positions that each file's header gives them.
 """
 
-import re
-import zlib
+import csv
 from collections.abc import Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
-from tripyard.functions.csv_text import ends_inside_quotes, split_fields, unquoted
+from tripyard.functions.csv_text import split_fields, unquoted
 from tripyard.functions.points import looks_like_point
 from tripyard.functions.text import null_if_empty
-from tripyard.scaling.lookup import Lookup
-from tripyard.sources.csv_records import Records, numbered_records, without_line_ends
-from tripyard.sources.filesystem import FileSystem, literal_path
+from tripyard.sources.csv_records import Records
+from tripyard.sources.filesystem import FileSystem
 from tripyard.sources.scratch import materialize
+from tripyard.sources.text_files import TextFiles, is_hidden
 
 REQUIRED_COLUMNS = tuple(schemas.TEXT_RECORD.names)
 
 # So many records at the start of a file must hold well-formed points.
 SAMPLE_RECORDS = 3
 
-# With more files than this that wrap records over lines, all files are read as if they did.
-MAX_WRAPPED_FILES = 10_000
+# Jobs inspect no more files than this in one go, which bounds their lists and per-file tables.
+MAX_FILES_AT_ONCE = 10_000
 
-_POSITIONS = tuple(f"{column}_at" for column in REQUIRED_COLUMNS)
+# To validate a file of more than so many bytes, a job of its own first tries its first lines alone.
+LARGE_FILE_BYTES = 64 << 20
+_FIRST_LINES = 16
 
+_POSITIONS = tuple(f"{column}_at" for column in REQUIRED_COLUMNS)
+_VERDICT = ("problem", "missing_columns", "bad_row", "bad_column", "bad_value")
 
-class UnreadableFileError(Exception):
-    """A file exists but cannot be read to its end, like a damaged archive."""
 
-    def __init__(self, location: str):
-        super().__init__(location)
-        self.location = location
+class UnreadableFilesError(OSError):
+    """Files exist but cannot be read to their ends, like damaged archives."""
 
 
 @dataclass(frozen=True)
@@ -48,22 +48,21 @@ class Inspection:
     """What a first pass over some files found, and the means to read those that passed."""
 
     _files: DataFrame
-    _texts: DataFrame
+    _records: Records
 
     def verdicts(self) -> DataFrame:
-        """``location, problem, missing_columns, bad_row`` for each file that has any line."""
-        return self._files.select("location", "problem", "missing_columns", "bad_row")
+        """``location``, ``problem`` and the details of that problem, for each file."""
+        return self._files.select("location", *_VERDICT)
 
-    def records(self) -> DataFrame:
-        """``location`` and the five text fields of every record in the files without a problem."""
-        valid = self._files.where("problem IS NULL")
-        layouts = Lookup(valid.select("location", "header_line", *_POSITIONS), ["location"])
-        texts = layouts.join(self._texts).where("line IS NULL OR line != header_line")
-        return _named_fields(texts, "location")
+    def records(self, despite_bad_points: bool = False) -> DataFrame:
+        """``location, record_no`` and the five text fields of the files without a problem."""
+        wanted = f"problem IS NULL OR problem = 'bad_point' AND {despite_bad_points}"
+        layouts = self._files.where(wanted).select("location", *_POSITIONS)
+        return _named_fields(self._records.body(layouts), "location", "record_no")
 
 
 class LandingFolder:
-    """A folder tree of trip files. As everywhere in Spark, names starting with . or _ are hidden.
+    """A folder tree of trip files, which may have any names.
 
     A file's ``location`` is its full path with the scheme. ``file_path`` is what users write:
     relative to the folder, or absolute on the same file system.
@@ -81,29 +80,33 @@ class LandingFolder:
         return (
             F.when(path.startswith(self._system_root), path)
             .when(path.startswith("/"), F.concat(F.lit(self._system_root.rstrip("/")), path))
-            .otherwise(F.concat(F.lit(f"{self.path}/"), path))
+            .otherwise(F.concat_ws("", F.lit(f"{self.path}/"), path))
         )
 
     def file_path_of(self, location: str) -> Column:
         """The path, relative to the folder, of a file inside it."""
         return F.substr(location, F.lit(len(self.path) + 2))
 
-    def read(self) -> DataFrame:
-        """``file_path, record_no`` and the five text fields of all files with a usable header."""
-        records = numbered_records(_lines(self._scan([self.path])))
-        headers = records.leading.select("location", F.col("text").alias("header"))
-        usable = _with_positions(headers).where("missing_columns IS NULL")
-        layouts = Lookup(materialize(usable.select("location", *_POSITIONS)), ["location"])
-        texts = layouts.join(records.body)
-        return _named_fields(texts, self.file_path_of("location").alias("file_path"), "record_no")
+    def read(self, skip_unreadable: bool = False) -> DataFrame:
+        """``file_path, record_no`` and the five text fields of all files with a usable header.
+
+        Files that cannot be read raise :class:`UnreadableFilesError`, unless they are to be skipped.
+        """
+        inspection = _inspect(self._all_files())
+        broken = inspection.verdicts().where("problem IN ('unreadable', 'record_too_long')")
+        if not skip_unreadable and (examples := broken.take(10)):
+            raise UnreadableFilesError(", ".join(file.location for file in examples))
+        records = inspection.records(despite_bad_points=True)
+        file_path = self.file_path_of("location").alias("file_path")
+        return records.select(file_path, "record_no", *REQUIRED_COLUMNS)
 
     def validate(self, expected: DataFrame | None = None) -> DataFrame:
         """Check every file in the folder, and that each ``file_path`` of ``expected`` is one.
 
-        ``problem`` is ``file_not_found``, ``missing_columns``, ``bad_point`` or null. ``bad_row``
-        counts the header as row 1.
+        ``problem`` is ``file_not_found``, ``unreadable``, ``missing_columns``, ``bad_point`` or
+        null. ``bad_row`` counts the header as row 1. Large files are read only as far as needed.
         """
-        verdicts = _check_starts(self._scan([self.path]))
+        verdicts = _inspect(self._all_files(), starts_only=True).verdicts()
         report = verdicts.select(
             self.file_path_of("location").alias("file_path"), "*", F.lit(True).alias("found")
         )
@@ -113,114 +116,72 @@ class LandingFolder:
         return report.select("file_path", problem.alias("problem"), "missing_columns", "bad_row")
 
     def inspect(self, locations: Collection[str]) -> Inspection:
-        """Check the given files without opening any other."""
-        is_wanted = _is_one_of(zlib.crc32(location.encode()) for location in locations)
-        try:
-            return _inspect(self._scan(self._roots(locations)).where(is_wanted))
-        except Py4JJavaError as error:
-            blamed = re.search(r"\[FAILED_READ_FILE\S*\] .*? file (\S+)\.\s", str(error))
-            location = blamed and unquote(blamed[1]).replace("file:///", "file:/", 1)
-            if location not in locations:
-                raise
-            raise UnreadableFileError(location) from error
-
-    def _roots(self, locations: Iterable[str]) -> list[str]:
-        """What Spark must list: the folders of files below this one, and other files singly."""
-        folders, files = set(), set()
-        for location in locations:
-            if ".." in location.split("/"):
-                continue
-            if location.startswith(f"{self.path}/"):
-                folders.add(location.rpartition("/")[0])
-            elif location.startswith(self._system_root):
-                files.add(location)
-        return sorted([*filter(self._files.exists, folders), *filter(self._files.is_file, files)])
-
-    def _scan(self, roots: list[str]) -> DataFrame:
-        paths = [literal_path(root) for root in roots]
-        text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        uri = "_metadata.file_path"
-        return text.selectExpr(
-            f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri}) AS location",
-            "_metadata.file_block_start AS block",
-            "value AS text",
-        )
-
-
-def _lines(text: DataFrame) -> DataFrame:
-    """Add ``line``, which rises through each block. It is comparable within one scan only."""
-    return text.withColumn("line", F.monotonically_increasing_id())
-
-
-def _wrapped_files(outline: DataFrame) -> Column | None:
-    """A filter for the files in whose outline a line ends inside quotes, if there are any."""
-    checksums = outline.where(ends_inside_quotes(F.col("text"))).select(F.crc32("location"))
-    found = [row[0] for row in checksums.distinct().take(MAX_WRAPPED_FILES + 1)]
-    if not found:
-        return None
-    return _is_one_of(found) if len(found) <= MAX_WRAPPED_FILES else F.lit(True)
-
-
-def _with_wrapped_starts(starts: DataFrame, records: Records) -> DataFrame:
-    """Add the first numbered records of wrapped files to the first lines of the others."""
-    as_lines = records.leading.selectExpr("location", "0L AS block", "record_no AS line", "text")
-    return starts.unionByName(as_lines)
-
-
-def _check_starts(text: DataFrame) -> DataFrame:
-    """Judge files without preparing to read them. Line breaks further down then do not matter."""
-    starts = materialize(_first_lines(without_line_ends(_lines(text)), F.expr("text = ''")))
-    if (is_wrapped := _wrapped_files(starts)) is not None:
-        records = numbered_records(_lines(text.where(is_wrapped)), SAMPLE_RECORDS)
-        starts = _with_wrapped_starts(starts.where(~is_wrapped), records)
-    return _judge_files(starts)
-
-
-def _inspect(text: DataFrame) -> Inspection:
-    """Scan files once, to judge them and to find out how each must be read.
-
-    Most files hold one record per line and are later parsed straight off a second scan. Only those
-    with a line break inside a quoted field pay for a shuffle.
-    """
-    starts = materialize(_outline(without_line_ends(_lines(text))))
-    body = without_line_ends(text).where("text != ''").where(~_may_be_header())
-    texts = starts.where(_may_be_header()).unionByName(body, allowMissingColumns=True)
-    if (is_wrapped := _wrapped_files(starts)) is not None:
-        records = numbered_records(_lines(text.where(is_wrapped)), SAMPLE_RECORDS)
-        starts = _with_wrapped_starts(starts.where(~is_wrapped), records)
-        joined = records.body.drop("record_no")
-        texts = joined.unionByName(texts.where(~is_wrapped), allowMissingColumns=True)
-    return Inspection(materialize(_judge_files(starts)), texts)
-
-
-def _is_one_of(checksums: Iterable[int]) -> Column:
-    """A filter on ``location`` that Spark applies to its file listing, before opening anything.
-
-    Checksums keep the plan small. A collision only lets one more file into a scan.
-    """
-    listed = ", ".join(f"{checksum}L" for checksum in sorted(set(checksums)))
-    return F.expr(f"crc32(location) IN ({listed})") if listed else F.lit(False)
-
-
-def _may_be_header() -> Column:
-    return F.expr(" AND ".join(f"contains(text, '{column}')" for column in REQUIRED_COLUMNS))
-
-
-def _first_lines(lines: DataFrame, *kind: Column) -> DataFrame:
-    """Per file and kind, enough lines for a header and the sample. Trimmed before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy("location", *kind).orderBy("block", "line"))
-    return lines.withColumn("rank", rank).where(f"rank <= {SAMPLE_RECORDS + 1}").drop("rank")
-
-
-def _outline(lines: DataFrame) -> DataFrame:
-    """Each file's first blank, open-quoted and other lines, and all that look like a header.
-
-    A scan cannot tell a file's header from a copy further down, which is a record. Such lines are
-    therefore read from the outline, where their order is known.
-    """
-    text = F.col("text")
-    kind = F.when(text == "", "blank").when(ends_inside_quotes(text), "open").otherwise("other")
-    return _first_lines(lines, kind, F.when(_may_be_header(), F.col("line")))
+        """Check the given files, without listing a folder or opening any other file."""
+        with ThreadPoolExecutor() as lookups:
+            sizes = dict(zip(locations, lookups.map(self._size, locations)))
+        files = TextFiles(self.spark, sizes).where(lambda _, size: size is not None)
+        return _inspect(files, absent=sizes.keys() - files.sizes.keys())
+
+    def unlisted_by_spark(self) -> set[str]:
+        """The locations of the files that have no bytes, or a hidden name on their path."""
+        return {
+            location
+            for location, size in self._files.files_below(self.path)
+            if not size or any(map(is_hidden, location.removeprefix(self.path).split("/")))
+        }
+
+    def _all_files(self) -> TextFiles:
+        if not self._files.exists(self.path):
+            raise FileNotFoundError(f"no landing folder at {self.path}")
+        return TextFiles(self.spark, dict(self._files.files_below(self.path)))
+
+    def _size(self, location: str) -> int | None:
+        """Paths compare exactly, so one with a detour or a doubled slash names no file."""
+        is_direct = {"", ".", ".."}.isdisjoint(location.removeprefix(self._system_root).split("/"))
+        return self._files.file_size(location) if is_direct else None
+
+
+def _inspect(files: TextFiles, absent: Iterable[str] = (), starts_only: bool = False) -> Inspection:
+    """Scan files once, to judge them and, unless ``starts_only``, to prepare for reading them."""
+
+    def scan(readable: TextFiles) -> Records:
+        lines = _deciding_lines(readable) if starts_only else readable.lines()
+        return Records(lines, SAMPLE_RECORDS, starts_only)
+
+    records, unreadable = files.where(lambda _, size: size > 0).isolating_unreadable(scan)
+    problems = {
+        **{location: "missing_columns" for location, size in files.sizes.items() if size == 0},
+        **dict.fromkeys(unreadable, "unreadable"),
+        **dict.fromkeys(absent, "file_not_found"),
+    }
+    judged = materialize(_judge_files(records.stored))
+    if problems:
+        unread = pa.table({"location": list(problems), "problem": list(problems.values())})
+        lacking = F.when(F.col("problem") == "missing_columns", ",".join(sorted(REQUIRED_COLUMNS)))
+        unread = files.spark.createDataFrame(unread).withColumn("missing_columns", lacking)
+        judged = judged.unionByName(unread, allowMissingColumns=True)
+    return Inspection(judged, records)
+
+
+def _deciding_lines(files: TextFiles) -> DataFrame:
+    """The first lines of the large files that these are enough to judge, and all other lines."""
+    large = files.where(lambda _, size: size > LARGE_FILE_BYTES)
+    starts = large.first_lines(_FIRST_LINES) if large.sizes else {}
+    starts = {location: lines for location, lines in starts.items() if _passes_sample(lines)}
+    others = files.where(lambda location, _: location not in starts).lines()
+    if not starts:
+        return others
+    listed = pa.table({"location": list(starts), "lines": list(starts.values())})
+    lines = files.spark.createDataFrame(listed).selectExpr("location", "0L", "explode(lines)")
+    return others.union(lines)
+
+
+def _passes_sample(lines: list[str]) -> bool:
+    """Whether another record surely begins after the header and the sample."""
+    try:
+        return sum(map(bool, csv.reader(lines))) > SAMPLE_RECORDS + 1
+    except csv.Error:
+        return False
 
 
 def _with_positions(files: DataFrame) -> DataFrame:
@@ -239,37 +200,39 @@ def _with_positions(files: DataFrame) -> DataFrame:
     )
 
 
-def _judge_files(starts: DataFrame) -> DataFrame:
+def _judge_files(records: DataFrame) -> DataFrame:
     """One row per file with its column positions and verdict, from its first records."""
 
-    def has_points(record: Column) -> Column:
+    def points(record: Column) -> Column:
         fields = split_fields(record["text"])
-        origin, destination = (
-            looks_like_point(unquoted(F.get(fields, position)))
-            for position in ("origin_coord_at", "destination_coord_at")
+        return F.array(
+            *(
+                F.struct(
+                    (record["record_no"] + 1).cast("int").alias("bad_row"),
+                    F.lit(column).alias("bad_column"),
+                    null_if_empty(unquoted(F.get(fields, f"{column}_at"))).alias("bad_value"),
+                )
+                for column in ("origin_coord", "destination_coord")
+            )
         )
-        return origin & destination
 
     files = (
-        _first_lines(starts, F.expr("text = ''"))
+        records.where(f"record_no <= {SAMPLE_RECORDS} OR text IS NULL")
         .groupBy("location")
-        .agg(F.expr("sort_array(collect_list(struct(block, line, text))) AS first"))
-        .selectExpr(
-            "location",
-            "first[0].line AS header_line",
-            "first[0].text AS header",
-            "filter(first, (row, index) -> index > 0 AND row.text != '') AS sample",
-        )
-        .withColumn("sample", F.slice("sample", 1, SAMPLE_RECORDS))
+        .agg(F.expr("sort_array(collect_list(struct(record_no, text))) AS first"))
+        .withColumn("header", F.expr("first[0].text"))
     )
-    offender = F.nullifzero(F.array_position(F.transform("sample", has_points), False))
-    problem = F.when(F.isnotnull("missing_columns"), "missing_columns")
-    problem = problem.when(F.isnotnull("bad_row"), "bad_point")
+    sampled = F.flatten(F.transform(F.slice("first", 2, SAMPLE_RECORDS), points))
+    offenders = F.filter(sampled, lambda point: ~looks_like_point(point["bad_value"]))
+    problem = """CASE
+        WHEN exists(first, record -> record.text IS NULL) THEN 'record_too_long'
+        WHEN missing_columns IS NOT NULL THEN 'missing_columns'
+        WHEN offender IS NOT NULL THEN 'bad_point'
+    END AS problem"""
     return (
         _with_positions(files)
-        .withColumn("bad_row", F.when(F.isnull("missing_columns"), offender + 1).cast("int"))
-        .withColumn("problem", problem)
-        .drop("header", "sample")
+        .withColumn("offender", F.when(F.isnull("missing_columns"), F.get(offenders, 0)))
+        .selectExpr("location", *_POSITIONS, problem, "missing_columns", "offender.*")
     )
 
 

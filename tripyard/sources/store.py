@@ -7,6 +7,9 @@ leaves no trace for readers and can simply be run again::
 
     <store>/<table>/batch=<id>/[<partition column>=<value>/]*.parquet
     <store>/_manifests/<version>.json
+
+Rows are withdrawn by appending their keys to a side table, which hides them in all earlier batches
+until those are rewritten. Batch ids sort in the order in which the batches were written.
 """
 
 import json
@@ -15,17 +18,18 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripyard import schemas
 from tripyard.scaling.lookup import Lookup
-from tripyard.sources.filesystem import FileSystem, literal_path
+from tripyard.sources.filesystem import FileSystem, FolderSize, literal_path
 from tripyard.sources.parquet import write_parquet
 
 PARTS_PER_LEVEL = 12
@@ -37,12 +41,24 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table: its columns, the one that names its folders, and the order inside files."""
+    """A stored table: its columns, the one that names its folders, and the order inside files.
+
+    ``withdrawn_by`` lists the keys, each one or more columns, by which rows may be withdrawn.
+    """
 
     name: str
     schema: StructType
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    withdrawn_by: tuple[tuple[str, ...], ...] = ()
+
+    @cached_property
+    def withdrawals(self) -> dict[tuple[str, ...], "Table"]:
+        """The side table for each of those keys."""
+        return {
+            key: Table(f"{self.name}_withdrawn_{key[0]}", StructType([self.schema[c] for c in key]))
+            for key in self.withdrawn_by
+        }
 
 
 class Part(NamedTuple):
@@ -85,7 +101,31 @@ class Snapshot:
 
     def read(self, table: Table, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of ``table``, or of some of its parts, with the declared schema."""
-        return self._scan(table, self.parts(table) if parts is None else parts).drop("_folder")
+        return self.read_with_origin(table, parts).drop("_batch", "_folder", "_file")
+
+    def read_with_origin(self, table: Table, parts: Sequence[Part] | None = None) -> DataFrame:
+        """As :meth:`read`, with the ``_batch``, ``_folder`` and ``_file`` that hold each row."""
+        parts = self.parts(table) if parts is None else parts
+        rows = self._scan(table, parts)
+        for keys, hides in self._withdrawals(table, parts):
+            rows = rows.join(keys, hides, "left_anti")
+        return rows
+
+    def size_of(self, table: Table, part: Part) -> FolderSize:
+        """The files and bytes of one part."""
+        folder = f"{self.path}/{table.name}/{part.folder}"
+        return FileSystem(self.spark, folder).folder_size(folder)
+
+    def _withdrawals(self, table: Table, parts: Sequence[Part]) -> Iterator[tuple[DataFrame, Column]]:
+        """The lists of keys that are newer than any of ``parts``, and when one hides a row."""
+        oldest = min((part.folder for part in parts), default=None)
+        for key, listing in table.withdrawals.items() if parts else ():
+            if newer := [part for part in self.parts(listing) if part.folder > oldest]:
+                renamed = [f"_withdrawn_{column}" for column in (*key, "batch")]
+                keys = self._scan(listing, newer).select(*key, "_batch").toDF(*renamed)
+                equal = " AND ".join(f"{column} = _withdrawn_{column}" for column in key)
+                keys = F.broadcast(keys) if Lookup(keys, renamed).can_broadcast() else keys
+                yield keys, F.expr(f"{equal} AND _batch < _withdrawn_batch")
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         root = f"{self.path}/{table.name}"
@@ -96,10 +136,11 @@ class Snapshot:
         else:
             rows = self.spark.range(0).select(F.lit(None).cast(declared).alias("row"))
             rows = rows.select("row.*").limit(0)
-        folder = "'batch=' || batch"
+        folder, file = "'batch=' || batch", "_metadata.file_name" if parts else "''"
         if table.partition_by:
             folder += f" || '/{table.partition_by}=' || string({table.partition_by})"
-        return rows.selectExpr(*table.schema.names, f"{folder} AS _folder")
+        origin = ("batch AS _batch", f"{folder} AS _folder", f"{file} AS _file")
+        return rows.selectExpr(*table.schema.names, *origin)
 
 
 class Change(Snapshot):
@@ -112,6 +153,7 @@ class Change(Snapshot):
         super().__init__(base.spark, base.path, base.version, base.manifest())
         self._writers = writers
         self._writes: dict[Table, list[Future[list[Part]]]] = {}
+        self._batch_numbers = count()
 
     def manifest(self) -> dict:
         for table in list(self._writes):
@@ -128,10 +170,12 @@ class Change(Snapshot):
         self, table: Table, rows: DataFrame, newest: int | None = None, level: int = 0
     ) -> Future[list[Part]]:
         """Start writing ``rows`` as a new batch of ``table``. The result is its parts."""
+        number = f"v{self.version + 1:010d}.{next(self._batch_numbers):04d}"
+        batch = f"batch={number}-{uuid.uuid4().hex[:12]}"
 
         @inheritable_thread_target(self.spark)
         def write() -> list[Part]:
-            return [Part(folder, newest, level) for folder in self._write(table, rows)]
+            return [Part(folder, newest, level) for folder in self._write(table, batch, rows)]
 
         started = self._writers.submit(write)
         self._writes.setdefault(table, []).append(started)
@@ -155,19 +199,40 @@ class Change(Snapshot):
 
         Only parts of one level are merged, so a row is rewritten a logarithmic number of times.
         """
+        if any(len(self.parts(side)) >= PARTS_PER_LEVEL for side in table.withdrawals.values()):
+            self.purge(table)
         for level in count():
             peers = [part for part in self.parts(table) if part.level == level]
             if len(peers) < PARTS_PER_LEVEL:
                 return
             self.replace(table, peers, merge(self.read(table, peers)), level + 1)
 
+    def withdraw(self, table: Table, keys: DataFrame) -> None:
+        """Hide the present rows that match ``keys``, without reading or rewriting any."""
+        self.append(table.withdrawals[tuple(keys.columns)], keys)
+
+    def purge(self, table: Table) -> None:
+        """Rewrite the parts that hold withdrawn rows, which frees readers from looking for them."""
+        if parts := self.parts_with_withdrawn(table):
+            self.replace(table, parts, self.read(table, parts))
+        self.forget_withdrawals(table)
+
+    def forget_withdrawals(self, table: Table) -> None:
+        """Drop the lists of withdrawn keys. No row that they hide may be left."""
+        for listing in table.withdrawals.values():
+            self.drop(listing, self.parts(listing))
+
+    def parts_with_withdrawn(self, table: Table) -> list[Part]:
+        """The parts of ``table`` that hold a withdrawn row. Only key columns are read."""
+        parts, folders = self.parts(table), set()
+        for keys, hides in self._withdrawals(table, parts):
+            folders |= _folders_of(self._scan(table, parts).join(keys, hides, "left_semi"))
+        return [part for part in parts if part.folder in folders]
+
     def parts_with(self, table: Table, keys: Lookup) -> list[Part]:
         """The parts of ``table`` in which a row matches ``keys``. Only key columns are read."""
         parts = self.parts(table)
-        if not parts:
-            return []
-        matches = keys.join(self._scan(table, parts), "left_semi")
-        folders = {row[0] for row in matches.select("_folder").distinct().collect()}
+        folders = _folders_of(keys.matches_in(self._scan(table, parts))) if parts else ()
         return [part for part in parts if part.folder in folders]
 
     def delete(self, table: Table, keys: Lookup, parts: Sequence[Part] | None = None) -> DataFrame:
@@ -182,8 +247,7 @@ class Change(Snapshot):
         self.replace(table, parts, keys.join(rows, "left_anti"))
         return keys.join(rows, "left_semi")
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        batch = f"batch={self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(self, table: Table, batch: str, rows: DataFrame) -> list[str]:
         path = f"{self.path}/{table.name}/{batch}"
         rows = rows.to(table.schema)
         if table.sort_by:
@@ -195,6 +259,10 @@ class Change(Snapshot):
         return [f"{batch}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
 
 
+def _folders_of(rows: DataFrame) -> set[str]:
+    return {row[0] for row in rows.select("_folder").distinct().collect()}
+
+
 class Store:
     """A folder of tables with a shared history of manifests."""
 

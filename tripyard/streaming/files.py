@@ -1,9 +1,14 @@
-"""Loading every file that arrives in a landing folder."""
+"""Running the load job on whatever arrives: files in a landing folder, or load requests."""
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard import schemas
+from tripyard.plans.compaction import compact_if_crowded
 from tripyard.plans.ingestion import Ingestion
+from tripyard.plans.warehouse import Warehouse
 from tripyard.sources.filesystem import literal_path
 from tripyard.sources.tables import file_arrivals
 from tripyard.streaming.base import start_batches
@@ -12,21 +17,64 @@ from tripyard.streaming.base import start_batches
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def watch_landing_folder(job: Ingestion, every: str | None = None) -> StreamingQuery:
+def watch_requests(
+    requests: DataFrame,
+    landing_dir: str,
+    warehouse_dir: str,
+    every: str | None = None,
+    **job_options: object,
+) -> StreamingQuery:
+    """Work off a stream of load requests. ``job_options`` are those of :class:`Ingestion`.
+
+    The job knows every id that it has seen, so neither a repeated request nor a replayed batch loads
+    anything twice. A load that fails, for whatever reason, does not stop the stream.
+    """
+    job = Ingestion(Warehouse(requests.sparkSession, warehouse_dir), landing_dir, **job_options)
+    requests, store = requests.to(schemas.LOAD_REQUESTS), job.warehouse.store
+    return start_batches(requests, store, "requests", lambda batch, _: _work_off(job, batch), every)
+
+
+def watch_landing_folder(
+    job: Ingestion, every: str | None = None, ignore_uploads: bool = False
+) -> StreamingQuery:
     """Turn each new file in the job's landing folder into a load request and run the job on it.
 
     The stream carries only file names; the job reads each file by its own header. A load's id is
     derived from the file's location, so a batch that is replayed resumes its loads instead of
-    repeating them. Files must appear whole, by a rename from a hidden name or from another folder.
+    repeating them. Files must appear whole, by a rename. If they are first uploaded into the same
+    folder under names that start with ``.`` or ``_``, set ``ignore_uploads``, which passes over such
+    names and over files without a byte.
     """
-    arrivals = file_arrivals(job.warehouse.spark, job.loads_per_batch)
-    files = arrivals.load(literal_path(job.landing.path), format="binaryFile", schema=_FILE_SCHEMA)
-    as_uuid = F.regexp_replace(F.md5("path"), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
-    requests = files.select(
-        as_uuid.alias("ingestion_id"),
-        job.landing.file_path_of("path").alias("file_path"),
-        F.col("modificationTime").alias("requested_at"),
-    )
-    return start_batches(
-        requests, job.warehouse.store, "landing_files", lambda batch, _: job.run(batch), every
-    )
+    spark, submitted = job.warehouse.spark, set()
+
+    def as_requests(files: DataFrame) -> DataFrame:
+        as_uuid = F.regexp_replace(F.md5("path"), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+        return files.select(
+            as_uuid.alias("ingestion_id"),
+            job.landing.file_path_of("path").alias("file_path"),
+            F.col("modificationTime").alias("requested_at"),
+        )
+
+    def load_unlisted() -> None:
+        if not ignore_uploads and (new := job.landing.unlisted_by_spark() - submitted):
+            files = spark.createDataFrame(pa.table({"path": sorted(new)}))
+            _work_off(job, as_requests(files.withColumn("modificationTime", F.now())))
+            submitted.update(new)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        if not (files := batch.where("path IS NOT NULL")).isEmpty():
+            _work_off(job, as_requests(files))
+        load_unlisted()
+
+    arrivals = file_arrivals(spark, job.loads_per_batch)
+    stream = arrivals.load(literal_path(job.landing.path), format="binaryFile", schema=_FILE_SCHEMA)
+    stream = stream.select("path", "modificationTime")
+    # A clock makes every trigger a batch, also when Spark itself has seen no new file.
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    stream = stream.unionByName(clock.select(), allowMissingColumns=True)
+    return start_batches(stream, job.warehouse.store, "landing_folder", handle, every)
+
+
+def _work_off(job: Ingestion, requests: DataFrame) -> None:
+    job.run(requests)
+    compact_if_crowded(job.warehouse)

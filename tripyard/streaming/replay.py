@@ -1,7 +1,10 @@
 """Feeding stored tables to a streaming job, to give it the history from before it was started."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.plans.ingestion import Ingestion
 from tripyard.sources.archive import restore_files
@@ -9,17 +12,18 @@ from tripyard.sources.filesystem import FileSystem
 from tripyard.sources.parquet import write_parquet
 from tripyard.sources.scratch import scratch_path
 from tripyard.sources.tables import read_stream
-from tripyard.streaming.base import StoredStream
 from tripyard.streaming.files import watch_landing_folder
 
 
-def replay_tables(job: StoredStream, inboxes: dict[str, DataFrame], deliveries: int = 3) -> None:
-    """Deliver each table, unchanged, to the folder from which ``job`` reads that input.
+def replay_tables(
+    start: Callable[..., StreamingQuery], inboxes: dict[str, DataFrame], deliveries: int = 3
+) -> None:
+    """Deliver each table, unchanged, to its folder, and ``start`` a job on the folders' streams.
 
     The rows go in several deliveries, and after each the job runs until it has caught up. The
     folders must be on the file system of Spark's scratch space.
     """
-    spark = job.store.spark
+    spark = next(iter(inboxes.values())).sparkSession
     outboxes = {inbox: scratch_path(spark, "outbox") for inbox in inboxes}
     for inbox, table in inboxes.items():
         delivery = F.pmod(F.xxhash64(*table.columns), F.lit(deliveries))
@@ -28,7 +32,7 @@ def replay_tables(job: StoredStream, inboxes: dict[str, DataFrame], deliveries:
     for number in range(deliveries):
         for inbox, outbox in outboxes.items():
             _deliver(FileSystem(spark, inbox), outbox, inbox, number)
-        job.start(*streams).awaitTermination()
+        start(*streams).awaitTermination()
 
 
 def replay_files(job: Ingestion, lines: DataFrame, deliveries: int = 2) -> None:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
+from tripyard.functions.payloads import load_of
 from tripyard.operators.messages import with_ending
-from tripyard.operators.runs import until_first
-from tripyard.plans.warehouse import UnknownLoadError, Warehouse
+from tripyard.plans.warehouse import BY_LOAD, UnknownLoadError, Warehouse, known_loads
 from tripyard.scaling.lookup import Lookup
-from tripyard.sources.follow import follow_until_terminal
-from tripyard.sources.store import Table
-from tripyard.streaming.base import MergingStream
+from tripyard.sources.follow import GRACE_SECONDS, follow_until_terminal
+from tripyard.sources.store import Change, Snapshot, Table
+from tripyard.streaming.base import MergingStream, StoredStream
 
 
 class RunBoardStream(MergingStream):
@@ -71,49 +71,64 @@ class RunBoardStream(MergingStream):
         )
 
 
-class StatusFeedStream(MergingStream):
+class StatusFeedStream(StoredStream):
     """The status messages of known loads, each load up to its first ending.
 
     ``ledger`` is a fixed table of loads, or a warehouse whose ledger is read anew for every batch.
-    Messages may overtake each other, so an ending that arrives late also hides what came after it.
+    Either is only probed with the ids of a batch. Messages may overtake each other, so an ending
+    that arrives late also hides what came after it. A small table of endings decides that.
     """
 
     name = "status_feed"
-    table = Table(
-        name,
-        schemas.schema(
-            ingestion_id=schemas.TEXT,
-            seq=schemas.LONG,
-            payload=schemas.TEXT,
-            is_terminal=schemas.FLAG,
-        ),
-        sort_by=("ingestion_id",),
+    _KEY = schemas.schema(ingestion_id=schemas.TEXT, seq=schemas.LONG)
+    _MESSAGES = Table(
+        name, schemas.schema(_KEY, payload=schemas.TEXT, is_terminal=schemas.FLAG), sort_by=BY_LOAD
     )
+    _ENDINGS = Table("feed_endings", _KEY)
 
     def __init__(self, spark: SparkSession, path: str, ledger: DataFrame | Warehouse):
         super().__init__(spark, path)
         self._ledger = ledger
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        is_terminal = "ending IS NOT NULL AS is_terminal"
-        return with_ending(messages).selectExpr("ingestion_id", "seq", "payload", is_terminal)
+        return messages.to(schemas.STATUS_MESSAGES)
+
+    def apply(self, change: Change, batch: DataFrame) -> None:
+        addressed = batch.select(load_of(F.col("channel")).alias("ingestion_id"))
+        loads = Lookup(addressed, BY_LOAD)
+        known = loads.narrowed_to(loads.matches_in(self._known_loads()).distinct())
+        messages = with_ending(batch).withColumn("is_terminal", F.isnotnull("ending"))
+        added = change.append(self._MESSAGES, known.join(messages, "left_semi")).result()
+        change.append(self._ENDINGS, change.read(self._MESSAGES, added).where("is_terminal"))
+        change.consolidate(self._ENDINGS, self._first_endings)
+        change.consolidate(self._MESSAGES, lambda rows: self._delivered(change, rows))
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return self.merge(Lookup(self._known_loads(), ["ingestion_id"]).join(batch, "left_semi"))
+    def current(self) -> DataFrame:
+        state = self.store.snapshot()
+        return self._delivered(state, state.read(self._MESSAGES))
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        return until_first(summaries, F.col("is_terminal"))
+    def follow(self, ingestion_id: str, grace_seconds: float = GRACE_SECONDS) -> Iterator[Row]:
+        """One load's messages from its first on, as they come, until it completes or fails.
 
-    def follow(self, ingestion_id: str) -> Iterator[Row]:
-        """One load's messages from its first on, as they come, until it completes or fails."""
+        A message that has overtaken another waits up to ``grace_seconds`` for it.
+        """
         is_wanted = F.col("ingestion_id") == ingestion_id
         if self._known_loads().where(is_wanted).isEmpty():
             raise UnknownLoadError(ingestion_id)
         return follow_until_terminal(
-            self.store, lambda state: state.read(self.table).where(is_wanted)
+            self.store, lambda state: state.read(self._MESSAGES).where(is_wanted), 0, grace_seconds
         )
 
+    def _delivered(self, state: Snapshot, messages: DataFrame) -> DataFrame:
+        endings = self._first_endings(state.read(self._ENDINGS)).toDF("ingestion_id", "ending")
+        until_ending = Lookup(endings, BY_LOAD).join(messages, "left")
+        return until_ending.where("ending IS NULL OR seq <= ending").drop("ending").distinct()
+
+    @staticmethod
+    def _first_endings(endings: DataFrame) -> DataFrame:
+        return endings.groupBy("ingestion_id").agg(F.min("seq").alias("seq"))
+
     def _known_loads(self) -> DataFrame:
-        is_live = isinstance(self._ledger, Warehouse)
-        ledger = self._ledger.table("ledger") if is_live else self._ledger
-        return ledger.selectExpr("id AS ingestion_id")
+        if isinstance(self._ledger, Warehouse):
+            return known_loads(self._ledger.store.snapshot())
+        return self._ledger.selectExpr("id AS ingestion_id")

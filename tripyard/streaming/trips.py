@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tripyard import schemas
 from tripyard.operators.corrections import latest_versions
 from tripyard.operators.messages import with_ending
-from tripyard.plans.warehouse import with_trip_month
+from tripyard.plans.warehouse import BY_LOAD, BY_TRIP, with_trip_month
 from tripyard.scaling.lookup import Lookup
+from tripyard.sources.scratch import materialize
 from tripyard.sources.store import Change, Table
 from tripyard.streaming.base import StoredStream
 
@@ -17,12 +18,16 @@ class TripMergeStream(StoredStream):
 
     Rewriting stored files for every micro-batch would cost as much as the table is large. A batch
     only adds its latest versions, which readers lay over the rest. Every ``fold_every`` batches
-    they are folded into the months that they touch.
+    they are settled: the winners are appended and the stored versions withdrawn. No file is
+    rewritten until :meth:`compact` is called.
     """
 
     name = "merged_trips"
     _SETTLED = Table(
-        name, schemas.schema(schemas.TRIP_UPDATES, trip_month=schemas.DATE), "trip_month"
+        name,
+        schemas.schema(schemas.TRIP_UPDATES, trip_month=schemas.DATE),
+        partition_by="trip_month",
+        withdrawn_by=(BY_TRIP,),
     )
     _RECENT = Table("recent_versions", schemas.TRIP_UPDATES)
 
@@ -44,10 +49,16 @@ class TripMergeStream(StoredStream):
         change.append(self._RECENT, latest_versions(batch))
         if len(change.parts(self._RECENT)) >= self.fold_every:
             recent = change.read(self._RECENT)
-            challenged = change.delete(self._SETTLED, Lookup(recent.select("id"), ["id"]))
+            challenged = Lookup(recent.select("id"), ["id"]).matches_in(change.read(self._SETTLED))
+            change.withdraw(self._SETTLED, recent.select("id").distinct())
             change.append(self._SETTLED, with_trip_month(self._winners(challenged, recent)))
             change.drop(self._RECENT, change.parts(self._RECENT))
 
+    def compact(self) -> None:
+        """Remove the withdrawn versions from the stored files. Call it while the job is stopped."""
+        with self.store.change() as change:
+            change.purge(self._SETTLED)
+
     def current(self) -> DataFrame:
         state = self.store.snapshot()
         settled, recent = state.read(self._SETTLED), state.read(self._RECENT)
@@ -65,13 +76,16 @@ class CompletedTripsStream(StoredStream):
     """Trips, held back until the status channel of their load reports that it completed.
 
     It is started with two streams, raw trips and status messages, and either may be ahead by any
-    length of time.
+    length of time. A batch only probes the stored tables, which are ordered by load, with its own
+    ids; it never shuffles, broadcasts or rewrites them as a whole.
     """
 
     name = "completed_trips"
     _RELEASED = Table(name, schemas.RAW_TRIPS)
-    _WAITING = Table("waiting_trips", schemas.RAW_TRIPS)
-    _COMPLETED = Table("completed_loads", schemas.schema(ingestion_id=schemas.TEXT))
+    _WAITING = Table("waiting_trips", schemas.RAW_TRIPS, sort_by=BY_LOAD, withdrawn_by=(BY_LOAD,))
+    _COMPLETED = Table(
+        "completed_loads", schemas.schema(ingestion_id=schemas.TEXT), sort_by=BY_LOAD
+    )
 
     def prepare(self, trips: DataFrame, messages: DataFrame) -> DataFrame:
         """Both inputs as one stream, in which a row without a trip id reports a completed load."""
@@ -81,10 +95,14 @@ class CompletedTripsStream(StoredStream):
     def apply(self, change: Change, batch: DataFrame) -> None:
         reported = batch.where("id IS NULL").select("ingestion_id").distinct()
         reported = change.read(self._COMPLETED, change.append(self._COMPLETED, reported).result())
-        freed = change.delete(self._WAITING, Lookup(reported, ["ingestion_id"]))
+        freed = materialize(Lookup(reported, BY_LOAD).matches_in(change.read(self._WAITING)))
+        if not freed.isEmpty():
+            change.withdraw(self._WAITING, freed.select("ingestion_id").distinct())
 
-        complete = Lookup(change.read(self._COMPLETED), ["ingestion_id"])
         trips = batch.where("id IS NOT NULL")
+        loads = Lookup(trips.select("ingestion_id").distinct(), BY_LOAD)
+        known = loads.matches_in(change.read(self._COMPLETED)).distinct()
+        complete = loads.narrowed_to(materialize(known))
         change.append(self._RELEASED, complete.join(trips, "left_semi").unionByName(freed))
         change.append(self._WAITING, complete.join(trips, "left_anti"))
         for table in (self._COMPLETED, self._WAITING, self._RELEASED):
