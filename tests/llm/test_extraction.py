@@ -53,10 +53,12 @@ LAYOUTS = {
         <td>{SMALL_PRINT}<tr><td>{SMALL_PRINT}</table>""",
     "flat": f"""<div>{MENU}</div>{HEADING}{tagged(PARAGRAPHS, closing="")}
         <p><a href=/a>One</a> | <a href=/b>Second</a> | <a href=/c>Third link</a><div>(c) Site""",
+    "generated names": f"""<div class="c7ad21">{HEADING}{BODY}
+        <div class="x9"><h3>6 Comments</h3>{COMMENTS}</div></div>""",
     "inside a form": f"<form><nav>{MENU}</nav><div>{HEADING}{BODY}</div></form>",
     "an unclosed menu": f"<nav>{MENU}<article>{HEADING}{BODY}</article><footer>{SMALL_PRINT}",
-    "teasers": f"""<div>{HEADING}{BODY}</div>
-        <div>{tagged([NOTICE] * 3, "<article><h3><a href=/>More</a></h3><p>", "</article>")}</div>""",
+    "teasers": f"""<div>{HEADING}{BODY}</div><div>
+        {tagged([NOTICE] * 3, "<article><h3><a href=/>More</a></h3><p>", "</article>")}</div>""",
 }
 
 

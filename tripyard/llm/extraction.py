@@ -7,6 +7,7 @@ the content regions. They decide which element is the article, which is then tak
 that its short first and last lines are not lost.
 """
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,12 @@ _LINK_LIST_SHARE = 0.6
 _MIN_ARTICLE_CHARS = 200
 _SENTENCE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
 _PROSE_TAGS = _SENTENCE_TAGS | {"li", "dt", "dd", "td", "th", "caption", "figcaption"}
+# The headings under which readers' comments begin, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d ]*(reader |leave a )?(comments?|reply|replies|kommentare?|commentaires?|comentarios?)"
+    r"[\d ():]*",
+    re.IGNORECASE,
+)
 _HTML_BYTES_AT_ONCE = 4 << 20
 
 
@@ -31,10 +38,10 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add ``text``, the article of the whole page, with no shuffle.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, hidden parts and reader comments are
-    left out. References are decoded, white space in a block becomes one space, and blocks are joined
-    by an empty line. Broken markup is read as far as it goes. A null or empty page, or one without
-    an article, gives an empty text; of two equally likely articles the first wins. Every row comes
-    back, repeated ones too, and an existing column of that name is replaced.
+    left out. References are decoded, white space in a block becomes one space, and blocks are
+    joined by an empty line. Broken markup is read as far as it goes. A null or empty page, or one
+    without an article, gives an empty text; of two equally likely articles the first wins. Every
+    row comes back, repeated ones too, and an existing column of that name is replaced.
     """
     text_of = batch_udf(
         lambda batch: pa.array(map(main_text, batch.to_pylist()), pa.string()),
@@ -81,34 +88,41 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _lines_by_role(lines: list[Line], notable: list[Element]) -> np.ndarray:
-    """Three masks: the lines in furniture, in headers, and in what the page marks as content.
-
-    Some pages wrap everything in a form, give the wrapper a class such as "sidebar-left", or forget
-    to close a menu. Such an element is recognised by the content inside it.
-    """
+    """Three masks: the lines in furniture, in headers, and in what the page marks as content."""
     furniture, header, marked = masks = np.zeros((3, len(lines)), bool)
     main = np.zeros(len(lines), bool)
     titles = np.array([line.element.tag == "h1" for line in lines], bool)
     chars = np.array([len(line.text) - line.link_chars for line in lines], int)
+
+    def wraps_content(element: Element, inside: slice) -> bool:
+        """Some pages stand wholly in a form, an unclosed menu or a class like "sidebar-left"."""
+        if main[inside].any() or (not element.has_end_tag and marked[inside].any()):
+            return True
+        if element.role is Role.HEADER or element.tag in ("nav", "aside", "footer"):
+            return False
+        return titles[inside].any() and chars[inside] @ ~furniture[inside] >= _MIN_ARTICLE_CHARS
+
     for element in notable:
         inside = slice(element.start, element.end)
         if element.role in (Role.ARTICLE, Role.MAIN):
             marked[inside] = True
             main[inside] |= element.tag == "main"
-        elif not (
-            main[inside].any()
-            or (not element.has_end_tag and marked[inside].any())
-            or (
-                element.role is Role.FURNITURE
-                and element.tag not in ("nav", "aside", "footer")
-                and titles[inside].any()
-                and chars[inside][~furniture[inside]].sum() >= _MIN_ARTICLE_CHARS
-            )
-        ):
+        elif not wraps_content(element, inside):
             (header if element.role is Role.HEADER else furniture)[inside] = True
+    for section in filter(None, map(_comment_section, lines)):
+        furniture[section.start : section.end] = True
     return masks
 
 
+def _comment_section(line: Line) -> Element | None:
+    """The element that this line opens, if it is a subheading that announces comments."""
+    heading, section = line.element, line.element.parent
+    is_subheading = heading.tag in HEADINGS and heading.tag != "h1"
+    if is_subheading and section.start == heading.start and _COMMENTS_HEADING.fullmatch(line.text):
+        return section
+    return None
+
+
 def _is_link_list(line: Line) -> bool:
     """Whether a line is mostly links, other than a sentence or heading that is one or two."""
     is_sentence = line.element.tag in _SENTENCE_TAGS and line.n_links <= 2

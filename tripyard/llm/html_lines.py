@@ -11,14 +11,16 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
 from html.parser import HTMLParser
+from string import digits
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Tags without an end, tags inside a line, and tags whose content a reader does not see as text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math mi mn mo "
-    "mrow nobr picture q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math mi mn "
+    "mo mrow nobr picture q rp rt ruby s samp small span strike strong sub sup time tt u "
+    "var".split()
 )
 _UNSEEN = set(
     "audio button canvas datalist dialog iframe noembed noframes noscript object script select "
@@ -43,15 +45,15 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pager pagination toolbar "
     "footer foot contentinfo copyright legal disclaimer "
     "aside sidebar side complementary rail widget related recommended popular trending "
-    "notice notices alert alertdialog dialog banner cookie cookies consent gdpr modal overlay popup "
-    "form search login signup subscribe newsletter paywall share sharing social tags byline "
+    "notice notices alert alertdialog dialog banner cookie cookies consent gdpr modal overlay "
+    "popup form search login signup subscribe newsletter paywall share sharing social tags byline "
     "comment comments commentlist discussion disqus reply replies respond responses".split()
 )
 _HEADER_WORDS = {"header", "masthead", "topbar"}
 # A class that starts with one of these describes an element, as in "has-sidebar".
 _DESCRIBING_WORDS = {"has", "no", "with", "without", "is", "tag", "category"}
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?][^>]*|<!--.*", re.DOTALL)
 # A reference with more digits than Python converts to a number.
@@ -208,9 +210,10 @@ def _describe(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, Role]
     """An element's classes, id and stated role in one string, and what they make of it."""
     names = ""
     for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop"):
+        # The id of a heading usually repeats its words, which say nothing of its role.
+        if name in ("class", "role", "itemprop") or (name == "id" and tag not in HEADINGS):
             names += f" {value or ''}"
-        elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             return names, Role.HIDDEN
     return names, _role_of(tag, names)
 
@@ -222,7 +225,7 @@ def _role_of(tag: str, names: str) -> Role:
     whole_names = [tag, *names.split()]
     words = set()
     for name in whole_names:
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
+        parts = [part.lower().rstrip(digits) for part in _NAME_WORD.findall(name)]
         if _DESCRIBING_WORDS.isdisjoint(parts[:1]):
             words.update(parts)
     if tag in _INLINE:
