@@ -40,7 +40,7 @@ def test_the_queue_pops_like_a_heap(n_ranks):
         assert bool(queue) == bool(heap)
         if heap:
             rank, positions = queue.pop()
-            assert [(rank, at) for at in sorted(positions)] == [heapq.heappop(heap) for _ in positions]
+            assert all((rank, at) == heapq.heappop(heap) for at in sorted(positions))
 
 
 def test_odd_random_and_very_long_texts_get_the_library_ids(ranks, codec):

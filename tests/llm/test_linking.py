@@ -47,8 +47,8 @@ def test_groups_that_are_cut_into_blocks_lose_no_connection(spark):
     )
     all_links = [
         (one, other)
-        for (one, (group, value)), (other, (its_group, its_value)) in combinations(members.items(), 2)
-        if group == its_group and abs(value - its_value) <= 1
+        for one, other in combinations(members, 2)
+        if members[one][0] == members[other][0] and abs(members[one][1] - members[other][1]) <= 1
     ]
     assert smallest_reachable(members, rows(found)) == smallest_reachable(members, all_links)
 

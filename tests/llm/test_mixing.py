@@ -26,9 +26,9 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
     }
     levels = [Level("", {"web": 2}), Level("", {"en": 3}), Level("", {"banned": 0})]
     leaves = frame(spark, supplies.items(), "path array<string>, supply long")
-    found = rows(share_budget(leaves, levels, 1_300, max_epochs=2), "array_join(path, '/')", "quota")
+    quotas = share_budget(leaves, levels, 1_300, max_epochs=2)
     # Code can give 100 of its 325, which leaves 800 for the web and 400 for books.
-    assert dict(found) == {
+    assert dict(rows(quotas, "array_join(path, '/')", "quota")) == {
         "code/scarce": 100,
         "web/de/large": 200,
         "web/en/scarce": 40,

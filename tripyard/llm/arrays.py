@@ -58,7 +58,7 @@ def random_words(count: int, seed: int) -> np.ndarray:
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the sets of ``left[i]`` and ``right[i]``, where ``roots`` gives each set's first item."""
+    """Join the sets of ``left[i]`` and ``right[i]``. ``roots`` gives each set's first item."""
     roots = roots.copy()
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

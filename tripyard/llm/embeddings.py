@@ -94,8 +94,8 @@ def near_duplicate_vectors(
     Rows are linked if their cosine in double precision is ``threshold`` or more. ``component_id``
     is the smallest id that links lead to, and only that one is kept. A vector that is null, empty
     or zero, or holds a null or non-finite value, is linked with nothing, as are vectors of unequal
-    length and rows without an id, whose component is null. Repeated rows are linked with each other.
-    Other columns are ignored. A task holds two blocks of about ``block_bytes`` codes.
+    length and rows without an id, whose component is null. Repeated rows are linked with each
+    other. Other columns are ignored. A task holds two blocks of about ``block_bytes`` codes.
     """
     ship_library(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))

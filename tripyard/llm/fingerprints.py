@@ -96,7 +96,8 @@ def parse(texts: list[str]) -> Iterator[Phrases]:
     """The levels from the shortest phrases up. A text leaves once it is a single phrase."""
     names = code_points("".join(texts))
     offsets = offsets_of(np.array([len(text) for text in texts]))
-    level = _at_least(1, Phrases(names, np.ones(len(names), np.int32), np.arange(len(texts)), offsets))
+    lengths = np.ones(len(names), np.int32)
+    level = _at_least(1, Phrases(names, lengths, np.arange(len(texts)), offsets))
     while len(level.texts):
         level = _name_blocks(_name_runs(level))
         yield level

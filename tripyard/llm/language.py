@@ -167,8 +167,8 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
 
     partial = words.mapInArrow(count_pieces, "piece long, language long, uses double")
     counts = np.zeros((model.trie.n_pieces, len(model.languages)))
-    for piece, language, uses in partial.groupBy("piece", "language").sum("uses").collect():
-        counts[piece, language] = uses
+    pieces, languages, uses = partial.groupBy("piece", "language").sum("uses").toArrow().columns
+    counts[pieces.to_numpy(), languages.to_numpy()] = uses.to_numpy()
     shared.unpersist()
     return counts
 

@@ -46,11 +46,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences found in the whole text, with no shuffle.
 
-    A passage counts for its most similar template, if that reaches ``threshold``. ``licenses`` lists
-    all that were found, best first; ``license`` and ``license_score`` are the best and its Dice
-    coefficient. Ties go to the first identifier in the alphabet. Without a match, as for a null or
-    empty text, they are empty, null and 0. Every row comes back, repeated ones too, and existing
-    columns with those names are replaced.
+    A passage counts for its most similar template, if that reaches ``threshold``. ``licenses``
+    lists all that were found, best first; ``license`` and ``license_score`` are the best and its
+    Dice coefficient. Ties go to the first identifier in the alphabet. Without a match, as for a
+    null or empty text, they are empty, null and 0. Every row comes back, repeated ones too, and
+    existing columns with those names are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

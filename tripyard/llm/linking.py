@@ -4,9 +4,9 @@ The result is as if every pair in a group had been tested, but only enough links
 members are returned, and a pair that is known to be connected is not tested.
 
 A group too heavy for one task is cut into blocks. A few members, the anchors, are sent to every
-block. Whatever is connected to the best anchor, the core, needs no further tests within itself. Only
-the rest then visits the other blocks. So a crowd of near copies costs time in proportion to its
-size, and any other group is still tested in full, spread over as many tasks as that takes.
+block. Whatever is connected to the best anchor, the core, needs no further tests within itself.
+Only the rest then visits the other blocks. So a crowd of near copies costs time in proportion to
+its size, and any other group is still tested in full, spread over as many tasks as that takes.
 """
 
 from collections.abc import Callable, Iterator
@@ -101,7 +101,7 @@ def _link_across_blocks(divided: DataFrame, comparer: Comparer, block_weight: in
 
 
 def _with_roots(rows: DataFrame, tile: Column, comparer: Comparer) -> DataFrame:
-    """Add the smallest id to which a row is connected inside its tile, and the weight of all such."""
+    """Add the smallest id of the rows that a row is connected to in its tile, and their weight."""
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):

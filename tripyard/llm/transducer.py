@@ -179,9 +179,10 @@ class CountingTransducer:
         return len(self._transitions)
 
     def symbols(self, text: str) -> str:
-        """What the machine reads for a text: its normal form, with a mark for each special token."""
+        """What the machine reads: the normal form, with a mark for each special token."""
+        normalize = normalizers.NFC().normalize_str
         return _SPECIAL.join(
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part if unicodedata.is_normalized("NFC", part) else normalize(part)
             for part in self._specials.split(text)
         )
 
