@@ -27,8 +27,8 @@ def weekly(spark, *values):
 def test_key_violations_count_every_row_involved(spark):
     new = updates(spark, trip(1), trip(1), trip(2, made="2024-01-02"))
     known = entries(spark, a={"status": "failed"}, b={"status": "Failed"})
-    found = audits.key_violations(trips(spark, trip(1), trip(2)), new, known, requests(spark, a="x"))
-    assert rows(found) == [
+    stored, wanted = trips(spark, trip(1), trip(2)), requests(spark, a="x")
+    assert rows(audits.key_violations(stored, new, known, wanted)) == [
         ("load_id", None, None, "a", 2),
         ("status", None, None, "b", 1),
         ("trip_key", 1, at("2024-01-01 06:00"), None, 3),
@@ -76,7 +76,8 @@ def test_loads_are_copies_only_if_each_trip_comes_equally_often(spark):
 def test_a_usual_region_needs_a_majority_but_a_cell_is_owned_even_on_a_tie(spark):
     ways = [(HOME, WORK, "Birch")] * 2 + [(HOME, AWAY, "birch")]
     ways += [(WORK, HOME, "alder"), (WORK, HOME, "Cedar")]
-    staged = stage_trips(trips(spark, *(trip(n, a, b, region=r) for n, (a, b, r) in enumerate(ways))))
+    stored = trips(spark, *(trip(n, a, b, region=r) for n, (a, b, r) in enumerate(ways)))
+    staged = stage_trips(stored)
     assert rows(audits.mislabelled_trips(staged)) == [(2, "u2fkb", "birch", "Birch")]
     assert rows(flows.region_flows(staged)) == [
         ("Birch", "Cedar", 2),
@@ -134,7 +135,8 @@ def test_a_trip_inside_a_cell_both_departs_and_arrives_but_is_no_commute(groups)
 def test_cells_touch_at_corners_and_across_the_date_line(spark):
     ways = [("u2fkb", "ezs42"), ("u2fk9", "ezs42"), ("ezs42", "u2fkb")]
     ways += [("xbpbp", "ezs42"), ("80000", "ezs42")]
-    groups = frame(spark, [(*way, "night", 2**n) for n, way in enumerate(ways)], schemas.TRIP_GROUPS)
+    counted = [(*way, "night", 2**n) for n, way in enumerate(ways)]
+    groups = frame(spark, counted, schemas.TRIP_GROUPS)
     found = rows(flows.with_nearby_counts(groups), "trip_count", "nearby_count")
     assert found == [(1, 3), (2, 3), (4, 4), (8, 24), (16, 24)]
 

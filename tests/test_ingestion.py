@@ -240,7 +240,8 @@ def test_a_lenient_load_rejects_what_would_fail_a_strict_one(warehouse, tmp_path
 
 def test_unreadable_files_fail_only_their_own_loads_in_one_go(spark, job, tmp_path):
     packed = gzip.compress("\n".join(SECOND_FILE).encode())
-    contents = {"_whole 10:00.csv.gz": packed, **{f"cut {n}.csv.gz": packed[:n] for n in (9, 40, 70)}}
+    cut_off = {f"cut {n}.csv.gz": packed[:n] for n in (9, 40, 70)}
+    contents = {"_whole 10:00.csv.gz": packed, **cut_off}
     for name, content in contents.items():
         (tmp_path / "landing" / name).write_bytes(content)
     job.run(requests(spark, **dict(zip("abcd", contents))))
@@ -275,7 +276,8 @@ def test_an_error_in_a_step_fails_its_loads_until_retried(
         patch.setattr(refresh, broken, fail)
         job.run()
     *_, ending = job.warehouse.follow("hit")
-    assert (ending.status, ending.step, ending.error) == ("failed", step, "RuntimeError: made-up outage")
+    assert (ending.status, ending.step) == ("failed", step)
+    assert ending.error == "RuntimeError: made-up outage"
     assert rows(load_report(job.warehouse))[1] == ("hit", "first.csv", "failed", step, 0, 0, 0)
     assert trips_per_layer(job.warehouse) == (4, 4, 4, 4)
 

@@ -60,8 +60,9 @@ def test_counting_whole_cells_at_a_hub_equals_comparing_all_pairs(monkeypatch, i
     lon, lat = chance.normal([[14.5], [50.05]], 0.004, (2, size))
     times = chance.integers(instants, size=size) * (1_200_000_000 // instants)
     weights = chance.integers(1, 4, size)
-    columns = {"stop": np.arange(size), "time": times, "destination_lon": lon, "destination_lat": lat}
-    stops = pa.table({**columns, "origin_lon": [14.42] * size, "origin_lat": [50.08] * size})
+    origins = {"origin_lon": [14.42] * size, "origin_lat": [50.08] * size}
+    destinations = {"destination_lon": lon, "destination_lat": lat}
+    stops = pa.table({"stop": np.arange(size), "time": times, **origins, **destinations})
     block = pa.concat_tables(stops.append_column("weight", [weights * side]) for side in (0, 1))
 
     lon, lat = np.radians(lon), np.radians(lat)

@@ -176,7 +176,8 @@ def test_compacted_months_match_their_sql_and_are_one_file_each(tables):
     report = layers.compact_trip_tables(tables.spark, tables.folder).toArrow()
     expected = run_sql(tables.folder, layers.MONTHLY_BATCHES_SQL)
     assert_same_rows(report.drop(["files_before", "files_after"]), expected)
-    assert all(r["files_before"] >= r["batch_count"] >= r["files_after"] == 1 for r in report.to_pylist())
+    for month in report.to_pylist():
+        assert month["files_before"] >= month["batch_count"] >= month["files_after"] == 1
 
 
 @pytest.mark.parametrize("query", OPEN_RESULTS)

@@ -116,7 +116,7 @@ def test_only_one_whole_object_counts_as_an_object(spark):
 def test_repeated_names_and_huge_numbers_are_well_formed(spark):
     digits = "7" * 1200
     extras = ['"meta": {"a": 1, "a": 2}', '"step": "a", "step": {"a": 1, "a": 2}', f'"n": {digits}']
-    unusual = [f'{{"error": "{digits}", {e}, "rows_loaded": 5, "status": "failed"}}' for e in extras]
+    unusual = [f'{{"error":"{digits}",{e},"rows_loaded":5,"status":"failed"}}' for e in extras]
     found = rows(decoded(spark, *unusual), "is_object", "status", "rows_loaded", "error")
     assert found == [(True, "failed", 5, digits)] * 3
     captured = [("ingestion:r:events", 0, None, payload) for payload in unusual]

@@ -45,8 +45,8 @@ def encode_events(events: DataFrame, published_at: datetime | None = None) -> Da
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One typed event per message. Malformed ones stay, with ``is_object`` false."""
-    parsed = _with_body(messages.select("channel", "seq", "payload").distinct(), "payload", _MEMBERS)
-    return parsed.select(
+    once_each = messages.select("channel", "seq", "payload").distinct()
+    return _with_body(once_each, "payload", _MEMBERS).select(
         "channel",
         "seq",
         F.isnotnull("body").alias("is_object"),

@@ -86,7 +86,7 @@ def with_field_at_fault(rejects: DataFrame) -> DataFrame:
         .when((reason == "bad_destination") | origin_fits, "destination_coord")
         .otherwise("origin_coord")
     )
-    values = (F.when(F.col("bad_column") == name, F.col(name)) for name in schemas.TEXT_RECORD.names)
+    values = (F.when(F.col("bad_column") == c, F.col(c)) for c in schemas.TEXT_RECORD.names)
     return rejects.withColumn("bad_column", column).withColumn("bad_value", F.coalesce(*values))
 
 

@@ -71,7 +71,8 @@ def attempts(events: DataFrame) -> DataFrame:
     telling = events.where(
         f"step IN ('create', 'finalize') OR status = 'failed' OR {ENDS_LOAD_STEP}"
     ).distinct()
-    begun = F.expr("count_if(step = 'create')").over(Window.partitionBy("ingestion_id").orderBy("seq"))
+    so_far = Window.partitionBy("ingestion_id").orderBy("seq")
+    begun = F.expr("count_if(step = 'create')").over(so_far)
     counts = F.struct("rows_loaded", "rows_rejected")
     return (
         telling.withColumn("attempt", begun.cast("int"))

@@ -1,8 +1,8 @@
 """Counting similar trips inside one dense block of :mod:`tripyard.operators.proximity`.
 
 Seekers and stops are each halved along their widest axis until the cells are small. A cell of stops
-that lies wholly within reach of a cell of seekers is counted as a whole, and one wholly out of reach
-is skipped. Only the cells along the edge of the reach are tested pair by pair.
+that lies wholly within reach of a cell of seekers is counted as a whole, and one wholly out of
+reach is skipped. Only the cells along the edge of the reach are tested pair by pair.
 """
 
 import math
@@ -40,7 +40,8 @@ class _Cells:
     def time_extremes(self, cell: np.ndarray) -> np.ndarray:
         """The two first and two last trips of a cell, ties going to the smaller id.
 
-        For a seeker before or after the whole cell one of them is nearest, even if it is one itself.
+        For a seeker before or after the whole cell one of them is nearest, even if it is one
+        itself.
         """
         orders = (np.lexsort((self.ids[cell], sign * self.times[cell])) for sign in (1, -1))
         return cell[np.concatenate([np.resize(order, 2) for order in orders])]
@@ -115,7 +116,7 @@ def _in_space(trips: pa.Table, reach: Reach) -> np.ndarray:
     lon, lat = (
         np.radians([trips[f"{end}_{axis}"].to_numpy() for end in ENDS]) for axis in ("lon", "lat")
     )
-    on_sphere = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=2)
+    on_sphere = np.dstack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
     return on_sphere / (2 * math.sin(reach.km / EARTH_RADIUS_KM / 2))
 
 

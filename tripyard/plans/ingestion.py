@@ -62,8 +62,9 @@ class Ingestion:
     records are rejected too. Either way every faulty record is kept in the rejects table.
 
     If a step raises an error, the loads at that step end as failed and their trips are taken out of
-    all layers; :meth:`retry_failed` runs them again. ``gate`` can cause that on purpose, as a quality
-    check: it is given the name of each layer of :data:`STOPS` and the state about to be published.
+    all layers; :meth:`retry_failed` runs them again. ``gate`` can cause that on purpose, as a
+    quality check: it is given the name of each layer of :data:`STOPS` and the state about to be
+    published.
     """
 
     def __init__(
@@ -247,8 +248,8 @@ class Ingestion:
     def _finalize(self) -> None:
         """Close the loads that have failed or are in both marts, and write their ledger entries."""
         with scratch_scope(self.warehouse.spark), self._store.change() as change:
-            is_counted = all(refresh.is_current(change, mart) for mart in MARTS)
-            ended = open_loads(change).where(f"error IS NOT NULL OR step = 'marts' AND {is_counted}")
+            in_marts = all(refresh.is_current(change, mart) for mart in MARTS)
+            ended = open_loads(change).where(f"error IS NOT NULL OR step = 'marts' AND {in_marts}")
             events = change.read(OPEN_EVENTS)
             still_open = events.join(ended, "ingestion_id", "left_anti")
             change.replace(OPEN_EVENTS, change.parts(OPEN_EVENTS), still_open)
@@ -310,7 +311,7 @@ def _open(change: Change, loads: DataFrame) -> None:
 
 
 def _fail(change: Change, loads: DataFrame) -> None:
-    """Fail loads at their ``step``. Those that have stored trips take them and their counts back."""
+    """Fail loads at their ``step``. Those already loaded take their trips and counts back."""
     loaded, waiting = loads.where("NOT is_waiting"), loads.where("is_waiting")
     if not loaded.isEmpty():
         withdraw_loads(change, loaded)

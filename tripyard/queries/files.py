@@ -245,8 +245,8 @@ LOADED_WEEKLY_TRIPS_SQL = FILES_SQL + sql.weekly_trips("loaded_trips")
 def retry_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outage drill that reports every attempt of every load.
 
-    The requests are run in four lots. The first is undisturbed; in the others the load step, staging
-    and the marts raise an error. Then all failed loads are run again from what is stored.
+    The requests are run in four lots. The first is undisturbed; in the others the load step,
+    staging and the marts raise an error. Then all failed loads are run again from what is stored.
     """
     outages_begun = sum((F.col("requested_at") >= instant(at)).cast("int") for at in OUTAGES)
     with _load_inputs(spark, data_dir) as (requests, landing_dir, warehouse_dir):

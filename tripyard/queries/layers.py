@@ -120,7 +120,7 @@ COMPACTED_PARTIALS_SQL = _group_partials_sql(f"""(
 
 
 def compact_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one raw and one staged batch per month of loading, compact them, and count the files."""
+    """Store a raw and a staged batch per month of loading, compact them, and count the files."""
     warehouse, trips = empty_warehouse(spark), raw_trips(spark, data_dir)
     # One row per calendar month.
     months = sorted(trips.select(month_start("ingested_at")).distinct().collect())

@@ -59,7 +59,7 @@ class Lookup:
         return self._salted_join(rows, how, spread_by or rows.columns)
 
     def matches_in(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the table. A few keys become a filter, by which Parquet skips."""
+        """The rows whose key is in the table. A few keys become a filter that Parquet skips by."""
         if len(self.keys) > 1 or self.size_bytes > _FILTER_LIMIT_BYTES:
             return self.join(rows, "left_semi")
         return rows.where(F.col(self.keys[0]).isin(self._key_values))

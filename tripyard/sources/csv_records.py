@@ -74,7 +74,8 @@ def _block_starts(outline: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(amount).over(before))
 
     flips = F.expr("int(if_closed.ends_open AND NOT if_open.ends_open)")
-    fixed = F.expr("if(if_closed.ends_open = if_open.ends_open, if_open.ends_open != flipped, NULL)")
+    fixes = F.expr("if_closed.ends_open = if_open.ends_open")
+    fixed = F.when(fixes, F.expr("if_open.ends_open != flipped"))
     unclosed = F.expr("if(records_before + state.records = closed_records, state.open_lines, 0)")
     return (
         outline.where("may_end_block")

@@ -90,7 +90,8 @@ class LandingFolder:
     def read(self, skip_unreadable: bool = False) -> DataFrame:
         """``file_path, record_no`` and the five text fields of all files with a usable header.
 
-        Files that cannot be read raise :class:`UnreadableFilesError`, unless they are to be skipped.
+        Files that cannot be read raise :class:`UnreadableFilesError`, unless they are to be
+        skipped.
         """
         inspection = _inspect(self._all_files())
         broken = inspection.verdicts().where("problem IN ('unreadable', 'record_too_long')")

@@ -29,8 +29,8 @@ _TRACE = {
 def with_traces(lines: DataFrame) -> DataFrame:
     """Describe each line of a scan twice: if its block begins outside quotes, and if inside.
 
-    ``if_closed`` and ``if_open`` say whether the line ends inside quotes, whether it is a piece of a
-    longer record, how many records have ended in the block, and how many filled lines have come
+    ``if_closed`` and ``if_open`` say whether the line ends inside quotes, whether it is a piece of
+    a longer record, how many records have ended in the block, and how many filled lines have come
     since. ``may_end_block`` holds for a block's last line and few others. A file's first line is
     its header, and so is never blank.
     """
@@ -70,7 +70,8 @@ def _trace_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.
         for start, end in pairwise([0, *changes, len(blocks)]):
             if_closed, if_open, blank, in_first_block = _unpacked(flags[start:end])
             if blocks[start] != block:
-                block, lines_read, states = blocks[start], 0, [_QuoteState(False), _QuoteState(True)]
+                block, lines_read = blocks[start], 0
+                states = [_QuoteState(is_open=False), _QuoteState(is_open=True)]
                 blank[0] &= ~in_first_block[0]
             line = np.arange(lines_read, lines_read + end - start)
             lines_read += end - start

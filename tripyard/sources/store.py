@@ -116,7 +116,9 @@ class Snapshot:
         folder = f"{self.path}/{table.name}/{part.folder}"
         return FileSystem(self.spark, folder).folder_size(folder)
 
-    def _withdrawals(self, table: Table, parts: Sequence[Part]) -> Iterator[tuple[DataFrame, Column]]:
+    def _withdrawals(
+        self, table: Table, parts: Sequence[Part]
+    ) -> Iterator[tuple[DataFrame, Column]]:
         """The lists of keys that are newer than any of ``parts``, and when one hides a row."""
         oldest = min((part.folder for part in parts), default=None)
         for key, listing in table.withdrawals.items() if parts else ():

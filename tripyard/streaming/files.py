@@ -26,8 +26,8 @@ def watch_requests(
 ) -> StreamingQuery:
     """Work off a stream of load requests. ``job_options`` are those of :class:`Ingestion`.
 
-    The job knows every id that it has seen, so neither a repeated request nor a replayed batch loads
-    anything twice. A load that fails, for whatever reason, does not stop the stream.
+    The job knows every id that it has seen, so neither a repeated request nor a replayed batch
+    loads anything twice. A load that fails, for whatever reason, does not stop the stream.
     """
     job = Ingestion(Warehouse(requests.sparkSession, warehouse_dir), landing_dir, **job_options)
     requests, store = requests.to(schemas.LOAD_REQUESTS), job.warehouse.store
@@ -42,8 +42,8 @@ def watch_landing_folder(
     The stream carries only file names; the job reads each file by its own header. A load's id is
     derived from the file's location, so a batch that is replayed resumes its loads instead of
     repeating them. Files must appear whole, by a rename. If they are first uploaded into the same
-    folder under names that start with ``.`` or ``_``, set ``ignore_uploads``, which passes over such
-    names and over files without a byte.
+    folder under names that start with ``.`` or ``_``, set ``ignore_uploads``, which passes over
+    such names and over files without a byte.
     """
     spark, submitted = job.warehouse.spark, set()
 
