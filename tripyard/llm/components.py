@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Both steps rewire edges towards smaller nodes and never add to their number. After a number of steps
-that grows with the logarithm of the graph's size, each component is a star around its smallest node.
+that grows with the logarithm of the graph's size, each component is a star around its smallest
+node.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.salting import with_group_totals
+from tripyard.llm.salting import join_salted, salted, salts_used, with_group_totals
 from tripyard.sources.scratch import materialize
 
 
@@ -20,31 +21,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges.toDF("id", "component_id")
+    while True:
+        edges = salted(materialize(edges.distinct()), "high")
+        inner = materialize(_inner_nodes(edges))
+        if inner.isEmpty():
+            return edges.selectExpr("high AS id", "low AS component_id")
+        edges = _small_star(_large_star(edges, inner))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour and any other, with the ``first`` of them.
+
+    Only stars around their smallest node have none.
+    """
+    ends = edges.selectExpr("stack(2, high, low, NULL, low, high, salt) AS (node, other, salt)")
+    nodes = ends.groupBy("node").agg(
+        F.min("other").alias("first"), F.count("*").alias("degree"), salts_used()
+    )
+    return nodes.where("first < node AND degree > 1").drop("degree")
+
+
+def _large_star(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of it and its neighbours."""
-    around = with_group_totals(_both_ways(edges), "node", "neighbour", first=F.min("neighbour"))
-    larger = around.where("neighbour > node")
-    return larger.selectExpr("neighbour AS high", "least(first, node) AS low")
+    around = join_salted(edges, inner.withColumnRenamed("node", "low"), "low", "left")
+    return around.selectExpr("high", "ifnull(first, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     below = with_group_totals(edges, "high", "low", first=F.min("low"))
     return below.selectExpr("if(low = first, high, low) AS high", "first AS low")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node")
-    nodes = nodes.agg(F.min("neighbour").alias("first"), F.count("*").alias("degree"))
-    return nodes.where("first < node AND degree > 1").isEmpty()
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
