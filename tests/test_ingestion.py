@@ -292,6 +292,20 @@ def test_an_error_in_a_step_fails_its_loads_until_retried(
     assert job.warehouse.table("rejects").count() == 4
 
 
+def test_a_cancelled_job_leaves_its_loads_open(spark, job):
+    def cancel(layer, _):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "stopped")
+        spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("stopped")
+        try:
+            spark.range(1).count()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    with pytest.raises(Exception, match="cancelled"):
+        Ingestion(job.warehouse, job.landing.path, gate=cancel).run(requests(spark, a="first.csv"))
+    assert job.warehouse.load_status("a").status == "running"
+
+
 def test_progress_is_stored_before_the_trips_are(spark, warehouse, tmp_path):
     write_file(tmp_path / "in" / "a.csv", HEADER, *[record()] * 7, record(origin="nowhere"))
     visible = {}

@@ -59,7 +59,7 @@ def error_message() -> Column:
     """A :data:`FAULT` and its ``file_path`` in words; null if there is no fault."""
     return F.expr(
         f"""CASE reason
-            WHEN 'file_not_found' THEN 'file not found: ' || file_path
+            WHEN 'file_not_found' THEN 'file not found: ' || ifnull(file_path, '')
             WHEN 'unreadable' THEN 'file cannot be read: ' || file_path
             WHEN 'record_too_long' THEN 'a record is too long in ' || file_path
             WHEN 'missing_columns' THEN 'missing columns: ' || bad_column

@@ -50,6 +50,13 @@ _BATCHES_STARTED = "load_batches_started"
 # Trips of a month with a smaller share of its batch are gathered before they are written.
 _MAIN_MONTH_SHARE = 0.1
 _ERROR_CHARS = 2_000
+# How Spark and the JVM name a cancelled job and an interrupted thread.
+_SIGNS_OF_A_STOP = (
+    "SPARK_JOB_CANCELLED",
+    "InterruptedException",
+    "InterruptedIOException",
+    "ClosedByInterruptException",
+)
 
 _log = logging.getLogger(__name__)
 
@@ -130,7 +137,7 @@ class Ingestion:
                 return
 
     def retry_failed(self) -> None:
-        """Run every failed load once more under its own id. Its earlier rejects are withdrawn."""
+        """Run every failed load once more under its own id, after withdrawing what it left."""
         with scratch_scope(self.warehouse.spark), self._store.change() as change:
             entries = change.read(LEDGER).where("status = 'failed'")
             failed = entries.selectExpr("id ingestion_id", "file_path", "created_at requested_at")
@@ -141,6 +148,7 @@ class Ingestion:
                 last = history.agg(F.max("seq").alias("seq"))
                 _open(change, failed.join(last, "ingestion_id", "left").fillna({"seq": -1}))
                 change.withdraw(REJECTS, ids.table)
+                withdraw_loads(change, failed)
         self.run()
 
     def _load_waiting(self) -> None:
@@ -234,9 +242,9 @@ class Ingestion:
         """
         try:
             yield
-        except (InterruptedError, ConcurrentChangeError):
-            raise
         except Exception as error:
+            if _is_interruption(error):
+                raise
             _log.exception("failing the loads at step %s", " or ".join(steps))
             with scratch_scope(self.warehouse.spark), self._store.change() as change:
                 loads = open_loads(change).where(F.isnull("error") & F.col("step").isin(*steps))
@@ -295,6 +303,13 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _is_interruption(error: Exception) -> bool:
+    """Whether the job was stopped from outside, as when its stream is, or overtaken by another."""
+    if isinstance(error, InterruptedError | ConcurrentChangeError):
+        return True
+    return any(sign in str(error) for sign in _SIGNS_OF_A_STOP)
+
+
 def _held(per_load: DataFrame) -> DataFrame:
     """Compute a table of at most one short row per load of a batch, and keep it in memory."""
     return per_load.sparkSession.createDataFrame(per_load.toArrow(), per_load.schema)

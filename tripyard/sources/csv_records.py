@@ -49,7 +49,8 @@ class Records:
         if checksums := {row[0] for row in misread.select(F.crc32("location")).collect()}:
             files = lines.where(f"crc32(location) IN ({', '.join(map(str, checksums))})")
             found = found.union(_placed(Lookup(misread, _BLOCK).join(with_traces(files))))
-        self.stored = materialize(_joined(found.where(self._is_stored)))
+        joined = _joined(found.where(self._is_stored))
+        self.stored = joined if leading_only else materialize(joined)
 
     def body(self, files: DataFrame) -> DataFrame:
         """All records but the headers of ``files``, each with the other columns of its file."""

@@ -155,7 +155,8 @@ def _inspect(files: TextFiles, absent: Iterable[str] = (), starts_only: bool = F
         **dict.fromkeys(unreadable, "unreadable"),
         **dict.fromkeys(absent, "file_not_found"),
     }
-    judged = materialize(_judge_files(records.stored))
+    judged = _judge_files(records.stored)
+    judged = judged if starts_only else materialize(judged)
     if problems:
         unread = pa.table({"location": list(problems), "problem": list(problems.values())})
         lacking = F.when(F.col("problem") == "missing_columns", ",".join(sorted(REQUIRED_COLUMNS)))
