@@ -84,7 +84,7 @@ def test_the_article_is_found_in_any_layout(layout):
     ],
     ids=lambda value: ascii(value[:20]),
 )
-def test_markup_references_and_white_space(page, text):
+def test_markup_entities_and_white_space(page, text):
     assert main_text(page) == text
 
 

@@ -38,7 +38,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Add ``text``, the article of the whole page, with no shuffle.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, hidden parts and reader comments are
-    left out. References are decoded, white space in a block becomes one space, and blocks are
+    left out. Entities are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line. Broken markup is read as far as it goes. A null or empty page, or one
     without an article, gives an empty text; of two equally likely articles the first wins. Every
     row comes back, repeated ones too, and an existing column of that name is replaced.

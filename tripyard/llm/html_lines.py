@@ -56,8 +56,8 @@ _DESCRIBING_WORDS = {"has", "no", "with", "without", "is", "tag", "category"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?][^>]*|<!--.*", re.DOTALL)
-# A reference with more digits than Python converts to a number.
-_ABSURD_REFERENCE = re.compile(r"&#\d{640,};?")
+# A numeric entity with more digits than Python converts to a number.
+_ABSURD_ENTITY = re.compile(r"&#\d{640,};?")
 
 
 class Role(Enum):
@@ -106,7 +106,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines, and its elements that have text and a role, inner ones first."""
     html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     # The parser raises on these two. Browsers read a bad character and a comment.
-    html = _ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! [")
+    html = _ABSURD_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! [")
     parser = _LineParser()
     parser.feed(html)
     parser.close()
