@@ -12,11 +12,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.arrays import flat_bytes, offsets_of
-from tripyard.llm.columns import batch_udf, text_or_empty
+from tripyard.llm.columns import batch_udf, text_or_empty, with_fields
 from tripyard.llm.rank_queue import RankQueue
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -63,6 +63,11 @@ class BytePairCodec:
         piece_lists = pa.ListArray.from_arrays(offsets, pieces, mask=id_lists.is_null())
         return pc.binary_join(piece_lists, pa.scalar(b""))
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ids of each text, and what those ids decode to."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         split = map(_SPLIT.findall, stretches.to_numpy(zero_copy_only=False))
         words = pa.array(split, pa.list_(pa.binary()), size=len(stretches))
@@ -173,8 +178,7 @@ def encode(documents: DataFrame, codec: BytePairCodec, text_column: str = "text"
     A null or empty text has no ids. Every row comes back, repeated ones too, and an existing column
     of that name is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(codec)
-    ids_of = batch_udf(lambda texts: shared.value.encode(texts), "array<int>", _TEXT_BYTES_AT_ONCE)
+    ids_of = _as_udf(codec, BytePairCodec.encode, "array<int>", _TEXT_BYTES_AT_ONCE)
     return documents.withColumn("token_ids", ids_of(text_or_empty(text_column)))
 
 
@@ -185,6 +189,20 @@ def decode(encoded: DataFrame, codec: BytePairCodec, ids_column: str = "token_id
     null or holds a null or an unknown id. Every row comes back, repeated ones too, and an existing
     column of that name is replaced.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
-    bytes_of = batch_udf(lambda ids: shared.value.decode(ids), "binary", _IDS_AT_ONCE)
+    bytes_of = _as_udf(codec, BytePairCodec.decode, "binary", _IDS_AT_ONCE)
     return encoded.withColumn("decoded", bytes_of(F.col(ids_column).try_cast("array<int>")))
+
+
+def round_trip(documents: DataFrame, codec: BytePairCodec, text_column: str = "text") -> DataFrame:
+    """As :func:`encode` followed by :func:`decode`, in one pass through Python instead of two."""
+    fields = "token_ids array<int>, decoded binary"
+    both_of = _as_udf(codec, BytePairCodec.round_trip, fields, _TEXT_BYTES_AT_ONCE)
+    return with_fields(documents, both_of(text_or_empty(text_column)))
+
+
+def _as_udf(codec: BytePairCodec, method: Callable, return_type: str, slice_size: int) -> Callable:
+    """The codec is broadcast; the vocabulary bounds its size."""
+    shared = SparkSession.active().sparkContext.broadcast(codec)
+    return batch_udf(
+        lambda values: method(shared.value, values), return_type, slice_size, large_results=True
+    )

@@ -1,7 +1,7 @@
 """Column-level helpers shared by the text operators."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,24 +18,31 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def batch_udf(
-    function: Callable[[pa.Array], pa.Array], return_type: str, slice_size: int
+    function: Callable[[pa.Array], pa.Array],
+    return_type: str,
+    slice_size: int,
+    large_results: bool = False,
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``function`` strings or lists, ``slice_size`` items at a time.
 
     The slices bound a task's memory whatever the session's Arrow batch size is; a single value is
-    never cut. The function is deterministic, but is declared otherwise: that keeps the optimizer
-    from running it once for each use of its result.
+    never cut. ``large_results`` are also returned slice by slice, for which the function needs a
+    Python worker to itself. It is deterministic, but is declared otherwise: that keeps the
+    optimizer from running it once for each use of its result.
     """
     ship_library(SparkSession.active())
 
-    def in_slices(values: pa.Array) -> pa.Array:
-        size_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        parts = slices_of(size_of(values).fill_null(0).to_numpy(), slice_size)
-        result = pa.concat_arrays([function(values[part]) for part in parts])
-        pa.default_memory_pool().release_unused()
-        return result
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            size_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+            for part in slices_of(size_of(values).fill_null(0).to_numpy(), slice_size):
+                yield function(values[part])
+            pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(in_slices, return_type).asNondeterministic()
+    def by_batch(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(by_slice(iter([values]))))
+
+    return F.arrow_udf(by_slice if large_results else by_batch, return_type).asNondeterministic()
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -21,8 +21,8 @@ CONTEXT_LENGTH = 2048
 SHARD_COUNT = 512
 
 # The training mixture. A source that is not listed under a domain counts as web text.
-DOMAIN_SOURCES = {"reference": ["src1", "src2", "src3"], "books": ["src4", "src5", "src6", "src7"]}
-DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "reference": 0.2}
+DOMAIN_SOURCES = {"wiki": ["src1", "src2", "src3"], "books": ["src4", "src5", "src6", "src7"]}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "wiki": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
@@ -62,9 +62,9 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the bytes that they decode to."""
     codec = bpe.BytePairCodec(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), codec)
+    documents = read_corpus_table(spark, data_dir, "documents")
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, codec).select(
+    return bpe.round_trip(documents, codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),
