@@ -57,7 +57,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_and_verify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and whether they decode to its text. A null text has no ids."""
     codec = bpe.BytePairCodec(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
-    return bpe.decode(bpe.encode(docs, codec), codec).select(
+    return bpe.round_trip(docs, codec).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == text_or_empty("text").cast("binary")).alias("decodes_to_text"),
