@@ -29,7 +29,7 @@ _NOT_IN_WORDS = r"[^\p{L}\p{M}]+"
 # Every piece counts as seen this often in every language.
 _PRIOR_COUNT = 0.05
 _MAX_LANGUAGES = 512
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _LATTICE_CELLS_AT_ONCE = 1 << 20
 
 
