@@ -6,6 +6,7 @@ from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, rows, trip, trips
 from tests.comparison import run_sql
@@ -16,7 +17,10 @@ from tripyard.queries.networks import flow_communities
 FLOWS = "origin_grid string, destination_grid string, trip_count long"
 
 
-def test_page_rank_matches_the_power_method(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1], ids=["broadcast", "bundles"])
+def test_page_rank_matches_the_power_method(spark, configure, monkeypatch, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(networks, "LINKS_PER_BUNDLE", 1)
     links = [
         ("a", "a", 2), ("a", "b", 1), ("b", "c", 5), ("b", "sink", 1), ("c", "a", 1), ("d", "c", 3)
     ]
@@ -32,6 +36,18 @@ def test_page_rank_matches_the_power_method(spark):
     assert found == pytest.approx(dict(zip(names, scores)), rel=1e-12)
 
 
+def test_the_links_of_a_hub_are_spread_over_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(networks, "LINKS_PER_BUNDLE", 50)
+    routes = spark.range(6000).selectExpr(
+        "'hub' AS origin_grid", "string(id) AS destination_grid", "1L AS trips"
+    )
+    joined = networks._link_join(routes, 0.85)(frame(spark, [("hub",)], "grid string"))
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 6000 and max(sizes) < 6000 / 3
+
+
 def test_a_long_chain_is_one_area_and_one_way_links_join_nothing(spark):
     chain = [f"c{n:03}" for n in range(600)]
     links = [(a, b, 1) for pair in pairwise(chain) for a, b in permutations(pair)]

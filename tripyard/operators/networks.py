@@ -4,6 +4,7 @@
 mart.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from tripyard.scaling.lookup import Lookup
 from tripyard.scaling.windows import with_group_aggregates
 from tripyard.sources.scratch import materialize
 
+# The links that leave one cell are joined in bundles of about this many.
+LINKS_PER_BUNDLE = 1 << 16
 _HOPS_PER_JOB = 5
 
 
@@ -27,19 +30,12 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     it, so a unit amount is followed for every number of hops, and the sums are put in at the end.
     """
     routes = _routes(flows)
-    departures = routes.groupBy("origin_grid").agg(F.sum("trips").alias("departures"))
-    links = routes.join(departures, "origin_grid").selectExpr(
-        "origin_grid AS grid", "destination_grid", f"{damping}D * trips / departures AS share"
-    )
-    # With the null check already in place, each hop is computed once for both of its uses.
-    links = materialize(links).where("destination_grid IS NOT NULL")
-    if Lookup(links, ["grid"]).can_broadcast():
-        links = F.broadcast(links)
+    with_links = _link_join(routes, damping)
 
     walks = [_cells(routes).selectExpr("node AS grid", "1D AS amount", "0 AS hops")]
     reached, unsaved = walks[0], []
     for hops in range(1, iterations + 1):
-        arriving = reached.join(links, "grid").groupBy(F.col("destination_grid").alias("grid"))
+        arriving = with_links(reached).groupBy(F.col("destination_grid").alias("grid"))
         reached = arriving.agg(F.expr("sum(amount * share) AS amount"), F.lit(hops).alias("hops"))
         unsaved.append(reached)
         if len(unsaved) == _HOPS_PER_JOB or hops == iterations:
@@ -139,5 +135,29 @@ def _routes(flows: DataFrame) -> DataFrame:
     return materialize(pairs.agg(F.sum("trip_count").alias("trips")))
 
 
+def _link_join(routes: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """A join of cells to the links that leave them, each with its ``share`` of the cell's score.
+
+    Links too many to broadcast are joined by bundle, which spreads a hub's over many tasks.
+    """
+    departures = routes.groupBy("origin_grid").agg(
+        F.sum("trips").alias("departures"),
+        F.expr(f"count(*) div {LINKS_PER_BUNDLE} + 1 AS bundles"),
+    )
+    links = Lookup(departures, ["origin_grid"]).join(routes)
+    links = links.selectExpr(
+        "origin_grid AS grid",
+        "destination_grid",
+        "pmod(xxhash64(destination_grid), bundles) AS bundle",
+        f"{damping}D * trips / departures AS share",
+    )
+    # With the null check already in place, each hop is computed once for both of its uses.
+    links = materialize(links).where("destination_grid IS NOT NULL")
+    if Lookup(links, ["grid"]).can_broadcast():
+        return lambda cells: cells.join(F.broadcast(links), "grid")
+    bundles = materialize(links.select("grid", "bundle").distinct())
+    return lambda cells: cells.join(bundles, "grid").join(links, ["grid", "bundle"])
+
+
 def _cells(routes: DataFrame) -> DataFrame:
     return routes.selectExpr("explode(array(origin_grid, destination_grid)) AS node").distinct()
