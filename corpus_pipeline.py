@@ -2,6 +2,9 @@
 
 Each stage is a function of a session, the documents that the stage before kept and the data folder.
 Its result is written to shared storage and read again, so a lost executor costs part of one stage.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. Extra
+columns, whatever their names, pass unchanged through all stages but the last, which drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +25,9 @@ MIXED_SHARE = 0.8
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled documents and keep those that are likely in one.
 
-    ``lang`` becomes the predicted language. Null texts and texts without a letter always go. If no
-    document is labelled there is nothing to judge by, and all others stay as they are.
+    ``lang`` becomes the predicted language, in a tie the first in the alphabet. Null and empty
+    texts and those without a letter always go; other nulls do not matter, and repeated rows stay or
+    go together. If no document is labelled there is nothing to judge by, and all others stay.
     """
     model = language.fit_languages(docs, read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
     if not model.languages:
@@ -37,7 +41,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the smallest ``doc_id``, and of repeated rows one.
 
-    Documents without words or without an id are duplicates of nothing.
+    A similarity of exactly 0.8 is a link. Documents with a null, empty or blank text or without an
+    id are duplicates of nothing; other nulls do not matter.
     """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
@@ -45,7 +50,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the words, as close to the target mixture as is possible without repeats.
 
-    A null language or source is a branch of its own. Documents without words go.
+    A null language or source is a branch of its own, and a null id is an id like any other.
+    Documents with a null, empty or blank text go. Repeated rows tie, and stay or go together.
     """
     rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
     mixed = mixing.mix_sources(
@@ -55,7 +61,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_and_verify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, and whether they decode to its text. A null text has no ids."""
+    """Every row's token ids, and whether they decode to its text. Repeated rows all come back.
+
+    A null or empty text has no ids, and other nulls are passed on. Of pairs that tie in rank, the
+    leftmost merges first.
+    """
     codec = bpe.BytePairCodec(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
     return bpe.round_trip(docs, codec).select(
         *("doc_id", "lang", "source", "token_ids"),

@@ -60,6 +60,21 @@ def test_without_labels_only_texts_without_letters_go(spark):
     assert ids(encoded.where("decodes_to_text")) == [1, 2, 3]
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [1, 1]),
+        ("minhash_dedup", [None, 1, 2, 3]),
+        ("source_mixing", [1, 1]),
+        ("bpe_encoding", [None, 1, 1, 2, 3]),
+    ],
+)
+def test_each_stage_takes_null_blank_and_repeated_long_texts(spark, name, expected):
+    long = (1, prose(100_000, "long"), "en", "src0")
+    docs = frame(spark, [long, long, (None, None), (2, "", "en"), (3, " \n", "en")], DOCUMENTS)
+    assert ids(dict(corpus_pipeline.STAGES)[name](spark, docs, "")) == expected
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     pq.write_table(arrow_table([], StructType.fromDDL(DOCUMENTS)), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -11,5 +11,8 @@
 - ``bpe``: token ids, and the bytes that they stand for
 - ``sharding``: stable placement of rows in shards
 
+Every operator reads texts whole, however long they are, and gives an empty result for an empty
+table. Each says for itself what becomes of nulls, ties, repeated rows and clashing column names.
+
 Nothing else in the library depends on this subpackage.
 """
