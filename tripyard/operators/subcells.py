@@ -73,7 +73,7 @@ def _match_cells(seekers: _Cells, stops: _Cells, weights: np.ndarray, micros: in
     other = np.ascontiguousarray(other[:, :, [0, 1, 2, 4, 3]])
 
     for index, rows in enumerate(seekers.members):
-        whole, edge = _cells_in_reach(seekers, index, stops, micros)
+        whole, edge, doubtful_ends = _cells_in_reach(seekers, index, stops, micros)
         tested = [stops.members[cell] for cell in edge]
         columns = np.concatenate([*tested, extremes[whole].ravel()])
         if not len(columns):
@@ -82,33 +82,44 @@ def _match_cells(seekers: _Cells, stops: _Cells, weights: np.ndarray, micros: in
         by_id = np.argsort(columns)
         columns, counts = columns[by_id], counts[by_id]
 
-        gap = np.abs(seekers.times[rows, None] - stops.times[columns])
-        apart = gap > micros
-        for end in range(len(ENDS)):
+        # Seekers of one instant share one row of gaps.
+        timed = rows[:1] if seekers.earliest[index] == seekers.latest[index] else rows
+        gap = np.abs(seekers.times[timed, None] - stops.times[columns])
+        apart = np.broadcast_to(gap > micros, (len(rows), len(columns))).copy()
+        for end in doubtful_ends:
             apart |= own[end, rows] @ other[end].take(columns, axis=0).T > 1
         trips[rows] = cell_weights[whole].sum() + counts.sum() - apart @ counts
         apart |= seekers.ids[rows, None] == stops.ids[columns]
-        gap += apart * (micros + 1)
-        best = gap.argmin(axis=1)
-        gaps[rows], nearest[rows] = gap[np.arange(len(rows)), best], stops.ids[columns[best]]
+        best = columns[_least_gap(gap, apart, micros)]
+        gaps[rows], nearest[rows] = np.abs(seekers.times[rows] - stops.times[best]), stops.ids[best]
 
     itself = np.searchsorted(stops.ids, seekers.ids) % len(stops.ids)
     trips -= weights[itself] * (stops.ids[itself] == seekers.ids)
     return found
 
 
+def _least_gap(gap: np.ndarray, apart: np.ndarray, micros: int) -> np.ndarray:
+    """For each row, the first column with the least gap among those that are not apart."""
+    if len(gap) > 1:
+        return (gap + apart * (micros + 1)).argmin(axis=1)
+    by_gap = np.argsort(gap[0], kind="stable")
+    return by_gap[apart.take(by_gap, axis=1).argmin(axis=1)]
+
+
 def _cells_in_reach(
     seekers: _Cells, index: int, stops: _Cells, micros: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For one cell of seekers, the cells of stops to count as a whole and those to test."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a cell of seekers: the cells of stops to count whole, those to test, at which ends."""
     distances = np.linalg.norm(stops.centres - seekers.centres[:, [index]], axis=2)
     leeway = stops.radii + seekers.radii[:, [index]] + _MARGIN
     earliest, latest = seekers.earliest[index], seekers.latest[index]
     least_gap = np.maximum(stops.earliest - latest, earliest - stops.latest)
     greatest_gap = np.maximum(stops.latest - earliest, latest - stops.earliest)
     touched = (distances - leeway <= 1).all(axis=0) & (least_gap <= micros)
-    whole = (distances + leeway <= 1).all(axis=0) & (greatest_gap <= micros) & (least_gap >= 0)
-    return np.flatnonzero(whole), np.flatnonzero(touched & ~whole)
+    surely_near = distances + leeway <= 1
+    whole = surely_near.all(axis=0) & (greatest_gap <= micros) & (least_gap >= 0)
+    edge = np.flatnonzero(touched & ~whole)
+    return np.flatnonzero(whole), edge, np.flatnonzero(~surely_near[:, edge].all(axis=1))
 
 
 def _in_space(trips: pa.Table, reach: Reach) -> np.ndarray:
