@@ -14,12 +14,13 @@ import tiktoken
 from tests.builders import frame, rows
 from tests.llm.texts import ODD_TEXTS, numbered, prose, with_clashes, words
 from tripyard.llm import bpe, queries
+from tripyard.llm.pre_tokens import SPLIT_PATTERN
 from tripyard.llm.rank_queue import RankQueue
 
 
 def library_encoder(ranks):
     return tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
@@ -58,6 +59,13 @@ def test_odd_random_and_very_long_texts_get_the_library_ids(ranks, codec):
     assert codec.decode(ids[1:]).to_pylist() == [text.encode() for text in texts[1:]]
 
 
+def test_characters_of_every_unicode_version_are_classed_as_in_the_library(ranks, codec):
+    """The contraction stays whole after a letter or digit, and is cut after any other sign."""
+    points = [*range(0xD800), *range(0xE000, 0x34000)]
+    texts = ["".join(f"{chr(point)}'s" for point in points[start::64]) for start in range(64)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(ranks), texts))
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_ranks_in_any_order_merge_as_in_the_library(seed):
     """In these made-up vocabularies a merge can create a pair of a lower rank than its own."""

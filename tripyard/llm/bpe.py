@@ -11,20 +11,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm import pre_tokens
 from tripyard.llm.arrays import flat_bytes, offsets_of
 from tripyard.llm.columns import batch_udf, text_or_empty, with_fields
 from tripyard.llm.rank_queue import RankQueue
 
-# The split pattern that goes with the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_SPLIT = regex.compile(SPLIT_PATTERN)
-# The bytes with which a white space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 _TEXT_BYTES_AT_ONCE = 3 << 20
 _IDS_AT_ONCE = 1 << 20
 
@@ -34,6 +28,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.no_id = max(ranks.values()) + 1
+        self._splitter = pre_tokens.splitter()
         pieces = {rank: piece for piece, rank in ranks.items()}
         self._pieces = pa.array(map(pieces.get, range(self.no_id + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -53,7 +48,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct stretch is split once, and pre-token merged once."""
-        return _concatenate_per_item(_stretches(texts), self._encode_stretches)
+        return _concatenate_per_item(pre_tokens.stretches(texts), self._encode_stretches)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is, or holds a null or unknown id."""
@@ -69,7 +64,7 @@ class BytePairCodec:
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
-        split = map(_SPLIT.findall, stretches.to_numpy(zero_copy_only=False))
+        split = map(self._splitter.findall, stretches.to_numpy(zero_copy_only=False))
         words = pa.array(split, pa.list_(pa.binary()), size=len(stretches))
         return _concatenate_per_item(words, self._encode_words)
 
@@ -84,19 +79,6 @@ class BytePairCodec:
         return _SymbolLists(self, symbols[used], offsets_of(np.where(whole, 1, lengths))).merged()
 
 
-def _stretches(texts: pa.Array) -> pa.ListArray:
-    """Cut texts before each space that no white space follows, as the split pattern always does."""
-    data, offsets = flat_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cuts[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    stretches = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-    return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets), stretches)
-
-
 def _concatenate_per_item(
     lists: pa.ListArray, encode_items: Callable[[pa.Array], pa.ListArray]
 ) -> pa.ListArray:
