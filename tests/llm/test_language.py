@@ -59,6 +59,14 @@ def test_a_very_long_word_does_not_underflow():
     assert found[0, 0] == pytest.approx(5_000 * uniform[0, 0])
 
 
+def test_a_text_without_spaces_scores_as_the_sum_of_its_independent_parts():
+    table = np.log(np.random.default_rng(2).dirichlet(np.ones(len(PIECES)), size=2).T)
+    part, repeats = b"abababax", 125_000
+    lattice = Lattice(PieceTrie(PIECES), pa.array([part, part * repeats]))
+    once, whole = lattice.log_likelihoods(table)
+    np.testing.assert_allclose(whole, repeats * once)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     assert model.languages == ["de", "en", "ru"]
     cases = [(prose(n, "unseen", label), label) for label in SYLLABLES for n in (8, 30, 50_000)]

@@ -42,28 +42,33 @@ class PieceTrie:
 class Lattice:
     """All segmentations of a batch of non-empty words.
 
-    A word of n bytes has n + 1 nodes, and each piece that occurs in it is an edge. All words
-    advance in step, one byte at a time, so the work is done in array operations.
+    Words are divided into spans wherever no piece reaches across, since a word's probability is
+    exactly the product of theirs. A span of n bytes has n + 1 nodes, and each piece that occurs in
+    it is an edge. All spans advance in step, one byte at a time, so the work is done in array
+    operations even for a script that is written without spaces.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
-        data, self._offsets = flat_bytes(words)
-        self._matches = trie.matches(data, self._offsets)
-        self._last_nodes = self._offsets[1:] + np.arange(len(words))
+        data, word_offsets = flat_bytes(words)
+        self._matches = trie.matches(data, word_offsets)
+        self._offsets = _span_offsets(self._matches)
+        self._first_spans = np.searchsorted(self._offsets, word_offsets)
         lengths = np.diff(self._offsets)
+        self._last_nodes = self._offsets[1:] + np.arange(len(lengths))
         self._shortest_first = np.argsort(lengths, kind="stable")
         self._sorted_lengths = lengths[self._shortest_first]
         self._depths = range(1, self._sorted_lengths[-1] + 1)
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Words by models: the log probability of each word, given that of each piece."""
-        return self._forward(log_probabilities)[self._last_nodes]
+        of_spans = self._forward(log_probabilities)[self._last_nodes]
+        return np.add.reduceat(of_spans, self._first_spans[:-1])
 
     def expected_counts(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if the words have these counts."""
         forward = self._forward(log_probabilities)
         passing = np.zeros(len(forward))
-        passing[self._last_nodes] = counts
+        passing[self._last_nodes] = np.repeat(counts, np.diff(self._first_spans))
         uses = np.zeros(len(log_probabilities))
         for sources, targets, pieces in self._edges(reversed(self._depths)):
             share = np.exp(forward[sources] + log_probabilities[pieces] - forward[targets])
@@ -82,11 +87,19 @@ class Lattice:
         return forward
 
     def _edges(self, depths: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The edges that end so many bytes into a word, by target node and then by length."""
+        """The edges that end so many bytes into a span, by target node and then by length."""
         for depth in depths:
-            words = self._shortest_first[np.searchsorted(self._sorted_lengths, depth) :]
-            ends = self._offsets[words] + depth
-            matches = self._matches.take(ends - 1, axis=0)
+            spans = self._shortest_first[np.searchsorted(self._sorted_lengths, depth) :]
+            ends = self._offsets[spans] + depth
+            matches = self._matches.take(ends - 1, axis=0)[:, :depth]
             row, extra_bytes = np.nonzero(matches >= 0)
-            targets = (ends + words)[row]
+            targets = (ends + spans)[row]
             yield targets - extra_bytes - 1, targets, matches[row, extra_bytes]
+
+
+def _span_offsets(matches: np.ndarray) -> np.ndarray:
+    """The bytes that no piece joins to the byte before, followed by the number of bytes."""
+    places = np.arange(len(matches))
+    extra_bytes = matches.shape[1] - 1 - (matches[:, ::-1] >= 0).argmax(axis=1)
+    earliest_start = np.minimum.accumulate((places - extra_bytes)[::-1])[::-1]
+    return np.append(np.flatnonzero(earliest_start == places), len(matches))
