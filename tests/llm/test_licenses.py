@@ -11,7 +11,7 @@ from tests.comparison import plan_of
 from tests.llm.texts import ODD_TEXTS, numbered, prose, with_clashes
 from tripyard.llm import queries
 from tripyard.llm.license_templates import TEMPLATES, Template
-from tripyard.llm.licenses import scan_licenses
+from tripyard.llm.licenses import MIN_WINDOW_BIGRAMS, scan_licenses
 
 
 def test_every_template_is_recognised_as_its_own_licence(spark):
@@ -43,6 +43,24 @@ def test_notices_are_found_in_any_wording_and_place(spark):
     assert scan_licenses(numbered(spark, [])).collect() == []
 
 
+def test_a_licence_in_full_is_found_amid_other_text_and_not_taken_for_a_relative(spark):
+    in_full = [template for template in TEMPLATES if len(template.text) > 120]
+    layouts = (
+        lambda text: text,
+        lambda text: text.replace("\n", "\n# "),
+        lambda text: " ".join(text.replace("the copyright holder", "Nobody Ltd").split()),
+    )
+    cases = [
+        (f"{prose(400, 1)} {layout(template.text)} {prose(400, 2)}", [template.license])
+        for template in in_full
+        for layout in layouts
+    ]
+    mit, bsd = (dict(in_full)[name] for name in ("MIT", "BSD-3-Clause"))
+    cases.append((f"{prose(400, 3)} {mit} {prose(400, 4)} {bsd}", ["BSD-3-Clause", "MIT"]))
+    found = scan_licenses(numbered(spark, [text for text, _ in cases]))
+    assert rows(found, "doc_id", "licenses") == [*enumerate(names for _, names in cases)]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     """The templates and texts are made-up single sentences that need no normalising."""
@@ -55,10 +73,27 @@ def test_pruning_loses_no_match(spark, threshold):
         for _ in range(400)
     ]
 
+    def dice(text, wording):
+        own, other = set(pairwise(text)), set(pairwise(wording))
+        return 2 * len(own & other) / (len(own) + len(other))
+
+    def closest_windows(text):
+        for n, wording in enumerate(wordings):
+            length, bigrams = len(wording) - 1, set(pairwise(wording))
+            starts = [at for at, bigram in enumerate(pairwise(text)) if bigram in bigrams]
+            scores = {at: dice(text[at : at + length + 1], wording) for at in starts}
+            if length >= MIN_WINDOW_BIGRAMS and max(scores.values(), default=0) >= threshold:
+                at = max(scores, key=scores.get)
+                yield (str(n), scores[at]), {*range(at, at + length)}, length * scores[at] ** 3
+
     def best(text):
-        own = set(pairwise(text))
-        dices = [2 * len(own & {*pairwise(w)}) / (len(own) + len({*pairwise(w)})) for w in wordings]
-        return (str(dices.index(max(dices))), max(dices)) if max(dices) >= threshold else (None, 0)
+        matches = [(str(n), dice(text, wording)) for n, wording in enumerate(wordings)]
+        windows = list(closest_windows(text))
+        for match, span, merit in windows:
+            if not any(span & other and rival > merit for _, other, rival in windows):
+                matches.append(match)
+        name, score = min(matches, key=lambda match: (-match[1], match[0]))
+        return (name, score) if score >= threshold else (None, 0)
 
     templates = [Template(str(n), " ".join(wording)) for n, wording in enumerate(wordings)]
     found = scan_licenses(numbered(spark, [*map(" ".join, texts)]), templates, threshold)

@@ -1,7 +1,9 @@
 """Licence scans by the Dice coefficient over word bigrams, in built-in functions only.
 
 A notice is often one line of a long text, so each sentence, line and paragraph is compared with the
-templates, and so is the whole text. Two filters spare nearly all comparisons and lose no match:
+templates, and so is the whole text. A licence in full may span paragraphs or stand in a comment, so
+long templates are also compared with windows of their own length, whatever the layout. Two filters
+spare nearly all comparisons and lose no match:
 
 - Dice is at most ``2 min(p, t) / (p + t)`` for sets of sizes p and t, which rules out every
   template that is much shorter or longer than a passage.
@@ -10,7 +12,7 @@ templates, and so is the whole text. Two filters spare nearly all comparisons an
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from tripyard.llm.license_templates import TEMPLATES, Template
 _WORD = r"\p{L}+|(?<!\d\.)\d+|[1-9]\d*"
 _SENTENCE_END = r"(?<=[.!?])\s+"
 _PASSAGE_BOUNDARIES = (r"\n\s*\n", r"\n", _SENTENCE_END, _SENTENCE_END + r"|\n")
+# Shorter templates get no windows: a few words also occur in sentences that are no notice.
+MIN_WINDOW_BIGRAMS = 12
 
 # Words in which notices differ without a change of meaning.
 _FILLERS = ["a", "an", "the", "this", "is", "are", "of", "terms", "v", "version"]
@@ -46,21 +50,22 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences found in the whole text, with no shuffle.
 
-    A passage counts for its most similar template, if that reaches ``threshold``. ``licenses``
-    lists all that were found, best first; ``license`` and ``license_score`` are the best and its
-    Dice coefficient. Ties go to the first identifier in the alphabet. Without a match, as for a
-    null or empty text, they are empty, null and 0. Every row comes back, repeated ones too, and
-    existing columns with those names are replaced.
+    A passage counts for its most similar template, if that reaches ``threshold``; of overlapping
+    windows only the one that explains most text counts. ``licenses`` lists all that were found,
+    best first; ``license`` and ``license_score`` are the best and its Dice coefficient. Ties go to
+    the first identifier in the alphabet. Without a match, as for a null or empty text, they are
+    empty, null and 0. Every row comes back, repeated ones too, and existing columns with those
+    names are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     prepared = _prepare(documents.sparkSession, templates)
-    table = _literal(prepared, "license string, bigrams array<string>")
+    table = _literal(prepared, "license string, bigrams array<string>, length int")
     text = F.coalesce(text_column, F.lit(""))
 
     passages = F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_BOUNDARIES))
-    bigram_sets = F.transform(F.transform(F.array_distinct(passages), _normalise), _bigrams)
-    matches = F.transform(bigram_sets, lambda bigrams: _best_match(bigrams, table, threshold))
+    sequences = F.transform(F.transform(F.array_distinct(passages), _normalise), _bigrams)
+    matches = _once(sequences, lambda of_passages: _matches(of_passages, table, threshold))
     telltales = sorted({word for row in prepared for word in _telltales(row["bigrams"], threshold)})
     suspect = F.exists(_words(text), lambda word: word.isin(telltales))
     found = F.when(suspect, F.array_sort(F.array_compact(matches))).otherwise(F.array())
@@ -75,23 +80,79 @@ def scan_licenses(
     )
 
 
-def _best_match(bigrams: Column, table: Column, threshold: float) -> Column:
-    """The closest template as a struct that sorts best first, or null if none is close enough."""
+def _matches(sequences: Column, table: Column, threshold: float) -> Column:
+    """All matches and some nulls, given the bigrams of each passage, the whole text first."""
+    sets = F.transform(sequences, lambda sequence: F.array_distinct(sequence))
+    of_passages = F.transform(sets, lambda bigrams: _best_match(bigrams, table, threshold))
+    windows = _best_windows(sequences[0], table, threshold)
+    return F.concat(of_passages, _once(windows, _without_overlaps))
 
-    def dice(shared: Column, template: Column) -> Column:
-        return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
 
-    def fits(template: Column) -> Column:
-        return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= threshold
+def _best_match(bigrams: Column, table: Column, threshold: float) -> Column:
+    """The template closest to a set of bigrams, or null if none is close enough."""
 
-    def scored(template: Column) -> Column:
-        score = dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)
-        return F.struct((-score).alias("negated_dice"), template["license"].alias("license"))
+    def fits(template: Column) -> Column:
+        at_most = F.least(F.size(bigrams), F.size(template["bigrams"]))
+        return _dice(at_most, F.size(bigrams), template) >= threshold
 
-    scores = F.transform(F.filter(table, fits), scored)
+    scores = F.transform(F.filter(table, fits), lambda template: _match(bigrams, template))
     return F.array_min(F.filter(scores, lambda match: -match["negated_dice"] >= threshold))
 
 
+def _best_windows(sequence: Column, table: Column, threshold: float) -> Column:
+    """Each long template's closest window, if close enough. Windows open at one of its bigrams."""
+
+    def may_occur(template: Column) -> Column:
+        shared = F.size(F.array_intersect(sequence, template["bigrams"]))
+        at_best = _once(shared, lambda count: _dice(count, count, template))
+        return (template["length"] >= MIN_WINDOW_BIGRAMS) & (at_best >= threshold)
+
+    def closest(template: Column) -> Column:
+        def window(first: Column, start: Column) -> Column:
+            bigrams = F.array_distinct(F.slice(sequence, start + 1, template["length"]))
+            span = (start.alias("start"), (start + template["length"]).alias("end"))
+            scored = F.struct(_match(bigrams, template).alias("match"), *span)
+            return F.when(F.array_contains(template["bigrams"], first), scored)
+
+        return F.array_min(F.transform(sequence, window))
+
+    windows = F.transform(F.filter(table, may_occur), closest)
+    return F.filter(windows, lambda window: -window["match"]["negated_dice"] >= threshold)
+
+
+def _without_overlaps(windows: Column) -> Column:
+    """The matches of the windows that no better one overlaps.
+
+    One licence may contain another, as three BSD clauses do two. So a longer window is better,
+    unless its closeness, cubed, makes it lose that lead.
+    """
+
+    def merit(window: Column) -> Column:
+        return (window["end"] - window["start"]) * F.pow(-window["match"]["negated_dice"], 3)
+
+    def beats(one: Column, other: Column) -> Column:
+        overlap = (one["start"] < other["end"]) & (other["start"] < one["end"])
+        return overlap & (merit(one) > merit(other))
+
+    best = F.filter(windows, lambda window: ~F.exists(windows, lambda rival: beats(rival, window)))
+    return best["match"]
+
+
+def _match(bigrams: Column, template: Column) -> Column:
+    """The closeness of a set of bigrams to a template, as a struct that sorts best first."""
+    dice = _dice(F.size(F.array_intersect(bigrams, template["bigrams"])), F.size(bigrams), template)
+    return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"))
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template["bigrams"]))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
@@ -104,14 +165,15 @@ def _normalise(text: Column) -> Column:
 
 def _bigrams(words: Column) -> Column:
     later = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(later, lambda word, at: F.concat_ws(" ", words[at], word)))
+    return F.transform(later, lambda word, at: F.concat_ws(" ", words[at], word))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' bigrams, from the very expressions that are applied to the documents."""
     listed = _literal([template._asdict() for template in templates], "license string, text string")
-    rows = spark.range(1).select(F.inline(listed)).withColumn("words", _normalise(F.col("text")))
-    rows = rows.select("license", _bigrams(F.col("words")).alias("bigrams"))
+    rows = spark.range(1).select(F.inline(listed))
+    rows = rows.withColumn("sequence", _once(_normalise(F.col("text")), _bigrams))
+    rows = rows.selectExpr("license", "array_distinct(sequence) bigrams", "size(sequence) length")
     return [row.asDict() for row in rows.collect() if row.bigrams]
 
 
