@@ -55,6 +55,10 @@ LAYOUTS = {
         <p><a href=/a>One</a> | <a href=/b>Second</a> | <a href=/c>Third link</a><div>(c) Site""",
     "generated names": f"""<div class="c7ad21">{HEADING}{BODY}
         <div class="x9"><h3>6 Comments</h3>{COMMENTS}</div></div>""",
+    "unannounced comments": f"<div>{MENU}</div><div>{HEADING}{BODY}<div>{COMMENTS}</div></div>",
+    "split by an advert": f"""<div>{HEADING}<div><div>{tagged(PARAGRAPHS[:3])}</div>
+        <div><a href=/b>Buy this now</a></div><div>{tagged(PARAGRAPHS[3:])}</div></div></div>
+        <div>{COMMENTS}</div>""",
     "inside a form": f"<form><nav>{MENU}</nav><div>{HEADING}{BODY}</div></form>",
     "an unclosed menu": f"<nav>{MENU}<article>{HEADING}{BODY}</article><footer>{SMALL_PRINT}",
     "teasers": f"""<div>{HEADING}{BODY}</div><div>
@@ -88,6 +92,18 @@ def test_markup_entities_and_white_space(page, text):
     assert main_text(page) == text
 
 
+def test_dated_links_in_headings_sentences_and_tables_are_no_comments():
+    entries = [(f"Model {year}", prose(20, year)) for year in (2023, 2024)]
+    for form in (
+        "<section><h2><a href=/>{}</a></h2><p>{}</section>",
+        "<div><p><a href=/>{}</a>.<p>{}</div>",
+        "<table><tr><td><p><a href=/>{}</a><td>{}</table>",
+    ):
+        listed = "".join(form.format(*entry) for entry in entries)
+        text = main_text(f"<article>{HEADING}{BODY}{listed}</article>")
+        assert all(part in text for entry in entries for part in entry)
+
+
 def test_smoothing_spreads_a_value_over_its_neighbours():
     spread = smooth(np.array([0, 0, 0, 1.0, 0, 0, 0]))
     assert spread.sum() == pytest.approx(1) and spread[2] / spread[3] == pytest.approx(np.exp(-0.5))

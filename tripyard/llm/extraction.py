@@ -31,6 +31,9 @@ _COMMENTS_HEADING = re.compile(
     r"[\d ():]*",
     re.IGNORECASE,
 )
+# The line that says who wrote a comment is short, and no sentence.
+_SIGNATURE = re.compile(r".{0,80}[^.!?]")
+_COMMENT_TAGS = {"article", "div", "li", "section"}
 _HTML_BYTES_AT_ONCE = 4 << 20
 
 
@@ -66,6 +69,8 @@ def main_text(html: str) -> str:
     dense = np.flatnonzero(density >= cluster_threshold(density)).tolist()
 
     article = _article(lines, dense, weights)
+    for comment in _signed_comments(lines, dense, article):
+        eligible[comment.start : comment.end] = False
     chosen = [at for at in _article_lines(lines, dense, article) if eligible[at]]
     titles = _titles(lines, article, header & ~furniture, eligible)
     return "\n\n".join(lines[at].text for at in sorted({*chosen, *titles}))
@@ -152,7 +157,37 @@ def _article(lines: list[Line], dense: list[int], weights: np.ndarray) -> Elemen
         return stated[0]
     if not any(line.element.tag == "h1" for line in lines[article.start : article.end]):
         article = next((element for element in around if element.role is Role.MAIN), article)
-    return article.parent if any(_are_sections(article, other) for other in votes) else article
+    is_section = any(_are_sections(article, other) for other in votes)
+    return article.parent if is_section or _is_interrupted(lines, weights, article) else article
+
+
+def _is_interrupted(lines: list[Line], weights: np.ndarray, part: Element) -> bool:
+    """Whether the parent follows the title and holds only text like this part's, wrapped alike."""
+    body = part.parent
+    if not (body and body.start and lines[body.start - 1].element.tag == "h1"):
+        return False
+    kinds = {line.element.kind for line in lines[part.start : part.end]}
+    around = (*range(body.start, part.start), *range(part.end, body.end))
+    others = [lines[at].element for at in around if weights[at]]
+    return bool(others) and all(e.kind in kinds and e.parent.kind == part.kind for e in others)
+
+
+def _signed_comments(lines: list[Line], dense: list[int], article: Element) -> list[Element]:
+    """Comments in the article's element that no name or heading announces.
+
+    They come after some of the article, and open with a linked name. Either they close with a link,
+    as to reply, or several stand side by side with a date beside the name.
+    """
+    first_dense = next((at for at in dense if at > article.start), article.end)
+    signed = []
+    for at in range(first_dense + 1, article.end):
+        line = lines[at]
+        if line.n_links and line.element.tag not in HEADINGS and _SIGNATURE.fullmatch(line.text):
+            entry = next(e for e in line.element.outwards() if e.end - e.start > 1)
+            if entry.start == at and entry.tag in _COMMENT_TAGS:
+                signed.append(entry)
+    dated = Counter(entry.parent for entry in signed if re.search(r"\d", lines[entry.start].text))
+    return [e for e in signed if dated[e.parent] > 1 or _is_link_list(lines[e.end - 1])]
 
 
 def _are_sections(one: Element, other: Element) -> bool:
@@ -167,12 +202,12 @@ def _article_lines(lines: list[Line], dense: list[int], article: Element) -> lis
     if article.role is Role.ARTICLE:
         return list(span)
     dense = [at for at in dense if at in span]
-    like_dense = {(lines[at].element.tag, lines[at].element.names) for at in dense}
+    like_dense = {lines[at].element.kind for at in dense}
 
     def is_prose(element: Element) -> bool:
         if not article.parent and article not in (element, element.parent):
             return False
-        return element.tag in _PROSE_TAGS or (element.tag, element.names) in like_dense
+        return element.tag in _PROSE_TAGS or element.kind in like_dense
 
     return [at for at in span if dense[0] <= at <= dense[-1] or is_prose(lines[at].element)]
 

@@ -83,6 +83,11 @@ class Element:
     end: int = 0
     has_end_tag: bool = False
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What elements that come from the same place in a page's template have in common."""
+        return self.tag, self.names
+
     def outwards(self) -> Iterator["Element"]:
         """This element, its parent and so on."""
         element = self
