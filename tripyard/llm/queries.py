@@ -11,7 +11,7 @@ from tripyard.llm.embeddings import near_duplicate_vectors
 from tripyard.llm.extraction import extract_main_text
 from tripyard.llm.licenses import scan_licenses
 from tripyard.llm.minhash import MinHash, near_duplicate_groups
-from tripyard.llm.tables import read_corpus_table
+from tripyard.llm.tables import read_corpus_table, read_over_all_cores
 from tripyard.llm.token_counts import count_tokens
 from tripyard.llm.vocabulary import read_ranks, tokenizer_file
 
@@ -41,7 +41,7 @@ def mixture_levels() -> list[mixing.Level]:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A third are held out of training, to test on."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_over_all_cores(spark, data_dir, "documents")
     documents = documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     pieces = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
     model = language.fit_languages(documents.where("NOT held_out"), pieces)
@@ -62,7 +62,7 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the bytes that they decode to."""
     codec = bpe.BytePairCodec(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_over_all_cores(spark, data_dir, "documents")
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.round_trip(documents, codec).select(
         "doc_id",
@@ -87,19 +87,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
-    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    pages = extract_main_text(read_over_all_cores(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by a similarity of 0.8 over pairs of words."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_over_all_cores(spark, data_dir, "documents")
     return near_duplicate_groups(documents, MinHash(shingle_words=2, threshold=0.8))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds the context length."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_over_all_cores(spark, data_dir, "documents")
     return count_tokens(documents, tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),

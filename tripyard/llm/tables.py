@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.sources.filesystem import FileSystem
+
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of these tables with the schema that it is stored with.
@@ -11,3 +16,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     - ``pages``: page_id, url, html
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_over_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same rows as :func:`read_corpus_table`, for work that costs far more than reading.
+
+    A table that is one small file would keep a single core busy, so its rows are dealt out by id.
+    Any other table is worked on where it is read.
+    """
+    table, path = read_corpus_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    size = FileSystem(spark, path).folder_size(path)
+    if size.files > 1 or size.bytes > _ROW_GROUP_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, table[0])
