@@ -14,7 +14,7 @@ from tripyard.llm import bpe, language, mixing
 from tripyard.llm.columns import text_or_empty
 from tripyard.llm.minhash import MinHash, drop_near_duplicates
 from tripyard.llm.queries import MULTILINGUAL_RANKS, mixture_levels
-from tripyard.llm.tables import read_corpus_table
+from tripyard.llm.tables import read_over_all_cores
 from tripyard.llm.vocabulary import read_ranks, tokenizer_file
 from tripyard.sources.scratch import materialize
 
@@ -84,7 +84,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``. An empty table stays empty."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_over_all_cores(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
