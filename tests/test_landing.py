@@ -75,6 +75,39 @@ def test_blocks_stay_the_same_when_the_session_changes(spark, tmp_path, configur
     assert lines.sparkSession is spark
 
 
+def test_a_large_file_among_tiny_ones_is_shared_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    write_file(tmp_path / "large.csv", *["x" * 4095] * 1024 * cores)
+    for n in range(128 * cores):
+        write_file(tmp_path / f"{n}.csv", "x")
+    sizes = {f"file:{path}": path.stat().st_size for path in tmp_path.iterdir()}
+    lines = TextFiles(spark, sizes).lines().selectExpr("spark_partition_id() AS task", "text")
+    assert lines.where("text != 'x'").select("task").distinct().count() >= cores
+
+
+def test_mounted_files_are_sized_without_a_call_into_the_jvm(spark, tmp_path, monkeypatch):
+    write_file(tmp_path / "a 10:00 %41 é.csv", "123")
+    files = FileSystem(spark, str(tmp_path))
+    monkeypatch.delattr(files, "_system")
+    assert files.file_size(f"file:{tmp_path}/a 10:00 %41 é.csv") == 4
+    assert files.file_size(f"file:{tmp_path}/absent.csv") is None
+    assert files.file_size(f"file:{tmp_path}") is None
+
+
+def test_records_can_be_keyed_by_the_numbers_of_their_files(spark, tmp_path):
+    write_file(tmp_path / "a", HEADER, record(), record('""'))
+    write_file(tmp_path / "b", HEADER, record('"Birch, ""Upper"""'), record(""))
+    locations = [f"file:{tmp_path}/{name}" for name in ("a", "b", "absent")]
+    inspection = LandingFolder(spark, tmp_path).inspect(locations)
+    found = inspection.records(file_key="file_no").join(inspection.file_numbers(), "file_no")
+    assert rows(found, "right(location, 1)", "record_no", "region") == [
+        ("a", 1, "Alder"),
+        ("a", 2, None),
+        ("b", 1, 'Birch, "Upper"'),
+        ("b", 2, None),
+    ]
+
+
 def test_a_field_may_span_several_blocks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 200)
     long_name = "line\n" * 150

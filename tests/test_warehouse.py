@@ -168,3 +168,21 @@ def test_a_rollback_can_be_stopped_and_repeated(spark, warehouse, monkeypatch):
     assert warehouse.store.version() == version
     assert rows(warehouse.table("raw"), "id") == [(2,), (4,)]
     assert_equals_a_rebuild(warehouse, EARLY[1], *LATE)
+
+
+def test_tiny_months_do_not_crowd_the_large_files_into_few_tasks(spark, warehouse, configure):
+    configure("spark.sql.files.openCostInBytes", "4m")
+    cores = spark.sparkContext.defaultParallelism
+    late = trips(spark, *(trip(-n, made=f"{2020 - n}-01-01") for n in range(1, 2 * cores + 1)))
+    scattered = {
+        name: (F.rand(seed) * 90).cast(schemas.RAW_TRIPS[name].dataType)
+        for seed, name in enumerate(("origin_lat", "origin_lon", "destination_lat"))
+    }
+    usual = F.broadcast(trips(spark, trip(0)).drop("id"))
+    main = spark.range(0, 100_000 * cores, 1, cores).crossJoin(usual).withColumns(scattered)
+    refresh.append_trips(warehouse, main.unionByName(late))
+    raw = warehouse.table("raw")
+    per_task = [count for _, count in rows(raw.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 100_002 * cores and max(per_task) < 150_000
+    assert raw.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"

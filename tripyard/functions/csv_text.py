@@ -28,3 +28,9 @@ def unquoted(field: Column) -> Column:
     """The value of a field: enclosing quotes removed and doubled quotes made single."""
     inner = F.regexp_replace(field, r'(?s)^"(.*)"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def field_values(record: Column) -> Column:
+    """The values of one record. Spark interprets a lambda, so only records with quotes meet one."""
+    quoted = F.transform(split_fields(record), unquoted)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))

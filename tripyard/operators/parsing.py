@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions.points import is_point, latitude_text, longitude_text
-from tripyard.functions.text import trimmed
+from tripyard.functions.text import null_if_empty, trimmed
 from tripyard.functions.times import parse_trip_time
 from tripyard.scaling.windows import with_running_sum
 from tripyard.sources.scratch import materialize
@@ -25,12 +25,13 @@ _RECORDS_PER_SLICE = 1 << 16
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Add the typed ``trip``, a flag per rule in ``faults``, and the first as ``reject_reason``."""
+    # Every cast that fails raises an exception inside Spark, so absent ordinates are made null.
     text = F.struct(
         trimmed("region").alias("region"),
-        latitude_text("origin_coord").alias("origin_lat"),
-        longitude_text("origin_coord").alias("origin_lon"),
-        latitude_text("destination_coord").alias("destination_lat"),
-        longitude_text("destination_coord").alias("destination_lon"),
+        null_if_empty(latitude_text("origin_coord")).alias("origin_lat"),
+        null_if_empty(longitude_text("origin_coord")).alias("origin_lon"),
+        null_if_empty(latitude_text("destination_coord")).alias("destination_lat"),
+        null_if_empty(longitude_text("destination_coord")).alias("destination_lon"),
         trimmed("datetime").alias("datetime"),
         trimmed("datasource").alias("datasource"),
     )

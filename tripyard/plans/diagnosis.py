@@ -47,12 +47,12 @@ def validation_faults(inspection: Inspection) -> DataFrame:
     )
 
 
-def first_fatal_faults(judged: DataFrame) -> DataFrame:
-    """``location`` and the :data:`FAULT` of each file's first record that cannot be stored."""
+def first_fatal_faults(judged: DataFrame, file_key: str = "location") -> DataFrame:
+    """``file_key`` and the :data:`FAULT` of each file's first record that cannot be stored."""
     fatal = with_field_at_fault(judged.where(F.col("reject_reason").isin(*FATAL_FAULTS)))
-    by_file = fatal.withColumnRenamed("reject_reason", "reason").groupBy("location")
+    by_file = fatal.withColumnRenamed("reject_reason", "reason").groupBy(file_key)
     firsts = by_file.agg(F.min_by(F.struct(*FAULT), "record_no").alias("first"))
-    return firsts.select("location", "first.*")
+    return firsts.select(file_key, "first.*")
 
 
 def error_message() -> Column:

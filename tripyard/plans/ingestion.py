@@ -175,21 +175,23 @@ class Ingestion:
 
         with self._failing_on_error(("validate", "load"), among=loads):
             inspection = self.landing.inspect(locations)
-            checked = _held(_with_error(loads, validation_faults(inspection)))
+            checked = _held(_with_error(loads, validation_faults(inspection), "location"))
             with self._continuing(batch) as change:
                 _report(change, next_events(checked, event("load"), or_fail="validate"))
             valid = checked.where("error IS NULL").drop("error").withColumn("seq", F.col("seq") + 1)
-            self._store_trips(batch, valid, judge_once(inspection.records()))
+            numbered = valid.join(inspection.file_numbers(), "location")
+            self._store_trips(batch, numbered, judge_once(inspection.records(file_key="file_no")))
         return len(locations) == self.loads_per_batch
 
     def _store_trips(self, batch: int, loads: DataFrame, judged: DataFrame) -> None:
         """Report progress, then publish the trips, the rejects and the closing events together."""
-        tallies = judged.groupBy("location").agg(
+        tallies = judged.groupBy("file_no").agg(
             F.expr("count_if(reject_reason IS NULL) AS rows_loaded"),
             F.count("reject_reason").alias("rows_rejected"),
         )
-        fatal = first_fatal_faults(judged).where(F.lit(self.strict))
-        results = _held(_with_error(loads, fatal).join(tallies, "location", "left").fillna(0))
+        fatal = first_fatal_faults(judged, "file_no").where(F.lit(self.strict))
+        checked = _with_error(loads, fatal, "file_no")
+        results = _held(checked.join(tallies, "file_no", "left").fillna(0))
         results = results.withColumn(
             "full_batches", F.expr(f"if(error IS NULL, rows_loaded div {self.progress_every}, 0)")
         )
@@ -198,14 +200,14 @@ class Ingestion:
                 change.append(OPEN_EVENTS, progress_events(results, self.progress_every))
         results = results.withColumn("seq", F.col("seq") + F.col("full_batches"))
 
-        succeeded = F.broadcast(results.where("error IS NULL").select("location", "ingestion_id"))
-        attempted = F.broadcast(results.select("location", "ingestion_id", "file_path"))
+        succeeded = F.broadcast(results.where("error IS NULL").select("file_no", "ingestion_id"))
+        attempted = F.broadcast(results.select("file_no", "ingestion_id", "file_path"))
         counts = {name: F.col(name) for name in ("rows_loaded", "rows_rejected")}
         closing = next_events(results, event("load", **counts), event("staging"), or_fail="load")
         with self._continuing(batch) as change:
             _report(change, closing)
-            change.append(REJECTS, rejected_records(judged).join(attempted, "location"))
-            _append_new_trips(change, accepted_trips(judged).join(succeeded, "location"))
+            change.append(REJECTS, rejected_records(judged).join(attempted, "file_no"))
+            _append_new_trips(change, accepted_trips(judged).join(succeeded, "file_no"))
             change.consolidate(REJECTS)
             self._gate(RAW.name, change)
 
@@ -342,8 +344,8 @@ def _unseen(state: Snapshot, requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["ingestion_id"]).join(seen, "ingestion_id", "left_anti")
 
 
-def _with_error(loads: DataFrame, faults: DataFrame) -> DataFrame:
-    with_fault = loads.join(faults, "location", "left")
+def _with_error(loads: DataFrame, faults: DataFrame, file_key: str) -> DataFrame:
+    with_fault = loads.join(faults, file_key, "left")
     return with_fault.select(*loads.columns, error_message().alias("error"))
 
 

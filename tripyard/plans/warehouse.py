@@ -42,7 +42,8 @@ def _partials(name: str, columns: StructType, *withdrawn_by: tuple[str, ...]) ->
 
 
 def _by_month(name: str, columns: StructType, **options: tuple) -> Table:
-    return Table(name, schemas.schema(columns, trip_month=schemas.DATE), "trip_month", **options)
+    dated = schemas.schema(columns, trip_month=schemas.DATE)
+    return Table(name, dated, "trip_month", has_uneven_files=True, **options)
 
 
 BY_LOAD = ("ingestion_id",)

@@ -38,6 +38,10 @@ class FileSystem:
 
     def file_size(self, path: str) -> int | None:
         """The length of the file at ``path``; null if there is none."""
+        if path.startswith("file:/") and not path.startswith("file://"):
+            # Asking the mount directly spares several calls into the JVM for every file.
+            mounted = path.removeprefix("file:")
+            return os.path.getsize(mounted) if os.path.isfile(mounted) else None
         location = self._path(path)
         if self._system.isFile(location):
             return self._system.getFileStatus(location).getLen()

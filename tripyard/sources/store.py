@@ -34,6 +34,10 @@ from tripyard.sources.parquet import write_parquet
 
 PARTS_PER_LEVEL = 12
 
+# At Spark's default of 4 MB, tiny files would look like most of the work of a scan, and the large
+# ones among them would end up in the same few tasks.
+_OPEN_COST_BYTES = 256 << 10
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer published first. Nothing of this change is visible; run the job again."""
@@ -44,6 +48,7 @@ class Table:
     """A stored table: its columns, the one that names its folders, and the order inside files.
 
     ``withdrawn_by`` lists the keys, each one or more columns, by which rows may be withdrawn.
+    ``has_uneven_files`` says that a few large files lie among many tiny ones.
     """
 
     name: str
@@ -51,6 +56,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     withdrawn_by: tuple[tuple[str, ...], ...] = ()
+    has_uneven_files: bool = False
 
     @cached_property
     def withdrawals(self) -> dict[tuple[str, ...], "Table"]:
@@ -132,9 +138,10 @@ class Snapshot:
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         root = f"{self.path}/{table.name}"
         declared = schemas.schema(table.schema, batch=schemas.TEXT)
+        lister = _weighing_by_size(self.spark) if parts and table.has_uneven_files else self.spark
         if parts:
             paths = [literal_path(f"{root}/{part.folder}") for part in parts]
-            rows = self.spark.read.schema(declared).option("basePath", root).parquet(*paths)
+            rows = lister.read.schema(declared).option("basePath", root).parquet(*paths)
         else:
             rows = self.spark.range(0).select(F.lit(None).cast(declared).alias("row"))
             rows = rows.select("row.*").limit(0)
@@ -142,7 +149,18 @@ class Snapshot:
         if table.partition_by:
             folder += f" || '/{table.partition_by}=' || string({table.partition_by})"
         origin = ("batch AS _batch", f"{folder} AS _folder", f"{file} AS _file")
-        return rows.selectExpr(*table.schema.names, *origin)
+        rows = rows.selectExpr(*table.schema.names, *origin)
+        # The union brings the scan into this snapshot's session.
+        return rows if lister is self.spark else self._scan(table, []).union(rows)
+
+
+def _weighing_by_size(spark: SparkSession) -> SparkSession:
+    """The session, or a copy of it, in which files are dealt out to tasks mainly by their bytes."""
+    if spark._jsparkSession.sessionState().conf().filesOpenCostInBytes() <= _OPEN_COST_BYTES:
+        return spark
+    lister = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    lister.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST_BYTES)
+    return lister
 
 
 class Change(Snapshot):

@@ -20,6 +20,10 @@ from tripyard.sources.scratch import scratch_path
 # The endings by which Spark recognises a compressed file.
 _ARCHIVE_ENDINGS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _MIN_BLOCK_BYTES = 1 << 20
+# A task of large files holds far more lines than one of tiny files. With a single task each, most
+# cores would wait for those few, so a core's share is divided as long as the pieces are worthwhile.
+_TASKS_PER_CORE = 4
+_WORTHWHILE_BYTES = 4 << 20
 # Landing folders mix a few large files with many tiny ones. At Spark's default of 4 MB the tiny
 # ones would look like most of the work, and all large ones would end up in the same few tasks.
 _OPEN_COST_BYTES = 64 << 10
@@ -47,13 +51,16 @@ class TextFiles:
         """The lines of all files, in blocks that begin at the same bytes in every scan."""
         cost = sum(self.sizes.values()) + _OPEN_COST_BYTES * len(self.sizes)
         per_core = max(cost // self.spark.sparkContext.defaultParallelism, _MIN_BLOCK_BYTES)
-        text = self._reader(min(per_core, self._largest_block())).text(self._paths())
+        per_task = min(per_core, max(per_core // _TASKS_PER_CORE, _WORTHWHILE_BYTES))
+        paths = self._paths()
+        text = self._reader(min(per_task, self._largest_block())).text(paths)
 
         uri = F.col("_metadata.file_path")
         spelled = F.regexp_extract(uri, f"/{_SECOND_NAMES}-[0-9a-f]{{32}}/([0-9a-f/]+)/lines", 1)
         true_location = F.unhex(F.replace(spelled, F.lit("/"))).cast("string")
+        any_renamed = F.lit(any(_SECOND_NAMES in path for path in paths))
         location = (
-            F.when(uri.contains(_SECOND_NAMES) & (spelled != ""), true_location)
+            F.when(any_renamed & uri.contains(_SECOND_NAMES) & (spelled != ""), true_location)
             .when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
             .otherwise(uri)
         )
